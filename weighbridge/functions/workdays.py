@@ -1,0 +1,55 @@
+"""Business days: Mondays to Fridays that aren't holidays."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+from itertools import pairwise
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from weighbridge.functions.columns import ColumnOrName
+
+EPOCH = date(1970, 1, 1)
+
+
+class WorkCalendar:
+    """Business-day expressions for one list of holidays.
+
+    Counting takes constant time per row and no join, so it applies directly to a fact table of any size.
+    """
+
+    def __init__(self, holidays: Iterable[date] = ()) -> None:
+        days = sorted(set(holidays))
+        self._holidays = [(day - EPOCH).days for day in days]
+        self._lost_weekdays = [(day - EPOCH).days for day in days if day.weekday() < 5]
+
+    def is_holiday(self, day: ColumnOrName) -> Column:
+        """Whether the date is a holiday, weekend or not."""
+        listed = ", ".join(map(str, self._holidays))
+        return F.array_contains(F.expr(f"CAST(array({listed}) AS ARRAY<INT>)"), F.unix_date(day))
+
+    def is_business_day(self, day: ColumnOrName) -> Column:
+        """Whether the date is a Monday to Friday and no holiday."""
+        return (F.weekday(day) < 5) & ~self.is_holiday(day)
+
+    def business_days(self, first: ColumnOrName, last: ColumnOrName) -> Column:
+        """Business days from `first` through `last`, both included; 0 if `last` is earlier."""
+        start = F.unix_date(first)
+        count = self._count_before(F.unix_date(last) + 1) - self._count_before(start)
+        return F.when(F.unix_date(last) < start, 0).otherwise(count)
+
+    def _count_before(self, epoch_day: Column) -> Column:
+        """Business days before a day, from an arbitrary origin."""
+        since_monday = epoch_day + EPOCH.weekday()
+        weekdays = F.floor(since_monday / 7) * 5 + F.least(F.pmod(since_monday, 7), F.lit(5))
+        if not self._lost_weekdays:
+            return weekdays
+
+        # One constant array says how many holidays precede each day from the first holiday to just past the last.
+        first, last = self._lost_weekdays[0], self._lost_weekdays[-1]
+        runs = enumerate(pairwise([first - 1, *self._lost_weekdays, last + 1]))
+        repeats = ", ".join(f"array_repeat({count}, {end - begin})" for count, (begin, end) in runs)
+        position = F.least(F.greatest(epoch_day, F.lit(first)), F.lit(last + 1)) - first
+        return weekdays - F.get(F.expr(f"flatten(array({repeats}))"), position)
