@@ -37,13 +37,14 @@ def all_queries() -> dict[str, Query]:
 def plain_sql(query: Query) -> str | None:
     """A DuckDB statement of the query's result under its default arguments, or None if SQL can't state it.
 
-    It lies in the `sql` folder beside the query's module and reads the input tables by name. `{{name}}` stands for a
-    subquery from `operators/sql`. The statements favour clarity over speed; the tests hold the queries to them.
+    It lies in the `sql` folder beside the query's module and reads the input tables by name. The statements favour
+    clarity over speed; the tests hold the queries to them.
     """
     statement = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return _expand(statement.read_text("utf-8")) if statement.is_file() else None
+    return expand_sql(statement.read_text("utf-8")) if statement.is_file() else None
 
 
-def _expand(sql: str) -> str:
+def expand_sql(sql: str) -> str:
+    """The statement with each `{{name}}` replaced by the subquery of that name in `operators/sql`."""
     shared = resources.files("weighbridge.operators") / "sql"
-    return _INCLUDE.sub(lambda found: f"(\n{_expand((shared / f'{found[1]}.sql').read_text('utf-8'))})", sql)
+    return _INCLUDE.sub(lambda found: f"(\n{expand_sql((shared / f'{found[1]}.sql').read_text('utf-8'))})", sql)

@@ -26,9 +26,14 @@ _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 def decode_line(raw: Column) -> Column:
     """The text of bytes in code page 1252."""
-    text = F.decode(raw, CARRIER_ENCODING)
-    is_ascii = F.octet_length(text) == F.octet_length(raw)
-    return F.when(is_ascii, text).otherwise(F.translate(text, _AS_LATIN_1, _AS_CP1252))
+    as_utf8 = raw.cast("string")
+    is_plain = F.is_valid_utf8(as_utf8) & _is_ascii(as_utf8)
+    return F.when(is_plain, as_utf8).otherwise(F.translate(F.decode(raw, CARRIER_ENCODING), _AS_LATIN_1, _AS_CP1252))
+
+
+def decode_cell(text: Column) -> Column:
+    """The true text of a cell in code page 1252 that was read as Latin-1."""
+    return F.when(_is_ascii(text), text).otherwise(F.translate(text, _AS_LATIN_1, _AS_CP1252))
 
 
 def encode_cell(text: Column) -> Column:
@@ -36,9 +41,10 @@ def encode_cell(text: Column) -> Column:
 
     Line breaks become spaces, code points that the code page lacks become '?', and empty text becomes null.
     """
+    is_plain = _is_ascii(text) & ~text.contains("\r") & ~text.contains("\n")
     encodable = F.regexp_replace(text, rf"[^\x00-\xFF{_AS_CP1252}]|[{_AS_LATIN_1}]", "?")
     translated = F.translate(encodable, f"\r\n{_AS_CP1252}", f"  {_AS_LATIN_1}")
-    return F.when(text.rlike(r"[^\x20-\x7E]"), translated).when(text != "", text)
+    return F.when(text == "", None).when(is_plain, text).otherwise(translated)
 
 
 def split_fields(line: Column) -> Column:
@@ -65,3 +71,8 @@ def parse_number(cell: Column) -> Column:
     text = F.replace(F.trim(cell), F.lit(","))
     number = F.when(text.rlike(_NUMBER), text).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
+
+
+def _is_ascii(text: Column) -> Column:
+    """Most text is ASCII, and this test is far cheaper than translating it."""
+    return F.length(text) == F.octet_length(text)

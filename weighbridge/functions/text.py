@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,4 +22,6 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def sql_text(value: str | None) -> str:
     """A SQL constant for any text. Hexadecimal keeps quotes, backslashes and `${...}` from being interpreted."""
-    return "CAST(NULL AS STRING)" if value is None else f"CAST(X'{value.encode().hex()}' AS STRING)"
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return f"'{value}'" if re.fullmatch(r"[\w ]*", value) else f"CAST(X'{value.encode().hex()}' AS STRING)"

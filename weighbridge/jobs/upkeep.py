@@ -12,7 +12,7 @@ from weighbridge.functions import dates
 from weighbridge.inputs import read_rules, read_source_rows
 from weighbridge.operators.actuals import actual_totals, add_up
 from weighbridge.operators.rules import RuleBook
-from weighbridge.period import DEFAULT_PERIOD, ONE_DAY, Period, Span, year_span
+from weighbridge.period import DEFAULT_PERIOD, ONE_DAY, Period, year_span
 from weighbridge.sources.schemas import MEMBER
 from weighbridge.sources.store import Store
 from weighbridge.sources.tables import Sources
@@ -20,6 +20,7 @@ from weighbridge.sources.tables import Sources
 MERGED_TABLE = "actuals"
 SLICED_TABLE = "actuals_by_account"
 KEY = ("entry_date", *MEMBER)
+SLICE = ("account", "fiscal_year")
 
 
 def ledger_incremental_merge(
@@ -64,13 +65,12 @@ def account_backfill(
     store, rules = Store(spark, target), read_rules(spark, sources)
     if SLICED_TABLE not in store:
         rows = _known_rows(spark, sources, replace(period, today=period.open_year().first))
-        store.write(SLICED_TABLE, _slices(rows, rules), partition_by=["account", "fiscal_year"])
+        store.write(SLICED_TABLE, _slices(rows, rules), partition_by=SLICE)
         store.commit()
 
     fiscal_year = fiscal_year or period.year() - 1
-    year = year_span(fiscal_year)
-    rows = read_source_rows(spark, sources, Span(max(year.first, period.first_actual), min(year.last, period.closed.last)))
-    store.replace_partitions(SLICED_TABLE, _slices(rows, rules.only(account)), [(account, fiscal_year)])
+    rows = read_source_rows(spark, sources, year_span(fiscal_year).overlap(period.closed))
+    store.replace_partitions(SLICED_TABLE, _slices(rows, rules.only(account)), SLICE, [(account, fiscal_year)])
     store.commit(last_backfill={"account": account, "fiscal_year": fiscal_year})
 
     rebuilt = (F.col("account") == account) & (F.col("fiscal_year") == fiscal_year)
@@ -101,4 +101,4 @@ def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _slices(rows: DataFrame, rules: RuleBook) -> DataFrame:
     totals = actual_totals(rows, rules).select(*KEY, "amount", dates.fiscal_year("entry_date").alias("fiscal_year"))
-    return totals.hint("rebalance", "account", "fiscal_year")
+    return totals.hint("rebalance", *SLICE)

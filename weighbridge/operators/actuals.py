@@ -48,7 +48,9 @@ def actual_totals(
     rows: DataFrame, rules: RuleBook, by: Sequence[str] = ("entry_date",), levels: Sequence[str] = MEMBER
 ) -> DataFrame:
     """`amount` and `source_rows` per value of the rows' own columns `by` and of the `levels` that rules decide."""
-    partial = rules.totals(rows, by, F.sum("quantity").alias("amount"), F.count("*").alias("source_rows"))
+    # This filter is constant for each table, so a table without rules isn't scanned at all.
+    ruled = rows.where(F.col("source_table").isin(rules.source_tables))
+    partial = rules.totals(ruled, by, F.sum("quantity").alias("amount"), F.count("*").alias("source_rows"))
     return add_up(rules.place(partial), [*by, *levels])
 
 

@@ -79,7 +79,9 @@ def _newton_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([groups.drop(columns=["factors", "totals", "overlaps"]), improved], axis=1)
 
 
-def _step(weights: np.ndarray, factors: np.ndarray, totals: np.ndarray, overlaps: np.ndarray) -> tuple[np.ndarray, float]:
+def _step(
+    weights: np.ndarray, factors: np.ndarray, totals: np.ndarray, overlaps: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Better factors, and a bound on the relative error that the month totals have under them."""
     targets = weights * (totals.sum() / weights.sum())
     error = np.abs(totals / targets - 1).max()

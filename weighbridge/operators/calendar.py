@@ -42,8 +42,9 @@ def date_bounds(ledger: DataFrame, *more: Column) -> DataFrame:
 
 def date_spine(bounds: DataFrame) -> DataFrame:
     """The bounds once per `calendar_date` from `first_day` through `last_day`."""
-    days = F.when(F.col("first_day") <= F.col("last_day"), F.sequence(F.unix_date("first_day"), F.unix_date("last_day")))
-    numbered = bounds.withColumn("calendar_date", F.explode(days))
+    # Counting day numbers keeps the session's time zone out of it.
+    first, last = F.unix_date("first_day"), F.unix_date("last_day")
+    numbered = bounds.withColumn("calendar_date", F.explode(F.when(first <= last, F.sequence(first, last))))
     return numbered.withColumn("calendar_date", F.date_from_unix_date("calendar_date"))
 
 

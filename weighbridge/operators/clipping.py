@@ -28,8 +28,8 @@ _UNITS = 8
 # A point exactly on a limit stays, whichever way the last bit of the deviation falls.
 _ON_THE_LIMIT = 1 + 1e-12
 
-_LIMITS = "point_count bigint, kept_count bigint, round_count int, centre double, lower_limit double, upper_limit double"
-_PROGRESS = "is_stable boolean, keep_from double, keep_to double"
+_PROGRESS = """group string, point_count bigint, kept_count bigint, round_count int, centre double, lower_limit double,
+    upper_limit double, is_stable boolean, keep_from double, keep_to double"""
 
 
 def stable_limits(points: DataFrame, group: str, bins_per_unit: int = BINS_PER_UNIT) -> DataFrame:
@@ -43,7 +43,7 @@ def stable_limits(points: DataFrame, group: str, bins_per_unit: int = BINS_PER_U
     finished = []
     while True:
         histograms = _histograms(remaining, bins_per_unit).groupBy("group")
-        progress = stage(histograms.applyInPandas(_clip_histogram, f"group string, {_LIMITS}, {_PROGRESS}"), "limits")
+        progress = stage(histograms.applyInPandas(_clip_histogram, _PROGRESS), "limits")
         finished.append(progress.where("is_stable").drop("is_stable", "keep_from", "keep_to"))
         unstable = progress.where(~F.col("is_stable"))
         if unstable.isEmpty():

@@ -34,9 +34,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     assignment = F.lit(None).cast("int")
     while means:
         nearest = _nearest(means)
-        is_moving = ~nearest.eqNullSafe(assignment)
-        summary = profiles.groupBy(nearest.alias("cluster_no")).agg(*_size_and_mean(), F.count_if(is_moving).alias("moving"))
-        found = summary.collect()
+        moving = F.count_if(~nearest.eqNullSafe(assignment)).alias("moving")
+        found = profiles.groupBy(nearest.alias("cluster_no")).agg(*_size_and_mean(), moving).collect()
         if sum(cluster.moving for cluster in found) <= MAX_UNSETTLED * sum(cluster.size for cluster in found):
             break
         assignment, means = nearest, {cluster.cluster_no: cluster.mean for cluster in found}

@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = None
     for seed in count():
         leaders = stage(_choose_leaders(edges, seed), "leaders")
-        components = leaders.toDF("node", "component") if components is None else _merge(components, "component", leaders)
+        components = _merge(components, "component", leaders) if seed else leaders.toDF("node", "component")
         edges = stage(_simple(_merge(_merge(edges, "left", leaders), "right", leaders)), "edges")
         if edges.isEmpty():
             break

@@ -1,7 +1,7 @@
 """Roll the ledger up over time and over the hierarchy account > group > series.
 
-Everything starts from `scenario_totals`. After it a series has at most one row per month, so windows over one
-series stay small however many ledger rows the series has.
+After `monthly_totals` a series has at most one row per month, so windows over one series stay small however many
+ledger rows it has.
 """
 
 from __future__ import annotations
@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import dates
 from weighbridge.functions.columns import ColumnOrName, named
-from weighbridge.functions.measures import actual_and_forecast, is_compared
+from weighbridge.functions.measures import actual_and_forecast, is_actual, is_compared, is_forecast
 from weighbridge.period import START_MONTHS
 from weighbridge.sources.schemas import PATH
 
 YEAR_TYPES = tuple(START_MONTHS)
 
 
+def scenario_columns(ledger: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The actual and forecast rows in the shape of `scenario_totals`, for a caller that totals them itself."""
+    amount = F.col("amount")
+    columns = {"ac": F.when(is_actual(), amount), "fc": F.when(is_forecast(), amount), "any_actuals": is_actual()}
+    return ledger.where(is_compared()).select(*keys, *named(columns))
+
+
 def scenario_totals(ledger: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """`ac`, `fc` and `any_actuals` for each value of the keys that has an actual or forecast row."""
     return ledger.where(is_compared()).groupBy(*keys).agg(*actual_and_forecast())

@@ -5,15 +5,18 @@ A rule matches a row of its source table if all its conditions hold, ignoring ca
 matches. The id and the two labels are then decided separately, each by the first matching rule, so an unforeseen
 row can get no id, or labels that don't fit its id.
 
-The rules become expressions in two steps. A row's *signature* has one bit for each distinct condition. Rows with
-the same signature are placed alike, so they are totalled by signature first and only the few totals are placed.
+The rules become part of the plan, so no row is ever joined to them. A row's *signature* is the set of rules that it
+matches, one bit each in order of trial; a decision is then the lowest bit among that decision's rules. Nested CASE
+expressions would say the same, but outgrow the method size that the JVM compiles. Rows with equal signatures are
+placed alike, so they can be totalled first and only the few totals placed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +27,22 @@ from weighbridge.sources.tables import collect_settings
 
 CONDITION_COLUMNS = ("material", "entity", "origin", "revenue_type", "rate_type")
 KEEP = "keep"
+DECISIONS = ("series_id", "group_name", "series")
 OWN_REVENUE_TYPE = "=revenue_type"
 
-_BITS_PER_WORD = 63
-
-# A column of the source rows and the text that it must equal or, after a leading %, end with.
-Condition = tuple[str, str]
+# The bits of a non-negative BIGINT.
+_RULES_PER_WORD = 63
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One rule, its conditions folded. The source table is the first of the conditions."""
+    """One rule, with the folded text of each condition that it has."""
 
     rule_id: int
     account: str
+    source_table: str
     decides: str
-    conditions: tuple[Condition, ...]
+    conditions: Mapping[str, str]
     outcome: str | None
 
 
@@ -47,25 +50,22 @@ class RuleBook:
     """A set of rules, to be applied to the rows that `actuals.source_rows` gives."""
 
     def __init__(self, rules: Iterable[Rule]) -> None:
-        self.rules = sorted(rules, key=lambda rule: rule.rule_id)
+        self.rules = sorted(rules, key=lambda rule: (rule.source_table, rule.rule_id))
         self.accounts = sorted({rule.account for rule in self.rules})
-        conditions = sorted({condition for rule in self.rules for condition in rule.conditions})
-        self._bits = {condition: divmod(place, _BITS_PER_WORD) for place, condition in enumerate(conditions)}
+        self.source_tables = sorted({rule.source_table for rule in self.rules})
+        words = list(batched(self.rules, _RULES_PER_WORD)) or [()]
+        self._words = {f"matches_{number}": rules for number, rules in enumerate(words)}
+        self.signature_columns = [*self._words, "own_label"]
 
     @classmethod
     def from_table(cls, series_rules: DataFrame) -> RuleBook:
         """The rules of a `series_rules` table. Spark folds their conditions, exactly as it folds the rows."""
         folded = series_rules.withColumns({name: fold(name) for name in CONDITION_COLUMNS})
-        return cls(
-            Rule(
-                row.rule_id,
-                row.account,
-                row.decides,
-                tuple((name, row[name]) for name in ("source_table", *CONDITION_COLUMNS) if row[name] is not None),
-                row.outcome,
-            )
-            for row in collect_settings(folded, "rules")
-        )
+        rules = []
+        for row in collect_settings(folded, "rules"):
+            conditions = {name: row[name] for name in CONDITION_COLUMNS if row[name] is not None}
+            rules.append(Rule(row.rule_id, row.account, row.source_table, row.decides, conditions, row.outcome))
+        return cls(rules)
 
     def only(self, *accounts: str) -> RuleBook:
         """The rules of some accounts. Columns that they don't test are then not read."""
@@ -76,84 +76,96 @@ class RuleBook:
         return self.place(self._sign(rows))
 
     def totals(self, rows: DataFrame, by: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:
-        """Aggregates per `by` and signature, for `place`, `matching_rules` or `account_count`."""
+        """Aggregates per `by` and signature, for `place`, `matches` or `account_count`."""
         return self._sign(rows).groupBy(*by, *self.signature_columns).agg(*aggregates)
 
-    def place(self, signed: DataFrame) -> DataFrame:
+    def place(self, totals: DataFrame) -> DataFrame:
         """Like `classify`, for totals. Several totals can share a leaf, so they must be added up once more."""
-        keeps = ", ".join([*map(self._keeps, self.accounts), "false"])
-        kept = signed.selectExpr("*", f"posexplode(array({keeps})) AS (account_no, is_kept)").where("is_kept")
-        decided = {
-            "series_id": self._decide("series_id", _outcome),
-            "account": self._by_account(map(sql_text, self.accounts)),
-            "group_name": self._decide("group_name", _outcome),
-            "series": self._decide("series", _outcome),
-        }
-        id_rule = self._decide("series_id", lambda rule: f"{rule.rule_id}L")
-        return kept.selectExpr(
-            "*",
-            *[f"CAST({value} AS STRING) AS {name}" for name, value in decided.items()],
-            f"CAST({id_rule} AS BIGINT) AS id_rule",
-        ).drop("account_no", "is_kept", *self.signature_columns)
+        outcomes = _array([sql_text(rule.outcome) for rule in self.rules], "STRING")
+        decided = self._kept(totals).selectExpr(
+            "*", f"{outcomes} AS outcomes", *[f"{self._first_match(name)} AS {name}_rule" for name in DECISIONS]
+        )
+        label = f"IF(outcomes[{{0}}_rule] = '{OWN_REVENUE_TYPE}', own_label, outcomes[{{0}}_rule]) AS {{0}}"
+        return decided.selectExpr(
+            *[name for name in totals.columns if name not in self.signature_columns],
+            "account",
+            *map(label.format, DECISIONS),
+            f"{self._rule_ids()}[series_id_rule] AS id_rule",
+        )
+
+    def matches(self, totals: DataFrame) -> DataFrame:
+        """Each total once per matching `rule_id` of the accounts that keep its rows."""
+        own = ", ".join(f"{word} & account_rules[{number}]" for number, word in enumerate(self._words))
+        is_set = f"bit_get(array({own})[CAST(place DIV {_RULES_PER_WORD} AS INT)], place % {_RULES_PER_WORD}) = 1"
+        matching = f"filter({self._rule_ids()}, (id, place) -> {is_set})"
+        return self._kept(totals).selectExpr(*totals.columns, f"explode({matching}) AS rule_id")
 
     def account_count(self) -> Column:
         """For totals: how many accounts keep their rows."""
-        return F.expr(f"size(filter(array({', '.join([*map(self._keeps, self.accounts), 'false'])}), kept -> kept))")
-
-    def matching_rules(self) -> Column:
-        """For totals: the ids of all matching rules of the accounts that keep their rows."""
-        ids = [f"IF({self._keeps(rule.account)} AND {self._matches(rule)}, {rule.rule_id}L, NULL)" for rule in self.rules]
-        return F.array_compact(F.expr(f"CAST(array({', '.join(ids)}) AS ARRAY<BIGINT>)"))
-
-    @property
-    def signature_columns(self) -> list[str]:
-        """Names of the columns that make up a signature."""
-        return [*sorted({f"conditions_{word}" for word, _ in self._bits.values()}), "own_label"]
+        return F.expr(f"size(filter({self._account_masks()}, masks -> {self._any_match('masks.keep_rules')}))")
 
     def _sign(self, rows: DataFrame) -> DataFrame:
-        words = defaultdict(list)
-        for condition, (word, bit) in self._bits.items():
-            words[word].append(f"IF({_holds(condition)}, {1 << bit}L, 0L)")
-        uses_own_label = any(rule.outcome == OWN_REVENUE_TYPE for rule in self.rules)
-        return rows.withColumns({f"folded_{name}": fold(name) for name in CONDITION_COLUMNS}).selectExpr(
-            *rows.columns,
-            *[f"{' | '.join(bits)} AS conditions_{word}" for word, bits in words.items()],
-            f"{'rtrim(revenue_type)' if uses_own_label else sql_text(None)} AS own_label",
+        needs_label = self._any_match(self._masks(rule for rule in self.rules if rule.outcome == OWN_REVENUE_TYPE))
+        return (
+            rows.withColumns({f"folded_{name}": fold(name) for name in CONDITION_COLUMNS})
+            .selectExpr(*rows.columns, *[f"{_matching_bits(rules)} AS {word}" for word, rules in self._words.items()])
+            .selectExpr("*", f"IF({needs_label}, rtrim(revenue_type), NULL) AS own_label")
         )
 
-    def _matches(self, rule: Rule) -> str:
-        masks = defaultdict(int)
-        for word, bit in map(self._bits.get, rule.conditions):
-            masks[word] |= 1 << bit
-        return " AND ".join(f"(conditions_{word} & {mask}L) = {mask}L" for word, mask in masks.items())
+    def _kept(self, signed: DataFrame) -> DataFrame:
+        return signed.selectExpr("*", f"inline({self._account_masks()})").where(self._any_match("keep_rules"))
+
+    def _account_masks(self) -> str:
+        """A constant with each account's name and the bits of all its rules and of its rules for each decision."""
+
+        def masks(account: str) -> str:
+            own = [rule for rule in self.rules if rule.account == account]
+            subsets = [own, *[[rule for rule in own if rule.decides == name] for name in (KEEP, *DECISIONS)]]
+            return f"({sql_text(account)}, {', '.join(map(self._masks, subsets))})"
+
+        fields = ", ".join(f"{name}_rules: ARRAY<BIGINT>" for name in ("account", KEEP, *DECISIONS))
+        return _array(map(masks, self.accounts), f"STRUCT<account: STRING, {fields}>")
 
-    def _first_match(self, account: str, decides: str, result: Callable[[Rule], str]) -> str:
-        rules = [rule for rule in self.rules if rule.account == account and rule.decides == decides]
-        return _case((self._matches(rule), result(rule)) for rule in rules)
+    def _masks(self, chosen: Iterable[Rule]) -> str:
+        """A constant with the bits of some rules, word by word."""
+        ids = {rule.rule_id for rule in chosen}
+        masks = [sum((rule.rule_id in ids) << bit for bit, rule in enumerate(rules)) for rules in self._words.values()]
+        return f"array({', '.join(f'{mask}L' for mask in masks)})"
 
-    def _keeps(self, account: str) -> str:
-        return f"coalesce({self._first_match(account, KEEP, lambda rule: 'true')}, false)"
+    def _any_match(self, masks: str) -> str:
+        return " OR ".join(f"({word} & {masks}[{number}]) != 0" for number, word in enumerate(self._words))
 
-    def _decide(self, decides: str, result: Callable[[Rule], str]) -> str:
-        return self._by_account(self._first_match(account, decides, result) for account in self.accounts)
+    def _first_match(self, decision: str) -> str:
+        """The place in `rules` of the account's first matching rule for a decision; null if none matches."""
+        branches = []
+        for number, word in enumerate(self._words):
+            bits = f"({word} & {decision}_rules[{number}])"
+            branches.append(f"WHEN {bits} != 0 THEN {number * _RULES_PER_WORD} + bit_count(({bits} & -{bits}) - 1)")
+        return f"CASE {' '.join(branches)} END"
 
-    def _by_account(self, values: Iterable[str]) -> str:
-        return _case((f"account_no = {number}", value) for number, value in enumerate(values))
+    def _rule_ids(self) -> str:
+        return _array([f"{rule.rule_id}L" for rule in self.rules], "BIGINT")
 
 
-def _holds(condition: Condition) -> str:
-    name, text = condition
-    if name == "source_table":
-        return f"source_table = {sql_text(text)}"
-    if text.startswith("%"):
-        return f"endswith(folded_{name}, {sql_text(text[1:])})"
-    return f"folded_{name} = {sql_text(text)}"
+def _matching_bits(rules: Sequence[Rule]) -> str:
+    """One word of the signature: each column lets through the rules that don't test it or whose test it passes."""
+    word = "0L"
+    for table, numbered in groupby(enumerate(rules), key=lambda pair: pair[1].source_table):
+        masks = {column: Counter() for column in CONDITION_COLUMNS}
+        for (bit, rule), column in product(numbered, CONDITION_COLUMNS):
+            masks[column][_test(column, rule.conditions.get(column))] += 1 << bit
+        passed = [" | ".join(f"IF({test}, {mask}L, 0L)" for test, mask in tests.items()) for tests in masks.values()]
+        word = f"IF(source_table = {sql_text(table)}, ({') & ('.join(passed)}), {word})"
+    return word
 
 
-def _outcome(rule: Rule) -> str:
-    return "own_label" if rule.outcome == OWN_REVENUE_TYPE else sql_text(rule.outcome)
+def _test(column: str, condition: str | None) -> str:
+    if condition is None:
+        return "true"
+    if condition.startswith("%"):
+        return f"endswith(folded_{column}, {sql_text(condition[1:])})"
+    return f"folded_{column} = {sql_text(condition)}"
 
 
-def _case(branches: Iterable[tuple[str, str]]) -> str:
-    whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
-    return f"CASE {whens} END" if whens else "NULL"
+def _array(elements: Iterable[str], kind: str) -> str:
+    return f"CAST(array({', '.join(elements)}) AS ARRAY<{kind}>)"

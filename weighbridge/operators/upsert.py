@@ -17,6 +17,9 @@ PRECEDENCE = ("received_at", "tons", "report_year", "report_month", "material",
 IDS_PER_SLICE = 2**24
 MAX_SLICES = 256
 
+# Every task writes a file to every slice; beyond this many, another shuffle is cheaper than the small files.
+_FILES_PER_TASK = 4
+
 
 def merge_deliveries(store: Store, batch: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> None:
     """Insert the batch's new ids, update its known ones, and commit.
@@ -27,13 +30,14 @@ def merge_deliveries(store: Store, batch: DataFrame, ids_per_slice: int = IDS_PE
     ids_per_slice = store.notes.get("ids_per_slice", ids_per_slice)
     id_slice = F.expr(f"CAST(pmod(delivery_id DIV {ids_per_slice}, {MAX_SLICES}) AS INT)")
     versions = batch.withColumns({"first_received_at": F.col("received_at"), "id_slice": id_slice})
+    touched = [row.id_slice for row in versions.select("id_slice").distinct().collect()]
     if CURRENT_TABLE in store:
-        touched = [row.id_slice for row in versions.select("id_slice").distinct().collect()]
-        known = store.read(CURRENT_TABLE).where(F.col("id_slice").isin(touched))
-        merged = _winners(versions.unionByName(known))
-        store.replace_partitions(CURRENT_TABLE, merged, [[number] for number in touched])
-    else:
-        store.write(CURRENT_TABLE, _winners(versions), partition_by=["id_slice"])
+        versions = versions.unionByName(store.read(CURRENT_TABLE).where(F.col("id_slice").isin(touched)))
+
+    merged = _winners(versions)
+    if len(touched) > _FILES_PER_TASK:
+        merged = merged.hint("rebalance", "id_slice")
+    store.replace_partitions(CURRENT_TABLE, merged, ["id_slice"], [[number] for number in touched])
     store.commit(ids_per_slice=ids_per_slice)
 
 
@@ -48,5 +52,4 @@ def _winners(versions: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*PRECEDENCE)).alias("winner"), F.min("first_received_at").alias("first_received_at"))
         .select("*", "winner.*")
         .select(*SCHEMAS["deliveries"], "first_received_at", "id_slice")
-        .hint("rebalance", "id_slice")
     )

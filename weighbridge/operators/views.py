@@ -19,6 +19,7 @@ from weighbridge.operators.rollups import (
     calendar_end,
     monthly_totals,
     per_year_type,
+    scenario_columns,
     scenario_totals,
     sums,
     under_year_types,
@@ -29,6 +30,13 @@ from weighbridge.sources.schemas import PATH
 from weighbridge.sources.scratch import stage
 
 
+def under(ledger: DataFrame, path: Sequence[str | None]) -> DataFrame:
+    """The rows of one account, group or series, given as the first labels of its path; all rows for no labels."""
+    for level, label in zip(PATH[: len(path)], path, strict=True):
+        ledger = ledger.where(F.col(level).eqNullSafe(label))
+    return ledger
+
+
 def account_years(ledger: DataFrame, year_types: Sequence[str] = YEAR_TYPES) -> DataFrame:
     """`ac`, `fc`, `py` and their variances per year type, year and account. The open year is not cut short."""
     parts = scenario_totals(ledger, "account", dates.year_part_start("entry_date").alias("part_start"))
@@ -115,7 +123,8 @@ def report_cube(ledger: DataFrame) -> DataFrame:
     A month's figures are the same under both year types, so they are totalled once and only relabelled.
     """
     measures = [*sums("ac", "fc", "py"), F.max("any_actuals").alias("any_actuals")]
-    leaves = with_prior_year(monthly_totals(ledger, *PATH), "month_start", calendar_end(ledger))
+    entries = scenario_columns(ledger, *PATH, dates.month_start("entry_date").alias("month_start"))
+    leaves = with_prior_year(entries, "month_start", calendar_end(ledger))
     months = under_year_types(by_level(leaves, ["month_start"], measures), "month_start").drop("month_start")
     years = months.groupBy("year_type", "year_no", "depth", *PATH).agg(F.lit(0).alias("month_no"), *measures)
     cells = months.unionByName(years)

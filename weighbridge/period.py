@@ -26,6 +26,10 @@ class Span(NamedTuple):
     first: date
     last: date
 
+    def overlap(self, other: Span) -> Span:
+        """The days in both spans; `last` precedes `first` if there are none."""
+        return Span(max(self.first, other.first), min(self.last, other.last))
+
 
 def shift_month(day: date, months: int) -> date:
     """First day of the month that lies `months` after the month of `day`."""

@@ -43,7 +43,7 @@ def rule_coverage(spark: SparkSession, sources: Sources) -> DataFrame:
     )
     contest = Window.partitionBy(*rules.signature_columns, "account", "decides")
     counts = (
-        totals.withColumn("rule_id", F.explode(rules.matching_rules()))
+        rules.matches(totals)
         .join(listed, "rule_id")
         .withColumn("wins", F.col("rule_id") == F.min("rule_id").over(contest))
         .groupBy("rule_id")

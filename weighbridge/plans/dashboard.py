@@ -1,14 +1,17 @@
-"""The pages of the variance report, for the stored ledger."""
+"""The pages of the variance report. A `path` narrows a page to one account, group or series."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions import dates, labels
-from weighbridge.functions.measures import sum_where
-from weighbridge.inputs import read_ledger
-from weighbridge.operators import views
+from weighbridge.functions.measures import sum_where, variances
+from weighbridge.inputs import build_ledger, read_ledger
+from weighbridge.operators import star, views
+from weighbridge.operators.rollups import monthly_totals, sums, with_prior_year
 from weighbridge.period import DEFAULT_PERIOD, FISCAL, Period
 from weighbridge.sources.schemas import PATH
 from weighbridge.sources.tables import Sources
@@ -34,19 +37,53 @@ def components(
     period: Period = DEFAULT_PERIOD,
     year: int | None = None,
     year_type: str = FISCAL,
+    path: Sequence[str] = (),
 ) -> DataFrame:
     """Drill a year, by default the latest completed one, down from account to group to series."""
-    return views.drill_down(read_ledger(spark, sources), year or period.year(year_type) - 1, year_type)
+    ledger = views.under(read_ledger(spark, sources), path)
+    return views.drill_down(ledger, year or period.year(year_type) - 1, year_type)
 
 
-def monthly_trend(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Show actuals and forecasts month by month through the open calendar and fiscal year, by account and group."""
-    return views.open_year_months(read_ledger(spark, sources), period)
+def monthly_trend(
+    spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD, depth: int = 2, path: Sequence[str] = ()
+) -> DataFrame:
+    """Show actuals and forecasts month by month through the open calendar and fiscal year, down to the groups."""
+    return views.open_year_months(views.under(read_ledger(spark, sources), path), period, range(1, depth + 1))
 
 
-def yearly_history(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def yearly_history(
+    spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD, path: Sequence[str] = ()
+) -> DataFrame:
     """Show actuals and forecasts for each completed calendar and fiscal year, at every drill-down level."""
-    return views.completed_years(read_ledger(spark, sources), period)
+    return views.completed_years(views.under(read_ledger(spark, sources), path), period)
+
+
+def star_measures(
+    spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD, year_type: str = FISCAL
+) -> DataFrame:
+    """Evaluate all seven measures through the star schema, per account, year and month in display order.
+
+    Unlike in the other pages, a fact takes its account from the series dimension, so facts whose id can't be a key
+    show under a null account.
+    """
+    by = ["account", *star.YEAR_AXES[year_type]]
+    cells = star.StarModel.from_ledger(read_ledger(spark, sources), period).evaluate(by, year_type=year_type)
+    return star.in_display_order(cells, by)
+
+
+def leaf_scorecard(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Score every leaf that the raw sources feed against its forecast and its prior year, for each fiscal year.
+
+    The open year is compared like for like: forecast and prior year stop with the last closed month.
+    """
+    months = monthly_totals(build_ledger(spark, sources, period), "account", "series_id")
+    return (
+        with_prior_year(months, "month_start")
+        .where(F.col("month_start") < period.open_month)
+        .groupBy("account", "series_id", dates.fiscal_year("month_start").alias("fiscal_year"))
+        .agg(*sums("ac", "fc", "py"))
+        .withColumns(variances())
+    )
 
 
 def fiscal_month_matrix(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -13,6 +13,7 @@ from weighbridge.operators.forecasts import governing, in_force, in_window, map_
 from weighbridge.operators.keys import with_rivals
 from weighbridge.operators.rollups import sums
 from weighbridge.period import DEFAULT_PERIOD, Period, shift_month
+from weighbridge.sources.schemas import MEMBER
 from weighbridge.sources.tables import Sources, read_table
 
 
@@ -46,6 +47,45 @@ def forecasts_in_force(spark: SparkSession, sources: Sources) -> DataFrame:
     )
 
 
+def forecast_lineage(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Trace every forecast in the ledger to the editions and planning codes that it was added up from."""
+    code_map = read_table(spark, sources, "code_map")
+    mapped = mapped_only(read_table(spark, sources, "forecasts"), code_map)
+    parts = (
+        in_force(mapped, read_table(spark, sources, "vintages"))
+        .groupBy(F.col("forecast_date").alias("entry_date"), "vintage_id", "source_code")
+        .agg(F.count("*").alias("source_rows"), F.sum("series_value").alias("amount"))
+    )
+    leaves = map_codes(parts, code_map)
+    return leaves.select("entry_date", *MEMBER, "vintage_id", "source_code", "source_rows", "amount")
+
+
+def vintage_overlap_impact(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Measure how much each account's forecast is overstated because rival editions of a year are added together.
+
+    `latest_fc` takes each code and month from the latest governing edition that has it; `surplus_fc` is the rest.
+    """
+    code_map = read_table(spark, sources, "code_map")
+    latest_first = Window.partitionBy("source_code", "month_start").orderBy(F.desc("start_date"), F.desc("vintage_id"))
+    editions = (
+        mapped_only(_valued_forecasts(spark, sources), code_map)
+        .join(governing(read_table(spark, sources, "vintages")), "vintage_id")
+        .where(in_window())
+        .groupBy("source_code", "month_start", "fiscal_year", "start_date", "vintage_id")
+        .agg(F.sum("series_value").alias("amount"))
+        .withColumn("is_latest", F.row_number().over(latest_first) == 1)
+    )
+    return (
+        map_codes(editions, code_map)
+        .groupBy("account", "fiscal_year")
+        .agg(
+            F.sum("amount").alias("ledger_fc"),
+            sum_where("is_latest").alias("latest_fc"),
+            sum_where(~F.col("is_latest")).alias("surplus_fc"),
+        )
+    )
+
+
 def forecast_coverage(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Check that each code of each leaf has exactly one governing forecast a month, through the open fiscal year.
 

@@ -62,7 +62,8 @@ def forecast_rephasing(spark: SparkSession, sources: Sources, period: Period = D
     ledger, year = read_ledger(spark, sources), period.open_year()
     forecasts = ledger.where(is_forecast() & dates.within("entry_date", year))
     actuals = ledger.where(is_actual() & dates.within("entry_date", period.prior_year()))
-    rephased = balance(_whole_years(forecasts, PATH, "amounts"), _whole_years(actuals, ["account"], "weights"), "account")
+    patterns = _whole_years(actuals, ["account"], "weights")
+    rephased = balance(_whole_years(forecasts, PATH, "amounts"), patterns, "account")
     return rephased.select("*", F.posexplode("amounts").alias("place", "fc")).select(
         *PATH,
         F.add_months(F.lit(year.first), "place").alias("month_start"),

@@ -144,7 +144,8 @@ def forecast_drift_alarms(spark: SparkSession, sources: Sources) -> DataFrame:
         months.groupBy("series_id")
         .agg(F.aggregate(history, _drift_state(F.lit(0.0), F.lit(0.0), no_alarms), _advance_drift).alias("chart"))
         .select("series_id", F.posexplode("chart.alarms").alias("place", "alarm"))
-        .select("series_id", "alarm.month_start", (F.col("place") + 1).alias("alarm_no"), "alarm.direction", "alarm.drift")
+        .withColumn("alarm_no", F.col("place") + 1)
+        .select("series_id", "alarm.month_start", "alarm_no", "alarm.direction", "alarm.drift")
     )
 
 

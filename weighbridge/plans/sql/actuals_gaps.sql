@@ -1,5 +1,6 @@
 WITH months AS {{id_months}}, due AS (
-    SELECT series_id, unnest(generate_series(min(month_start), DATE '2021-10-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT series_id,
+           unnest(generate_series(min(month_start), DATE '2021-10-01', INTERVAL 1 MONTH))::DATE AS month_start
     FROM months WHERE ac IS NOT NULL GROUP BY series_id
 ), silent AS (
     SELECT series_id, month_start, fc,

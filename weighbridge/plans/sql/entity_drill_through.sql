@@ -1,4 +1,6 @@
-WITH years AS (SELECT account, series_id, entity_key, fiscal_year, sum(quantity) AS ac FROM {{posted_rows}} GROUP BY ALL)
+WITH years AS (
+    SELECT account, series_id, entity_key, fiscal_year, sum(quantity) AS ac FROM {{posted_rows}} GROUP BY ALL
+)
 SELECT y.*, p.ac AS py, y.ac - p.ac AS var_py,
        y.ac / nullif(sum(y.ac) OVER (PARTITION BY y.account, y.series_id, y.fiscal_year), 0) AS leaf_share
 FROM years y LEFT JOIN years p

@@ -7,7 +7,8 @@ WITH lines AS (
     FROM lines WHERE month_start >= '2020-11-01' GROUP BY ALL
 ), history AS (
     SELECT r.*, sum(h.tons) FILTER (delay < age_days) AS arrived, sum(h.tons) AS final
-    FROM recent r LEFT JOIN lines h ON h.material_key IS NOT DISTINCT FROM r.material_key AND h.month_start < '2020-11-01'
+    FROM recent r
+    LEFT JOIN lines h ON h.material_key IS NOT DISTINCT FROM r.material_key AND h.month_start < '2020-11-01'
     GROUP BY ALL
 )
 SELECT * EXCLUDE (arrived, final), CASE WHEN arrived > 0 AND final > 0 THEN arrived / final END AS completeness,

@@ -32,9 +32,7 @@ def write_export(ledger: DataFrame, folder: str) -> None:
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read well-formed files such as `write_export` makes, failing on a bad line. Others need `read_lines`."""
     rows = spark.read.csv(folder, schema=ddl("ledger_entries"), mode="FAILFAST", **_DIALECT)
-    return rows.withColumns(
-        {name: csv_cells.decode_line(F.encode(name, csv_cells.CARRIER_ENCODING)) for name in _TEXT_COLUMNS}
-    )
+    return rows.withColumns({name: csv_cells.decode_cell(F.col(name)) for name in _TEXT_COLUMNS})
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,17 +63,19 @@ class Store:
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table."""
-        folders = self._save(table, rows, partition_by)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "partition_by": [*partition_by], "folders": folders}
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": self._save(table, rows, partition_by)}
 
-    def replace_partitions(self, table: str, rows: DataFrame, partitions: Iterable[Sequence[Any]]) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Sequence[Any]]
+    ) -> None:
         """Replace the partitions with the given values by `rows`, even by none. The others keep their files."""
-        entry = self._tables[table]
         replaced = {tuple(map(str, values)) for values in partitions}
-        written = self._save(table, rows, entry["partition_by"])
+        written = self._save(table, rows, partition_by)
         if strays := set(map(_partition_values, written)) - replaced:
             raise ValueError(f"{table}: rows lie outside the partitions being replaced, in {sorted(strays)}")
-        entry["folders"] = [kept for kept in entry["folders"] if _partition_values(kept) not in replaced] + written
+        earlier = self._tables[table]["folders"] if table in self else []
+        kept = [folder for folder in earlier if _partition_values(folder) not in replaced]
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
 
     def commit(self, **notes: Any) -> None:
         """Publish the writes and notes at once; raises `FileExistsError` if another writer has committed since."""
