@@ -10,7 +10,7 @@ from random import Random
 
 from weighbridge.period import shift_month
 
-ENTITIES = ("Metro Central", "METRO SOUTH  ", "Metro South", " Metro South", "Äcme", "äcme ", "O'Neil ${x}\\", "", " ")
+ENTITIES = ("Metro Central", "METRO SOUTH ", "Metro South", " Metro South", "Äcme", "äcme ", "O'Neil ${x}\\", "", " ")
 MATERIALS = ("Wet MSW", "wet msw ", "Dry MSW", "DRY RESIDUAL", "Wet MSW\N{NO-BREAK SPACE}", "Glass", "")
 ORIGINS = ("In-district", "in-district ", "Out-of-district", "elsewhere")
 REVENUE_TYPES = ("MSW", "msw  ", "Scale Staff", "SCALE AUTO", "Staff only", "Tires ", "tires", "", "  ")
@@ -18,6 +18,18 @@ RATE_TYPES = ("Full ET", "full et ", "Tonnage Fee", "Transaction Fee", "Minimum
 ACCOUNTS = ("Waste Generation", "Metro Tonnage", "Metro Loads", "Wet Allocation", "Odd/Account=1%")
 GROUPS = ("Central", "central", "Metro", "", "Łęg>東")
 SERIES = ("MSW", "msw ", "South", "", 'The "Pit", East', "Café €\x81\x80", "two\r\nlines", "\N{PILE OF POO}", "ﬁ")
+VINTAGES = (
+    (0, "Annual, without forecasts", date(2021, 10, 1)),
+    (1, "Annual", date(2013, 10, 1)),
+    (2, "windfall", date(2014, 12, 31)),
+    (3, "FALL", date(2018, 10, 15)),
+    (4, "Semiannual", date(2019, 10, 1)),
+    (5, "Fall", date(2019, 10, 1)),
+    (6, "Spring", date(2020, 4, 1)),
+    (7, None, date(2020, 6, 15)),
+    (8, "Fall", date(2020, 1, 1)),
+    (9, "Fall, undated", None),
+)
 CSV_DATES = (
     *("7/1/2020", " 12/31/2019 ", "02/29/2020", "2021-06-30", "2021-07-01 23:59:59.5", '"1/2/2021"', "", " ", '""'),
     *("2/29/2021", "13/1/2020", "1/1/21", "2021-7-1", "2021-07-01T00:00:00", "2021-07-01 24:00:00", "0000-01-01"),
@@ -58,6 +70,9 @@ class Dice(Random):
         rows = rows + self.choices(rows, k=len(rows) // 10)
         return self.sample(rows, len(rows))
 
+    def condition(self, values: tuple):
+        return self.choice([*values, "%", "%MSW ", "%staff"]) if self.random() < 0.2 else None
+
     def selection(self, values: tuple):
         return self.choice([None, [], *[[self.maybe(*values) for _ in range(size)] for size in (1, 1, 2, 4)]])
 
@@ -68,12 +83,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "deliveries": dice.with_copies([_delivery(dice) for _ in range(700)]),
         "fees": dice.with_copies([_fee(dice) for _ in range(600)]),
-        "vintages": _vintages(dice),
+        "vintages": list(VINTAGES),
         "forecasts": dice.with_copies([_forecast(dice) for _ in range(1500)]),
         "series_rules": _rules(dice),
         "code_map": _code_map(dice),
         "ledger_entries": dice.with_copies([row for number in range(45) for row in _series(dice, number)]),
-        "ledger_lines": [(file_id, line_no, _line(dice)) for file_id in range(4) for line_no in range(1, 1 + 6**file_id)],
+        "ledger_lines": [(file_id, place + 1, _line(dice)) for file_id in range(5) for place in range(5**file_id)],
         "holidays": dice.with_copies(_holidays(dice)),
         "report_filters": [_filter(dice, number) for number in range(200)],
         "refresh_runs": [*[_refresh(dice, number) for number in range(150)], (150, "never finished", None)],
@@ -94,12 +109,6 @@ def _fee(dice: Dice) -> tuple:
     return dice.randrange(500), dice.maybe(dice.day_in(month)), *labels, dice.amount(), dice.receipt(month)
 
 
-def _vintages(dice: Dice) -> list[tuple]:
-    names = ("Annual", "SEMIANNUAL", "windfall", "Fall", "Spring")
-    years = (2013, 2014, 2018, 2018, 2019, 2019, 2019, 2020, 2020, 2021)
-    return [(n, dice.maybe(*names), dice.maybe(dice.day_in(date(year, 10, 1)))) for n, year in enumerate(years)]
-
-
 def _forecast(dice: Dice) -> tuple:
     return dice.maybe(*range(1, 11)), dice.maybe(*range(7)), dice.maybe(dice.day_in(dice.month())), dice.amount()
 
@@ -107,14 +116,13 @@ def _forecast(dice: Dice) -> tuple:
 def _rules(dice: Dice) -> list[tuple]:
     """Accounts that draw on both tables, with more distinct conditions than one word of a signature holds."""
     domains = (MATERIALS, ENTITIES, ORIGINS, REVENUE_TYPES, RATE_TYPES)
-    outcomes = {"keep": [None], "series_id": ["X1", "X2", "X9"], "group_name": GROUPS, "series": ["MSW", "=revenue_type"]}
+    outcomes = dict(keep=[None], series_id=["X1", "X2", "X9"], group_name=GROUPS, series=["MSW", "=revenue_type"])
     rules = [(ACCOUNTS[0], "fees", "series_id", None, f"dead {n}", None, None, None, "X1") for n in range(60)]
     rules += [(ACCOUNTS[0], "elsewhere", "keep", *[None] * 6), (ACCOUNTS[0], "fees", "colour", *[None] * 5, "red")]
     for account in ACCOUNTS:
         for table in ("deliveries", "fees"):
             for decides in [*outcomes] * 3:
-                tests = [dice.choice([*values, "%", "%MSW ", "%staff"]) if dice.random() < 0.2 else None for values in domains]
-                rules.append((account, table, decides, *tests, dice.maybe(*outcomes[decides])))
+                rules.append((account, table, decides, *map(dice.condition, domains), dice.maybe(*outcomes[decides])))
     return [(rule_id, *rule) for rule_id, rule in zip(dice.sample(range(-50, 900), len(rules)), rules, strict=True)]
 
 
@@ -134,9 +142,9 @@ def _series(dice: Dice, number: int) -> list[tuple]:
         if not is_tidy and dice.random() < 0.03:
             series_id, series = dice.choice([(f"S{dice.randrange(60)}", series), (series_id, dice.maybe(*SERIES))])
         size = level * (1 + (month.month + number) % 4 / 4)
-        scenarios = {"FC": size, **({"AC": size * bias} if offset < 59 else {}), **({"BU": 1} if offset % 9 == 0 else {})}
-        for scenario, expected in scenarios.items():
-            if is_tidy or dice.random() < 0.9:
+        scenarios = [("FC", size, True), ("AC", size * bias, offset < 59), ("BU", size, offset % 9 == 0)]
+        for scenario, expected, is_due in scenarios:
+            if is_due and (is_tidy or dice.random() < 0.9):
                 amount = abs(dice.amount(expected) or 1.0) * 500 if is_tidy else dice.amount(expected)
                 rows.append((scenario, dice.day_in(month), series_id, account, group, series, amount))
     return rows

@@ -52,3 +52,9 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A sources folder whose tables have no rows."""
     return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture
+def target(tmp_path: Path) -> str:
+    """An unused folder to publish to."""
+    return str(tmp_path / "target")

@@ -1,18 +1,24 @@
-"""Build small tables and compare results."""
+"""Build small tables, interrupt jobs and compare results."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from weighbridge.sources.schemas import SCHEMAS
+from weighbridge.sources.schemas import SCHEMAS, ddl
+from weighbridge.sources.store import Store
+from weighbridge.sources.tables import Location, locate
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -38,7 +44,7 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
 
 def frames(spark: SparkSession, **tables: Rows) -> dict[str, DataFrame]:
     """Sources that hold the given rows."""
-    return {name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in tables.items()}
+    return {name: spark.createDataFrame(arrow_table(name, rows), ddl(name)) for name, rows in tables.items()}
 
 
 def add_files(folder: Path, **tables: Rows | pa.Table) -> str:
@@ -46,10 +52,34 @@ def add_files(folder: Path, **tables: Rows | pa.Table) -> str:
     for name, rows in tables.items():
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        draft = folder / f"{uuid4().hex}.parquet"
+        pq.write_table(table, draft)
+        draft.rename(folder / f"{name}.parquet" / draft.name)
     return str(folder)
 
 
+def overlay(folder: str, **locations: Location) -> dict[str, Location]:
+    """The tables of a sources folder, some of them replaced."""
+    return {name: locate(folder, name) for name in SCHEMAS} | locations
+
+
+@contextmanager
+def stopped_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Expect the enclosed run to be stopped just before, or just after, its commit with this number."""
+    commit, calls = Store.commit, count(1)
+
+    def stopping(store: Store, **notes) -> None:
+        is_last = next(calls) == number
+        if after or not is_last:
+            commit(store, **notes)
+        if is_last:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Store, "commit", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a sources folder."""
     with duckdb.connect() as connection:
