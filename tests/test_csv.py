@@ -79,7 +79,7 @@ def test_export_writes_the_expected_bytes_and_replaces_the_earlier_one(spark, tm
     ledger_csv_export(spark, frames(spark, ledger_entries=[row] * 9), str(tmp_path))
     ledger_csv_export(spark, frames(spark, ledger_entries=[row] * 2), str(tmp_path))
 
-    folder = Path(Store(spark, str(tmp_path)).notes["export_folder"])
+    folder = Path(Store(spark, str(tmp_path)).folders("ledger_csv")[0])
     files = [path.read_bytes().splitlines() for path in folder.glob("*.csv")]
     assert {lines[0] for lines in files} == {HEADER}
     expected = b'AC,2021-02-03,," a,""b"" ",\x80\xe9  ,???,0.30000000000000004'
@@ -88,5 +88,5 @@ def test_export_writes_the_expected_bytes_and_replaces_the_earlier_one(spark, tm
 
 def test_the_import_reads_an_export_as_the_export_meant_it(spark, awkward, tmp_path):
     exported = ledger_csv_export(spark, awkward, str(tmp_path))
-    imported = ledger_csv_import(spark, {}, csv_folder=Store(spark, str(tmp_path)).notes["export_folder"])
+    imported = ledger_csv_import(spark, {}, csv_folder=Store(spark, str(tmp_path)).folders("ledger_csv")[0])
     assert_same(imported.select(*LEDGER_COLUMNS), exported)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta, timezone
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frames, overlay, rows_of, run_sql, stopped_at_commit
+from tests.support import add_files, assert_same, frames, overlay, rows_of, run_sql, stopped_at_commit
 from weighbridge import CatalogTable, DatabaseTable, Period, Store
 from weighbridge.catalog import plain_sql
 from weighbridge.inputs import read_rules, read_source_rows
@@ -60,6 +61,22 @@ def test_repeated_and_stopped_merges_equal_a_rebuild(spark, awkward, target):
         upkeep.ledger_incremental_merge(spark, awkward, target, Period(date(2022, 1, 1), date(2020, 1, 1)))
 
 
+def test_a_merge_can_leave_old_files_unread(spark, sample, tmp_path, target):
+    def fee(month, units, received_at):
+        return 1, date(2021, month, 1), "Metro South", "MSW", "Full ET", units, received_at
+
+    sources = overlay(str(tmp_path), series_rules=f"{sample}/series_rules.parquet")
+    # The last row can't be in a file this old; it shows whether the file is searched for late rows.
+    old = [fee(3, 1.0, datetime(2021, 4, 1)), fee(10, 2.0, datetime(2021, 9, 1)), fee(3, 100.0, datetime(2021, 11, 1))]
+    add_files(tmp_path, deliveries=[], fees=old)
+    [old_file] = (tmp_path / "fees.parquet").iterdir()
+    os.utime(old_file, (0, datetime(2021, 9, 2).timestamp()))
+    add_files(tmp_path, fees=[fee(3, 4.0, datetime(2021, 10, 20))])
+
+    merged = upkeep.ledger_incremental_merge(spark, sources, target, skip_old_files=True)
+    assert rows_of(merged, "amount", "change_type") == [(2.0, "inserted"), (5.0, "updated")]
+
+
 def test_a_backfill_rewrites_only_its_slice(spark, awkward, target):
     with stopped_at_commit(2):
         upkeep.account_backfill(spark, awkward, target)

@@ -60,6 +60,8 @@ def test_writes_show_together_and_only_after_the_commit(spark, tmp_path):
     assert (before.read("one").count(), "two" in before, before.notes) == (1, False, {"day": "Monday"})
     assert (after.read("one").count(), "two" in after, after.notes) == (2, True, {"day": "Tuesday"})
     assert Store(spark, str(tmp_path), version=1).read("one").count() == 1
+    assert after.superseded_folders() == [f"file:{folder}" for folder in before.folders("one")]
+    assert after.superseded_folders(keep_versions=5) == []
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -12,6 +12,7 @@ from tests.awkward import awkward_tables
 from tests.support import add_files, assert_same, overlay, rows_of, run_sql, stopped_at_commit
 from weighbridge import Period, Store
 from weighbridge.catalog import plain_sql
+from weighbridge.sources.tables import read_table
 from weighbridge.streaming.actuals import stream_actuals_ledger, stream_forecast_attainment
 from weighbridge.streaming.arrivals import stream_csv_intake, stream_daily_intake
 from weighbridge.streaming.corrections import stream_corrected_tonnage
@@ -80,6 +81,20 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, stream, table
     assert stream(spark, {table: str(tmp_path)}).isEmpty()
 
 
+def test_a_partitioned_folder_can_be_streamed(spark, awkward, tmp_path):
+    read_table(spark, awkward, "deliveries").write.partitionBy("report_year").parquet(str(tmp_path / "years"))
+    totals = stream_corrected_tonnage(spark, {"deliveries": str(tmp_path / "years")})
+    assert_same(totals, run_sql(awkward, plain_sql(stream_corrected_tonnage)))
+
+
+def test_totals_without_their_checkpoint_are_not_added_to(spark, awkward, target):
+    store = Store(spark, target)
+    store.write("actuals", spark.range(1))
+    store.commit()
+    with pytest.raises(FileNotFoundError, match="_checkpoints"):
+        stream_actuals_ledger(spark, awkward, target)
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, target):
     def wait_for_batches(count):
         deadline = monotonic() + 120

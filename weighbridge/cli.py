@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -23,6 +24,8 @@ from weighbridge.streaming.sinks import CATCH_UP, Pace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or save its result."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("weighbridge").setLevel(logging.INFO)
     result = run(build_session(), arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -83,7 +86,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         command.add_argument(flag, nargs="+", default=default)
     else:
         [scalar] = [option for option in get_args(kind) or [kind] if option is not NoneType]
-        parse = datetime.fromisoformat if scalar is datetime else scalar
+        parse = scalar.fromisoformat if issubclass(scalar, date) else scalar
         command.add_argument(flag, type=parse, default=default, help=default and f"default: {default}")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weighbridge.inputs import read_csv_rows, read_ledger
@@ -14,12 +16,11 @@ from weighbridge.sources.tables import Sources
 def ledger_csv_export(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
     """Export the stored ledger as seven-column CSV files in code page 1252, and return what they hold.
 
-    Each export goes to a new folder, which then replaces the earlier one as the store's note `export_folder`.
+    Each export fills a new folder, which replaces the earlier one as the store's `ledger_csv` once it is complete.
     """
     store = Store(spark, target)
-    folder = store.new_folder("ledger_csv")
-    write_export(read_ledger(spark, sources), folder)
-    store.commit(export_folder=folder)
+    folder = store.write_files("ledger_csv", partial(write_export, read_ledger(spark, sources)))
+    store.commit()
     return read_export(spark, folder)
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import dates
 from weighbridge.inputs import read_rules, read_source_rows
-from weighbridge.operators.actuals import actual_totals, add_up
+from weighbridge.operators.actuals import ACTUAL_SOURCES, actual_totals, add_up
 from weighbridge.operators.rules import RuleBook
-from weighbridge.period import DEFAULT_PERIOD, ONE_DAY, Period, year_span
+from weighbridge.period import DEFAULT_PERIOD, ONE_DAY, Period, Span, year_span
 from weighbridge.sources.schemas import MEMBER
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources
+from weighbridge.sources.tables import Sources, read_table
 
 MERGED_TABLE = "actuals"
 SLICED_TABLE = "actuals_by_account"
@@ -24,17 +24,25 @@ SLICE = ("account", "fiscal_year")
 
 
 def ledger_incremental_merge(
-    spark: SparkSession, sources: Sources, target: str | None = None, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    sources: Sources,
+    target: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    first_load: date | None = None,
+    skip_old_files: bool = False,
 ) -> DataFrame:
     """Bring a stored ledger of actuals up to today by merging in late rows and newly closed months.
 
     The ledger of a day holds the rows received before it. That day is committed with the table, so a repeated
     merge counts nothing twice. `change_type` says whether the last merge 'inserted', 'updated' or 'kept' a row. An
-    empty target is first given the ledger of a month ago.
+    empty target is first given the ledger of the day `first_load`, by default a month ago.
+
+    With `skip_old_files`, late rows are sought only in Parquet files written since the stored ledger's day, so the
+    history isn't scanned. That is right wherever files keep their true modification times.
     """
     store, rules = Store(spark, target), read_rules(spark, sources)
     if MERGED_TABLE not in store:
-        earlier = _a_month_earlier(period)
+        earlier = replace(period, today=first_load or _a_month_before(period.today))
         totals = actual_totals(_known_rows(spark, sources, earlier), rules)
         store.write(MERGED_TABLE, totals.withColumn("change_type", F.lit("inserted")))
         store.commit(period=earlier.as_note())
@@ -43,7 +51,9 @@ def ledger_incremental_merge(
     if covered.first_actual != period.first_actual:
         raise ValueError(f"the stored ledger starts on {covered.first_actual}; another start needs a new target")
     if covered.today < period.today:
-        changes = actual_totals(_rows_since(spark, sources, covered, period), rules)
+        fresh = _files_since(spark, sources, covered.today) if skip_old_files else sources
+        late = _known_rows(spark, fresh, period).where(F.col("received_at") >= covered.today)
+        changes = actual_totals(late.unionByName(_waiting_rows(spark, sources, covered, period)), rules)
         store.write(MERGED_TABLE, _merged(store.read(MERGED_TABLE), changes))
         store.commit(period=period.as_note())
     return store.read(MERGED_TABLE)
@@ -77,19 +87,25 @@ def account_backfill(
     return store.read(SLICED_TABLE).select(*KEY, "amount", rebuilt.alias("rebuilt"))
 
 
-def _a_month_earlier(period: Period) -> Period:
-    month_end = period.open_month - ONE_DAY
-    return replace(period, today=month_end.replace(day=min(period.today.day, month_end.day)))
+def _a_month_before(day: date) -> date:
+    month_end = day.replace(day=1) - ONE_DAY
+    return month_end.replace(day=min(day.day, month_end.day))
 
 
 def _known_rows(spark: SparkSession, sources: Sources, period: Period) -> DataFrame:
     return read_source_rows(spark, sources, period.closed).where(F.col("received_at") < period.today)
 
 
-def _rows_since(spark: SparkSession, sources: Sources, covered: Period, period: Period) -> DataFrame:
-    """Rows received since, and rows that had arrived but whose month was still open."""
-    is_new = (F.col("received_at") >= covered.today) | (F.col("entry_date") >= covered.open_month)
-    return _known_rows(spark, sources, period).where(is_new)
+def _waiting_rows(spark: SparkSession, sources: Sources, covered: Period, period: Period) -> DataFrame:
+    """Rows that had arrived by the covered day, but whose month has only closed since."""
+    newly_closed = Span(covered.open_month, date.max).overlap(period.closed)
+    return read_source_rows(spark, sources, newly_closed).where(F.col("received_at") < covered.today)
+
+
+def _files_since(spark: SparkSession, sources: Sources, day: date) -> Sources:
+    """The sources without the files from before a day. A day of slack covers the warehouse's time zone."""
+    is_fresh = F.col("_metadata.file_modification_time") >= day - ONE_DAY
+    return {table: read_table(spark, sources, table).where(is_fresh) for table in ACTUAL_SOURCES}
 
 
 def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from weighbridge.functions.columns import named
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on `keys` with null matching null, keeping the key columns of `rows`.
 
-    There is no hint: Spark broadcasts `table` if it finds it small, and otherwise shuffles and splits hot keys.
+    Spark broadcasts `table` if it finds it small, and otherwise shuffles and splits hot keys.
     """
     aliases = {key: f"lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -23,3 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Give every row aggregates of its group. Unlike a window, this never brings a whole group into one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*named(totals)), keys)
+
+
+def with_year_totals(rows: DataFrame, **totals: Column) -> DataFrame:
+    """`with_group_totals` per `fiscal_year`. Dates span at most 10,000 years, so the totals are always broadcast."""
+    return lookup(rows, F.broadcast(rows.groupBy("fiscal_year").agg(*named(totals))), ["fiscal_year"])

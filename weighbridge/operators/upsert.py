@@ -29,12 +29,13 @@ def merge_deliveries(store: Store, batch: DataFrame, ids_per_slice: int = IDS_PE
     """
     ids_per_slice = store.notes.get("ids_per_slice", ids_per_slice)
     id_slice = F.expr(f"CAST(pmod(delivery_id DIV {ids_per_slice}, {MAX_SLICES}) AS INT)")
-    versions = batch.withColumns({"first_received_at": F.col("received_at"), "id_slice": id_slice})
-    touched = [row.id_slice for row in versions.select("id_slice").distinct().collect()]
+    touched = [number for [number] in batch.select(id_slice).distinct().collect()]
+    versions = batch.withColumn("first_received_at", F.col("received_at"))
     if CURRENT_TABLE in store:
-        versions = versions.unionByName(store.read(CURRENT_TABLE).where(F.col("id_slice").isin(touched)))
+        known = store.read(CURRENT_TABLE).where(F.col("id_slice").isin(touched))
+        versions = versions.unionByName(known.drop("id_slice"))
 
-    merged = _winners(versions)
+    merged = _winners(versions).withColumn("id_slice", id_slice)
     if len(touched) > _FILES_PER_TASK:
         merged = merged.hint("rebalance", "id_slice")
     store.replace_partitions(CURRENT_TABLE, merged, ["id_slice"], [[number] for number in touched])
@@ -48,8 +49,8 @@ def current_deliveries(store: Store) -> DataFrame:
 
 def _winners(versions: DataFrame) -> DataFrame:
     return (
-        versions.groupBy("delivery_id", "id_slice")
+        versions.groupBy("delivery_id")
         .agg(F.max(F.struct(*PRECEDENCE)).alias("winner"), F.min("first_received_at").alias("first_received_at"))
         .select("*", "winner.*")
-        .select(*SCHEMAS["deliveries"], "first_received_at", "id_slice")
+        .select(*SCHEMAS["deliveries"], "first_received_at")
     )

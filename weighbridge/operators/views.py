@@ -39,8 +39,8 @@ def under(ledger: DataFrame, path: Sequence[str | None]) -> DataFrame:
 
 def account_years(ledger: DataFrame, year_types: Sequence[str] = YEAR_TYPES) -> DataFrame:
     """`ac`, `fc`, `py` and their variances per year type, year and account. The open year is not cut short."""
-    parts = scenario_totals(ledger, "account", dates.year_part_start("entry_date").alias("part_start"))
-    cells = under_year_types(with_prior_year(parts, "part_start", calendar_end(ledger)), "part_start", year_types)
+    days = with_prior_year(scenario_totals(ledger, "account", "entry_date"), "entry_date", calendar_end(ledger))
+    cells = under_year_types(days, "entry_date", year_types)
     return cells.groupBy("year_type", "year_no", "account").agg(*sums("ac", "fc", "py")).withColumns(variances())
 
 

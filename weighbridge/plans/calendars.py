@@ -76,23 +76,26 @@ def intake_to_date(spark: SparkSession, sources: Sources, period: Period = DEFAU
 
 def fees_by_fiscal_week(spark: SparkSession, sources: Sources) -> DataFrame:
     """Total billed units by rate type and fiscal week of receipt, beside the same week of the prior fiscal year."""
-    days = (
+    day = F.col("received_at").cast("date")
+    first_day = F.greatest(dates.week_start(day), dates.fiscal_year_start(day))
+    weeks = (
         read_table(spark, sources, "fees")
-        .groupBy("rate_type", F.col("received_at").cast("date").alias("day"))
+        .groupBy(fold("rate_type").alias("rate_key"), first_day.alias("week_start"))
         .agg(F.count("*").alias("fee_rows"), *sums("units"))
+        .withColumns({"fiscal_year": dates.fiscal_year("week_start"), "fiscal_week": dates.fiscal_week("week_start")})
     )
-    monday, year_start = dates.week_start("day"), dates.fiscal_year_start("day")
-    first_day = F.greatest(monday, year_start)
-    next_first_day = F.least(F.date_add(monday, 7), F.add_months(year_start, 12))
-    weeks = days.groupBy(
-        fold("rate_type").alias("rate_key"),
-        dates.fiscal_year("day").alias("fiscal_year"),
-        dates.fiscal_week("day").alias("fiscal_week"),
-        first_day.alias("week_start"),
-        F.datediff(next_first_day, first_day).alias("week_days"),
-    ).agg(*sums("fee_rows", "units"))
+    next_monday, next_year = F.next_day("week_start", "Monday"), F.add_months(dates.fiscal_year_start("week_start"), 12)
     year_before = Window.partitionBy("rate_key", "fiscal_week").orderBy("fiscal_year").rangeBetween(-1, -1)
-    return weeks.withColumn("py_units", F.sum("units").over(year_before))
+    return weeks.select(
+        "rate_key",
+        "fiscal_year",
+        "fiscal_week",
+        "week_start",
+        F.datediff(F.least(next_monday, next_year), "week_start").alias("week_days"),
+        "fee_rows",
+        "units",
+        F.sum("units").over(year_before).alias("py_units"),
+    )
 
 
 def reporting_lag_workdays(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:

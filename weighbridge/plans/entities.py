@@ -13,7 +13,7 @@ from weighbridge.functions.measures import AMOUNT_DECIMALS, is_actual, is_foreca
 from weighbridge.functions.text import fold
 from weighbridge.inputs import build_ledger, read_rules, read_source_rows
 from weighbridge.operators.actuals import actual_totals, dated_deliveries
-from weighbridge.operators.joins import with_group_totals
+from weighbridge.operators.joins import with_group_totals, with_year_totals
 from weighbridge.operators.ranking import with_running_totals
 from weighbridge.operators.rollups import over_months, sums
 from weighbridge.period import DEFAULT_PERIOD, Period, Span, shift_month
@@ -66,7 +66,7 @@ def waste_generation_concentration(spark: SparkSession, sources: Sources, period
         .where(F.col("total_tons") > 0)
     )
     ranked = with_running_totals(
-        with_group_totals(entities, ["fiscal_year"], year_tons=F.sum("total_tons")),
+        with_year_totals(entities, year_tons=F.sum("total_tons")),
         ["fiscal_year"],
         [F.col("total_tons").desc(), "entity_key"],
         entity_rank=F.lit(1),

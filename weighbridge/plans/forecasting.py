@@ -82,8 +82,10 @@ def baseline_forecast(spark: SparkSession, sources: Sources, period: Period = DE
     is_held_out = F.col("month_start") >= held_out.first
     elapsed = dates.month_number("month_start") - dates.month_number(F.lit(held_out.first))
     training = {"x": F.when(~is_held_out & F.isnotnull("ac"), elapsed), "y": F.when(~is_held_out, F.col("ac"))}
+    # One shuffle by series serves both the totals per month of the year and the window over them.
     seasons = (
         _months_through_held_out(spark, sources, period)
+        .repartition("series_id")
         .withColumns(training)
         .groupBy("series_id", F.pmod(elapsed, 12).alias("place"))
         .agg(

@@ -9,7 +9,7 @@ from weighbridge.functions import dates
 from weighbridge.functions.measures import or_zero, sum_where
 from weighbridge.functions.text import fold
 from weighbridge.operators.actuals import dated_deliveries
-from weighbridge.operators.joins import lookup, with_group_totals
+from weighbridge.operators.joins import lookup, with_year_totals
 from weighbridge.operators.rollups import sums
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, Period, shift_month
 from weighbridge.sources.tables import Sources, read_table
@@ -82,7 +82,7 @@ def frequent_reporters(spark: SparkSession, sources: Sources, period: Period = D
         .agg(F.count("*").alias("line_estimate"))
     )
     return (
-        with_group_totals(counts, ["fiscal_year"], year_lines=F.sum("line_estimate"))
+        with_year_totals(counts, year_lines=F.sum("line_estimate"))
         .where(F.col("line_estimate") * 100 >= F.col("year_lines") * FREQUENT_PERCENT)
         .select("fiscal_year", "entity_key", "year_lines", "line_estimate")
     )
@@ -92,29 +92,25 @@ def origin_imputation(spark: SparkSession, sources: Sources, period: Period = DE
     """Predict whether this calendar year's deliveries came from inside the district.
 
     Lines without an origin fall out of the wet allocation. `probability` is the entity's in-district rate in earlier
-    years, pulled towards the material's, which is all that an unseen entity gets.
+    years, pulled towards the overall rate, which is all that an unseen entity gets.
     """
     origin = fold("origin")
     lines = read_table(spark, sources, "deliveries").select(
         "delivery_id",
         "received_at",
         F.when(origin == "in-district", True).when(origin == "out-of-district", False).alias("in_district"),
-        fold("entity").alias("entity"),
-        fold("material").alias("material"),
+        fold("entity").alias("entity_key"),
     )
     is_recent = F.col("received_at") >= period.open_year(CALENDAR).first
     evidence = (
         lines.where(~is_recent)
-        .groupBy("entity", "material")
+        .groupBy("entity_key")
         .agg(F.count("in_district").alias("known"), F.count_if("in_district").alias("inside"))
     )
-    scored, probability = lines.where(is_recent), F.lit(0.5)
-    for level in ("material", "entity"):
-        known, inside = f"{level}_known", f"{level}_inside"
-        seen = evidence.groupBy(level).agg(F.sum("known").alias(known), F.sum("inside").alias(inside))
-        scored = lookup(scored, seen, [level])
-        probability = (or_zero(inside) + probability * PRIOR_LINES) / (or_zero(known) + PRIOR_LINES)
-    return scored.select("delivery_id", "received_at", "in_district", probability.alias("probability"))
+    overall = evidence.agg(_smoothed_rate(F.sum("inside"), F.sum("known"), F.lit(0.5))).scalar()
+    probability = _smoothed_rate(F.col("inside"), F.col("known"), overall).alias("probability")
+    scored = lookup(lines.where(is_recent), evidence, ["entity_key"])
+    return scored.select("delivery_id", "received_at", "in_district", probability)
 
 
 def late_tonnage_nowcast(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -151,5 +147,9 @@ def _closed_deliveries(spark: SparkSession, sources: Sources, period: Period) ->
     return dated_deliveries(read_table(spark, sources, "deliveries"), period.closed)
 
 
+def _smoothed_rate(hits: Column, lines: Column, prior: Column) -> Column:
+    return (or_zero(hits) + prior * PRIOR_LINES) / (or_zero(lines) + PRIOR_LINES)
+
+
 def _days_since_close(day: Column) -> Column:
     return F.datediff(day, F.add_months("month_start", 1))

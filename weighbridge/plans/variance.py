@@ -18,7 +18,15 @@ from weighbridge.functions.measures import (
 )
 from weighbridge.inputs import read_ledger
 from weighbridge.operators.joins import lookup, with_group_totals
-from weighbridge.operators.rollups import id_months, monthly_totals, over_months, scenario_totals, sums, with_prior_year
+from weighbridge.operators.rollups import (
+    id_months,
+    monthly_totals,
+    over_months,
+    scenario_columns,
+    scenario_totals,
+    sums,
+    with_prior_year,
+)
 from weighbridge.period import DEFAULT_PERIOD, Period
 from weighbridge.sources.schemas import PATH
 from weighbridge.sources.tables import Sources
@@ -142,9 +150,9 @@ def prior_year_bridge(spark: SparkSession, sources: Sources, period: Period = DE
     """Bridge each group's prior-year actuals to a completed year's through new, lost, growing and shrinking series."""
     last_day = period.prior_year().last
     ledger = read_ledger(spark, sources).where(is_actual() & F.isnotnull("amount") & (F.col("entry_date") <= last_day))
-    years = scenario_totals(ledger, *PATH, dates.fiscal_year_start("entry_date").alias("year_start"))
+    entries = scenario_columns(ledger, *PATH, dates.fiscal_year_start("entry_date").alias("year_start"))
     pairs = (
-        with_prior_year(years, "year_start", F.lit(last_day))
+        with_prior_year(entries, "year_start", F.lit(last_day))
         .groupBy(*PATH, dates.fiscal_year("year_start").alias("fiscal_year"))
         .agg(*sums("ac", "py"))
     )

@@ -18,6 +18,10 @@ class FileSystem:
         """Whether there is a file or folder at `path`."""
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether `path` is a single file."""
+        return self._hadoop.isFile(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern."""
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ()]

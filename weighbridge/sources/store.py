@@ -10,8 +10,9 @@ that are current, so a run that stops early leaves the previous tables untouched
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -23,6 +24,8 @@ from weighbridge.sources.filesystem import FileSystem
 from weighbridge.sources.scratch import scratch_path
 from weighbridge.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 
 class Store:
     """The tables under `root` as of their latest commit, or of `version`, plus this object's uncommitted writes.
@@ -57,14 +60,17 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
         return reader.parquet(*self.folders(table)).select(*schema.names)
 
-    def new_folder(self, table: str) -> str:
-        """An unused path for one write."""
-        return f"{self.root}/{table}/write=w{uuid4().hex}"
-
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table."""
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": self._save(table, rows, partition_by)}
 
+    def write_files(self, table: str, write: Callable[[str], None]) -> str:
+        """Replace a table of another format than Parquet: `write` fills the new folder, which is returned."""
+        name = _new_write()
+        write(f"{self.root}/{table}/{name}")
+        self._tables[table] = {"folders": [name]}
+        return self.folders(table)[0]
+
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Sequence[Any]]
     ) -> None:
@@ -83,10 +89,23 @@ class Store:
         self._files.create_text(self._commit_path(self.version + 1), content)
         self.notes |= notes
         self.version += 1
+        log.info("published version %d of %s with %s", self.version, self.root, sorted(self._tables))
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The write folders that none of the latest versions needs.
+
+        Nothing is ever deleted here. A retention job may remove these once their readers are done and no run is
+        writing.
+        """
+        needed = set()
+        for version in range(max(self.version - keep_versions, 0), self.version):
+            for entry in Store(self.spark, self.root, version + 1)._tables.values():
+                needed.update(folder.partition("/")[0] for folder in entry["folders"])
+        return [path for path in self._files.glob(f"{self.root}/*/write=*") if path.rpartition("/")[2] not in needed]
 
     def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         """Write to a new folder and return its leaf folders, relative to the table's."""
-        folder = self.new_folder(table)
+        folder = f"{self.root}/{table}/{_new_write()}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         leaves = self._files.glob("/".join([folder, *[f"{column}=*" for column in partition_by]]))
         return ["/".join(leaf.split("/")[-1 - len(partition_by) :]) for leaf in leaves]
@@ -106,5 +125,10 @@ class Store:
         return bisect_left(range(1, beyond), True, key=is_unused)
 
 
+def _new_write() -> str:
+    """The letter keeps Spark from reading an id of only digits as a number."""
+    return f"write=w{uuid4().hex}"
+
+
 def _partition_values(folder: str) -> tuple[str, ...]:
     return tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[1:])

@@ -42,7 +42,11 @@ Sources = str | Mapping[str, Location]
 
 def locate(sources: Sources, table: str) -> Location:
     """Where the sources keep a table."""
-    return sources[table] if isinstance(sources, Mapping) else f"{str(sources).rstrip('/')}/{table}.parquet"
+    if not isinstance(sources, Mapping):
+        return f"{str(sources).rstrip('/')}/{table}.parquet"
+    if table not in sources:
+        raise KeyError(f"the sources give no location for the table {table}")
+    return sources[table]
 
 
 def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
@@ -67,10 +71,8 @@ def stream_table(spark: SparkSession, sources: Sources, table: str, files_per_ba
     match locate(sources, table):
         case str(path):
             _check_files_so_far(spark, path, table)
-            # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
-            parent, separator, name = path.rstrip("/").rpartition("/")
             reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
-            rows = reader.parquet(f"{parent}{separator}{{{name}}}")
+            rows = reader.parquet(_as_pattern(path) if FileSystem(spark, path).is_file(path) else path)
         case DataFrame() as prepared if prepared.isStreaming:
             rows = prepared
         case other:
@@ -97,6 +99,11 @@ def _declared_columns(rows: DataFrame, table: str) -> DataFrame:
     return rows if rows.columns == declared else rows.select(*declared)
 
 
+def _as_pattern(file: str) -> str:
+    """A file stream takes a folder or a pattern, but not a single file."""
+    return f"{file[:-1]}[{file[-1]}]"
+
+
 def _check_files(spark: SparkSession, path: str, table: str) -> None:
     """Under a declared schema, Parquet reads a missing column as nulls; so look at what the files really hold."""
     check_schema(table, _stored_schema(spark, path, FileSystem(spark, path).modified_at(path)))

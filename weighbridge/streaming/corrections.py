@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from weighbridge.functions import dates
+from weighbridge.functions import clock, dates
 from weighbridge.functions.text import fold
 from weighbridge.operators.rollups import sums
 from weighbridge.session import ship_with_tasks
@@ -31,6 +32,9 @@ BLOCK_BITS = 12
 # Of two versions of a delivery, the one that is greater in these columns wins, with null smallest.
 PRECEDENCE = ["received_micros", "tons", "report_year", "report_month", "material"]
 
+# Up to this many versions of an id in one Arrow batch are cheaper to shuffle than to thin out.
+_FEW_VERSIONS = 4
+
 _VERSION = """block bigint, delivery_id bigint, received_micros bigint, tons double, report_year int, report_month int,
     material string, is_corrected boolean"""
 
@@ -50,14 +54,12 @@ def stream_corrected_tonnage(
     versions = stream_table(spark, sources, "deliveries", pace.files_per_batch).select(
         F.shiftright("delivery_id", BLOCK_BITS).alias("block"),
         "delivery_id",
-        F.expr("CAST(CAST(received_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)) * 1000000 AS BIGINT)").alias(
-            "received_micros"
-        ),
+        clock.epoch_micros(F.col("received_at")).alias("received_micros"),
         *PRECEDENCE[1:],
         F.lit(False).alias("is_corrected"),
     )
     changes = (
-        versions.mapInPandas(_thin_out, _VERSION)
+        versions.mapInArrow(_thin_out, _VERSION)
         .groupBy("block")
         .applyInPandasWithState(
             _replace_versions, f"{_VERSION}, sign int", "versions binary", "append", GroupStateTimeout.NoTimeout
@@ -86,9 +88,11 @@ def _add_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop losing versions before the shuffle, so that an id that is resent without end can't swamp a task."""
-    return map(_winners, batches)
+    for batch in batches:
+        has_hot_id = any(mode["count"] > _FEW_VERSIONS for mode in pc.mode(batch["delivery_id"]).to_pylist())
+        yield pa.RecordBatch.from_pandas(_winners(batch.to_pandas()), batch.schema) if has_hot_id else batch
 
 
 def _replace_versions(_block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

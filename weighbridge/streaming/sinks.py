@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from weighbridge.sources.filesystem import FileSystem
 from weighbridge.sources.store import Store
 from weighbridge.sources.tables import empty_table
 
@@ -52,6 +53,9 @@ def keep_table(
     The batch's number is committed with the table. If the stream stops between that commit and its own, it delivers
     the batch again, and the number shows that it must not be added a second time.
     """
+    checkpoint = f"{store.root}/_checkpoints/{table}"
+    if table in store and not FileSystem(store.spark, checkpoint).exists(checkpoint):
+        raise FileNotFoundError(f"without {checkpoint} there is no telling which input {table} already holds")
 
     def current() -> DataFrame:
         return store.read(table) if table in store else empty_table(store.spark, StructType.fromDDL(schema))
@@ -64,5 +68,5 @@ def keep_table(
         store.write(table, update(batch, current()))
         store.commit(**{f"{table}_batch": number})
 
-    run(stream.writeStream.outputMode(output_mode).foreachBatch(apply), f"{store.root}/_checkpoints/{table}", pace)
+    run(stream.writeStream.outputMode(output_mode).foreachBatch(apply), checkpoint, pace)
     return current()
