@@ -13,6 +13,9 @@ from weighbridge import build_session
 from weighbridge.sources.schemas import SCHEMAS
 from weighbridge.sources.scratch import SHARED_FOLDER_SETTING
 
+# Tiny jobs end before the optimising compiler could pay off.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,7 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={home}",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "America/Sao_Paulo",

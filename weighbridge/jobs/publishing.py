@@ -42,14 +42,17 @@ def model_refresh(
     rejected = stage(unusable_ids(ledger), "rejected-ids")
     accepted = lookup(ledger, rejected, ["series_id"], "left_anti")
     fact = star.fact_table(accepted).withColumn("fiscal_year", dates.fiscal_year("entry_date"))
-
     store = Store(spark, target)
+
+    def write_fact_and_dates() -> None:
+        store.write("fact", fact, partition_by=["fiscal_year"])
+        store.write("dates", star.date_table(store.read("fact"), period))
+
     run_together(
         spark,
-        partial(store.write, "fact", fact, partition_by=["fiscal_year"]),
+        write_fact_and_dates,
         partial(store.write, "quarantine", lookup(ledger, rejected, ["series_id"], "inner")),
         partial(store.write, "series", star.series_table(ledger)),
-        partial(store.write, "dates", star.date_table(accepted, period)),
         partial(store.write, "refresh", _refresh_stamp(spark, refreshed_at or datetime.now(UTC))),
     )
     store.commit(period=period.as_note())

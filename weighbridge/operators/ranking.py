@@ -19,8 +19,8 @@ def with_running_totals(
     """Add each non-null addend's total over the group's rows up to this one. An addend of 1 gives the rank.
 
     A range sort cuts the rows into even blocks, however uneven the groups are. Each block is totalled by itself
-    and then raised by what its group had in earlier blocks. The blocks are stored first, because a retried sort
-    may cut elsewhere.
+    and then raised by what its group had in earlier blocks. The blocks are stored first, because the sort samples
+    its cuts and would place them differently for each use.
     """
     blocks = stage(rows.repartitionByRange(*group, *order).withColumn("block", F.spark_partition_id()), "blocks")
     keys = [*group, "block"]

@@ -56,7 +56,7 @@ def _by_combination(selections: DataFrame, cells: DataFrame) -> DataFrame:
     """An open level explodes to one null label, which is what the cells of that shape hold there."""
     for level, listed in LISTS.items():
         selections = selections.withColumn(level, F.explode_outer(listed)).drop(listed)
-    return lookup(selections, cells, ["shape", *PATH], "inner")
+    return lookup(selections, cells, [*reversed(PATH), "shape"], "inner")
 
 
 def _by_level(selections: DataFrame, cells: DataFrame) -> DataFrame:

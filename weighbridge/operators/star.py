@@ -15,6 +15,7 @@ from weighbridge.functions.measures import actual_date, is_actual, is_forecast,
 from weighbridge.operators.calendar import date_bounds, date_spine
 from weighbridge.period import CALENDAR, FISCAL, Period
 from weighbridge.sources.schemas import MEMBER, PATH
+from weighbridge.sources.scratch import stage
 
 FACT_COLUMNS = ("scenario", "entry_date", "series_id", "amount")
 
@@ -89,8 +90,8 @@ class StarModel:
 
     @classmethod
     def from_ledger(cls, ledger: DataFrame, period: Period) -> StarModel:
-        """The model as views of a ledger."""
-        return cls(fact_table(ledger), series_table(ledger), date_table(ledger, period))
+        """The model of a ledger. The series are stored, so that Spark knows whether it can broadcast them."""
+        return cls(fact_table(ledger), stage(series_table(ledger), "series"), date_table(ledger, period))
 
     def evaluate(
         self,
@@ -102,33 +103,41 @@ class StarModel:
     ) -> DataFrame:
         """The seven measures, and `more` aggregates, per value of the dimension columns `by` and their sort keys.
 
-        `where` selects on dimension columns; `py` reads the actuals of one year before the selected dates.
-        `scenario` restricts only `total` and `any_actuals`. `ac_completed` and `fc_completed` cover the completed
-        years of `year_type` and are null without one.
+        `where` selects on dimension columns. For `py`, each actual appears again one year later, without `scenario`
+        and `amount`, so it is found even if its own date isn't selected. `scenario` restricts only `total` and
+        `any_actuals`. `ac_completed` and `fc_completed` cover the completed years of `year_type`, if there is one.
         """
-        daily = self.fact.groupBy("scenario", "entry_date", "series_id").agg(F.sum("amount").alias("amount"))
-        copies = F.when(is_actual(), F.lit([False, True])).otherwise(F.lit([False]))
-        moved = F.col("is_moved")
-        shifted = daily.withColumn("is_moved", F.explode(copies)).withColumn(
-            "entry_date", F.when(moved, F.add_months("entry_date", 12)).otherwise(F.col("entry_date"))
-        )
-        cells = with_dates(with_series(shifted, self.series), self.dates).where(~moved | F.isnotnull("calendar_date"))
+        facts = _with_moved_actuals(with_series(self.fact, self.series))
+        cells = with_dates(facts, self.dates).where(~F.col("is_moved") | F.isnotnull("calendar_date"))
         if where is not None:
             cells = cells.where(where)
 
-        selected = ~moved if scenario is None else ~moved & (F.col("scenario") == scenario)
+        selected = F.lit(True) if scenario is None else F.col("scenario") == scenario
         completed = F.col(f"{YEAR_AXES[year_type][0]}_completed") if year_type else F.lit(False)
         measures = {
             "total": sum_where(selected),
-            "ac": sum_where(~moved & is_actual()),
+            "ac": sum_where(is_actual()),
             "fc": sum_where(is_forecast()),
-            "py": sum_where(moved),
-            "ac_completed": sum_where(~moved & is_actual() & completed),
+            "py": F.sum("py"),
+            "ac_completed": sum_where(is_actual() & completed),
             "fc_completed": sum_where(is_forecast() & completed),
             "any_actuals": (F.count_if(selected & is_actual()) > 0).cast("int"),
         }
         return cells.groupBy(*_with_sort_keys(by)).agg(*named(measures | more))
 
 
+def _with_moved_actuals(fact: DataFrame) -> DataFrame:
+    moved, day, amount = F.col("is_moved"), F.col("entry_date"), F.col("amount")
+    copies = F.when(is_actual(), F.lit([False, True])).otherwise(F.lit([False]))
+    return fact.withColumn("is_moved", F.explode(copies)).withColumns(
+        {
+            "entry_date": F.when(moved, F.add_months(day, 12)).otherwise(day),
+            "scenario": F.when(~moved, F.col("scenario")),
+            "amount": F.when(~moved, amount),
+            "py": F.when(moved, amount),
+        }
+    )
+
+
 def _with_sort_keys(names: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(column for name in names for column in (SORT_KEYS.get(name, name), name)))
