@@ -17,6 +17,7 @@ from weighbridge.functions.workdays import WorkCalendar
 from weighbridge.period import CALENDAR, FISCAL, FISCAL_START_MONTH
 
 ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
 def year_parts(day: Column, today: date) -> dict[str, Column]:
@@ -98,7 +99,7 @@ def day_parts(
 ) -> dict[str, Column]:
     """Weekday, day key and business-day flags. Monday is `weekday_base`; without holidays `is_holiday` is null."""
     weekday = F.weekday(day).cast("long")
-    number, name, is_weekday = weekday + weekday_base, F.date_format(day, "EEEE"), weekday < 5
+    number, name, is_weekday = weekday + weekday_base, F.lit(list(WEEKDAY_NAMES))[weekday], weekday < 5
     is_holiday = workdays.is_holiday(day) if workdays else F.lit(None).cast("boolean")
     return {
         "weekday_no": number,

@@ -14,9 +14,10 @@ from weighbridge.sources.tables import Sources
 
 
 def ledger_csv_export(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
-    """Export the stored ledger as seven-column CSV files in code page 1252, and return what they hold.
+    """Hand the ledger to other systems as CSV files in code page 1252.
 
     Each export fills a new folder, which replaces the earlier one as the store's `ledger_csv` once it is complete.
+    The result is the files read back, so it shows what the format loses: line breaks, empty text and foreign letters.
     """
     store = Store(spark, target)
     folder = store.write_files("ledger_csv", partial(write_export, read_ledger(spark, sources)))
@@ -27,9 +28,10 @@ def ledger_csv_export(spark: SparkSession, sources: Sources, target: str | None
 def ledger_csv_import(
     spark: SparkSession, sources: Sources, target: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
-    """Type the lines of CSV exports under US conventions and publish them as the table `ledger`.
+    """Turn CSV exports into the typed table `ledger`, one row per data line.
 
-    The lines come from `csv_folder` if given, else from `ledger_lines`. Bad cells become null and their rows stay.
+    The lines come from `csv_folder` if given, else from `ledger_lines`. A date or amount that can't be read becomes
+    null and its row stays; `ledger_csv_faults` tells which lines those are.
     """
     store = Store(spark, target)
     store.write("ledger", read_csv_rows(spark, sources, csv_folder).select("file_id", *LEDGER_COLUMNS))

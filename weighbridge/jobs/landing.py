@@ -28,10 +28,11 @@ class RowCountMismatch(RuntimeError):
 def source_landing(
     spark: SparkSession, sources: Sources, target: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Copy the four warehouse sources unchanged, by fiscal year, and return control totals of the copies.
+    """Take a verified copy of deliveries, fees, forecasts and vintages, partitioned by fiscal year.
 
-    Each table is published in a store of its own under the target once its row count agrees with the source's. A
-    second run on the same day skips the tables that are already there.
+    Each table is published in a store of its own under the target once its row count agrees with the source's, and a
+    second run on the same day skips those already there. The result is the copies' row count and quantity per table
+    and fiscal year, with undated rows under a null year.
     """
     dates_and_quantities = {
         "deliveries": (row_date("deliveries"), F.col("tons")),
@@ -53,9 +54,10 @@ def source_landing(
 
 
 def source_validation(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
-    """Check raw deliveries and fees before the nightly run, and list the faulty rows with all their reasons.
+    """Separate sound deliveries and fees from those with a missing, future or negative value.
 
-    For each source it publishes `NAME_clean`, and `NAME_quarantine` with the faulty rows in full.
+    For each source it publishes `NAME_clean`, and `NAME_quarantine` with the faulty rows in full. The result names
+    every quarantined row with its comma-separated `reasons`.
     """
     store, writes = Store(spark, target), []
     for table in ACTUAL_SOURCES:
@@ -79,9 +81,10 @@ def source_validation(spark: SparkSession, sources: Sources, target: str | None
 def deliveries_upsert(
     spark: SparkSession, sources: Sources, target: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Merge deliveries into a table that holds each one once, in its latest version.
+    """Fold a batch of deliveries into a stored table that has only the latest version of each id.
 
-    An empty target is first loaded with the rows received before this calendar year.
+    A winning row replaces the whole earlier one, nulls included, and `first_received_at` remembers when the id was
+    first seen. An empty target is first loaded with the rows received before this calendar year.
     """
     store, batch = Store(spark, target), read_table(spark, sources, "deliveries")
     if CURRENT_TABLE not in store:

@@ -16,10 +16,11 @@ from weighbridge.sources.tables import Sources, read_table
 def ledger_nightly(
     spark: SparkSession, sources: Sources, target: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Rebuild the ledger of actuals and forecasts for all accounts and publish it as tonight's snapshot.
+    """Publish a fresh snapshot of the ledger, built from deliveries, fees and the governing forecasts.
 
-    All history since the first trusted date is recomputed, which is how late rows get in. The table `ledger` has
-    one row per scenario, date, id and path; rows that the rules don't foresee stay, with a null id or odd labels.
+    The table `ledger` has one row per scenario, date, id and path. Actuals run from the period's first trusted date
+    through the last closed month; forecasts have no such bounds. Everything is recomputed, which is how late rows get
+    in, and rows that the rules don't foresee stay, with a null id or odd labels.
     """
     store = Store(spark, target)
     store.write("ledger", build_ledger(spark, sources, period))
@@ -30,10 +31,10 @@ def ledger_nightly(
 def sources_to_overview(
     spark: SparkSession, sources: Sources, target: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Run the whole night, from the raw sources to each account's variances per fiscal year.
+    """Go from the raw tables to the accounts' yearly variances in one resumable run.
 
-    It publishes `ledger`, `key_report` and `overview` one after the other. A second run for the same period goes on
-    after the last one that was finished.
+    It publishes `ledger`, then `key_report` (unusable ids and rival editions), then `overview`, which has one row per
+    account and fiscal year. A second run for the same period goes on after the last table that was finished.
     """
     store = Store(spark, target)
     stages = {

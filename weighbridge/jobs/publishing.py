@@ -32,11 +32,11 @@ def model_refresh(
     refreshed_at: datetime | None = None,
     csv_folder: str | None = None,
 ) -> DataFrame:
-    """Refresh the star schema from the CSV ledger, and return its totals per series, scenario and fiscal year.
+    """Publish a new star schema from CSV exports, holding back the rows that would break its key.
 
-    Rows whose id is null or has several paths go to `quarantine` with their reason and all others to `fact`. These,
-    `series`, `dates` and `refresh` are published together. `refreshed_at` is now unless given, and in UTC unless it
-    has a zone.
+    Rows whose id is null or has several paths go to `quarantine` with their reason, and all others to `fact`. These
+    two, `series`, `dates` and `refresh` become current together. `refreshed_at` is now unless given, and in UTC
+    unless it has a zone. The result totals the published fact per series, scenario and fiscal year.
     """
     ledger = stage(read_csv_rows(spark, sources, csv_folder).select("file_id", "line_no", *LEDGER_COLUMNS), "ledger")
     rejected = stage(unusable_ids(ledger), "rejected-ids")
@@ -75,10 +75,10 @@ def published_model(store: Store, fiscal_years: range | None = None) -> star.Sta
 
 
 def model_key_violations(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
-    """List the ledger's series that break the model's keys or monthly grain, and decide whether it may be published.
+    """Check whether a ledger is fit to become a star schema, and record the verdict.
 
-    The list is published as `violations`, together with a one-row `verdict` whose `may_publish` is false if any
-    violation is blocking.
+    `violations` has a row per id, path and kind of fault, as `key_violations` describes them. It is published
+    together with a one-row `verdict`, whose `may_publish` is false if any fault is blocking.
     """
     store, blocking = Store(spark, target), F.count_if("blocking")
     store.write("violations", key_violations(read_ledger(spark, sources)))
@@ -100,7 +100,10 @@ def calendar_table(
     running_workdays: bool = True,
     compat: bool = False,
 ) -> DataFrame:
-    """Publish the full daily `calendar` over the ledger's whole years. `CalendarOptions` explains the options."""
+    """Publish `calendar`: a row for each day of the ledger's years with every date attribute there is.
+
+    `CalendarOptions` explains the options. With `holidays` off, that table isn't read and `is_holiday` is null.
+    """
     options = CalendarOptions(fiscal_start, weekday_base, running_workdays, compat)
     workdays = read_work_calendar(spark, sources) if holidays else None
     store = Store(spark, target)
@@ -110,9 +113,10 @@ def calendar_table(
 
 
 def report_cube_publish(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
-    """Publish actual, forecast and prior year for every drill-down level, year and month under both year types.
+    """Precompute every figure that the report's pages can show, so that viewing needs no aggregation.
 
-    The table `cube` is partitioned by year type and year, so a report page reads only its own.
+    The table `cube` has a row per year type, year, month (0 for the whole year) and account, group or series. It is
+    partitioned by year type and year, so a page reads only its own.
     """
     store = Store(spark, target)
     store.write("cube", report_cube(read_ledger(spark, sources)), partition_by=["year_type", "year_no"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 
@@ -17,6 +18,8 @@ from weighbridge.sources.schemas import MEMBER
 from weighbridge.sources.store import Store
 from weighbridge.sources.tables import Sources, read_table
 
+log = logging.getLogger(__name__)
+
 MERGED_TABLE = "actuals"
 SLICED_TABLE = "actuals_by_account"
 KEY = ("entry_date", *MEMBER)
@@ -31,11 +34,11 @@ def ledger_incremental_merge(
     first_load: date | None = None,
     skip_old_files: bool = False,
 ) -> DataFrame:
-    """Bring a stored ledger of actuals up to today by merging in late rows and newly closed months.
+    """Advance stored actuals to today, adding only what has arrived or closed since their day.
 
-    The ledger of a day holds the rows received before it. That day is committed with the table, so a repeated
-    merge counts nothing twice. `change_type` says whether the last merge 'inserted', 'updated' or 'kept' a row. An
-    empty target is first given the ledger of the day `first_load`, by default a month ago.
+    The ledger of a day holds the rows received before it. That day is committed with the table, so a repeated merge
+    counts nothing twice. `change_type` says whether the last merge 'inserted', 'updated' or 'kept' a row. An empty
+    target is first given the ledger of the day `first_load`, by default a month ago.
 
     With `skip_old_files`, late rows are sought only in Parquet files written since the stored ledger's day, so the
     history isn't scanned. That is right wherever files keep their true modification times.
@@ -47,7 +50,7 @@ def ledger_incremental_merge(
         store.write(MERGED_TABLE, totals.withColumn("change_type", F.lit("inserted")))
         store.commit(period=earlier.as_note())
 
-    covered = Period(**{name: date.fromisoformat(day) for name, day in store.notes["period"].items()})
+    covered = Period.from_note(store.notes["period"])
     if covered.first_actual != period.first_actual:
         raise ValueError(f"the stored ledger starts on {covered.first_actual}; another start needs a new target")
     if covered.today < period.today:
@@ -67,10 +70,10 @@ def account_backfill(
     account: str = "Metro Tonnage",
     fiscal_year: int | None = None,
 ) -> DataFrame:
-    """Rebuild one account for one fiscal year, by default the latest completed one, from all its source rows.
+    """Recompute a single account and fiscal year of the stored actuals, say after late rows or a rule fix.
 
-    Only that slice's files are replaced, and its rows are marked `rebuilt`. An empty target is first given the
-    ledger as it stood when the open fiscal year began.
+    The year is by default the latest completed one. Only that slice's files are replaced, and its rows come back
+    marked `rebuilt`. An empty target is first given the ledger as it stood when the open fiscal year began.
     """
     store, rules = Store(spark, target), read_rules(spark, sources)
     if SLICED_TABLE not in store:
@@ -78,6 +81,8 @@ def account_backfill(
         store.write(SLICED_TABLE, _slices(rows, rules), partition_by=SLICE)
         store.commit()
 
+    if account not in rules.accounts:
+        log.warning("no rule mentions the account %r, so its slice will be empty", account)
     fiscal_year = fiscal_year or period.year() - 1
     rows = read_source_rows(spark, sources, year_span(fiscal_year).overlap(period.closed))
     store.replace_partitions(SLICED_TABLE, _slices(rows, rules.only(account)), SLICE, [(account, fiscal_year)])
@@ -116,5 +121,6 @@ def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _slices(rows: DataFrame, rules: RuleBook) -> DataFrame:
+    """A slice holds only totals per leaf and date, so it makes one file."""
     totals = actual_totals(rows, rules).select(*KEY, "amount", dates.fiscal_year("entry_date").alias("fiscal_year"))
-    return totals.hint("rebalance", *SLICE)
+    return totals.repartition(len(rules.accounts) or 1, *SLICE)

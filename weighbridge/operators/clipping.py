@@ -2,7 +2,8 @@
 
 A pass over the points condenses each group into a fine histogram whose bins keep exact moments and extremes. While
 the limits fall between bins, the discarding can be played out on the histogram alone. Only when a limit cuts
-through a bin is another pass needed. The result is exact, and a task never holds more than one histogram.
+through a bin is another pass needed, so it takes between one pass and one per discard. The result is exact, and a
+task never holds more than one histogram.
 """
 
 from __future__ import annotations

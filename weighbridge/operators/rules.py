@@ -13,14 +13,14 @@ placed alike, so they can be totalled first and only the few totals placed.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.functions import bitsets
 from weighbridge.functions.columns import ColumnOrName
 from weighbridge.functions.text import fold, sql_text
 from weighbridge.sources.tables import collect_settings
@@ -30,9 +30,6 @@ KEEP = "keep"
 DECISIONS = ("series_id", "group_name", "series")
 OWN_REVENUE_TYPE = "=revenue_type"
 
-# The bits of a non-negative BIGINT.
-_RULES_PER_WORD = 63
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -53,9 +50,8 @@ class RuleBook:
         self.rules = sorted(rules, key=lambda rule: (rule.source_table, rule.rule_id))
         self.accounts = sorted({rule.account for rule in self.rules})
         self.source_tables = sorted({rule.source_table for rule in self.rules})
-        words = list(batched(self.rules, _RULES_PER_WORD)) or [()]
-        self._words = {f"matches_{number}": rules for number, rules in enumerate(words)}
-        self.signature_columns = [*self._words, "own_label"]
+        self._matched = bitsets.BitColumns("matched", len(self.rules))
+        self.signature_columns = [*self._matched.ranges, "own_label"]
 
     @classmethod
     def from_table(cls, series_rules: DataFrame) -> RuleBook:
@@ -82,83 +78,76 @@ class RuleBook:
     def place(self, totals: DataFrame) -> DataFrame:
         """Like `classify`, for totals. Several totals can share a leaf, so they must be added up once more."""
         outcomes = _array([sql_text(rule.outcome) for rule in self.rules], "STRING")
-        decided = self._kept(totals).selectExpr(
-            "*", f"{outcomes} AS outcomes", *[f"{self._first_match(name)} AS {name}_rule" for name in DECISIONS]
-        )
-        label = f"IF(outcomes[{{0}}_rule] = '{OWN_REVENUE_TYPE}', own_label, outcomes[{{0}}_rule]) AS {{0}}"
+        winners = [f"{self._matched.least_common(f'{name}_rules')} AS {name}_rule" for name in DECISIONS]
+        decided = self._per_keeping_account(totals).selectExpr("*", f"{outcomes} AS outcomes", *winners)
         return decided.selectExpr(
             *[name for name in totals.columns if name not in self.signature_columns],
             "account",
-            *map(label.format, DECISIONS),
+            *[f"{_label(f'outcomes[{name}_rule]')} AS {name}" for name in DECISIONS],
             f"{self._rule_ids()}[series_id_rule] AS id_rule",
         )
 
     def matches(self, totals: DataFrame) -> DataFrame:
         """Each total once per matching `rule_id` of the accounts that keep its rows."""
-        own = ", ".join(f"{word} & account_rules[{number}]" for number, word in enumerate(self._words))
-        is_set = f"bit_get(array({own})[CAST(place DIV {_RULES_PER_WORD} AS INT)], place % {_RULES_PER_WORD}) = 1"
-        matching = f"filter({self._rule_ids()}, (id, place) -> {is_set})"
-        return self._kept(totals).selectExpr(*totals.columns, f"explode({matching}) AS rule_id")
+        matching = f"filter({self._rule_ids()}, (id, place) -> {self._matched.is_common('all_rules', 'place')})"
+        return self._per_keeping_account(totals).selectExpr(*totals.columns, f"explode({matching}) AS rule_id")
 
     def account_count(self) -> Column:
         """For totals: how many accounts keep their rows."""
-        return F.expr(f"size(filter({self._account_masks()}, masks -> {self._any_match('masks.keep_rules')}))")
+        keeps = self._matched.intersects("candidate.keep_rules")
+        return F.expr(f"size(filter({self._rules_by_account()}, candidate -> {keeps}))")
 
     def _sign(self, rows: DataFrame) -> DataFrame:
-        needs_label = self._any_match(self._masks(rule for rule in self.rules if rule.outcome == OWN_REVENUE_TYPE))
+        """Add the signature. It includes the row's revenue type only where a matching rule would hand that on."""
+        words = [f"{self._matching(places)} AS {name}" for name, places in self._matched.ranges.items()]
+        needs_label = self._matched.intersects(self._rules_with(outcome=OWN_REVENUE_TYPE))
         return (
             rows.withColumns({f"folded_{name}": fold(name) for name in CONDITION_COLUMNS})
-            .selectExpr(*rows.columns, *[f"{_matching_bits(rules)} AS {word}" for word, rules in self._words.items()])
+            .selectExpr(*rows.columns, *words)
             .selectExpr("*", f"IF({needs_label}, rtrim(revenue_type), NULL) AS own_label")
         )
 
-    def _kept(self, signed: DataFrame) -> DataFrame:
-        return signed.selectExpr("*", f"inline({self._account_masks()})").where(self._any_match("keep_rules"))
-
-    def _account_masks(self) -> str:
-        """A constant with each account's name and the bits of all its rules and of its rules for each decision."""
-
-        def masks(account: str) -> str:
-            own = [rule for rule in self.rules if rule.account == account]
-            subsets = [own, *[[rule for rule in own if rule.decides == name] for name in (KEEP, *DECISIONS)]]
-            return f"({sql_text(account)}, {', '.join(map(self._masks, subsets))})"
-
-        fields = ", ".join(f"{name}_rules: ARRAY<BIGINT>" for name in ("account", KEEP, *DECISIONS))
-        return _array(map(masks, self.accounts), f"STRUCT<account: STRING, {fields}>")
-
-    def _masks(self, chosen: Iterable[Rule]) -> str:
-        """A constant with the bits of some rules, word by word."""
-        ids = {rule.rule_id for rule in chosen}
-        masks = [sum((rule.rule_id in ids) << bit for bit, rule in enumerate(rules)) for rules in self._words.values()]
-        return f"array({', '.join(f'{mask}L' for mask in masks)})"
-
-    def _any_match(self, masks: str) -> str:
-        return " OR ".join(f"({word} & {masks}[{number}]) != 0" for number, word in enumerate(self._words))
-
-    def _first_match(self, decision: str) -> str:
-        """The place in `rules` of the account's first matching rule for a decision; null if none matches."""
-        branches = []
-        for number, word in enumerate(self._words):
-            bits = f"({word} & {decision}_rules[{number}])"
-            branches.append(f"WHEN {bits} != 0 THEN {number * _RULES_PER_WORD} + bit_count(({bits} & -{bits}) - 1)")
-        return f"CASE {' '.join(branches)} END"
+    def _matching(self, places: range) -> str:
+        """Those of some rules that are for the row's table and that all its columns let through."""
+        matching = bitsets.word([])
+        for table in self.source_tables:
+            if own := [place for place in places if self.rules[place].source_table == table]:
+                passed = " & ".join(self._let_through(column, own) for column in CONDITION_COLUMNS)
+                matching = f"IF(source_table = {sql_text(table)}, {passed}, {matching})"
+        return matching
+
+    def _let_through(self, column: str, places: Sequence[int]) -> str:
+        """Those of some rules that don't test the column or whose test it passes. Equal tests are made once."""
+        by_test = defaultdict(list)
+        for place in places:
+            by_test[_test(column, self.rules[place].conditions.get(column))].append(place)
+        passed = [f"IF({test}, {bitsets.word(sharing)}, {bitsets.word([])})" for test, sharing in by_test.items()]
+        return f"({' | '.join(passed)})"
+
+    def _per_keeping_account(self, signed: DataFrame) -> DataFrame:
+        candidates = signed.selectExpr("*", f"inline({self._rules_by_account()})")
+        return candidates.where(self._matched.intersects("keep_rules"))
+
+    def _rules_by_account(self) -> str:
+        """A constant with each account's name, the set of all its rules and the set for each kind of rule."""
+        kinds, accounts = (KEEP, *DECISIONS), []
+        for account in self.accounts:
+            by_kind = [self._rules_with(account=account, decides=kind) for kind in kinds]
+            accounts.append(f"({sql_text(account)}, {self._rules_with(account=account)}, {', '.join(by_kind)})")
+        fields = ", ".join(f"{kind}_rules: ARRAY<BIGINT>" for kind in ("all", *kinds))
+        return _array(accounts, f"STRUCT<account: STRING, {fields}>")
+
+    def _rules_with(self, **wanted: str) -> str:
+        return self._matched.constant(
+            place
+            for place, rule in enumerate(self.rules)
+            if all(getattr(rule, name) == value for name, value in wanted.items())
+        )
 
     def _rule_ids(self) -> str:
         return _array([f"{rule.rule_id}L" for rule in self.rules], "BIGINT")
 
 
-def _matching_bits(rules: Sequence[Rule]) -> str:
-    """One word of the signature: each column lets through the rules that don't test it or whose test it passes."""
-    word = "0L"
-    for table, numbered in groupby(enumerate(rules), key=lambda pair: pair[1].source_table):
-        masks = {column: Counter() for column in CONDITION_COLUMNS}
-        for (bit, rule), column in product(numbered, CONDITION_COLUMNS):
-            masks[column][_test(column, rule.conditions.get(column))] += 1 << bit
-        passed = [" | ".join(f"IF({test}, {mask}L, 0L)" for test, mask in tests.items()) for tests in masks.values()]
-        word = f"IF(source_table = {sql_text(table)}, ({') & ('.join(passed)}), {word})"
-    return word
-
-
 def _test(column: str, condition: str | None) -> str:
     if condition is None:
         return "true"
@@ -167,5 +156,9 @@ def _test(column: str, condition: str | None) -> str:
     return f"folded_{column} = {sql_text(condition)}"
 
 
+def _label(outcome: str) -> str:
+    return f"IF({outcome} = {sql_text(OWN_REVENUE_TYPE)}, own_label, {outcome})"
+
+
 def _array(elements: Iterable[str], kind: str) -> str:
     return f"CAST(array({', '.join(elements)}) AS ARRAY<{kind}>)"

@@ -70,11 +70,6 @@ class Period:
         """The dates whose actuals belong in the ledger."""
         return Span(self.first_actual, self.open_month - ONE_DAY)
 
-    @property
-    def closed_and_open(self) -> Span:
-        """The closed dates and the whole open month."""
-        return Span(self.first_actual, shift_month(self.today, 1) - ONE_DAY)
-
     def year(self, year_type: str = FISCAL) -> int:
         """Today's calendar or fiscal year."""
         return shift_month(self.today, months_to_new_year(START_MONTHS[year_type])).year
@@ -101,6 +96,11 @@ class Period:
         """The period as it is recorded with published tables."""
         return {"today": self.today.isoformat(), "first_actual": self.first_actual.isoformat()}
 
+    @classmethod
+    def from_note(cls, note: dict[str, str]) -> Period:
+        """The period that `as_note` recorded."""
+        return cls(date.fromisoformat(note["today"]), date.fromisoformat(note["first_actual"]))
+
 
 # The day of the standard warehouse extract. Scheduled runs pass their own period.
 DEFAULT_PERIOD = Period(date(2021, 11, 3))

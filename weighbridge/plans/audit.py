@@ -20,9 +20,9 @@ from weighbridge.sources.tables import Sources, read_table
 
 
 def actuals_lineage(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Classify every source row, so that a ledger figure can be traced to its lines and to the rule behind it.
+    """Which deliveries and fees are behind a ledger figure, and which rule put them there?
 
-    One row per delivery or fee and account that keeps it. `id_rule` decided the series id, and the rows that are
+    One row per source row and account that keeps it. `id_rule` decided the series id, and the rows that are
     `in_ledger` add up to the ledger's actuals. Nothing is shuffled.
     """
     placed = read_rules(spark, sources).classify(read_source_rows(spark, sources))
@@ -31,10 +31,10 @@ def actuals_lineage(spark: SparkSession, sources: Sources, period: Period = DEFA
 
 
 def rule_coverage(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Count how often each rule matches and wins, to find dead rules and overworked fallbacks.
+    """Which rules never apply, and which catch more than they should?
 
-    A rule is tried on the rows of any date that its account keeps, and wins where no earlier rule for the same
-    decision matches. Unused rules stay, with counts of 0.
+    One row per rule, unused ones included. A rule is tried on the rows of any date that its account keeps, and wins
+    where no earlier rule for the same decision matches.
     """
     rules = read_rules(spark, sources)
     listed = read_table(spark, sources, "series_rules").select("rule_id", "account", "decides")
@@ -57,9 +57,10 @@ def rule_coverage(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def classification_conflicts(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Find the entities whose actuals don't land on a leaf of the catalogue, before they break the model's key.
+    """Whose rows end up under an id or labels that the catalogue of leaves doesn't have?
 
-    `reason` is 'no_id', 'unknown_id' for an id that `code_map` lacks, or 'label_mismatch'.
+    One row per id, path and entity in the closed months. `reason` is 'no_id', 'unknown_id' for an id that `code_map`
+    lacks, or 'label_mismatch'. Such rows are what later makes an id unusable as a key.
     """
     rules, catalogue = read_rules(spark, sources), read_table(spark, sources, "code_map")
     totals = rules.totals(
@@ -86,9 +87,10 @@ def classification_conflicts(spark: SparkSession, sources: Sources, period: Peri
 
 
 def ledger_reconciliation(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Account for every source row: its `fate` is 'posted', or names the first filter that drops it.
+    """What became of each source row on its way to the ledger?
 
-    `ledger_amount` counts a posted value once per account or leaf that it feeds.
+    One row per table and `fate`, which is 'posted' or names the first filter that dropped the rows. `ledger_amount`
+    counts a posted value once per account or leaf that it feeds.
     """
     fates = _actual_fates(spark, sources, period).unionByName(_forecast_fates(spark, sources))
     posted = sum_where(F.col("fate") == "posted", F.col("quantity") * F.col("postings"))
@@ -96,7 +98,11 @@ def ledger_reconciliation(spark: SparkSession, sources: Sources, period: Period
 
 
 def ledger_csv_faults(spark: SparkSession, sources: Sources, csv_folder: str | None = None) -> DataFrame:
-    """List the CSV lines whose cells the import would silently pad, cut or turn into nulls."""
+    """Which CSV lines would lose something on import without anyone noticing?
+
+    One row per data line that hasn't seven fields or whose date or amount can't be read. The lines come from
+    `csv_folder` if given, else from `ledger_lines`.
+    """
     lines = read_csv_rows(spark, sources, csv_folder)
     is_faulty = (F.col("field_count") != len(HEADER)) | F.col("bad_date") | F.col("bad_amount")
     fault = F.struct("file_id", "line_no", "field_count", "bad_date", "bad_amount", "line_text")
@@ -105,9 +111,10 @@ def ledger_csv_faults(spark: SparkSession, sources: Sources, csv_folder: str | N
 
 
 def resent_rows_impact(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Measure how much each account and fiscal year is overstated by resent and corrected lines.
+    """By how much are actuals overstated because the ledger counts every version and copy of a line?
 
-    A row is surplus if its id was received again later, whatever that row's date, or if it is a further exact copy.
+    One row per account and fiscal year. A row is surplus if its id was received again later, whatever that row's
+    date, or if it is a further exact copy.
     """
     rules, rows = read_rules(spark, sources), read_source_rows(spark, sources, period.closed)
     row_key = ["source_table", "row_id"]
@@ -147,10 +154,10 @@ def resent_rows_impact(spark: SparkSession, sources: Sources, period: Period = D
 
 
 def ledger_restatement_history(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Reconstruct what the nightly snapshots showed for every leaf and month as late rows kept restating it.
+    """How did a closed month's figure change from night to night as late rows came in?
 
-    A row shows from the day after it was received, and not before its month has closed. Each version holds from
-    `valid_from` until `valid_to`, which is null for the current one.
+    One row per account, id, month and version. A row shows from the day after it was received, and not before its
+    month has closed. A version holds from `valid_from` until `valid_to`, which is null for the current one.
     """
     month = dates.month_start("entry_date")
     visible_from = F.greatest(F.date_add(F.col("received_at").cast("date"), 1), F.add_months(month, 1))

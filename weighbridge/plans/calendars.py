@@ -21,28 +21,40 @@ DUE_WORKDAYS = 10
 
 
 def calendar_periods(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Give every day its year, quarter and month: labels, bounds, offsets from today and completed flags."""
+    """In which year, quarter and month does each day lie, and how far are those from today's?
+
+    One row per day of the ledger's years, with the periods' labels, sort keys, first and last days.
+    """
     day, today = F.col("calendar_date"), period.today
     columns = calendar.year_parts(day, today) | calendar.quarter_parts(day, today) | calendar.month_parts(day, today)
     return _ledger_days(spark, sources).select(day, *named(columns))
 
 
 def calendar_iso_weeks(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Give every day its ISO week, ISO year and thirteen-week quarter, with offsets from today."""
+    """In which ISO week, quarter and year does each day lie, and how far are those from today's?
+
+    One row per day of the ledger's years. An ISO quarter has thirteen weeks, and the fourth takes any week 53.
+    """
     day = F.col("calendar_date")
     columns = calendar.week_parts(day, period.today) | calendar.iso_parts(day, period.today)
     return _ledger_days(spark, sources).select(day, *named(columns))
 
 
 def calendar_business_days(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Give every day its weekday, holiday and business-day flags and the running count of working days."""
+    """Which days are working days, and how many have there been?
+
+    One row per day of the ledger's years. `running_workdays` counts from the first of them.
+    """
     day, workdays = F.col("calendar_date"), read_work_calendar(spark, sources)
     running = workdays.business_days("first_day", day).alias("running_workdays")
     return _ledger_days(spark, sources).select(day, *named(calendar.day_parts(day, period.today, workdays)), running)
 
 
 def calendar_fiscal(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Give every day its fiscal year, quarter, period, week and to-date flags for each of the twelve start months."""
+    """How would each day read fiscally, for any month in which the fiscal year might start?
+
+    Twelve rows per day of the ledger's years, one for each `start_month`.
+    """
     day, start_month = F.col("calendar_date"), F.col("start_month")
     columns = {
         **calendar.fiscal_parts(day, start_month),
@@ -58,7 +70,11 @@ def calendar_fiscal(spark: SparkSession, sources: Sources, period: Period = DEFA
 
 
 def intake_to_date(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Compare each entity's tons received so far this calendar and fiscal year with as many days a year earlier."""
+    """Is each entity sending in more or fewer tons than by this point of last year?
+
+    One row per entity, for the calendar and the fiscal year. Lines count by the day of their receipt, and the prior
+    year gets as many days as this one has had.
+    """
     spans = {
         "ytd": period.year_to_date(CALENDAR),
         "pytd": period.prior_year_to_date(CALENDAR),
@@ -75,7 +91,10 @@ def intake_to_date(spark: SparkSession, sources: Sources, period: Period = DEFAU
 
 
 def fees_by_fiscal_week(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Total billed units by rate type and fiscal week of receipt, beside the same week of the prior fiscal year."""
+    """How many fee lines and units come in each fiscal week, compared with that week a year before?
+
+    One row per rate type, fiscal year and week of receipt. `week_days` is below 7 where a year's edge cuts the week.
+    """
     day = F.col("received_at").cast("date")
     first_day = F.greatest(dates.week_start(day), dates.fiscal_year_start(day))
     weeks = (
@@ -99,7 +118,11 @@ def fees_by_fiscal_week(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def reporting_lag_workdays(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Measure how many working days after month end each entity's delivery lines arrive, per fiscal year."""
+    """How promptly does each entity report once a month is over?
+
+    One row per entity and fiscal year of the closed months. A line's lag is the business days from its month's end
+    through its receipt; beyond ten it is late.
+    """
     workdays = read_work_calendar(spark, sources)
     lag = workdays.business_days(F.add_months("month_start", 1), F.col("received_at").cast("date"))
     is_late = F.col("lag") > DUE_WORKDAYS
@@ -118,7 +141,10 @@ def reporting_lag_workdays(spark: SparkSession, sources: Sources, period: Period
 
 
 def business_day_rates(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Compare each group's months per business day, so that short months and holidays don't look like variances."""
+    """Is a month's variance real, or did the month just have more or fewer working days?
+
+    One row per group and month, with actual, forecast and prior year each divided by its own month's business days.
+    """
     workdays, year_before = read_work_calendar(spark, sources), F.add_months("month_start", -12)
     months = monthly_totals(read_ledger(spark, sources), "account", "group_name").withColumns(
         {

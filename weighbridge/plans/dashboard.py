@@ -21,13 +21,21 @@ MONTH_COLUMNS = tuple(f"m_{name}" for name in "jul aug sep oct nov dec jan feb m
 
 
 def overview(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Show each account's actuals against forecast and prior year, for every calendar and fiscal year."""
+    """How did each account do, year by year, against its forecast and the year before?
+
+    One row per year type, year and account. In the open year, partial actuals stand against a whole year's forecast;
+    `overview_to_date` is the fair comparison.
+    """
     subtitle = labels.subtitle(labels.year_label("year_type", "year_no"), labels.OVERVIEW_SUBTITLE)
     return views.account_years(read_ledger(spark, sources)).withColumn("subtitle", subtitle)
 
 
 def overview_to_date(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Compare the open year like for like, cutting forecast and prior year at the last date that has actuals."""
+    """How is each account doing in the open year so far?
+
+    One row per year type and account. Actuals, forecast and prior year all stop at `through_date`, the date of the
+    ledger's last actual.
+    """
     return views.accounts_to_date(read_ledger(spark, sources), period)
 
 
@@ -39,7 +47,11 @@ def components(
     year_type: str = FISCAL,
     path: Sequence[str] = (),
 ) -> DataFrame:
-    """Drill a year, by default the latest completed one, down from account to group to series."""
+    """Which groups and series make up an account's year?
+
+    One row per account, group and series in the year, by default the latest completed one. `parent_share` is the
+    member's part of the actuals one level up.
+    """
     ledger = views.under(read_ledger(spark, sources), path)
     return views.drill_down(ledger, year or period.year(year_type) - 1, year_type)
 
@@ -47,24 +59,30 @@ def components(
 def monthly_trend(
     spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD, depth: int = 2, path: Sequence[str] = ()
 ) -> DataFrame:
-    """Show actuals and forecasts month by month through the open calendar and fiscal year, down to the groups."""
+    """How do actuals follow the forecast through the months of the open year?
+
+    Twelve rows per year type and member down to `depth`, by default the groups. Months without data are null.
+    """
     return views.open_year_months(views.under(read_ledger(spark, sources), path), period, range(1, depth + 1))
 
 
 def yearly_history(
     spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD, path: Sequence[str] = ()
 ) -> DataFrame:
-    """Show actuals and forecasts for each completed calendar and fiscal year, at every drill-down level."""
+    """How did actuals and forecasts compare in past years?
+
+    One row per year type, completed year and account, group or series that has an amount.
+    """
     return views.completed_years(views.under(read_ledger(spark, sources), path), period)
 
 
 def star_measures(
     spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD, year_type: str = FISCAL
 ) -> DataFrame:
-    """Evaluate all seven measures through the star schema, per account, year and month in display order.
+    """What do all seven measures show through the star schema, per account, year and month?
 
-    Unlike in the other pages, a fact takes its account from the series dimension, so facts whose id can't be a key
-    show under a null account.
+    The rows are in display order. Unlike in the other pages, a fact takes its account from the series dimension, so
+    facts whose id can't be a key show under a null account.
     """
     by = ["account", *star.YEAR_AXES[year_type]]
     cells = star.StarModel.from_ledger(read_ledger(spark, sources), period).evaluate(by, year_type=year_type)
@@ -72,9 +90,10 @@ def star_measures(
 
 
 def leaf_scorecard(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Score every leaf that the raw sources feed against its forecast and its prior year, for each fiscal year.
+    """How did each leaf that the raw sources feed do against its forecast and the year before?
 
-    The open year is compared like for like: forecast and prior year stop with the last closed month.
+    One row per account, id and fiscal year. In the open year, forecast and prior year stop with the last closed
+    month.
     """
     months = monthly_totals(build_ledger(spark, sources, period), "account", "series_id")
     return (
@@ -87,7 +106,11 @@ def leaf_scorecard(spark: SparkSession, sources: Sources, period: Period = DEFAU
 
 
 def fiscal_month_matrix(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Lay the ledger out as planners read it: a line per series, scenario and fiscal year, the months across."""
+    """What does the ledger look like as a planning sheet, with July to June as columns?
+
+    One row per path, scenario and fiscal year, budgets and other scenarios included. `months_filled` counts the
+    months that have an amount.
+    """
     month_no = F.col("month_no")
     return (
         read_ledger(spark, sources)

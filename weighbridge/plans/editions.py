@@ -18,7 +18,11 @@ from weighbridge.sources.tables import Sources, read_table
 
 
 def vintage_windows(spark: SparkSession, sources: Sources) -> DataFrame:
-    """List the editions that govern a fiscal year, with their rivals and how many of their rows are used."""
+    """Which edition governs which fiscal year?
+
+    One row per governing edition. `rival_count` counts the others for the same year, and `rows_inside` its forecast
+    rows that are dated within its window and so can reach the ledger.
+    """
     vintages = read_table(spark, sources, "vintages")
     inside = F.count_if(in_window())
     usage = (
@@ -36,7 +40,11 @@ def vintage_windows(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def forecasts_in_force(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Stitch the governing editions into one series per planning code, including codes that feed no leaf."""
+    """What is the governing forecast of each planning code?
+
+    One row per code and date. `vintage_count` is above 1 where rival editions were added together, and `leaf_count`
+    is 0 for a code that feeds no account.
+    """
     leaves = read_table(spark, sources, "code_map").groupBy("source_code").agg(F.count("*").alias("leaf_count"))
     return (
         in_force(read_table(spark, sources, "forecasts"), read_table(spark, sources, "vintages"))
@@ -48,7 +56,10 @@ def forecasts_in_force(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def forecast_lineage(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Trace every forecast in the ledger to the editions and planning codes that it was added up from."""
+    """From which editions and planning codes was a forecast in the ledger added up?
+
+    One row per date, leaf, edition and code. Per date and leaf, the amounts add up to the ledger's.
+    """
     code_map = read_table(spark, sources, "code_map")
     mapped = mapped_only(read_table(spark, sources, "forecasts"), code_map)
     parts = (
@@ -61,9 +72,10 @@ def forecast_lineage(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def vintage_overlap_impact(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Measure how much each account's forecast is overstated because rival editions of a year are added together.
+    """By how much are forecasts overstated because rival editions of a year are added together?
 
-    `latest_fc` takes each code and month from the latest governing edition that has it; `surplus_fc` is the rest.
+    One row per account and fiscal year. `latest_fc` takes each code and month from the latest governing edition that
+    has it; `surplus_fc` is the rest.
     """
     code_map = read_table(spark, sources, "code_map")
     latest_first = Window.partitionBy("source_code", "month_start").orderBy(F.desc("start_date"), F.desc("vintage_id"))
@@ -87,9 +99,10 @@ def vintage_overlap_impact(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def forecast_coverage(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Check that each code of each leaf has exactly one governing forecast a month, through the open fiscal year.
+    """Is any leaf's forecast incomplete, or counted twice, in some month?
 
-    `status` is 'missing' if no code has one, 'doubled' if some code has several, 'partial' or 'ok'.
+    One row per leaf and month from the first trusted one through the open fiscal year. `status` is 'missing' if none
+    of the leaf's codes has a governing forecast, 'doubled' if one has several, else 'partial' or 'ok'.
     """
     code_map = read_table(spark, sources, "code_map")
     valued = mapped_only(_valued_forecasts(spark, sources), code_map)
@@ -121,7 +134,10 @@ def forecast_coverage(spark: SparkSession, sources: Sources, period: Period = DE
 
 
 def vintage_revisions(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Show how each dated edition, governing or not, revised the one before it for every code and month."""
+    """How did the planners change their minds from one edition to the next?
+
+    One row per code, month and dated edition, governing or not, compared with the previous edition that has a value.
+    """
     amounts = (
         _valued_forecasts(spark, sources)
         .where(F.isnotnull("source_code"))
@@ -143,9 +159,10 @@ def vintage_revisions(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def latest_edition_forecast(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Set each leaf's governing forecast beside the freshest one that was known when the month began.
+    """How stale had the governing forecast become by the time its month began?
 
-    The freshest edition is chosen per code, since an edition may leave codes out. `drift` is the difference.
+    One row per leaf and month. `latest_fc` takes each code from the newest edition that existed by then, whatever its
+    name, and `drift` is its difference from the governing forecast.
     """
     code_map = read_table(spark, sources, "code_map")
     known_by_then = F.when(F.col("start_date") <= F.col("month_start"), F.struct("start_date", "vintage_id"))
@@ -167,9 +184,10 @@ def latest_edition_forecast(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def accuracy_by_horizon(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Back-test every dated edition against the actuals, to see how the error grows with lead time.
+    """How much worse do forecasts get the further ahead they look?
 
-    `wape` is the total absolute error and `bias` the total error, each as a share of the total absolute actuals.
+    One row per account and number of months from an edition's start, over all dated editions. `wape` is the total
+    absolute error and `bias` the total error, each as a share of the total absolute actuals.
     """
     leaf_month = ["account", "series_id", "month_start"]
     rows = read_source_rows(spark, sources, period.closed).withColumn("month_start", dates.month_start("entry_date"))

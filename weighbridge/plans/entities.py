@@ -35,7 +35,11 @@ REGULAR_MONTHS = 3
 
 
 def entity_drill_through(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Drill below the leaves to the entities, with each one's share of its leaf and its change on the prior year."""
+    """Which haulers and stations make up a leaf, and how did each change on the year before?
+
+    One row per account, id, entity and fiscal year of the closed months. `leaf_share` is the entity's part of the
+    leaf's actuals.
+    """
     rows = read_source_rows(spark, sources, period.closed)
     years = actual_totals(
         rows.withColumns({"entity_key": fold("entity"), "fiscal_year": dates.fiscal_year("entry_date")}),
@@ -54,7 +58,11 @@ def entity_drill_through(spark: SparkSession, sources: Sources, period: Period =
 
 
 def waste_generation_concentration(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Rank all entities by wet and dry waste per fiscal year, with cumulative shares, to see whom it depends on."""
+    """How few entities account for how much of the wet and dry waste?
+
+    One row per fiscal year and entity with positive tons, ranked from the largest. `cumulative_share` is what it and
+    all larger ones delivered.
+    """
     material = fold("material")
     is_wet, is_dry = material.isin(*WET_MATERIALS), material.isin(*DRY_MATERIALS)
     entities = (
@@ -77,7 +85,11 @@ def waste_generation_concentration(spark: SparkSession, sources: Sources, period
 
 
 def taxed_tonnage_reconciliation(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Reconcile the waste that each entity delivered with the tons it was taxed on, month by month."""
+    """Was every entity taxed on as many tons as it delivered?
+
+    One row per entity and closed month with wet or dry deliveries or with fees at the full rate. `gap_tons` is
+    delivered minus taxed, and `running_gap` shows whether later months make up for it.
+    """
     is_delivery = F.col("source_table") == "deliveries"
     presence = F.when(F.min(is_delivery), "deliveries_only").when(F.max(is_delivery), "both").otherwise("fees_only")
     so_far = Window.partitionBy("entity_key").orderBy("month_start")
@@ -96,7 +108,10 @@ def taxed_tonnage_reconciliation(spark: SparkSession, sources: Sources, period:
 
 
 def station_tons_per_load(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Combine the tonnage and load accounts into tons per load at each public station, actual against forecast."""
+    """How heavy is the average load at each public station, and how heavy was it expected to be?
+
+    One row per scenario, station and month: the tonnage account divided by the loads account.
+    """
     return (
         build_ledger(spark, sources, period, accounts=[TONNAGE_ACCOUNT, LOADS_ACCOUNT], tables=["fees"])
         .groupBy("scenario", "group_name", dates.month_start("entry_date").alias("month_start"))
@@ -109,7 +124,10 @@ def station_tons_per_load(spark: SparkSession, sources: Sources, period: Period
 
 
 def wet_allocation_share(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Track the public stations' share of in-district wet waste through each calendar year against the forecast."""
+    """Are the public stations getting their planned share of the district's wet waste?
+
+    One row per month, summed from January on. The actual columns are null from the open month on.
+    """
     is_public = F.col("group_name") == PUBLIC_GROUP
     months = (
         build_ledger(spark, sources, period, accounts=[ALLOCATION_ACCOUNT], tables=["deliveries"])
@@ -134,9 +152,10 @@ def wet_allocation_share(spark: SparkSession, sources: Sources, period: Period =
 
 
 def missing_entity_reports(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Find regular reporters that sent nothing for a closed month, which makes actuals look lower than they are.
+    """Whose deliveries are missing from a closed month although they reported the three before?
 
-    `expected_tons` is the entity's mean of the three months before, and `resumed_month` its next reported month.
+    One row per entity and such month. `expected_tons` is the mean of those three months, and `resumed_month` the next
+    month that the entity did report.
     """
     span = Span(shift_month(period.first_actual, -REGULAR_MONTHS), period.open_month)
     reported = (

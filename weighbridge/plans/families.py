@@ -17,10 +17,10 @@ from weighbridge.sources.tables import Sources
 
 
 def series_lineage(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Link renamed and renumbered series into families, so that their history can be compared across the changes.
+    """Which ids are really one series that has been renamed or renumbered?
 
-    Ids are linked if they share a path with a series name, and a family is all that chains of links connect. It is
-    named after its smallest id; `family_ac` totals the actuals of all its ids.
+    One row per id. Ids are linked if they share a path with a series name, and a family is all that chains of links
+    connect. It is named after its smallest id; `family_ac` totals the actuals of all its ids.
     """
     keyed = read_ledger(spark, sources).where(F.isnotnull("series_id"))
     members = stage(keyed.groupBy(*MEMBER).agg(sum_where(is_actual()).alias("ac")), "members")
@@ -39,10 +39,10 @@ def series_lineage(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def seasonal_clusters(spark: SparkSession, sources: Sources, clusters: int = 4) -> DataFrame:
-    """Group series by the shape of their year, so that planners can share seasonal profiles between them.
+    """Which series rise and fall in the same months of the year?
 
-    `profile` is the mean of the positive monthly actuals for January to December, as shares of their total, so a
-    series' size doesn't matter. Series that lack a month of the year are left out.
+    One row per id with positive actuals in every month of the year. `profile` is their mean for January to December
+    as shares of the total, so size doesn't matter, and planners can use one pattern for a whole cluster.
     """
     months = id_months(read_ledger(spark, sources).where(is_actual())).where(F.col("ac") > 0)
     means = F.array(*[F.avg(F.when(F.col("month_no") == month_no, F.col("ac"))) for month_no in range(1, 13)])

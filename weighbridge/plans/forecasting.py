@@ -36,9 +36,10 @@ RECENT_MONTHS = 6
 
 
 def forecast_ranges(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Put a likely range around every remaining monthly forecast, from the spread of its account's past errors.
+    """Between which values will the months that are still to come probably land?
 
-    `low`, `middle` and `high` scale the forecast by the 10th, 50th and 90th percentile of actual over forecast.
+    One row per path and month from the open one on. `low`, `middle` and `high` scale the forecast by the 10th, 50th
+    and 90th percentile of actual over forecast in the account's closed months.
     """
     ledger, is_closed = read_ledger(spark, sources), F.col("entry_date") < period.open_month
     ratios = F.percentile_approx(F.col("ac") / F.col("fc"), list(RANGE_QUANTILES.values()), RANGE_ACCURACY)
@@ -55,9 +56,10 @@ def forecast_ranges(spark: SparkSession, sources: Sources, period: Period = DEFA
 
 
 def forecast_rephasing(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Rephase the open fiscal year's forecasts to the account's pattern of last year, keeping each series' total.
+    """How would this fiscal year's forecasts be spread over the months if they followed last year's pattern?
 
-    It takes series with a positive forecast, and accounts with positive prior-year actuals, in all twelve months.
+    Twelve rows per path. Each series keeps its yearly total, and each account's months get the shares that its
+    actuals had. Series need a positive forecast, and accounts positive prior-year actuals, in all twelve months.
     """
     ledger, year = read_ledger(spark, sources), period.open_year()
     forecasts = ledger.where(is_forecast() & dates.within("entry_date", year))
@@ -73,10 +75,11 @@ def forecast_rephasing(spark: SparkSession, sources: Sources, period: Period = D
 
 
 def baseline_forecast(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Fit a trend-and-season baseline to each series and set it beside the official forecast.
+    """What would a plain trend with seasons have predicted, next to what the planners did?
 
-    The model is one constant per month of the year plus a common slope. Its least-squares fit has a closed form:
-    the slope pools the covariances within each month of the year. Each of those must have been seen twice.
+    Twelve rows per id that has each month of the year twice in its history. The model is one constant per month of
+    the year plus a common slope. Its least-squares fit has a closed form: the slope pools the covariances within each
+    month of the year.
     """
     held_out = period.prior_year()
     is_held_out = F.col("month_start") >= held_out.first
@@ -109,10 +112,10 @@ def baseline_forecast(spark: SparkSession, sources: Sources, period: Period = DE
 
 
 def forecast_bias_correction(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Learn each series' systematic error from earlier years and correct the forecasts of the held-out year.
+    """What would the forecasts have been without each series' habitual over- or underestimate?
 
-    The factor is the trimean of actual over forecast, which spikes can't move and which is steadier than the
-    median. A short history is trusted less, and without any the forecast stays as it is.
+    One row per id and held-out month with a positive forecast. The factor is the trimean of actual over forecast,
+    which spikes can't move. A short history is trusted less, and without any the forecast stays as it is.
     """
     is_held_out = F.col("month_start") >= period.prior_year().first
     ratio, series = F.when(~is_held_out, F.col("ac") / F.col("fc")), Window.partitionBy("series_id")
@@ -130,10 +133,10 @@ def forecast_bias_correction(spark: SparkSession, sources: Sources, period: Peri
 
 
 def forecast_miss_risk(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Predict, one month ahead, which series will miss their forecast by more than ten percent.
+    """How likely is a series' next month to be more than ten percent off its forecast?
 
-    `risk` blends the series' long-run miss rate, its recent rate and its last outcome, all from earlier months
-    only. The blend's weights are fitted over all series on the months before the held-out year.
+    One row per id and held-out month. `risk` blends the series' long-run miss rate, its recent rate and its last
+    outcome, all from earlier months only, with weights that are fitted over all series.
     """
     in_order = Window.partitionBy("series_id").orderBy("month_start")
     earlier, recent = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(-RECENT_MONTHS, -1)

@@ -29,9 +29,10 @@ PRIOR_LINES = 2
 
 
 def active_entities_approx(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Estimate how many distinct entities report each material, by month, by fiscal year and over all time.
+    """About how many different entities deliver each material?
 
-    Only monthly HyperLogLog sketches are shuffled; the longer periods are their unions.
+    One row per material and month, fiscal year or the whole closed time. Only monthly HyperLogLog sketches are
+    shuffled; the longer periods are their unions.
     """
     months = (
         _closed_deliveries(spark, sources, period)
@@ -56,7 +57,11 @@ def active_entities_approx(spark: SparkSession, sources: Sources, period: Period
 
 
 def delivery_size_percentiles(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Estimate typical and extreme tons per line for each material and fiscal year, as limits for entry errors."""
+    """How many tons does a line usually have, and from where on does it look like a typing error?
+
+    One row per material and fiscal year, over the closed months' lines with positive tons. The percentiles are
+    approximate; the count and the maximum are exact.
+    """
     estimates = F.percentile_approx("tons", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
         _closed_deliveries(spark, sources, period)
@@ -71,7 +76,7 @@ def delivery_size_percentiles(spark: SparkSession, sources: Sources, period: Per
 
 
 def frequent_reporters(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Find the entities that send at least one percent of a fiscal year's delivery lines.
+    """Which entities account for one percent or more of a fiscal year's delivery lines?
 
     The counts are exact: each task sends one row per entity and year, so the heaviest senders cost the least.
     """
@@ -89,7 +94,7 @@ def frequent_reporters(spark: SparkSession, sources: Sources, period: Period = D
 
 
 def origin_imputation(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Predict whether this calendar year's deliveries came from inside the district.
+    """How likely is each of this calendar year's deliveries to have come from inside the district?
 
     Lines without an origin fall out of the wet allocation. `probability` is the entity's in-district rate in earlier
     years, pulled towards the overall rate, which is all that an unseen entity gets.
@@ -114,9 +119,10 @@ def origin_imputation(spark: SparkSession, sources: Sources, period: Period = DE
 
 
 def late_tonnage_nowcast(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Estimate the final tonnage of the last twelve closed months, which late lines will still raise.
+    """What will the last twelve closed months come to once their late lines are in?
 
-    `completeness` is the share of the material's older tons that had arrived at the month's present age.
+    One row per material and month. `completeness` is the share of the material's older tons that had arrived at the
+    month's present age, and `nowcast_tons` scales the reported tons up by it.
     """
     received_day = F.col("received_at").cast("date")
     is_recent = F.col("month_start") >= shift_month(period.today, -NOWCAST_MONTHS)

@@ -17,21 +17,29 @@ from weighbridge.sources.tables import Sources, read_table
 
 
 def series_dimension(spark: SparkSession, sources: Sources) -> DataFrame:
-    """List every id and path of the ledger with its sort ranks and its place in its account's display order."""
+    """Which ids and paths does the ledger hold, and in what order are they shown?
+
+    One row per id and path, so an ambiguous id has several. `display_order` counts from 1 within each account, by
+    business order and then by name.
+    """
     ranked = star.with_sort_ranks(star.members(read_ledger(spark, sources)))
     order = ["group_sort", "group_name", "series_sort", "series", "series_id"]
     return with_running_totals(ranked, ["account"], order, display_order=F.lit(1))
 
 
 def date_dimension(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Build the model's daily date table, with calendar and fiscal axes and the flag for days that have actuals."""
+    """Which days does the model span, and how does each read on the calendar and the fiscal axis?
+
+    One row per day of the ledger's whole calendar years. `has_actuals` holds through the date of the last actual.
+    """
     return star.date_table(read_ledger(spark, sources), period)
 
 
 def star_totals(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Total the fact through its dimensions, to show that no row is lost or doubled on the way.
+    """Do the facts still add up when they are seen through the dimensions?
 
-    Facts whose id is null or has several paths have no dimension row and count under the blank member.
+    One row per account, group, pair of calendar and fiscal year, and scenario. Facts whose id is null or has several
+    paths have no dimension row and count under the blank member, so `fact_rows` add up to the ledger's size.
     """
     ledger = read_ledger(spark, sources)
     facts = (
@@ -55,7 +63,11 @@ def star_totals(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def series_with_actuals(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Show how many series, and how much forecast, the report hides in each group and year for lack of actuals."""
+    """How much forecast disappears from view because the report hides series that have no actuals?
+
+    One row per group and fiscal year. A series is shown if it has an actual row in that year, even one without
+    amount.
+    """
     year = dates.fiscal_year("entry_date").alias("fiscal_year")
     shown = F.col("any_actuals")
     return (
@@ -73,7 +85,11 @@ def series_with_actuals(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def data_span(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Give the first and last actual date, with its caption, for the whole model (depth 0) and every member."""
+    """From when to when are there actuals?
+
+    One row, with the caption that the report prints, for the whole ledger (depth 0) and each account, group and
+    series.
+    """
     day = actual_date()
     leaves = read_ledger(spark, sources).groupBy(*PATH).agg(F.min(day).alias("first"), F.max(day).alias("last"))
     bounds = [F.min("first").alias("first_actual"), F.max("last").alias("last_actual")]
@@ -82,7 +98,10 @@ def data_span(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def refresh_local_times(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Stamp every model refresh in US Pacific time, and show where the legacy summer-time rule is an hour off."""
+    """When did each refresh happen in US Pacific time, and does the legacy clock rule agree?
+
+    One row per run, all null for a run that never finished.
+    """
     utc = F.col("refreshed_utc")
     local, legacy = clock.local_time(utc), clock.legacy_local_time(utc)
     return read_table(spark, sources, "refresh_runs").select(
@@ -94,7 +113,10 @@ def refresh_local_times(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def last_refresh(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Report how fresh each model is: its runs, its last refresh in US Pacific time, the caption and its age."""
+    """When was each model last refreshed, and how many days ago is that?
+
+    One row per model, with its counts of finished and unfinished runs and the caption that the report prints.
+    """
     stamp = F.col("last_refreshed_at")
     return (
         read_table(spark, sources, "refresh_runs")

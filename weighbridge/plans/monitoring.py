@@ -27,10 +27,11 @@ DRIFT_DECIMALS = 9
 
 
 def forecast_accuracy(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Score the monthly forecasts of each account and fiscal year.
+    """How good were each account's monthly forecasts?
 
-    `wape` and `bias` are shares of the total absolute actuals. A `relative_mae` below 1 means that the forecasts
-    beat simply repeating last year's actuals.
+    One row per account and fiscal year, over the series' months that have both an actual and a forecast. `wape` and
+    `bias` are shares of the total absolute actuals. A `relative_mae` below 1 means that the forecasts did better than
+    last year's actuals would have.
     """
     months = monthly_totals(read_ledger(spark, sources), *PATH)
     error, size = F.col("ac") - F.col("fc"), F.sum(F.abs("ac"))
@@ -51,9 +52,10 @@ def forecast_accuracy(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def variance_streaks(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Find runs of three or more consecutive months in which a series stayed on one side of its forecast.
+    """Where has a series been over, or under, its forecast for at least three months in a row?
 
-    A run is `ongoing` if it ends with the last closed month.
+    One row per id and run. A month that lacks a figure or hits the forecast ends a run, and a run is `ongoing` if it
+    ends with the last closed month.
     """
     sided = id_months(read_ledger(spark, sources)).withColumn("direction", direction(forecast_gap()))
     # Within a run, the month and its place among the series' months on that side advance together.
@@ -75,10 +77,10 @@ def variance_streaks(spark: SparkSession, sources: Sources, period: Period = DEF
 
 
 def variance_outliers(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Flag the months whose gap to forecast is far outside what is normal for the series.
+    """Which single months are off forecast by far more than is usual for their series?
 
-    `score` is the distance from the series' median gap in median absolute deviations (`mad`), neither of which the
-    outliers themselves can move.
+    One row per id and such month. `score` is the distance from the series' median gap in median absolute deviations
+    (`mad`), neither of which the outliers themselves can move.
     """
     points = id_months(read_ledger(spark, sources)).dropna(subset=["ac", "fc"]).drop("any_actuals")
     series, distance, mad = Window.partitionBy("series_id"), F.col("var_fc") - F.col("median_var"), F.col("mad")
@@ -94,9 +96,10 @@ def variance_outliers(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def actuals_gaps(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Find the stretches of closed months in which a series that had begun reporting has no actuals.
+    """When did a series that had begun reporting fall silent?
 
-    `fc` is the forecast left unmatched there. A gap is `still_open` if it reaches the last closed month.
+    One row per id and run of closed months without an actual amount. `fc` is the forecast left unmatched there, and a
+    gap is `still_open` if it reaches the last closed month.
     """
     months = id_months(read_ledger(spark, sources).where(F.col("entry_date") < period.open_month))
     series = Window.partitionBy("series_id")
@@ -122,20 +125,20 @@ def actuals_gaps(spark: SparkSession, sources: Sources, period: Period = DEFAULT
 
 
 def variance_control_limits(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Set each account's alert limits for the relative gap of a series' month to its forecast.
+    """Beyond which relative gap to forecast should a month of an account raise an alert?
 
-    Months more than three deviations from the mean are discarded until the limits are stable, so that past spikes
-    don't widen them.
+    One row per account. Its series' months that lie more than three deviations from the mean are discarded until none
+    does, so that past spikes don't widen the limits.
     """
     points = monthly_totals(read_ledger(spark, sources), *PATH).where(is_scorable())
     return stable_limits(points.withColumn("value", growth("ac", "fc")), "account")
 
 
 def forecast_drift_alarms(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Raise an alarm when small monthly misses pile up in one direction, a sign that a series needs a new forecast.
+    """Which series are creeping away from their forecast, a little every month?
 
-    This is a two-sided CUSUM chart of the relative errors that restarts after each alarm. Each step needs the one
-    before, so a series' months, one entry each, are folded in date order.
+    One row per id and alarm of a two-sided CUSUM chart of the relative errors, which restarts after each alarm. Each
+    step needs the one before, so a series' months, one entry each, are folded in date order.
     """
     months = id_months(read_ledger(spark, sources)).where(is_scorable())
     history = F.sort_array(F.collect_list(F.struct("month_start", growth("ac", "fc").alias("error"))))

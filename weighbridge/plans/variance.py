@@ -33,9 +33,10 @@ from weighbridge.sources.tables import Sources
 
 
 def cumulative_variance(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Track each series' fiscal year-to-date actuals against its year-to-date and full-year forecast.
+    """Where does each series stand in its fiscal year after each closed month?
 
-    There is a row per closed month with data. `attainment` is the share of the full-year forecast reached so far.
+    One row per path and closed month with data. The running sums restart in July, and `attainment` is the share of
+    the full year's forecast reached so far.
     """
     ledger = read_ledger(spark, sources).where(F.col("entry_date") <= period.open_year().last)
     months = monthly_totals(ledger, *PATH).withColumn("fiscal_year", dates.fiscal_year("month_start"))
@@ -55,9 +56,10 @@ def cumulative_variance(spark: SparkSession, sources: Sources, period: Period =
 
 
 def rolling_year(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Show each series' trend free of seasons: trailing twelve months against forecast and the twelve before.
+    """Is a series growing or shrinking once the seasons are evened out?
 
-    `growth` is given only where both years have actuals in all twelve months.
+    One row per id and month with actuals, summing that month and the eleven before. `growth` compares this with the
+    twelve months before those, and is given only if all twenty-four have actuals.
     """
     trailing, before = over_months("series_id").rangeBetween(-11, 0), over_months("series_id").rangeBetween(-23, -12)
     rolling = {
@@ -77,10 +79,10 @@ def rolling_year(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def year_end_outlook(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Project where each series ends the open fiscal year.
+    """What will each series come to by the end of the open fiscal year?
 
-    `outlook` adds the remaining forecast to the closed months' actuals. `paced_outlook` instead scales the year's
-    forecast by how the closed months compare with theirs.
+    One row per path. `outlook` adds the remaining forecast to the closed months' actuals. `paced_outlook` instead
+    scales the year's forecast by how the closed months compare with theirs.
     """
     closed = F.col("entry_date") < period.open_month
     ac_closed, fc_remaining, fc_year = F.col("ac_closed"), F.col("fc_remaining"), F.col("fc_year")
@@ -103,9 +105,10 @@ def year_end_outlook(spark: SparkSession, sources: Sources, period: Period = DEF
 def top_variance_drivers(
     spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD, top: int = 10
 ) -> DataFrame:
-    """Rank the series that push each account furthest over and under its forecast in each completed fiscal year.
+    """Which series are most to blame when an account ends a fiscal year off its forecast?
 
-    `share` is the series' part of the whole gap in that direction, not only of the listed series'.
+    The `top` series over and the `top` under, per account and completed year, with ties broken by name. `share` is
+    the series' part of the whole gap in that direction, not only of the listed series'.
     """
     side = ["account", "fiscal_year", "direction"]
     gaps = (
@@ -124,10 +127,10 @@ def top_variance_drivers(
 
 
 def volume_mix_variance(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Split each series' gap to forecast into its group's change in volume and a change in mix.
+    """Did a series miss its forecast because its whole group did, or because it gained on its neighbours?
 
-    The two effects add up to the gap, and a group's mix effects to zero. Missing amounts count as 0 here, and
-    groups without a positive forecast are left out.
+    One row per path and completed fiscal year. The two effects add up to the gap, and a group's mix effects to zero.
+    Missing amounts count as 0 here, and groups without a positive forecast are left out.
     """
     years = _completed_series_years(read_ledger(spark, sources), period).fillna(0, ["ac", "fc"])
     group = ["account", "group_name", "fiscal_year"]
@@ -147,7 +150,11 @@ def volume_mix_variance(spark: SparkSession, sources: Sources, period: Period =
 
 
 def prior_year_bridge(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Bridge each group's prior-year actuals to a completed year's through new, lost, growing and shrinking series."""
+    """How did a group get from last year's actuals to this year's?
+
+    One row per group and completed fiscal year. `py` plus the amounts of the series that are new, grew, declined and
+    were lost equals `ac`; an amount with nothing to add is 0.
+    """
     last_day = period.prior_year().last
     ledger = read_ledger(spark, sources).where(is_actual() & F.isnotnull("amount") & (F.col("entry_date") <= last_day))
     entries = scenario_columns(ledger, *PATH, dates.fiscal_year_start("entry_date").alias("year_start"))

@@ -23,10 +23,11 @@ SEVERAL = "All"
 
 
 def filter_measures(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Evaluate the seven numeric measures for every viewer's selection.
+    """Which figures does each viewer see under their own filters?
 
-    `py` takes the actuals of one year before the selected years, as far as the calendar reaches. The completed
-    measures are null without a single year type. A chosen scenario restricts only `total` and `any_actuals`.
+    One row per filter. `py` takes the actuals of one year before the selected years, as far as the calendar reaches.
+    The completed measures are null without a single year type. A chosen scenario restricts only `total` and
+    `any_actuals`.
     """
     ledger, settings = read_ledger(spark, sources), ("year_type", "year_list", "chosen_scenario")
     viewers = read_table(spark, sources, "report_filters").withColumnRenamed("scenario", "chosen_scenario")
@@ -64,10 +65,10 @@ def filter_measures(spark: SparkSession, sources: Sources, period: Period = DEFA
 
 
 def filter_titles(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Produce the drill path and the four view subtitles for every viewer's selection.
+    """Which heading and subtitles does each viewer see under their own filters?
 
-    A level is named if the visible rows agree on it, and reads 'All' otherwise. The path goes down to the group only
-    if exactly one is chosen, and to the series only if exactly one of each is.
+    One row per filter. In `drill_path` a level is named if the visible rows agree on it, and reads 'All' otherwise.
+    The path goes down to the group only if exactly one is chosen, and to the series only if exactly one of each is.
     """
     filters = with_selection_key(read_table(spark, sources, "report_filters"))
     seen = {f"seen_{level}": F.col(level) for level in PATH}

@@ -18,14 +18,13 @@ from weighbridge.operators.actuals import ACTUAL_SOURCES, actual_totals, add_up,
 from weighbridge.operators.forecasts import in_force, map_codes
 from weighbridge.operators.ledger import closed_months
 from weighbridge.period import DEFAULT_PERIOD, Period, Span
-from weighbridge.sources.schemas import MEMBER
+from weighbridge.sources.schemas import MEMBER, ddl
 from weighbridge.sources.scratch import stage
 from weighbridge.sources.store import Store
 from weighbridge.sources.tables import Sources, read_table, stream_table
 from weighbridge.streaming.sinks import CATCH_UP, Pace, keep_table
 
-_ACTUALS = """entry_date date, series_id string, account string, group_name string, series string, amount double,
-    source_rows bigint"""
+_ACTUALS = f"{ddl('ledger_entries')}, source_rows bigint"
 _ATTAINMENT = """account string, series_id string, month_start date, ac double, fc double, attainment double,
     status string, last_received_at timestamp_ntz"""
 _LEAF_MONTH = ["account", "series_id", "month_start"]
@@ -38,19 +37,21 @@ def stream_actuals_ledger(
     period: Period = DEFAULT_PERIOD,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the ledger's actuals current from streams of deliveries and fees, and return the closed months.
+    """Add deliveries and fees to a stored ledger of actuals as they come in.
 
-    The table `actuals` also holds the open and future months, so they show as soon as they have closed.
+    The table `actuals` has a row per date, id and path. It also holds the open and future months, which the result
+    leaves out, so they show as soon as they have closed.
     """
     rules = read_rules(spark, sources)
     streams = {table: stream_table(spark, sources, table, pace.files_per_batch) for table in ACTUAL_SOURCES}
 
     def add(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        return add_up(actual_totals(batch, rules).unionByName(stored), ["entry_date", *MEMBER])
+        arrived = actual_totals(batch, rules).withColumn("scenario", F.lit(ACTUAL))
+        return add_up(arrived.unionByName(stored), ["scenario", "entry_date", *MEMBER])
 
     rows = source_rows(streams, Span(period.first_actual, date.max))
     actuals = keep_table(rows, Store(spark, target), "actuals", _ACTUALS, add, pace)
-    return closed_months(actuals.withColumn("scenario", F.lit(ACTUAL)), period).drop("scenario")
+    return closed_months(actuals, period).drop("scenario")
 
 
 def stream_forecast_attainment(
@@ -60,9 +61,10 @@ def stream_forecast_attainment(
     period: Period = DEFAULT_PERIOD,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Watch streamed deliveries fill each leaf's monthly forecast, and return the months through the open one.
+    """Follow how much of each leaf's monthly forecast the incoming deliveries have reached.
 
-    `status` in the table `attainment` is 'over', 'within' or 'no_forecast'. The forecasts are read once per start.
+    The table `attainment` has a row per account, id and month, whose `status` is 'over', 'within' or 'no_forecast'.
+    The result runs through the open month. The forecasts are read once per start.
     """
     rules = read_rules(spark, sources)
     governing = in_force(read_table(spark, sources, "forecasts"), read_table(spark, sources, "vintages"))

@@ -19,10 +19,10 @@ from weighbridge.streaming.sinks import CATCH_UP, Pace, keep_table, run
 def stream_daily_intake(
     spark: SparkSession, sources: Sources, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Monitor each day's arriving fee lines by rate type, and how much of them restates months already closed.
+    """Keep a daily tally of incoming fee lines, singling out those billed for an earlier month.
 
-    No line is too late, so there is no watermark; the state is one row per day and rate type, as is the table
-    `daily_intake`.
+    The table `daily_intake` has a row per day of receipt and rate type. No line is too late, so there is no
+    watermark, and the state is as small as the table.
     """
     restates = F.col("submission_date") < dates.month_start(F.col("received_at").cast("date"))
     days = (
@@ -45,9 +45,10 @@ def stream_daily_intake(
 def stream_csv_intake(
     spark: SparkSession, sources: Sources, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append arriving CSV lines, typed, to the Parquet folder `ledger`, and return control totals per file.
+    """Type incoming CSV lines and append them to the Parquet folder `ledger`.
 
-    Spark's file sink logs the files of each finished batch, so readers see every line exactly once.
+    Spark's file sink logs the files of each finished batch, so readers see every line exactly once. The result sums
+    up what is stored for each file, for checking against its sender.
     """
     root = target or scratch_path(spark, "csv-intake")
     lines = stream_table(spark, sources, "ledger_lines", pace.files_per_batch)

@@ -47,9 +47,10 @@ _TOTALS = f"""month_start date, material_key string, delivery_count bigint, weig
 def stream_corrected_tonnage(
     spark: SparkSession, sources: Sources, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Total each delivery's latest version per month and material, in whatever order versions and copies arrive.
+    """Keep tons per month and material in which every delivery counts once, in its latest version.
 
-    `corrected_count` counts the deliveries that have been reported with more than one weight.
+    Versions and copies may arrive in any order and however late. `corrected_count` counts the deliveries that have
+    been reported with more than one weight.
     """
     versions = stream_table(spark, sources, "deliveries", pace.files_per_batch).select(
         F.shiftright("delivery_id", BLOCK_BITS).alias("block"),
