@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import assert_same, rows_of
 from weighbridge import cli
 from weighbridge.catalog import all_queries
 
@@ -46,3 +46,14 @@ def test_a_report_reads_what_a_job_has_published(spark, awkward, target, tmp_pat
     report = ["yearly_history", "--table", f"ledger_entries=store:{target}#ledger", "--path", "Metro Loads"]
     cli.main([*report, "--output", str(tmp_path / "history")])
     assert set(rows_of(spark.read.parquet(str(tmp_path / "history")), "account")) == {("Metro Loads",)}
+
+
+# Derby comes with Spark and lives in the memory of this JVM; nothing listens on a port.
+@pytest.mark.parametrize("location", ["catalog:nightly", "jdbc:derby:memory:reports;create=true#nightly"])
+def test_results_can_be_saved_to_and_read_from_named_tables(spark, awkward, target, location):
+    cli.main(["ledger_nightly", "--sources", awkward, "--target", target, "--output", location])
+    saved, published = (
+        cli.run(spark, cli.build_parser().parse_args(["data_span", "--table", f"ledger_entries={source}"]))
+        for source in (location, f"store:{target}#ledger")
+    )
+    assert_same(saved, published)

@@ -17,7 +17,7 @@ from weighbridge.period import DEFAULT_PERIOD, Period
 from weighbridge.session import build_session
 from weighbridge.sources.schemas import SCHEMAS
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import CatalogTable, DatabaseTable, Location, locate
+from weighbridge.sources.tables import CatalogTable, DatabaseTable, Location, locate, write_table
 from weighbridge.streaming.sinks import CATCH_UP, Pace
 
 
@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("weighbridge").setLevel(logging.INFO)
     result = run(build_session(), arguments)
     if arguments.output:
-        result.write.parquet(arguments.output)
+        write_table(result, _location(arguments.output))
     elif arguments.show:
         result.show(arguments.show, truncate=False)
 
@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="NAME=LOCATION",
             help="one table's own location: a Parquet path, catalog:TABLE, jdbc:URL#TABLE or store:ROOT#TABLE",
         )
-        command.add_argument("--output", metavar="FOLDER", help="save the result to this new Parquet folder")
+        command.add_argument("--output", metavar="LOCATION", help="save the result as a new table there")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         for parameter, kind in _options(query).items():
             _add_option(command, parameter, kind, inspect.signature(query).parameters[parameter].default)
@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the chosen query with the parsed options."""
     sources = {table: locate(arguments.sources, table) for table in SCHEMAS} if arguments.sources else {}
-    sources |= {table: _resolve(spark, location) for table, location in arguments.table}
+    sources |= {table: _source(spark, location) for table, location in arguments.table}
     options = {name: _value(arguments, name, kind) for name, kind in _options(arguments.query).items()}
     return arguments.query(spark, sources, **options)
 
@@ -105,12 +105,17 @@ def _table_location(text: str) -> tuple[str, str]:
     return table, location
 
 
-def _resolve(spark: SparkSession, location: str) -> Location:
-    place, _, table = location.rpartition("#")
-    if location.startswith("catalog:"):
-        return CatalogTable(location.removeprefix("catalog:"))
-    if location.startswith("jdbc:"):
-        return DatabaseTable(place, table)
-    if location.startswith("store:"):
-        return Store(spark, place.removeprefix("store:")).read(table)
-    return location
+def _source(spark: SparkSession, text: str) -> Location:
+    if text.startswith("store:"):
+        root, _, table = text.removeprefix("store:").rpartition("#")
+        return Store(spark, root).read(table)
+    return _location(text)
+
+
+def _location(text: str) -> str | CatalogTable | DatabaseTable:
+    if text.startswith("catalog:"):
+        return CatalogTable(text.removeprefix("catalog:"))
+    if text.startswith("jdbc:"):
+        url, _, table = text.rpartition("#")
+        return DatabaseTable(url, table)
+    return text

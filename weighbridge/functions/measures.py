@@ -42,6 +42,12 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def scenario_values() -> dict[str, Column]:
+    """A single row's `ac`, `fc` and `any_actuals`."""
+    amount = F.col("amount")
+    return {"ac": F.when(is_actual(), amount), "fc": F.when(is_forecast(), amount), "any_actuals": is_actual()}
+
+
 def actual_and_forecast() -> list[Column]:
     """The aggregates `ac`, `fc` and `any_actuals`, which also counts actual rows that have no amount."""
     actual = is_actual()

@@ -14,6 +14,7 @@ from weighbridge.operators.actuals import ACTUAL_SOURCES, row_date
 from weighbridge.operators.upsert import CURRENT_TABLE, current_deliveries, merge_deliveries
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, Period
 from weighbridge.session import run_together
+from weighbridge.sources.scratch import scratch_path
 from weighbridge.sources.store import Store
 from weighbridge.sources.tables import Sources, read_table
 
@@ -40,7 +41,7 @@ def source_landing(
         "forecasts": (F.col("forecast_date"), F.col("series_value")),
         "vintages": (F.col("start_date"), F.lit(None).cast("double")),
     }
-    root = Store(spark, target).root
+    root = target or scratch_path(spark, "landing")
 
     def land(table: str) -> DataFrame:
         store, (day, quantity) = Store(spark, f"{root}/{table}"), dates_and_quantities[table]
@@ -64,8 +65,10 @@ def source_validation(spark: SparkSession, sources: Sources, target: str | None
         rows, faults = read_table(spark, sources, table), _faults(table)
         is_faulty = reduce(or_, faults.values()).eqNullSafe(True)
         reasons = F.concat_ws(",", *[F.when(applies, reason) for reason, applies in faults.items()])
+        # Faulty rows are few, and would otherwise make one tiny file per task.
+        faulty = rows.where(is_faulty).withColumn("reasons", reasons).hint("rebalance")
         writes.append(partial(store.write, f"{table}_clean", rows.where(~is_faulty)))
-        writes.append(partial(store.write, f"{table}_quarantine", rows.where(is_faulty).withColumn("reasons", reasons)))
+        writes.append(partial(store.write, f"{table}_quarantine", faulty))
     run_together(spark, *writes)
     store.commit()
 

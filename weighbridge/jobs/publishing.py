@@ -40,6 +40,7 @@ def model_refresh(
     """
     ledger = stage(read_csv_rows(spark, sources, csv_folder).select("file_id", "line_no", *LEDGER_COLUMNS), "ledger")
     rejected = stage(unusable_ids(ledger), "rejected-ids")
+    quarantine = lookup(ledger, rejected, ["series_id"], "inner").hint("rebalance")
     accepted = lookup(ledger, rejected, ["series_id"], "left_anti")
     fact = star.fact_table(accepted).withColumn("fiscal_year", dates.fiscal_year("entry_date"))
     store = Store(spark, target)
@@ -51,7 +52,7 @@ def model_refresh(
     run_together(
         spark,
         write_fact_and_dates,
-        partial(store.write, "quarantine", lookup(ledger, rejected, ["series_id"], "inner")),
+        partial(store.write, "quarantine", quarantine),
         partial(store.write, "series", star.series_table(ledger)),
         partial(store.write, "refresh", _refresh_stamp(spark, refreshed_at or datetime.now(UTC))),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import dates
 from weighbridge.functions.columns import ColumnOrName, named
-from weighbridge.functions.measures import actual_and_forecast, is_actual, is_compared, is_forecast
+from weighbridge.functions.measures import actual_and_forecast, is_compared, scenario_values
 from weighbridge.period import START_MONTHS
 from weighbridge.sources.schemas import PATH
 
@@ -22,9 +22,7 @@ YEAR_TYPES = tuple(START_MONTHS)
 
 def scenario_columns(ledger: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The actual and forecast rows in the shape of `scenario_totals`, for a caller that totals them itself."""
-    amount = F.col("amount")
-    columns = {"ac": F.when(is_actual(), amount), "fc": F.when(is_forecast(), amount), "any_actuals": is_actual()}
-    return ledger.where(is_compared()).select(*keys, *named(columns))
+    return ledger.where(is_compared()).select(*keys, *named(scenario_values()))
 
 
 def scenario_totals(ledger: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -58,17 +56,35 @@ def calendar_end(ledger: DataFrame) -> Column:
 
 
 def with_prior_year(totals: DataFrame, day: str, last_day: Column | None = None) -> DataFrame:
-    """Repeat every total that has actuals one year later, holding them as `py` and nothing else.
+    """Repeat every total that has actuals one year later, marked `is_moved` and holding them only as `py`.
 
-    Filter by date only afterwards, or the selected year loses its prior year. Copies past `last_day` are dropped.
+    The next aggregation then finds the prior year without a join or a sort. Filter by date only afterwards, or the
+    selected year loses its prior year. Copies past `last_day` are dropped.
     """
-    nothing = F.lit(None).cast("double")
-    own = {day: F.col(day), "ac": F.col("ac"), "fc": F.col("fc"), "py": nothing, "any_actuals": F.col("any_actuals")}
-    moved = {day: F.add_months(day, 12), "ac": nothing, "fc": nothing, "py": F.col("ac"), "any_actuals": F.lit(False)}
-    repeats = F.col("any_actuals") if last_day is None else F.col("any_actuals") & (moved[day] <= last_day)
-    copies = F.slice(F.array(F.struct(*named(own)), F.struct(*named(moved))), 1, F.col("copy_count"))
-    keys = [name for name in totals.columns if name not in own]
-    return totals.withColumn("copy_count", F.when(repeats, 2).otherwise(1)).select(*keys, F.inline(copies))
+    moved, has_actuals, next_year = F.col("is_moved"), F.col("any_actuals"), F.add_months(day, 12)
+    repeats = has_actuals if last_day is None else has_actuals & (next_year <= last_day)
+    copies = totals.withColumn("is_moved", F.when(repeats, F.lit([False, True])).otherwise(F.lit([False])))
+    return copies.withColumn("is_moved", F.explode(moved)).withColumns(
+        {
+            day: F.when(moved, next_year).otherwise(F.col(day)),
+            "ac": F.when(~moved, F.col("ac")),
+            "fc": F.when(~moved, F.col("fc")),
+            "py": F.when(moved, F.col("ac")),
+            "any_actuals": has_actuals & ~moved,
+        }
+    )
+
+
+def months_with_prior_year(ledger: DataFrame, *keys: str) -> DataFrame:
+    """`ac` and `fc` per keys and `month_start` with an actual or forecast row, and `py`: `ac` of a year before."""
+    entries = scenario_columns(ledger, *keys, dates.month_start("entry_date").alias("month_start"))
+    return (
+        with_prior_year(entries, "month_start")
+        .groupBy(*keys, "month_start")
+        .agg(*sums("ac", "fc", "py"), F.bool_or(~F.col("is_moved")).alias("occurs"))
+        .where("occurs")
+        .drop("occurs")
+    )
 
 
 def under_year_types(rows: DataFrame, day: str, year_types: Sequence[str] = YEAR_TYPES) -> DataFrame:

@@ -63,6 +63,11 @@ class RuleBook:
             rules.append(Rule(row.rule_id, row.account, row.source_table, row.decides, conditions, row.outcome))
         return cls(rules)
 
+    @property
+    def has_fixed_ids(self) -> bool:
+        """Whether no id is taken from the data, so that there are no more leaves than rules."""
+        return not any(rule.decides == "series_id" and rule.outcome == OWN_REVENUE_TYPE for rule in self.rules)
+
     def only(self, *accounts: str) -> RuleBook:
         """The rules of some accounts. Columns that they don't test are then not read."""
         return RuleBook(rule for rule in self.rules if rule.account in accounts)

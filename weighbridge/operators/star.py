@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from weighbridge.functions import labels
 from weighbridge.functions.calendar import report_axes
 from weighbridge.functions.columns import named
-from weighbridge.functions.measures import actual_date, is_actual, is_forecast, sum_where
+from weighbridge.functions.measures import actual_date, scenario_values, sum_where
 from weighbridge.operators.calendar import date_bounds, date_spine
+from weighbridge.operators.rollups import with_prior_year
 from weighbridge.period import CALENDAR, FISCAL, Period
 from weighbridge.sources.schemas import MEMBER, PATH
 from weighbridge.sources.scratch import stage
@@ -103,41 +104,29 @@ class StarModel:
     ) -> DataFrame:
         """The seven measures, and `more` aggregates, per value of the dimension columns `by` and their sort keys.
 
-        `where` selects on dimension columns. For `py`, each actual appears again one year later, without `scenario`
-        and `amount`, so it is found even if its own date isn't selected. `scenario` restricts only `total` and
-        `any_actuals`. `ac_completed` and `fc_completed` cover the completed years of `year_type`, if there is one.
+        `where` selects on dimension columns, and `py` is found even if its own dates aren't selected. `scenario`
+        restricts only `total` and `any_actuals`. `ac_completed` and `fc_completed` cover the completed years of
+        `year_type`, if there is one. `more` sees the rows that `with_prior_year` gives.
         """
-        facts = _with_moved_actuals(with_series(self.fact, self.series))
-        cells = with_dates(facts, self.dates).where(~F.col("is_moved") | F.isnotnull("calendar_date"))
+        own = ~F.col("is_moved")
+        facts = with_series(self.fact, self.series).withColumns(scenario_values())
+        cells = with_dates(with_prior_year(facts, "entry_date"), self.dates).where(own | F.isnotnull("calendar_date"))
         if where is not None:
             cells = cells.where(where)
 
         selected = F.lit(True) if scenario is None else F.col("scenario") == scenario
         completed = F.col(f"{YEAR_AXES[year_type][0]}_completed") if year_type else F.lit(False)
         measures = {
-            "total": sum_where(selected),
-            "ac": sum_where(is_actual()),
-            "fc": sum_where(is_forecast()),
+            "total": sum_where(own & selected),
+            "ac": F.sum("ac"),
+            "fc": F.sum("fc"),
             "py": F.sum("py"),
-            "ac_completed": sum_where(is_actual() & completed),
-            "fc_completed": sum_where(is_forecast() & completed),
-            "any_actuals": (F.count_if(selected & is_actual()) > 0).cast("int"),
+            "ac_completed": sum_where(completed, "ac"),
+            "fc_completed": sum_where(completed, "fc"),
+            "any_actuals": (F.count_if(F.col("any_actuals") & selected) > 0).cast("int"),
         }
         return cells.groupBy(*_with_sort_keys(by)).agg(*named(measures | more))
 
 
-def _with_moved_actuals(fact: DataFrame) -> DataFrame:
-    moved, day, amount = F.col("is_moved"), F.col("entry_date"), F.col("amount")
-    copies = F.when(is_actual(), F.lit([False, True])).otherwise(F.lit([False]))
-    return fact.withColumn("is_moved", F.explode(copies)).withColumns(
-        {
-            "entry_date": F.when(moved, F.add_months(day, 12)).otherwise(day),
-            "scenario": F.when(~moved, F.col("scenario")),
-            "amount": F.when(~moved, amount),
-            "py": F.when(moved, amount),
-        }
-    )
-
-
 def _with_sort_keys(names: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(column for name in names for column in (SORT_KEYS.get(name, name), name)))

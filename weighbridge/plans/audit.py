@@ -117,7 +117,7 @@ def resent_rows_impact(spark: SparkSession, sources: Sources, period: Period = D
     date, or if it is a further exact copy.
     """
     rules, rows = read_rules(spark, sources), read_source_rows(spark, sources, period.closed)
-    row_key = ["source_table", "row_id"]
+    row_key = ["row_id", "source_table"]
     repeated_ids = (
         read_source_rows(spark, sources)
         .groupBy(*row_key)

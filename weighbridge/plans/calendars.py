@@ -12,7 +12,7 @@ from weighbridge.functions.text import fold
 from weighbridge.inputs import read_ledger, read_work_calendar
 from weighbridge.operators.actuals import dated_deliveries
 from weighbridge.operators.calendar import date_bounds, date_spine
-from weighbridge.operators.rollups import monthly_totals, over_months, sums
+from weighbridge.operators.rollups import months_with_prior_year, sums
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, FISCAL, Period
 from weighbridge.sources.tables import Sources, read_table
 
@@ -146,11 +146,10 @@ def business_day_rates(spark: SparkSession, sources: Sources) -> DataFrame:
     One row per group and month, with actual, forecast and prior year each divided by its own month's business days.
     """
     workdays, year_before = read_work_calendar(spark, sources), F.add_months("month_start", -12)
-    months = monthly_totals(read_ledger(spark, sources), "account", "group_name").withColumns(
+    months = months_with_prior_year(read_ledger(spark, sources), "account", "group_name").withColumns(
         {
             "business_days": workdays.business_days("month_start", F.last_day("month_start")).cast("int"),
             "py_business_days": workdays.business_days(year_before, F.last_day(year_before)).cast("int"),
-            "py": F.sum("ac").over(over_months("account", "group_name").rangeBetween(-12, -12)),
         }
     )
     return months.select(

@@ -12,8 +12,8 @@ from weighbridge.functions import dates
 from weighbridge.functions.measures import AMOUNT_DECIMALS, is_actual, is_forecast, or_zero, sum_where
 from weighbridge.functions.text import fold
 from weighbridge.inputs import build_ledger, read_rules, read_source_rows
-from weighbridge.operators.actuals import actual_totals, dated_deliveries
-from weighbridge.operators.joins import with_group_totals, with_year_totals
+from weighbridge.operators.actuals import dated_deliveries
+from weighbridge.operators.joins import lookup, with_year_totals
 from weighbridge.operators.ranking import with_running_totals
 from weighbridge.operators.rollups import over_months, sums
 from weighbridge.period import DEFAULT_PERIOD, Period, Span, shift_month
@@ -40,18 +40,22 @@ def entity_drill_through(spark: SparkSession, sources: Sources, period: Period =
     One row per account, id, entity and fiscal year of the closed months. `leaf_share` is the entity's part of the
     leaf's actuals.
     """
-    rows = read_source_rows(spark, sources, period.closed)
-    years = actual_totals(
-        rows.withColumns({"entity_key": fold("entity"), "fiscal_year": dates.fiscal_year("entry_date")}),
-        read_rules(spark, sources),
-        by=["entity_key", "fiscal_year"],
-        levels=["account", "series_id"],
-    ).withColumnRenamed("amount", "ac")
-    member = ["account", "series_id", "entity_key"]
-    year_before = Window.partitionBy(*member).orderBy("fiscal_year").rangeBetween(-1, -1)
+    rules, rows = read_rules(spark, sources), read_source_rows(spark, sources, period.closed)
+    by = [fold("entity").alias("entity_key"), dates.fiscal_year("entry_date").alias("fiscal_year")]
+    placed = rules.place(rules.totals(rows, by, F.sum("quantity").alias("amount")))
+
+    # Each total also counts as the prior year of the next.
+    member, ahead = ["account", "series_id", "entity_key"], F.col("years_ahead")
+    years = (
+        placed.withColumn("years_ahead", F.explode(F.lit([0, 1])))
+        .groupBy(*member, (F.col("fiscal_year") + ahead).alias("fiscal_year"))
+        .agg(sum_where(ahead == 0).alias("ac"), sum_where(ahead == 1).alias("py"), (F.min(ahead) == 0).alias("occurs"))
+        .where("occurs")
+    )
+    leaf_year = ["account", "series_id", "fiscal_year"]
+    leaves = placed.groupBy(*leaf_year).agg(F.sum("amount").alias("leaf_ac"))
     return (
-        with_group_totals(years, ["account", "series_id", "fiscal_year"], leaf_ac=F.sum("ac"))
-        .withColumn("py", F.sum("ac").over(year_before))
+        lookup(years, F.broadcast(leaves) if rules.has_fixed_ids else leaves, leaf_year)
         .withColumns({"var_py": F.col("ac") - F.col("py"), "leaf_share": F.try_divide("ac", "leaf_ac")})
         .select(*member, "fiscal_year", "ac", "py", "var_py", "leaf_share")
     )

@@ -9,7 +9,7 @@ from weighbridge.functions import dates
 from weighbridge.functions.measures import direction, forecast_gap, growth, sum_where
 from weighbridge.inputs import read_ledger
 from weighbridge.operators.clipping import stable_limits
-from weighbridge.operators.rollups import id_months, is_scorable, monthly_totals, over_months
+from weighbridge.operators.rollups import id_months, is_scorable, monthly_totals, months_with_prior_year
 from weighbridge.period import DEFAULT_PERIOD, Period
 from weighbridge.sources.schemas import PATH
 from weighbridge.sources.tables import Sources
@@ -33,11 +33,10 @@ def forecast_accuracy(spark: SparkSession, sources: Sources) -> DataFrame:
     `bias` are shares of the total absolute actuals. A `relative_mae` below 1 means that the forecasts did better than
     last year's actuals would have.
     """
-    months = monthly_totals(read_ledger(spark, sources), *PATH)
     error, size = F.col("ac") - F.col("fc"), F.sum(F.abs("ac"))
     miss, naive_miss = F.abs(error), F.abs(F.col("ac") - F.col("py"))
     return (
-        months.withColumn("py", F.sum("ac").over(over_months(*PATH).rangeBetween(-12, -12)))
+        months_with_prior_year(read_ledger(spark, sources), *PATH)
         .dropna(subset=["ac", "fc"])
         .groupBy("account", dates.fiscal_year("month_start").alias("fiscal_year"))
         .agg(

@@ -80,6 +80,17 @@ def stream_table(spark: SparkSession, sources: Sources, table: str, files_per_ba
     return _declared_columns(rows, table)
 
 
+def write_table(rows: DataFrame, location: str | CatalogTable | DatabaseTable) -> None:
+    """Save a result as a new table for other tools; fails if it exists. Tables that get replaced belong in a store."""
+    match location:
+        case CatalogTable(name):
+            rows.write.saveAsTable(name)
+        case DatabaseTable(url, name, options):
+            rows.write.format("jdbc").save(url=url, dbtable=name, **options)
+        case path:
+            rows.write.parquet(path)
+
+
 def collect_settings(rows: DataFrame, what: str) -> list[Row]:
     """The rows of a hand-kept settings table, which become part of a query plan and must therefore be few."""
     settings = rows.take(MAX_SETTINGS_ROWS + 1)
