@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from weighbridge.catalog import all_queries
-from weighbridge.inputs import build_ledger
+from weighbridge.inputs import build_ledger, read_ledger
 from weighbridge.operators.joins import with_group_totals
+from weighbridge.operators.views import report_cube
 from weighbridge.period import DEFAULT_PERIOD
 from weighbridge.plans import audit, entities, intake, monitoring, variance
 
@@ -26,7 +27,7 @@ def plan(rows: DataFrame) -> str:
 
 def final_plan(rows: DataFrame) -> str:
     rows.collect()
-    return plan(rows).rpartition("== Initial Plan ==")[0]
+    return plan(rows).partition("\n+- == Initial Plan ==")[0]
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +92,10 @@ def test_totals_and_prior_years_cost_no_second_scan(large, sample, report):
     assert len(scanned) == len(set(scanned)) > 0
 
 
+def test_the_cubes_years_are_totalled_from_its_months(large, sample):
+    assert final_plan(report_cube(read_ledger(large, sample))).count("amount:double>") == 1
+
+
 def test_top_rows_are_chosen_before_the_shuffle(large, sample):
     assert re.search(r"WindowGroupLimit .*Partial", plan(variance.top_variance_drivers(large, sample)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.dates import month_key, within
 from weighbridge.operators.rules import CONDITION_COLUMNS, RuleBook
-from weighbridge.period import Span
+from weighbridge.period import Span, shift_month
 from weighbridge.sources.schemas import MEMBER
 
 
@@ -76,12 +76,9 @@ def _common_shape(table: str, rows: DataFrame, span: Span | None) -> DataFrame:
 
 def _reported_within(span: Span) -> Column:
     """The date test on the stored year and month, because Parquet can't skip row groups by a computed date."""
-    year, month = F.col("report_year"), F.col("report_month")
-    first, last = span
-    first_month = first.month if first.day == 1 else first.month + 1
-    return (
-        year.between(first.year, last.year)
-        & month.between(1, 12)
-        & ((year > first.year) | (month >= first_month))
-        & ((year < last.year) | (month <= last.month))
+    first, last = shift_month(span.first, int(span.first.day > 1)), span.last
+    return F.expr(
+        f"""report_year BETWEEN {first.year} AND {last.year} AND report_month BETWEEN 1 AND 12
+        AND (report_year > {first.year} OR report_month >= {first.month})
+        AND (report_year < {last.year} OR report_month <= {last.month})"""
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ def with_windows(vintages: DataFrame, words: Sequence[str] = GOVERNING_WORDS) ->
     A governing edition that starts in year Y governs 1 July Y+1 through 1 June Y+2. The window ends on the first
     of June because forecasts are dated the first of their month.
     """
-    governs = F.exists(F.lit(list(words)), lambda word: F.lower("vintage_name").contains(word))
+    governs = F.lower("vintage_name").rlike("|".join(map(re.escape, words)))
     next_july = F.add_months(F.trunc("start_date", "year"), 11 + FISCAL_START_MONTH)
     start = F.when(governs, next_july)
     return vintages.withColumns({"window_start": start, "window_end": F.add_months(start, 11)})

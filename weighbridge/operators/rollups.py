@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions import dates
 from weighbridge.functions.columns import ColumnOrName, named
 from weighbridge.functions.measures import actual_and_forecast, is_compared, scenario_values
+from weighbridge.operators.calendar import date_bounds
 from weighbridge.period import START_MONTHS
 from weighbridge.sources.schemas import PATH
 
@@ -52,7 +53,7 @@ def over_months(*keys: str) -> WindowSpec:
 
 def calendar_end(ledger: DataFrame) -> Column:
     """A subquery for the last day of the model's calendar: 31 December of the ledger's latest year."""
-    return ledger.agg(F.make_date(F.year(F.max("entry_date")), F.lit(12), F.lit(31))).scalar()
+    return date_bounds(ledger).select("last_day").scalar()
 
 
 def with_prior_year(totals: DataFrame, day: str, last_day: Column | None = None) -> DataFrame:
@@ -63,8 +64,9 @@ def with_prior_year(totals: DataFrame, day: str, last_day: Column | None = None)
     """
     moved, has_actuals, next_year = F.col("is_moved"), F.col("any_actuals"), F.add_months(day, 12)
     repeats = has_actuals if last_day is None else has_actuals & (next_year <= last_day)
-    copies = totals.withColumn("is_moved", F.when(repeats, F.lit([False, True])).otherwise(F.lit([False])))
-    return copies.withColumn("is_moved", F.explode(moved)).withColumns(
+    copies = F.explode(F.when(F.col("repeats"), F.lit([False, True])).otherwise(F.lit([False])))
+    doubled = totals.withColumn("repeats", repeats).withColumn("is_moved", copies).drop("repeats")
+    return doubled.withColumns(
         {
             day: F.when(moved, next_year).otherwise(F.col(day)),
             "ac": F.when(~moved, F.col("ac")),
@@ -118,6 +120,7 @@ def by_level(
     Labels below the depth are null, so only the depth tells a subtotal from a series without a name. Accounts
     overlap and mix tons with loads, which is why depth 0 must be asked for.
     """
-    levels = PATH[: max(depths)]
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    return rows.groupingSets([[*keys, *PATH[:size]] for size in depths], *keys, *levels).agg(depth, *aggregates)
+    depth, levels = F.col("depth"), PATH[: max(depths)]
+    labels = [F.when(depth > place, F.col(level)).alias(level) for place, level in enumerate(levels)]
+    # Grouping sets would give the same rows, but Spark can't share their shuffle between two uses of the result.
+    return rows.withColumn("depth", F.explode(F.lit(list(depths)))).groupBy(*keys, depth, *labels).agg(*aggregates)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.sources.schemas import SCHEMAS
 from weighbridge.sources.store import Store
+from weighbridge.sources.tables import empty_table
 
 CURRENT_TABLE = "current_deliveries"
 
@@ -29,15 +30,17 @@ def merge_deliveries(store: Store, batch: DataFrame, ids_per_slice: int = IDS_PE
     """
     ids_per_slice = store.notes.get("ids_per_slice", ids_per_slice)
     id_slice = F.expr(f"CAST(pmod(delivery_id DIV {ids_per_slice}, {MAX_SLICES}) AS INT)")
-    touched = [number for [number] in batch.select(id_slice).distinct().collect()]
-    versions = batch.withColumn("first_received_at", F.col("received_at"))
-    if CURRENT_TABLE in store:
-        known = store.read(CURRENT_TABLE).where(F.col("id_slice").isin(touched))
-        versions = versions.unionByName(known.drop("id_slice"))
+    touched, least, greatest = batch.agg(F.collect_set(id_slice), F.min("delivery_id"), F.max("delivery_id")).first()
 
-    merged = _winners(versions).withColumn("id_slice", id_slice)
+    versions = batch.withColumn("first_received_at", F.col("received_at"))
+    known = _stored_slices(store, touched) if CURRENT_TABLE in store else empty_table(store.spark, versions.schema)
+    # Stored rows outside the batch's range of ids have no rival, so they are copied without being shuffled.
+    in_range = F.col("delivery_id").between(least, greatest)
+    winners = _winners(versions.unionByName(known.where(in_range))).withColumn("id_slice", id_slice)
     if len(touched) > _FILES_PER_TASK:
-        merged = merged.hint("rebalance", "id_slice")
+        winners = winners.hint("rebalance", "id_slice")
+
+    merged = winners.unionByName(known.where(~in_range).withColumn("id_slice", id_slice))
     store.replace_partitions(CURRENT_TABLE, merged, ["id_slice"], [[number] for number in touched])
     store.commit(ids_per_slice=ids_per_slice)
 
@@ -47,6 +50,10 @@ def current_deliveries(store: Store) -> DataFrame:
     return store.read(CURRENT_TABLE).drop("id_slice")
 
 
+def _stored_slices(store: Store, numbers: list[int]) -> DataFrame:
+    return store.read(CURRENT_TABLE).where(F.col("id_slice").isin(numbers)).drop("id_slice")
+
+
 def _winners(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy("delivery_id")

@@ -107,7 +107,7 @@ def ledger_csv_faults(spark: SparkSession, sources: Sources, csv_folder: str | N
     is_faulty = (F.col("field_count") != len(HEADER)) | F.col("bad_date") | F.col("bad_amount")
     fault = F.struct("file_id", "line_no", "field_count", "bad_date", "bad_amount", "line_text")
     # A filter would be pushed below the parsing and repeat it for each of its terms.
-    return lines.select(F.when(is_faulty, F.array(fault)).alias("faults")).select(F.inline(F.slice("faults", 1, 1)))
+    return lines.select(F.inline(F.when(is_faulty, F.array(fault))))
 
 
 def resent_rows_impact(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -10,6 +10,7 @@ from weighbridge.functions.measures import growth, sum_where
 from weighbridge.inputs import read_rules, read_source_rows
 from weighbridge.operators.actuals import actual_totals
 from weighbridge.operators.forecasts import governing, in_force, in_window, map_codes, mapped_only, with_windows
+from weighbridge.operators.joins import lookup
 from weighbridge.operators.keys import with_rivals
 from weighbridge.operators.rollups import sums
 from weighbridge.period import DEFAULT_PERIOD, Period, shift_month
@@ -205,7 +206,7 @@ def accuracy_by_horizon(spark: SparkSession, sources: Sources, period: Period =
     )
     error, size = F.col("amount") - F.col("fc"), F.sum(F.abs("amount"))
     return (
-        forecasts.join(actuals.where(F.isnotnull("amount")), leaf_month)
+        lookup(forecasts, actuals.where(F.isnotnull("amount")), leaf_month, "inner")
         .groupBy("account", "lead_months")
         .agg(
             F.count("*").alias("point_count"),

@@ -35,8 +35,9 @@ PRECEDENCE = ["received_micros", "tons", "report_year", "report_month", "materia
 # Up to this many versions of an id in one Arrow batch are cheaper to shuffle than to thin out.
 _FEW_VERSIONS = 4
 
-_VERSION = """block bigint, delivery_id bigint, received_micros bigint, tons double, report_year int, report_month int,
-    material string, is_corrected boolean"""
+_CONTENT = "tons double, report_year int, report_month int, material string, is_corrected boolean"
+_VERSION = f"block bigint, delivery_id bigint, received_micros bigint, {_CONTENT}"
+_CHANGE = f"{_CONTENT}, sign int"
 
 # Tons are totalled as decimals: taking a wrong figure back must leave no floating-point trace.
 _EXACT_TONS = "decimal(38, 12)"
@@ -62,9 +63,7 @@ def stream_corrected_tonnage(
     changes = (
         versions.mapInArrow(_thin_out, _VERSION)
         .groupBy("block")
-        .applyInPandasWithState(
-            _replace_versions, f"{_VERSION}, sign int", "versions binary", "append", GroupStateTimeout.NoTimeout
-        )
+        .applyInPandasWithState(_replace_versions, _CHANGE, "versions binary", "append", GroupStateTimeout.NoTimeout)
     )
     totals = keep_table(changes, Store(spark, target), "corrected_tonnage", _TOTALS, _add_changes, pace)
     tons = F.when(F.col("weighed_count") > 0, F.col("tons").cast("double"))
@@ -107,9 +106,13 @@ def _replace_versions(_block: tuple, batches: Iterator[pd.DataFrame], state: Gro
         is_touched = known.delivery_id.isin(arrived.delivery_id)
         arrived = _winners(pd.concat([known[is_touched], arrived], ignore_index=True))
         current = pd.concat([known[~is_touched], arrived], ignore_index=True)
-        yield known[is_touched].assign(sign=-1)
+        yield _changes(known[is_touched], sign=-1)
     state.update((pa.ipc.serialize_pandas(current, nthreads=1, preserve_index=False).to_pybytes(),))
-    yield arrived.assign(sign=1)
+    yield _changes(arrived, sign=1)
+
+
+def _changes(versions: pd.DataFrame, sign: int) -> pd.DataFrame:
+    return versions.drop(columns=["block", "delivery_id", "received_micros"]).assign(sign=sign)
 
 
 def _winners(versions: pd.DataFrame) -> pd.DataFrame:
