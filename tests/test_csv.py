@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -23,6 +24,23 @@ def parsed(spark, lines, *columns):
     return [row[1:] for row in rows_of(rows, "line_no", *columns)]
 
 
+def fields_by_hand(line: str) -> list[str | None]:
+    """Walk through a line character by character."""
+    fields, state = [""], "start"
+    for char in line:
+        if char == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif char == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "after quote"
+        elif state in ("start", "plain"):
+            fields[-1], state = fields[-1] + char, "plain"
+        elif state == "quoted" or (state == "after quote" and char == '"'):
+            fields[-1], state = fields[-1] + char, "quoted"
+        else:
+            state = "closed"
+    return [field or None for field in fields]
+
+
 def test_every_byte_is_decoded_as_code_page_1252(spark):
     expected = "".join(bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in range(256))
     decoded = [decode_line(F.lit(raw)) for raw in (bytes(range(256)), "é".encode(), b"\x80")]
@@ -52,6 +70,12 @@ def test_fields_are_unquoted_padded_and_cut(spark):
     ]
 
 
+def test_all_short_lines_split_as_they_do_by_hand(spark):
+    lines = ["".join(chars) for length in range(1, 8) for chars in product('",a ', repeat=length)]
+    expected = [(len(fields), fields[0], [*fields, None, None][2]) for fields in map(fields_by_hand, lines)]
+    assert parsed(spark, map(str.encode, lines), "field_count", "scenario", "series_id") == expected
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     assert parsed(spark, [b'"' + b'x,""' * 200_000 + b'",,id'], "scenario", "series_id") == [('x,"' * 200_000, "id")]
 
@@ -86,6 +110,17 @@ def test_export_writes_the_expected_bytes_and_replaces_the_earlier_one(spark, tm
     assert [line for lines in files for line in lines[1:]] == [expected] * 2
 
 
+def test_everything_that_the_format_can_hold_survives_an_export(spark):
+    letters = [bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in range(256) if byte not in b"\r\n"]
+    texts = [*letters, *map("".join, product('",\\ #\x00', repeat=3)), "ï»¿", "NULL", "Type"]
+    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    amounts = [5e-324, 1e7, -1.7976931348623157e308, 2e23, None]
+    sources = frames(
+        spark, ledger_entries=[(text, days[n % 3], *[text] * 4, amounts[n % 5]) for n, text in enumerate(texts)]
+    )
+    assert rows_of(ledger_csv_export(spark, sources)) == rows_of(sources["ledger_entries"])
+
+
 def test_the_import_reads_an_export_as_the_export_meant_it(spark, awkward, tmp_path):
     exported = ledger_csv_export(spark, awkward, str(tmp_path))
     imported = ledger_csv_import(spark, {}, csv_folder=Store(spark, str(tmp_path)).folders("ledger_csv")[0])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from weighbridge.catalog import all_queries
-from weighbridge.inputs import build_ledger, read_ledger
+from weighbridge.inputs import build_ledger, read_csv_rows, read_ledger
 from weighbridge.operators.joins import with_group_totals
 from weighbridge.operators.views import report_cube
 from weighbridge.period import DEFAULT_PERIOD
@@ -65,10 +65,11 @@ def test_the_ledger_scans_each_source_once_and_pushes_its_dates_down(large, samp
     assert "received_at" not in text
 
 
-def test_classifying_rows_needs_no_shuffle_and_is_compiled(spark, sample, capsys):
-    lineage = audit.actuals_lineage(spark, sample)
-    assert "Exchange" not in plan(lineage)
-    lineage.explain("codegen")
+@pytest.mark.parametrize("row_by_row", [audit.actuals_lineage, read_csv_rows])
+def test_work_on_single_rows_needs_no_shuffle_and_is_compiled(spark, sample, capsys, row_by_row):
+    rows = row_by_row(spark, sample)
+    assert "Exchange" not in plan(rows)
+    rows.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT
 
 

@@ -56,7 +56,7 @@ def split_fields(line: Column) -> Column:
 def field_text(field: Column) -> Column:
     """A field without its quoting; null if it is missing or empty. Text after a closing quote is dropped."""
     inside = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
 
 
 def parse_date(cell: Column) -> Column:

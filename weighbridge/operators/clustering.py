@@ -7,7 +7,7 @@ refine the best of them. The clusters don't depend on partitioning or chance.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ MAX_UNSETTLED = 0.005
 # A grid cell is a pattern of above-average months and one of these bands of distance from the flat profile.
 _BANDS = 16
 
-Centres = Mapping[int, Sequence[float]]
+Centres = list[list[float]]
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
@@ -30,18 +30,18 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
     `profiles` is read several times and should be a stored table.
     """
-    means = _seed_centres(profiles, clusters)
-    assignment = F.lit(None).cast("int")
-    while means:
+    centres, means = [], _seed_centres(profiles, clusters)
+    while means != centres:
         nearest = _nearest(means)
-        moving = F.count_if(~nearest.eqNullSafe(assignment)).alias("moving")
+        moving = F.count_if(~nearest.eqNullSafe(_nearest(centres))).alias("moving")
         found = profiles.groupBy(nearest.alias("cluster_no")).agg(*_size_and_mean(), moving).collect()
         if sum(cluster.moving for cluster in found) <= MAX_UNSETTLED * sum(cluster.size for cluster in found):
             break
-        assignment, means = nearest, {cluster.cluster_no: cluster.mean for cluster in found}
+        moved = {cluster.cluster_no: cluster.mean for cluster in found}
+        centres, means = means, [moved.get(number, mean) for number, mean in enumerate(means)]
 
-    own = [F.when(F.col("cluster_no") == number, _squared_distance(mean)) for number, mean in means.items()]
-    return profiles.withColumn("cluster_no", assignment).withColumn("distance", F.sqrt(F.coalesce(*own, F.lit(None))))
+    distance = F.sqrt(F.get(_squared_distances(means), "cluster_no"))
+    return profiles.withColumn("cluster_no", _nearest(centres)).withColumn("distance", distance)
 
 
 def _size_and_mean() -> list[Column]:
@@ -49,29 +49,28 @@ def _size_and_mean() -> list[Column]:
     return [F.count("*").alias("size"), F.expr(f"array({means})").alias("mean")]
 
 
-def _squared_distance(centre: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow(profile[{month}] - {share!r}D, 2)" for month, share in enumerate(centre)))
+def _squared_distances(centres: Centres) -> Column:
+    listed = f"from_json('{json.dumps(centres)}', 'ARRAY<ARRAY<DOUBLE>>')"
+    squares = "zip_with(profile, centre, (share, mean) -> pow(share - mean, 2))"
+    return F.expr(f"transform({listed}, centre -> aggregate({squares}, 0D, (total, square) -> total + square))")
 
 
 def _nearest(centres: Centres) -> Column:
-    options = [
-        F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("number"))
-        for number, centre in centres.items()
-    ]
-    return F.array_min(F.array(*options))["number"]
+    numbered = F.transform(_squared_distances(centres), lambda square, number: F.struct(square, number.alias("number")))
+    return F.array_min(numbered)["number"]
 
 
 def _seed_centres(profiles: DataFrame, clusters: int) -> Centres:
     """The best of several k-means runs on the grid, which has at most 2^12 * 16 cells."""
     pattern = F.expr(" + ".join(f"IF(profile[{month}] * 12 > 1, {1 << month}, 0)" for month in MONTHS))
-    band = F.least(F.floor(-F.log2(_squared_distance([1 / 12] * 12))), F.lit(_BANDS - 1))
+    band = F.least(F.floor(-F.log2(_squared_distances([[1 / 12] * 12])[0])), F.lit(_BANDS - 1))
     cells = sorted(profiles.groupBy(pattern.alias("pattern"), band.alias("band")).agg(*_size_and_mean()).collect())
     if not cells:
-        return {}
+        return []
     points, weights = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], dtype=float)
     runs = [_weighted_k_means(points, weights, clusters, np.random.default_rng(seed)) for seed in range(RESTARTS)]
     _, best = min(runs, key=lambda run: run[0])
-    return dict(enumerate(sorted(best.tolist())))
+    return sorted(best.tolist())
 
 
 def _weighted_k_means(

@@ -17,6 +17,8 @@ _DIALECT = {
     "header": True,
     "encoding": csv_cells.CARRIER_ENCODING,
     "escape": '"',
+    # The default is NUL, which would be dropped from quoted text. Latin-1 can't hold this one.
+    "charToEscapeQuoteEscaping": "\N{REPLACEMENT CHARACTER}",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -106,7 +106,8 @@ def _replace_versions(_block: tuple, batches: Iterator[pd.DataFrame], state: Gro
         is_touched = known.delivery_id.isin(arrived.delivery_id)
         arrived = _winners(pd.concat([known[is_touched], arrived], ignore_index=True))
         current = pd.concat([known[~is_touched], arrived], ignore_index=True)
-        yield _changes(known[is_touched], sign=-1)
+        if is_touched.any():
+            yield _changes(known[is_touched], sign=-1)
     state.update((pa.ipc.serialize_pandas(current, nthreads=1, preserve_index=False).to_pybytes(),))
     yield _changes(arrived, sign=1)
 
