@@ -110,6 +110,18 @@ def test_upserts_do_not_depend_on_batches(spark, awkward, target):
     assert len(before - set(Store(spark, target).folders(upsert.CURRENT_TABLE))) == 1
 
 
+def test_each_column_breaks_ties_before_the_next(spark):
+    columns = ["tons", "report_year", "report_month", "material", "entity", "origin"]
+    greatest = dict(zip(columns, [-1.0, 0, 0, "", "", ""], strict=True))
+    deliveries, winners = [], []
+    for place, column in enumerate(columns):
+        tie = {"delivery_id": place, "received_at": datetime(2021, 5, 5)}
+        winners.append(tie | {column: greatest[column]})
+        deliveries += [winners[-1], tie | {later: greatest[later] for later in columns[place + 1 :]}]
+    current = landing.deliveries_upsert(spark, frames(spark, deliveries=deliveries))
+    assert_same(current.drop("first_received_at"), frames(spark, deliveries=winners)["deliveries"])
+
+
 def test_landing_copies_folders_catalog_tables_and_database_tables(spark, awkward, target):
     # Derby comes with Spark and lives in the memory of this JVM; nothing listens on a port.
     url = "jdbc:derby:memory:warehouse;create=true"

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -27,6 +28,15 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, read):
         read(spark, folder, "vintages")
 
 
+def test_a_file_is_checked_again_once_it_has_changed(spark, tmp_path):
+    table, path = arrow_table("holidays", [(None, "Closed")]), tmp_path / "holidays.parquet"
+    pq.write_table(table, path)
+    assert read_table(spark, str(tmp_path), "holidays").count() == 1
+    pq.write_table(table.drop_columns("holiday_date"), path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "holidays")
+
+
 def test_undeclared_columns_are_left_out(spark, tmp_path):
     table = arrow_table("holidays", [(None, "Closed")]).add_column(0, "remark", [["unused"]])
     spark.createDataFrame(table).createOrReplaceTempView("closing_days")
@@ -60,7 +70,8 @@ def test_writes_show_together_and_only_after_the_commit(spark, tmp_path):
     assert (before.read("one").count(), "two" in before, before.notes) == (1, False, {"day": "Monday"})
     assert (after.read("one").count(), "two" in after, after.notes) == (2, True, {"day": "Tuesday"})
     assert Store(spark, str(tmp_path), version=1).read("one").count() == 1
-    assert after.superseded_folders() == [f"file:{folder}" for folder in before.folders("one")]
+    replaced = [f"file:{folder}" for folder in before.folders("one")]
+    assert before.superseded_folders() == after.superseded_folders() == replaced
     assert after.superseded_folders(keep_versions=5) == []
 
 
@@ -81,11 +92,13 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
 
 
-def test_the_latest_version_is_found(spark, tmp_path):
-    for version in range(18):
+def test_the_latest_version_is_found_after_old_commits_have_expired(spark, tmp_path):
+    for version in range(11):
         store = Store(spark, str(tmp_path))
         assert store.version == version
         store.commit()
+    (tmp_path / "_commits" / "00000001.json").unlink()
+    assert Store(spark, str(tmp_path)).version == 11
 
 
 def test_only_the_named_partitions_are_replaced(spark, tmp_path):

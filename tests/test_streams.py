@@ -68,7 +68,7 @@ def test_a_correction_takes_its_earlier_version_back_without_a_trace(spark, tmp_
 
     early, late = datetime(2021, 4, 1), datetime(9000, 1, 1, 0, 0, 0, 1)
     first = [line(1, 1, 0.1, early), line(2, 1, 1e19, early), line(3, 2, 7.0, early), line(4, 3, 2.0, early)]
-    stream_corrected_tonnage(spark, add_files(tmp_path, deliveries=first), target)
+    stream_corrected_tonnage(spark, add_files(tmp_path, deliveries=first), target, block_bits=1)
     corrections = [line(2, 1, 0.2, late), line(3, 3, None, late), line(4, 1, 2.0, late), line(1, 1, 0.1, early)]
     assert rows_of(stream_corrected_tonnage(spark, add_files(tmp_path, deliveries=corrections), target)) == [
         (date(2021, 1, 1), "glass", 3, 2.3, 1),
@@ -76,6 +76,12 @@ def test_a_correction_takes_its_earlier_version_back_without_a_trace(spark, tmp_
     ]
 
 
+def test_an_id_that_is_resent_without_end_counts_once(spark, tmp_path):
+    sources = add_files(tmp_path, deliveries=[(7, *line[1:]) for line in TABLES["deliveries"]] * 30)
+    add_files(tmp_path, deliveries=TABLES["deliveries"] * 6)
+    assert_same(stream_corrected_tonnage(spark, sources), run_sql(sources, plain_sql(stream_corrected_tonnage)))
+
+
 @pytest.mark.parametrize(("stream", "table"), [(stream_daily_intake, "fees"), (stream_csv_intake, "ledger_lines")])
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, stream, table):
     assert stream(spark, {table: str(tmp_path)}).isEmpty()

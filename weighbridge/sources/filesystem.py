@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder, and when it last changed in epoch milliseconds."""
+
+    name: str
+    modified_at: int
+
+
 class FileSystem:
     """The file system that holds `location`, with the session's credentials."""
 
@@ -26,10 +34,10 @@ class FileSystem:
         """The paths that match a pattern."""
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ()]
 
-    def modified_at(self, pattern: str) -> int | None:
-        """When the first matching path last changed, in epoch milliseconds; None if nothing matches."""
+    def last_match(self, pattern: str) -> Entry | None:
+        """The matching file or folder that is last by name, if there is one."""
         matches = self._hadoop.globStatus(self._path(pattern))
-        return matches[0].getModificationTime() if matches else None
+        return Entry(matches[-1].getPath().getName(), matches[-1].getModificationTime()) if matches else None
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import logging
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -48,17 +47,18 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """The folders that currently hold a table's files, for readers that don't use this class."""
+        if table not in self:
+            raise LookupError(f"no table {table} has been published under {self.root}")
         return [f"{self.root}/{table}/{folder}" for folder in self._tables[table]["folders"]]
 
     def read(self, table: str) -> DataFrame:
         """A table's rows. Filters on its partition columns read only the matching folders."""
-        if table not in self:
-            raise LookupError(f"no table {table} has been published under {self.root}")
+        folders = self.folders(table)
         schema = StructType.fromJson(self._tables[table]["schema"])
-        if not self.folders(table):
+        if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*self.folders(table)).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table."""
@@ -97,8 +97,10 @@ class Store:
         Nothing is ever deleted here. A retention job may remove these once their readers are done and no run is
         writing.
         """
-        needed = set()
-        for version in range(max(self.version - keep_versions, 0), self.version):
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        latest, needed = self._latest_version(), set()
+        for version in range(max(latest - keep_versions, 0), latest):
             for entry in Store(self.spark, self.root, version + 1)._tables.values():
                 needed.update(folder.partition("/")[0] for folder in entry["folders"])
         return [path for path in self._files.glob(f"{self.root}/*/write=*") if path.rpartition("/")[2] not in needed]
@@ -114,15 +116,8 @@ class Store:
         return f"{self.root}/_commits/{version:08d}.json"
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last without listing a long-running stream's commits."""
-
-        def is_unused(version: int) -> bool:
-            return not self._files.exists(self._commit_path(version))
-
-        beyond = 1
-        while not is_unused(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_unused)
+        latest = self._files.last_match(f"{self.root}/_commits/*.json")
+        return int(latest.name.removesuffix(".json")) if latest else 0
 
 
 def _new_write() -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weighbridge.sources.filesystem import FileSystem
+from weighbridge.sources.filesystem import Entry, FileSystem
 from weighbridge.sources.schemas import SCHEMAS, check_schema, ddl
 
 MAX_SETTINGS_ROWS = 10_000
@@ -116,8 +116,8 @@ def _as_pattern(file: str) -> str:
 
 
 def _check_files(spark: SparkSession, path: str, table: str) -> None:
-    """Under a declared schema, Parquet reads a missing column as nulls; so look at what the files really hold."""
-    check_schema(table, _stored_schema(spark, path, FileSystem(spark, path).modified_at(path)))
+    """Under a declared schema, Parquet reads a missing column as nulls; so look at a file's own footer."""
+    check_schema(table, _stored_schema(spark, path, FileSystem(spark, path).last_match(path)))
 
 
 def _check_files_so_far(spark: SparkSession, path: str, table: str) -> None:
@@ -130,6 +130,6 @@ def _check_files_so_far(spark: SparkSession, path: str, table: str) -> None:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified_at: int | None) -> StructType:
-    """Reading a footer takes a Spark job, so the answer is kept for as long as `modified_at` stays the same."""
+def _stored_schema(spark: SparkSession, path: str, entry: Entry | None) -> StructType:
+    """Reading a footer takes a Spark job, so the answer is kept until the path's `entry` changes."""
     return spark.read.parquet(path).schema

@@ -26,9 +26,6 @@ from weighbridge.streaming.sinks import CATCH_UP, Pace, keep_table
 
 ship_with_tasks(__name__)
 
-# One state entry holds up to 2^12 neighbouring ids, so that Python is called per block and not per delivery.
-BLOCK_BITS = 12
-
 # Of two versions of a delivery, the one that is greater in these columns wins, with null smallest.
 PRECEDENCE = ["received_micros", "tons", "report_year", "report_month", "material"]
 
@@ -46,15 +43,20 @@ _TOTALS = f"""month_start date, material_key string, delivery_count bigint, weig
 
 
 def stream_corrected_tonnage(
-    spark: SparkSession, sources: Sources, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, sources: Sources, target: str | None = None, pace: Pace = CATCH_UP, block_bits: int = 12
 ) -> DataFrame:
     """Keep tons per month and material in which every delivery counts once, in its latest version.
 
     Versions and copies may arrive in any order and however late. `corrected_count` counts the deliveries that have
     been reported with more than one weight.
+
+    A state entry covers a block of 2^`block_bits` neighbouring ids, so that Python is called per block and not per
+    delivery. Ids that are issued far apart need more bits to fill a block. The first batch fixes the value.
     """
+    store = Store(spark, target)
+    block_bits = store.notes.setdefault("block_bits", block_bits)
     versions = stream_table(spark, sources, "deliveries", pace.files_per_batch).select(
-        F.shiftright("delivery_id", BLOCK_BITS).alias("block"),
+        F.shiftright("delivery_id", block_bits).alias("block"),
         "delivery_id",
         clock.epoch_micros(F.col("received_at")).alias("received_micros"),
         *PRECEDENCE[1:],
@@ -65,7 +67,7 @@ def stream_corrected_tonnage(
         .groupBy("block")
         .applyInPandasWithState(_replace_versions, _CHANGE, "versions binary", "append", GroupStateTimeout.NoTimeout)
     )
-    totals = keep_table(changes, Store(spark, target), "corrected_tonnage", _TOTALS, _add_changes, pace)
+    totals = keep_table(changes, store, "corrected_tonnage", _TOTALS, _add_changes, pace)
     tons = F.when(F.col("weighed_count") > 0, F.col("tons").cast("double"))
     return totals.withColumn("tons", tons).drop("weighed_count")
 
