@@ -16,8 +16,11 @@ from weighbridge.operators.rollups import sums
 from weighbridge.period import DEFAULT_PERIOD, Period
 from weighbridge.sources.ledger_csv import HEADER
 from weighbridge.sources.schemas import MEMBER
+from weighbridge.sources.scratch import stage
 from weighbridge.sources.tables import Sources, read_table
 
+_ROW_KEY = ("row_id", "source_table")
+
 
 def actuals_lineage(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Which deliveries and fees are behind a ledger figure, and which rule put them there?
@@ -117,16 +120,8 @@ def resent_rows_impact(spark: SparkSession, sources: Sources, period: Period = D
     date, or if it is a further exact copy.
     """
     rules, rows = read_rules(spark, sources), read_source_rows(spark, sources, period.closed)
-    row_key = ["row_id", "source_table"]
-    repeated_ids = (
-        read_source_rows(spark, sources)
-        .groupBy(*row_key)
-        .agg(F.max("received_at").alias("last_received_at"), F.count("*").alias("versions"))
-        .where(F.col("versions") > 1)
-        .drop("versions")
-    )
     # Only the latest rows of a repeated id can be surplus as copies, so only they are grouped by all their columns.
-    marked = lookup(rows, repeated_ids, row_key).withColumns(
+    marked = lookup(rows, _repeated_ids(read_source_rows(spark, sources)), _ROW_KEY).withColumns(
         {
             "is_superseded": F.col("received_at") < F.col("last_received_at"),
             "copy_of": F.when(F.col("received_at") == F.col("last_received_at"), F.struct(*rows.columns)),
@@ -180,6 +175,12 @@ def ledger_restatement_history(spark: SparkSession, sources: Sources, period: Pe
     )
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    """The ids that occur more than once, stored so that Spark sees whether they are few enough to broadcast."""
+    ids = rows.groupBy(*_ROW_KEY).agg(F.max("received_at").alias("last_received_at"), F.count("*").alias("versions"))
+    return stage(ids.where(F.col("versions") > 1).drop("versions"), "repeated-ids")
+
+
 def _actual_fates(spark: SparkSession, sources: Sources, period: Period) -> DataFrame:
     rules, day = read_rules(spark, sources), F.col("entry_date")
     totals = rules.totals(
