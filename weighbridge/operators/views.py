@@ -125,9 +125,14 @@ def report_cube(ledger: DataFrame) -> DataFrame:
     measures = [*sums("ac", "fc", "py"), F.max("any_actuals").alias("any_actuals")]
     entries = scenario_columns(ledger, *PATH, dates.month_start("entry_date").alias("month_start"))
     leaves = with_prior_year(entries, "month_start", calendar_end(ledger))
-    months = under_year_types(by_level(leaves, ["month_start"], measures), "month_start").drop("month_start")
-    years = months.groupBy("year_type", "year_no", "depth", *PATH).agg(F.lit(0).alias("month_no"), *measures)
-    cells = months.unionByName(years)
+    months = by_level(leaves, ["month_start"], measures)
+    # A member's months are brought together before they are doubled for the two year types.
+    years = (
+        under_year_types(months.repartition(*PATH), "month_start")
+        .groupBy("year_type", "year_no", "depth", *PATH)
+        .agg(F.lit(0).alias("month_no"), *measures)
+    )
+    cells = under_year_types(months, "month_start").drop("month_start").unionByName(years)
     return cells.select("year_type", "year_no", "month_no", "depth", *PATH, "ac", "fc", "py", "any_actuals")
 
 
