@@ -44,16 +44,17 @@ def test_running_totals_carry_on_across_blocks(spread, random):
     assert rows_of(result) == expected
 
 
-def test_components_of_long_chains_hubs_and_cycles(spread, random):
+@pytest.mark.parametrize("edges_per_task", [400, 10**6])
+def test_components_of_long_chains_hubs_and_cycles(spread, random, edges_per_task):
     chain = [f"chain {number:05}" for number in range(3000)]
     cycle = [f"cycle {number}" for number in random.permutation(500)]
     spokes = [f"spoke {number}" for number in range(2000)]
     edges = [*pairwise(chain), *pairwise(cycle + cycle[:1]), *[(spoke, "") for spoke in spokes]]
-    edges += [("é", "東"), ("東", "é"), ("alone", "alone")]
+    edges += [("é", "東"), ("東", "é"), ("alone", "alone"), ("a\0b", "a\0c"), ("a\0d", "a\0e")]
 
-    labelled = rows_of(connected_components(spread.createDataFrame(edges, ["left", "right"])), "component", "node")
-    found = [[node for _, node in members] for _, members in groupby(labelled, key=lambda row: row[0])]
-    assert sorted(found) == sorted(map(sorted, [chain, cycle, ["", *spokes], ["é", "東"]]))
+    found = connected_components(spread.createDataFrame(edges, ["left", "right"]), edges_per_task)
+    families = [chain, cycle, ["", *spokes], ["é", "東"], ["a\0b", "a\0c"], ["a\0d", "a\0e"]]
+    assert dict(rows_of(found, "node", "component")) == {node: min(nodes) for nodes in families for node in nodes}
 
 
 @pytest.mark.parametrize("bins_per_unit", [2, 2**15])

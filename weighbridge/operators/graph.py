@@ -3,44 +3,50 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every node joins the
 neighbour with the least random priority, and the merged nodes form the next, smaller graph. That takes a number of
 passes logarithmic in the nodes, however long the chains. Here a node looks not just at its neighbours but at all
-that its task can reach from it, so a graph that has become small ends in one pass.
+that its task can reach from it, so the contraction ends as soon as the remaining edges fit one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, count
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.operators.joins import lookup
 from weighbridge.session import ship_with_tasks
-from weighbridge.sources.scratch import stage
+from weighbridge.sources.scratch import Stage, stage, workspace
 
 ship_with_tasks(__name__)
 
-# How many Arrow batches of edges a task holds in memory at once.
-_BATCHES_AT_ONCE = 100
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges between the text columns `left` and `right`, each linked `node` and its `component`.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For undirected edges between `left` and `right`, each linked `node` and its `component`.
 
-    A component is named after one of its nodes.
+    Nodes are integers or exactly compared text, and a component is named after its least node. A task holds about
+    `edges_per_task` edges in memory at once.
     """
-    edges = stage(_simple(edges), "edges")
-    components = None
-    for seed in count():
-        leaders = stage(_choose_leaders(edges, seed), "leaders")
-        components = _merge(components, "component", leaders) if seed else leaders.toDF("node", "component")
-        edges = stage(_simple(_merge(_merge(edges, "left", leaders), "right", leaders)), "edges")
-        if edges.isEmpty():
-            break
-    return components
+    with workspace(edges.sparkSession) as keep:
+        return stage(_components(edges, edges_per_task, keep, seed=0), "components")
+
+
+def _components(edges: DataFrame, edges_per_task: int, keep: Stage, seed: int) -> DataFrame:
+    edges = keep(_simple(edges), "edges")
+    if edges.count() <= edges_per_task:
+        least = _proposals(edges.coalesce(1), F.col, edges_per_task)
+        return least.select("node", F.col("leader").alias("component"))
+
+    leaders = keep(_random_leaders(edges, edges_per_task, seed), "leaders")
+    contracted = _relabel(_relabel(edges, "left", leaders), "right", leaders)
+    of_leaders = keep(_components(contracted, edges_per_task, keep, seed + 1), "components")
+    merged = keep(_relabel(leaders, "component", of_leaders), "components")
+    names = keep(merged.groupBy("component").agg(F.min("node")).toDF("node", "component"), "names")
+    return _relabel(merged, "component", names)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -48,29 +54,51 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
 
 
-def _merge(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    matched = lookup(rows, leaders.withColumnRenamed("node", column), [column])
-    return matched.withColumn(column, F.coalesce("leader", column)).drop("leader")
+def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    matched = rows.join(components.toDF(column, "label"), column, "left")
+    return matched.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _random_leaders(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
     """Rebalancing brings a node's edges together, but splits those of a hub that would swamp a task."""
     both_ways = edges.union(edges.select("right", "left")).hint("rebalance", "left")
-    proposals = both_ways.mapInPandas(partial(_propose_leaders, seed), "node string, leader string, priority bigint")
-    return proposals.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
-
-
-def _propose_leaders(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for chunk in batched(batches, _BATCHES_AT_ONCE):
-        ends, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
-        priority = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").astype(np.int64)
-        by_priority = np.argsort(priority)
-        left, right = np.argsort(by_priority)[ends].reshape(-1, 2).T
-        leader = by_priority[_least_reachable(left, right, len(nodes))]
-        yield pd.DataFrame({"node": nodes[by_priority], "leader": nodes[leader], "priority": priority[leader]})
-
-
-def _least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    proposals = _proposals(both_ways, lambda node: F.xxhash64(node, F.lit(seed)), edges_per_task)
+    return proposals.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("component"))
+
+
+def _proposals(edges: DataFrame, priority: Callable[[str], Column], edges_per_task: int) -> DataFrame:
+    """For each node of a task, the `leader` of least `priority` that the task's edges connect it to."""
+    ranked = edges.select("left", "right", *[priority(end).alias(f"{end}_priority") for end in ("left", "right")])
+    node_type, _, priority_type, _ = (kind for _, kind in ranked.dtypes)
+    schema = f"node {node_type}, leader {node_type}, priority {priority_type}"
+    return ranked.mapInArrow(partial(_propose_leaders, edges_per_task), schema)
+
+
+def _propose_leaders(edges_per_task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= edges_per_task:
+            yield _leaders(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _leaders(pa.concat_batches(held))
+
+
+def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([edges["left"], edges["right"]]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    first_uses = np.unique(codes, return_index=True)[1]
+    priority = pa.concat_arrays([edges["left_priority"], edges["right_priority"]]).take(first_uses)
+    by_priority = pc.sort_indices(priority).to_numpy()
+    left, right = np.argsort(by_priority)[codes].reshape(2, -1)
+    leader = by_priority[least_reachable(left, right, len(by_priority))]
+    columns = [ends.dictionary.take(by_priority), ends.dictionary.take(leader), priority.take(leader)]
+    return pa.record_batch(columns, names=["node", "leader", "priority"])
+
+
+def least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered from 0 to `size`, the least node that the edges connect each one to."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -64,3 +66,12 @@ class FileSystem:
         self._hadoop.mkdirs(self._path(folder))
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def transient_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a new, uniquely named folder that lasts until the block is left."""
+        folder = self.temporary_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weighbridge.session import session_setting
 from weighbridge.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Stores rows under a label and reads them back.
+Stage = Callable[[DataFrame, str], DataFrame]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,7 +31,25 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and later joins are planned from the table's real size instead of an estimate.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """A `stage` for the large intermediate tables of one computation, which are removed when the block is left.
+
+    Shuffle files go as soon as the job that made them has ended, so the disks only ever hold those of one step.
+    Whatever is needed after the block must be stored with `stage` itself.
+    """
+    parent = _application_folder(spark, _shared_folder(spark))
+    with (
+        FileSystem(spark, parent).transient_folder(parent, "workspace") as folder,
+        session_setting(spark, _RELEASE_SHUFFLES_SETTING, "true"),
+    ):
+        yield lambda rows, label: _stored(rows, f"{folder}/{label}-{uuid4().hex}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
