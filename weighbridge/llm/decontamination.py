@@ -147,6 +147,7 @@ def _overlapping_windows(rule: OverlapRule) -> Column:
     allowed = F.greatest(F.col("length") - rule.window + rule.substitutions, F.lit(0))
 
     def overlaps(shift: Column) -> Column:
-        return F.aggregate(F.slice("differences", shift + 1, "length"), F.lit(0), lambda a, b: a + b) <= allowed
+        substitutions = F.aggregate(F.slice("differences", shift + 1, "length"), F.lit(0), lambda a, b: a + b)
+        return (shift + F.col("length") <= F.size("differences")) & (substitutions <= allowed)
 
     return F.filter(F.sequence(F.lit(0), F.lit(rule.margin)), overlaps)
