@@ -80,7 +80,7 @@ class Dice(Random):
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every input table."""
     dice = Dice(seed)
-    return {
+    tables = {
         "deliveries": dice.with_copies([_delivery(dice) for _ in range(700)]),
         "fees": dice.with_copies([_fee(dice) for _ in range(600)]),
         "vintages": list(VINTAGES),
@@ -93,6 +93,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "report_filters": [_filter(dice, number) for number in range(200)],
         "refresh_runs": [*[_refresh(dice, number) for number in range(150)], (150, "never finished", None)],
     }
+    carried_over = [rule for rule in tables["series_rules"] if dice.random() < 0.85]
+    added = [(rule_id + dice.choice([-1000, 1000]), *rule) for rule_id, *rule in _rules(dice)[::6]]
+    return tables | {"proposed_rules": [*carried_over, *added, (5000, "New", "fees", "keep", *[None] * 6)]}
 
 
 def _delivery(dice: Dice) -> tuple:

@@ -67,26 +67,25 @@ def overlay(folder: str, **locations: Location) -> dict[str, Location]:
 @contextmanager
 def stopped_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Expect the enclosed run to be stopped just before, or just after, its commit with this number."""
-    commit, calls = Store.commit, count(1)
+    commit, calls = Store._record, count(1)
 
-    def stopping(store: Store, **notes) -> None:
+    def stopping(store: Store, *content) -> None:
         is_last = next(calls) == number
         if after or not is_last:
-            commit(store, **notes)
+            commit(store, *content)
         if is_last:
             raise InterruptedError("stopped by the test")
 
-    with patch.object(Store, "commit", stopping), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Store, "_record", stopping), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a sources folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -116,3 +115,10 @@ def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def assert_rows(result: DataFrame | pa.Table, columns: str, *expected: tuple) -> None:
+    """These space-separated columns hold just the expected rows, in any order and up to floating-point noise."""
+    found, wanted = rows_of(result, *columns.split()), sorted(expected, key=_sort_key)
+    assert [len(row) for row in found] == [len(row) for row in wanted], f"{found} != {wanted}"
+    assert all(all(map(_is_close, *pair)) for pair in zip(found, wanted, strict=True)), f"{found} != {wanted}"

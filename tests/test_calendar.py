@@ -9,9 +9,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import frames, rows_of
 from weighbridge.functions import clock
-from weighbridge.functions.workdays import WorkCalendar
+from weighbridge.inputs import read_work_calendar
 from weighbridge.jobs.publishing import calendar_table
 from weighbridge.operators.calendar import CalendarOptions, full_calendar
 from weighbridge.period import CALENDAR, FISCAL, Period, Span
@@ -20,9 +20,13 @@ from weighbridge.plans import calendars
 TODAY = date(2021, 11, 3)
 
 
+def work_calendar(spark, holidays):
+    return read_work_calendar(spark, frames(spark, holidays=[(day, None) for day in holidays]))
+
+
 def calendar_rows(spark, first, last, today=TODAY, holidays=None, **options):
     bounds = spark.range(1).select(F.lit(first).alias("first_day"), F.lit(last).alias("last_day"))
-    days = full_calendar(bounds, today, CalendarOptions(**options), holidays and WorkCalendar(holidays))
+    days = full_calendar(bounds, today, CalendarOptions(**options), holidays and work_calendar(spark, holidays))
     return {day["calendar_date"]: day for day in days.toArrow().to_pylist()}
 
 
@@ -89,11 +93,21 @@ def test_business_days_agree_with_counting(spark):
     holidays = random.choices(days[20:70], k=25)
     spans = list(product(days[::3], days))
     frame = spark.createDataFrame(spans, "first date, last date")
-    counted = frame.withColumn("days", WorkCalendar(holidays).business_days("first", "last"))
+    counted = work_calendar(spark, holidays).with_business_days(frame, "days", F.col("first"), F.col("last"))
     workdays = [day for day in days if day.weekday() < 5 and day not in holidays]
     assert rows_of(counted) == [(first, last, sum(first <= day <= last for day in workdays)) for first, last in spans]
 
 
+def test_any_number_of_holidays_at_any_distance(spark):
+    first = date(1950, 1, 2)
+    mondays = [first + timedelta(weeks=week) for week in range(10_001)]
+    spans = [(first, first + timedelta(weeks=weeks, days=-1)) for weeks in (1, 10_001, 20_000)]
+    frame = spark.createDataFrame([*spans, (date(9999, 12, 27), date.max)], "first date, last date")
+    workdays = work_calendar(spark, [date.min, *mondays, date.max])
+    counted = workdays.with_business_days(frame, "days", F.col("first"), F.col("last"))
+    assert [days for *_, days in rows_of(counted)] == [4, 40_004, 100_000 - 10_001, 4]
+
+
 @pytest.mark.parametrize(
     ("utc", "local", "legacy"),
     [

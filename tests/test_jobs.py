@@ -23,6 +23,10 @@ def expected(job, folder):
     return run_sql(folder, plain_sql(job))
 
 
+def fee(month, units, received_at):
+    return 1, date(2021, month, 1), "Metro South", "MSW", "Full ET", units, received_at
+
+
 def test_a_stopped_night_keeps_the_previous_snapshot(spark, awkward, target):
     earlier = nightly.ledger_nightly(spark, awkward, target, Period(date(2021, 6, 9), date(2020, 3, 1))).toArrow()
     actual_dates = [day for scenario, day in rows_of(earlier, "scenario", "entry_date") if scenario == "AC"]
@@ -42,41 +46,57 @@ def test_the_whole_night_resumes_after_its_last_finished_stage(spark, awkward, t
     reasons = {reason for [reason] in rows_of(Store(spark, target).read("key_report"), "reason")}
     assert reasons == {"null_id", "ambiguous_id", "overlapping_vintage"}
 
-    yesterday = Store(spark, target).folders("ledger")
-    with stopped_at_commit(2):
-        nightly.sources_to_overview(spark, awkward, target, Period(date(2021, 11, 4)))
-    assert Store(spark, target).folders("ledger") != yesterday
+    def published():
+        store = Store(spark, target)
+        return {folder for table in ("ledger", "key_report", "overview") for folder in store.folders(table)}
+
+    yesterday, next_month = published(), Period(date(2021, 12, 4))
+    with stopped_at_commit(3):
+        nightly.sources_to_overview(spark, awkward, target, next_month)
+    assert published() == yesterday
+    nightly.sources_to_overview(spark, {}, target, next_month)
+    assert published().isdisjoint(yesterday)
 
 
 def test_repeated_and_stopped_merges_equal_a_rebuild(spark, awkward, target):
     with stopped_at_commit(2):
         upkeep.ledger_incremental_merge(spark, awkward, target, Period(date(2021, 3, 31)))
     assert Store(spark, target).notes["period"]["today"] == "2021-02-28"
-    for today in (date(2021, 3, 31), date(2021, 3, 31), date(2021, 12, 1), date(2021, 7, 1)):
+    for today in (date(2021, 3, 31), date(2021, 3, 31), date(2021, 7, 1), date(2021, 12, 1)):
         merged = upkeep.ledger_incremental_merge(spark, awkward, target, Period(today))
 
     rows = read_source_rows(spark, awkward, Period(date(2021, 12, 1)).closed).where("received_at < DATE '2021-12-01'")
     assert_same(merged.drop("change_type"), actual_totals(rows, read_rules(spark, awkward)))
-    with pytest.raises(ValueError, match="new target"):
-        upkeep.ledger_incremental_merge(spark, awkward, target, Period(date(2022, 1, 1), date(2020, 1, 1)))
+    for other_start_or_earlier in (Period(date(2022, 1, 1), date(2020, 1, 1)), Period(date(2021, 7, 1))):
+        with pytest.raises(ValueError, match="new target"):
+            upkeep.ledger_incremental_merge(spark, awkward, target, other_start_or_earlier)
 
 
-def test_a_merge_can_leave_old_files_unread(spark, sample, tmp_path, target):
-    def fee(month, units, received_at):
-        return 1, date(2021, month, 1), "Metro South", "MSW", "Full ET", units, received_at
-
+def test_a_merge_opens_only_new_files_and_those_with_rows_falling_due(spark, sample, tmp_path, target):
     sources = overlay(str(tmp_path), series_rules=f"{sample}/series_rules.parquet")
-    # The last row can't be in a file this old; it shows whether the file is searched for late rows.
-    old = [fee(3, 1.0, datetime(2021, 4, 1)), fee(10, 2.0, datetime(2021, 9, 1)), fee(3, 100.0, datetime(2021, 11, 1))]
-    add_files(tmp_path, deliveries=[], fees=old)
-    [old_file] = (tmp_path / "fees.parquet").iterdir()
-    os.utime(old_file, (0, datetime(2021, 9, 2).timestamp()))
+    add_files(tmp_path, deliveries=[], fees=[fee(3, 1.0, datetime(2021, 4, 1)), fee(12, 8.0, datetime(2021, 4, 1))])
+    [settled] = (tmp_path / "fees.parquet").iterdir()
+    add_files(tmp_path, fees=[fee(10, 2.0, datetime(2021, 9, 1))])
+    upkeep.ledger_incremental_merge(spark, sources, target, Period(date(2021, 10, 3)), first_load=date(2021, 10, 3))
+
+    # The settled file's rows are corrupted on purpose, under its old size and time, to show that it isn't opened.
+    times = settled.stat().st_atime_ns, settled.stat().st_mtime_ns
+    settled.write_bytes(bytes(400) + settled.read_bytes()[400:])
     add_files(tmp_path, fees=[fee(3, 4.0, datetime(2021, 10, 20))])
-
-    merged = upkeep.ledger_incremental_merge(spark, sources, target, skip_old_files=True)
+    for path in (tmp_path / "fees.parquet").iterdir():
+        os.utime(path, ns=times)
+    merged = upkeep.ledger_incremental_merge(spark, sources, target)
     assert rows_of(merged, "amount", "change_type") == [(2.0, "inserted"), (5.0, "updated")]
 
 
+def test_a_merge_under_changed_rules_equals_a_rebuild(spark, awkward, target):
+    upkeep.ledger_incremental_merge(spark, awkward, target, Period(date(2021, 10, 3)))
+    renamed = read_table(spark, awkward, "series_rules").replace("Central", "Middle", "outcome")
+    sources = overlay(awkward, series_rules=renamed)
+    rebuilt = upkeep.ledger_incremental_merge(spark, sources)
+    assert_same(upkeep.ledger_incremental_merge(spark, sources, target), rebuilt)
+
+
 def test_a_backfill_rewrites_only_its_slice(spark, awkward, target):
     with stopped_at_commit(2):
         upkeep.account_backfill(spark, awkward, target)
@@ -84,7 +104,8 @@ def test_a_backfill_rewrites_only_its_slice(spark, awkward, target):
     for _ in range(2):
         assert_same(upkeep.account_backfill(spark, awkward, target), expected(upkeep.account_backfill, awkward))
     [rewritten] = set(Store(spark, target).folders(upkeep.SLICED_TABLE)) - before
-    assert rewritten.endswith("account=Metro Tonnage/fiscal_year=2021")
+    assert rewritten.endswith("/fiscal_year=2021")
+    assert set(rows_of(spark.read.parquet(rewritten), "account")) == {("Metro Tonnage",)}
 
     nothing = overlay(awkward, **frames(spark, deliveries=[], fees=[]))
     emptied = upkeep.account_backfill(spark, nothing, target, account="Odd/Account=1%", fiscal_year=2020)
@@ -92,10 +113,19 @@ def test_a_backfill_rewrites_only_its_slice(spark, awkward, target):
     assert len(Store(spark, target).folders(upkeep.SLICED_TABLE)) == len(before) - 1
 
 
+@pytest.mark.parametrize("account", ["", "very long " * 40])
+def test_any_account_can_be_backfilled(spark, account):
+    rules = [{"rule_id": 1, "account": account, "source_table": "fees", "decides": "keep"}]
+    fees = [fee(3, 1.0, datetime(2021, 4, 1)), fee(3, 2.0, datetime(2021, 9, 1))]
+    sources = frames(spark, series_rules=rules, fees=fees, deliveries=[])
+    rebuilt = upkeep.account_backfill(spark, sources, account=account)
+    assert rows_of(rebuilt, "account", "amount", "rebuilt") == [(account, 3.0, True)]
+
+
 def test_upserts_do_not_depend_on_batches(spark, awkward, target):
     deliveries = read_table(spark, awkward, "deliveries")
     batches = [deliveries.where(F.pmod(F.hash("tons", "entity"), 3) == number) for number in range(3)]
-    upsert.merge_deliveries(Store(spark, target), batches[2], ids_per_slice=1_000_000)
+    upsert.merge_deliveries(Store(spark, target), batches[2], rows_per_slice=35)
     with stopped_at_commit(1):
         upsert.merge_deliveries(Store(spark, target), batches[0])
     stored_ids = upsert.current_deliveries(Store(spark, target)).select("delivery_id")
@@ -104,12 +134,26 @@ def test_upserts_do_not_depend_on_batches(spark, awkward, target):
     upsert.merge_deliveries(Store(spark, target), batches[1])
     upsert.merge_deliveries(Store(spark, target), batches[0])
     before = set(Store(spark, target).folders(upsert.CURRENT_TABLE))
-    again = landing.deliveries_upsert(spark, {"deliveries": deliveries.where("delivery_id BETWEEN 0 AND 999")}, target)
+    again = landing.deliveries_upsert(spark, {"deliveries": deliveries.orderBy("delivery_id").limit(1)}, target)
     assert_same(again, expected(landing.deliveries_upsert, awkward))
-    assert len(before) == 7
+    assert len(before) == batches[2].count() // 35
     assert len(before - set(Store(spark, target).folders(upsert.CURRENT_TABLE))) == 1
 
 
+def test_slices_multiply_with_the_rows_however_far_apart_the_ids_lie(spark, target):
+    def batch(first, last):
+        lines = [{"delivery_id": n * 2**53 + 1, "received_at": datetime(2021, 1, 1)} for n in range(first, last)]
+        return frames(spark, deliveries=lines)["deliveries"]
+
+    store = Store(spark, target)
+    upsert.merge_deliveries(store, batch(0, 400), rows_per_slice=100)
+    before = set(store.folders(upsert.CURRENT_TABLE))
+    upsert.merge_deliveries(store, batch(399, 1000), rows_per_slice=100)
+    sizes = [size for _, size in rows_of(store.read(upsert.CURRENT_TABLE).groupBy("id_slice").count())]
+    assert (sum(sizes), len(before), len(before - set(store.folders(upsert.CURRENT_TABLE)))) == (1000, 4, 1)
+    assert max(sizes) < 200
+
+
 def test_each_column_breaks_ties_before_the_next(spark):
     columns = ["tons", "report_year", "report_month", "material", "entity", "origin"]
     greatest = dict(zip(columns, [-1.0, 0, 0, "", "", ""], strict=True))

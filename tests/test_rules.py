@@ -13,7 +13,7 @@ from weighbridge.operators.actuals import dated_deliveries
 from weighbridge.period import DEFAULT_PERIOD, Span
 from weighbridge.plans.audit import actuals_lineage
 from weighbridge.sources.schemas import MEMBER
-from weighbridge.sources.tables import MAX_SETTINGS_ROWS, read_table
+from weighbridge.sources.tables import read_table
 
 RECEIVED = datetime(2021, 1, 5)
 
@@ -86,10 +86,11 @@ def test_the_lowest_matching_id_wins_among_hundreds_of_rules(spark):
     assert rows_of(lineage, "row_id", "id_rule") == [(0, None), *[(n, 200 - n) for n in range(1, 201)]]
 
 
-def test_an_outsized_rules_table_is_refused(spark):
-    sources = frames(spark, series_rules=[rule(number, "keep") for number in range(MAX_SETTINGS_ROWS + 1)])
-    with pytest.raises(ValueError, match="rules"):
-        read_rules(spark, sources)
+def test_more_than_ten_thousand_rules(spark):
+    rules = [rule(-1, "keep"), *[rule(n, "series_id", f"S{n}", entity=f"hauler {n}") for n in range(10_000)]]
+    fees = [fee(number, "any", f"Hauler {number}", None) for number in (0, 6_300, 9_999, 10_000)]
+    lineage = actuals_lineage(spark, frames(spark, series_rules=rules, fees=fees, deliveries=[]))
+    assert rows_of(lineage, "row_id", "series_id") == [(0, "S0"), (6_300, "S6300"), (9_999, "S9999"), (10_000, None)]
 
 
 @pytest.mark.parametrize(

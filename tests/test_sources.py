@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from pyspark.errors import PySparkException
 from tests.support import add_files, arrow_table, assert_same, rows_of
 from weighbridge import CatalogTable, Store
 from weighbridge.sources.schemas import SchemaMismatch
-from weighbridge.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, stage
+from weighbridge.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, stage, workspace
 from weighbridge.sources.tables import read_table, stream_table
 
 
@@ -92,6 +93,22 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
 
 
+def test_of_simultaneous_commits_exactly_one_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for _ in range(10):
+            writers = [Store(spark, str(tmp_path)) for _ in range(8)]
+            commits = [pool.submit(writer.commit, by=number) for number, writer in enumerate(writers)]
+            winners = [number for number, commit in enumerate(commits) if not commit.exception()]
+            assert winners == [Store(spark, str(tmp_path)).notes["by"]]
+
+
+def test_a_workspace_is_gone_after_its_block(spark):
+    with workspace(spark) as keep:
+        [file] = keep(spark.range(3).coalesce(1), "numbers").inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists()
+
+
 def test_the_latest_version_is_found_after_old_commits_have_expired(spark, tmp_path):
     for version in range(11):
         store = Store(spark, str(tmp_path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from pathlib import Path
 from time import monotonic, sleep
 
 import pytest
@@ -44,6 +45,18 @@ def test_restarts_lose_and_double_nothing(spark, tmp_path, target, stream):
     assert Store(spark, target).version == 3
 
 
+def test_a_run_expires_its_own_old_versions_and_no_others(spark, tmp_path, target):
+    stream_corrected_tonnage(spark, arrive(tmp_path, 0), target, rows_per_slice=50)
+    of_earlier_run = set(Path(target).glob("*/write=*"))
+    sources, pace = arrive(tmp_path, 1, 2), Pace(files_per_batch=1, keep_versions=1)
+    add_files(tmp_path, deliveries=TABLES["deliveries"][:1])
+    totals = stream_corrected_tonnage(spark, sources, target, pace)
+    assert_same(totals, run_sql(sources, plain_sql(stream_corrected_tonnage)))
+    assert sorted(int(commit.stem) for commit in Path(target).glob("_commits/*.json")) == [1, 4]
+    assert {Path(path.removeprefix("file:")) for path in Store(spark, target).superseded_folders()} == of_earlier_run
+    assert Store(spark, target).read("delivery_versions").count() == len({line[0] for line in TABLES["deliveries"]})
+
+
 def test_csv_lines_are_appended_once(spark, tmp_path, target):
     stream_csv_intake(spark, arrive(tmp_path, 0), target)
     sources = arrive(tmp_path, 1, 2)
@@ -67,12 +80,14 @@ def test_a_correction_takes_its_earlier_version_back_without_a_trace(spark, tmp_
         return delivery_id, 2021, month, "Glass", "Hauler", None, tons, received_at
 
     early, late = datetime(2021, 4, 1), datetime(9000, 1, 1, 0, 0, 0, 1)
-    first = [line(1, 1, 0.1, early), line(2, 1, 1e19, early), line(3, 2, 7.0, early), line(4, 3, 2.0, early)]
-    stream_corrected_tonnage(spark, add_files(tmp_path, deliveries=first), target, block_bits=1)
+    first = [line(1, 1, 0.1, early), line(2, 1, 1e26, early), line(3, 2, 7.0, early), line(4, 3, 2.0, early)]
+    tiny = line(2**62, 4, 4e-13, early)
+    stream_corrected_tonnage(spark, add_files(tmp_path, deliveries=[*first, tiny]), target, rows_per_slice=1)
     corrections = [line(2, 1, 0.2, late), line(3, 3, None, late), line(4, 1, 2.0, late), line(1, 1, 0.1, early)]
     assert rows_of(stream_corrected_tonnage(spark, add_files(tmp_path, deliveries=corrections), target)) == [
-        (date(2021, 1, 1), "glass", 3, 2.3, 1),
+        (date(2021, 1, 1), "glass", 3, pytest.approx(2.3, rel=1e-15), 1),
         (date(2021, 3, 1), "glass", 1, None, 1),
+        (date(2021, 4, 1), "glass", 1, 4e-13, 0),
     ]
 
 

@@ -78,12 +78,13 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch, metavar="FILES")
         command.add_argument("--interval", help="keep running, with a batch every '5 minutes' or the like")
+        command.add_argument("--keep-versions", type=int, default=CATCH_UP.keep_versions, metavar="VERSIONS")
     elif name == "target":
         command.add_argument(flag, required=True, metavar="FOLDER", help="where the tables are published")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
     elif get_origin(kind) is Sequence:
-        command.add_argument(flag, nargs="+", default=default)
+        command.add_argument(flag, nargs="+", type=get_args(kind)[0], default=default)
     else:
         [scalar] = [option for option in get_args(kind) or [kind] if option is not NoneType]
         parse = scalar.fromisoformat if issubclass(scalar, date) else scalar
@@ -94,7 +95,7 @@ def _value(arguments: argparse.Namespace, name: str, kind: Any) -> Any:
     if kind is Period:
         return Period(arguments.today, arguments.first_actual)
     if kind is Pace:
-        return Pace(arguments.files_per_batch, arguments.interval)
+        return Pace(arguments.files_per_batch, arguments.interval, arguments.keep_versions)
     return getattr(arguments, name)
 
 

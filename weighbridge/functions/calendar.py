@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import dates
 from weighbridge.functions.labels import month_label, year_label
-from weighbridge.functions.workdays import WorkCalendar
 from weighbridge.period import CALENDAR, FISCAL, FISCAL_START_MONTH
 
 ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
@@ -94,13 +93,10 @@ def iso_parts(day: Column, today: date) -> dict[str, Column]:
     }
 
 
-def day_parts(
-    day: Column, today: date, workdays: WorkCalendar | None = None, weekday_base: int = 0
-) -> dict[str, Column]:
-    """Weekday, day key and business-day flags. Monday is `weekday_base`; without holidays `is_holiday` is null."""
+def day_parts(day: Column, today: date, is_holiday: Column, weekday_base: int = 0) -> dict[str, Column]:
+    """Weekday, day key and business-day flags. Monday is `weekday_base`; a null `is_holiday` means unknown."""
     weekday = F.weekday(day).cast("long")
     number, name, is_weekday = weekday + weekday_base, F.lit(list(WEEKDAY_NAMES))[weekday], weekday < 5
-    is_holiday = workdays.is_holiday(day) if workdays else F.lit(None).cast("boolean")
     return {
         "weekday_no": number,
         "weekday_name": name,
@@ -110,7 +106,7 @@ def day_parts(
         "is_after_today": day > today,
         "is_weekday": is_weekday,
         "is_holiday": is_holiday,
-        "is_business_day": workdays.is_business_day(day) if workdays else is_weekday,
+        "is_business_day": is_weekday & ~is_holiday.eqNullSafe(True),
         "day_type": F.when(is_holiday, "Holiday").when(is_weekday, "Weekday").when(~is_weekday, "Weekend"),
     }
 

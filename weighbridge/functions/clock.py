@@ -19,11 +19,6 @@ def legacy_local_time(utc: Column) -> Column:
     return utc - F.when(in_summer, F.expr("INTERVAL 7 HOURS")).otherwise(F.expr("INTERVAL 8 HOURS"))
 
 
-def epoch_micros(stamp: Column) -> Column:
-    """Microseconds since 1970 on the stamp's own clock. Unlike a pandas timestamp, it reaches past the year 2262."""
-    return F.call_function("div", stamp - F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL '0.000001' SECOND"))
-
-
 def time_of_day(stamp: Column) -> Column:
     """The time as 24-hour HH:mm:ss. `date_format` would move times that the session's zone skips in spring."""
     return F.substring(F.substring_index(stamp.cast("string"), " ", -1), 1, 8)

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.functions.workdays import WorkCalendar
 from weighbridge.operators.actuals import ACTUAL_SOURCES, source_rows
 from weighbridge.operators.ledger import actual_entries, forecast_entries
 from weighbridge.operators.rules import RuleBook
+from weighbridge.operators.workdays import WorkCalendar
 from weighbridge.period import Period, Span
 from weighbridge.sources.ledger_csv import parse_lines, read_lines
-from weighbridge.sources.tables import Sources, collect_settings, read_table
+from weighbridge.sources.tables import Sources, read_table
 
 BOTH_SOURCES = tuple(ACTUAL_SOURCES)
 
@@ -28,15 +28,14 @@ def read_csv_rows(spark: SparkSession, sources: Sources, csv_folder: str | None
     return parse_lines(read_lines(spark, csv_folder) if csv_folder else read_table(spark, sources, "ledger_lines"))
 
 
-def read_rules(spark: SparkSession, sources: Sources) -> RuleBook:
+def read_rules(spark: SparkSession, sources: Sources, table: str = "series_rules") -> RuleBook:
     """The rules that sort actuals into accounts."""
-    return RuleBook.from_table(read_table(spark, sources, "series_rules"))
+    return RuleBook.from_table(read_table(spark, sources, table))
 
 
 def read_work_calendar(spark: SparkSession, sources: Sources) -> WorkCalendar:
-    """Business days according to the holidays table; repeated and null dates change nothing."""
-    days = read_table(spark, sources, "holidays").select("holiday_date").dropna().distinct()
-    return WorkCalendar(row.holiday_date for row in collect_settings(days, "holidays"))
+    """Business days according to the holidays table."""
+    return WorkCalendar(read_table(spark, sources, "holidays"))
 
 
 def read_source_rows(

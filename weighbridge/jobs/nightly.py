@@ -33,8 +33,9 @@ def sources_to_overview(
 ) -> DataFrame:
     """Go from the raw tables to the accounts' yearly variances in one resumable run.
 
-    It publishes `ledger`, then `key_report` (unusable ids and rival editions), then `overview`, which has one row per
-    account and fiscal year. A second run for the same period goes on after the last table that was finished.
+    It builds `ledger`, then `key_report` (unusable ids and rival editions), then `overview`, which has one row per
+    account and fiscal year, and makes the three current together. A second run for the same period goes on after the
+    last table that was finished.
     """
     store = Store(spark, target)
     stages = {
@@ -44,11 +45,14 @@ def sources_to_overview(
     }
     progress = store.notes.get("progress", {})
     finished = progress["finished"] if progress.get("period") == period.as_note() else []
+    if finished:
+        store.resume()
     for table, build in stages.items():
         if table not in finished:
             store.write(table, build())
             finished = [*finished, table]
-            store.commit(progress={"period": period.as_note(), "finished": finished})
+            record = store.commit if len(finished) == len(stages) else store.save
+            record(progress={"period": period.as_note(), "finished": finished})
     return store.read("overview")
 
 

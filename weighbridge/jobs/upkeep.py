@@ -5,25 +5,32 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions import dates
 from weighbridge.inputs import read_rules, read_source_rows
-from weighbridge.operators.actuals import ACTUAL_SOURCES, actual_totals, add_up
+from weighbridge.operators.actuals import ACTUAL_SOURCES, actual_totals, add_up, row_date
 from weighbridge.operators.rules import RuleBook
 from weighbridge.period import DEFAULT_PERIOD, ONE_DAY, Period, Span, year_span
+from weighbridge.session import run_together
 from weighbridge.sources.schemas import MEMBER
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources, read_table
+from weighbridge.sources.tables import Sources, locate, read_table
 
 log = logging.getLogger(__name__)
 
 MERGED_TABLE = "actuals"
+FILES_TABLE = "source_files"
 SLICED_TABLE = "actuals_by_account"
 KEY = ("entry_date", *MEMBER)
-SLICE = ("account", "fiscal_year")
+SLICE = ("account_key", "fiscal_year")
+
+# Names a row's file as it is now. Spark tests a filter on it once per file, before opening any.
+_FILE_KEY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 def ledger_incremental_merge(
@@ -32,7 +39,6 @@ def ledger_incremental_merge(
     target: str | None = None,
     period: Period = DEFAULT_PERIOD,
     first_load: date | None = None,
-    skip_old_files: bool = False,
 ) -> DataFrame:
     """Advance stored actuals to today, adding only what has arrived or closed since their day.
 
@@ -40,25 +46,30 @@ def ledger_incremental_merge(
     counts nothing twice. `change_type` says whether the last merge 'inserted', 'updated' or 'kept' a row. An empty
     target is first given the ledger of the day `first_load`, by default a month ago.
 
-    With `skip_old_files`, late rows are sought only in Parquet files written since the stored ledger's day, so the
-    history isn't scanned. That is right wherever files keep their true modification times.
+    For each Parquet file of the sources, the store notes when its next row falls due, and a merge opens only new,
+    changed and due files. If the rules have changed, the stored day is rebuilt first. A day before the stored one is
+    refused.
     """
     store, rules = Store(spark, target), read_rules(spark, sources)
-    if MERGED_TABLE not in store:
-        earlier = replace(period, today=first_load or _a_month_before(period.today))
-        totals = actual_totals(_known_rows(spark, sources, earlier), rules)
-        store.write(MERGED_TABLE, totals.withColumn("change_type", F.lit("inserted")))
-        store.commit(period=earlier.as_note())
-
-    covered = Period.from_note(store.notes["period"])
+    if MERGED_TABLE in store:
+        covered = Period.from_note(store.notes["period"])
+    else:
+        covered = replace(period, today=first_load or _a_month_before(period.today))
     if covered.first_actual != period.first_actual:
         raise ValueError(f"the stored ledger starts on {covered.first_actual}; another start needs a new target")
+    if period.today < covered.today:
+        raise ValueError(f"the stored ledger is that of {covered.today}; an earlier day needs a new target")
+
+    if store.notes.get("rules") != rules.fingerprint:
+        totals = actual_totals(_known_rows(spark, sources, covered), rules)
+        _publish(store, totals.withColumn("change_type", F.lit("inserted")), _files(spark, sources), covered, rules)
     if covered.today < period.today:
-        fresh = _files_since(spark, sources, covered.today) if skip_old_files else sources
-        late = _known_rows(spark, fresh, period).where(F.col("received_at") >= covered.today)
-        changes = actual_totals(late.unionByName(_waiting_rows(spark, sources, covered, period)), rules)
-        store.write(MERGED_TABLE, _merged(store.read(MERGED_TABLE), changes))
-        store.commit(period=period.as_note())
+        settled = _settled_files(store, period)
+        files = _files(spark, sources, settled)
+        opened = {table: files.get(table, locate(sources, table)) for table in ACTUAL_SOURCES}
+        late = _known_rows(spark, opened, period).where(F.col("received_at") >= covered.today)
+        changes = actual_totals(late.unionByName(_waiting_rows(spark, opened, covered, period)), rules)
+        _publish(store, _merged(store.read(MERGED_TABLE), changes), files, period, rules, settled)
     return store.read(MERGED_TABLE)
 
 
@@ -85,7 +96,8 @@ def account_backfill(
         log.warning("no rule mentions the account %r, so its slice will be empty", account)
     fiscal_year = fiscal_year or period.year() - 1
     rows = read_source_rows(spark, sources, year_span(fiscal_year).overlap(period.closed))
-    store.replace_partitions(SLICED_TABLE, _slices(rows, rules.only(account)), SLICE, [(account, fiscal_year)])
+    chosen = (sha256(account.encode()).hexdigest(), fiscal_year)
+    store.replace_partitions(SLICED_TABLE, _slices(rows, rules.only(account)), SLICE, [chosen])
     store.commit(last_backfill={"account": account, "fiscal_year": fiscal_year})
 
     rebuilt = (F.col("account") == account) & (F.col("fiscal_year") == fiscal_year)
@@ -107,10 +119,42 @@ def _waiting_rows(spark: SparkSession, sources: Sources, covered: Period, period
     return read_source_rows(spark, sources, newly_closed).where(F.col("received_at") < covered.today)
 
 
-def _files_since(spark: SparkSession, sources: Sources, day: date) -> Sources:
-    """The sources without the files from before a day. A day of slack covers the warehouse's time zone."""
-    is_fresh = F.col("_metadata.file_modification_time") >= day - ONE_DAY
-    return {table: read_table(spark, sources, table).where(is_fresh) for table in ACTUAL_SOURCES}
+def _settled_files(store: Store, period: Period) -> DataFrame | None:
+    """The noted files that have nothing to add to the ledger of that day."""
+    if FILES_TABLE not in store:
+        return None
+    return store.read(FILES_TABLE).where(F.isnull("next_due") | (F.col("next_due") > period.today))
+
+
+def _files(spark: SparkSession, sources: Sources, settled: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The tables that are Parquet paths, less the settled files. Like Spark's own listing, the plan names each file."""
+    keys = ", ".join(str(row.file_key) for row in settled.collect()) if settled else ""
+    is_open = F.expr(f"{_FILE_KEY} NOT IN ({keys})") if keys else F.lit(True)
+    paths = [table for table in ACTUAL_SOURCES if isinstance(locate(sources, table), str)]
+    return {table: read_table(spark, sources, table).where(is_open) for table in paths}
+
+
+def _publish(
+    store: Store,
+    ledger: DataFrame,
+    files: dict[str, DataFrame],
+    period: Period,
+    rules: RuleBook,
+    settled: DataFrame | None = None,
+) -> None:
+    writes = [partial(store.write, MERGED_TABLE, ledger)]
+    if noted := [_next_due(table, rows, period) for table, rows in files.items()] + ([settled] if settled else []):
+        writes.append(partial(store.write, FILES_TABLE, reduce(DataFrame.unionByName, noted)))
+    run_together(store.spark, *writes)
+    store.commit(period=period.as_note(), rules=rules.fingerprint)
+
+
+def _next_due(table: str, rows: DataFrame, period: Period) -> DataFrame:
+    """Per file, the first day after today on which one of its rows has both arrived and had its month close."""
+    due = F.greatest(F.col("received_at").cast("date"), F.last_day(row_date(table))) + 1
+    is_waiting = (row_date(table) >= period.first_actual) & (due > period.today)
+    keyed = rows.select(F.expr(_FILE_KEY).alias("file_key"), F.when(is_waiting, due).alias("due"))
+    return keyed.groupBy("file_key").agg(F.min("due").alias("next_due"))
 
 
 def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -121,6 +165,7 @@ def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _slices(rows: DataFrame, rules: RuleBook) -> DataFrame:
-    """A slice holds only totals per leaf and date, so it makes one file."""
-    totals = actual_totals(rows, rules).select(*KEY, "amount", dates.fiscal_year("entry_date").alias("fiscal_year"))
+    """A slice holds only totals, so it makes one file. A digest names its folder, which not every account could."""
+    keys = {"account_key": F.sha2("account", 256), "fiscal_year": dates.fiscal_year("entry_date")}
+    totals = actual_totals(rows, rules).select(*KEY, "amount").withColumns(keys)
     return totals.repartition(len(rules.accounts) or 1, *SLICE)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import calendar
 from weighbridge.functions.columns import named
-from weighbridge.functions.workdays import WorkCalendar
+from weighbridge.operators.workdays import WorkCalendar, weekdays_through
 
 # The fiscal flags that a calendar keeps without a fiscal start; they then describe the calendar year.
 _YEAR_FLAGS = ("fy_completed", "is_current_fy")
@@ -52,14 +52,14 @@ def full_calendar(
     bounds: DataFrame, today: date, options: CalendarOptions, workdays: WorkCalendar | None = None
 ) -> DataFrame:
     """One row per day within the bounds with all its attributes: 61 columns with a fiscal start, else 50."""
-    day = F.col("calendar_date")
+    day, days = F.col("calendar_date"), with_workdays(date_spine(bounds), workdays)
     start_month = options.fiscal_start if options.fiscal_start in range(1, 13) else 1
     columns = {
         **calendar.year_parts(day, today),
         **calendar.quarter_parts(day, today),
         **calendar.month_parts(day, today),
         **calendar.week_parts(day, today),
-        **calendar.day_parts(day, today, workdays, weekday_base=int(options.weekday_base == 1)),
+        **calendar.day_parts(day, today, F.col("is_holiday"), weekday_base=int(options.weekday_base == 1)),
         **calendar.iso_parts(day, today),
     }
     position = calendar.fiscal_position(day, today, start_month, options.compat)
@@ -69,5 +69,14 @@ def full_calendar(
         columns |= calendar.fiscal_parts(day, start_month) | position
     columns |= calendar.prior_to_date(day, today, start_month, options.compat)
     if options.running_workdays:
-        columns["running_workdays"] = (workdays or WorkCalendar()).business_days("first_day", day)
-    return date_spine(bounds).select(day, *named(columns))
+        columns["running_workdays"] = F.col("running_workdays")
+    return days.select(day, *named(columns))
+
+
+def with_workdays(spine: DataFrame, workdays: WorkCalendar | None) -> DataFrame:
+    """Add `is_holiday`, null without a work calendar, and `running_workdays` from the spine's first day."""
+    first, day = F.col("first_day"), F.col("calendar_date")
+    if workdays:
+        return workdays.with_business_days(workdays.with_holiday_flag(spine, day), "running_workdays", first, day)
+    weekdays = weekdays_through(day) - weekdays_through(first - 1)
+    return spine.withColumns({"is_holiday": F.lit(None).cast("boolean"), "running_workdays": weekdays})

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from weighbridge.functions import bitsets
 from weighbridge.functions.columns import ColumnOrName
 from weighbridge.functions.text import fold, sql_text
-from weighbridge.sources.tables import collect_settings
 
 CONDITION_COLUMNS = ("material", "entity", "origin", "revenue_type", "rate_type")
 KEEP = "keep"
@@ -55,10 +55,10 @@ class RuleBook:
 
     @classmethod
     def from_table(cls, series_rules: DataFrame) -> RuleBook:
-        """The rules of a `series_rules` table. Spark folds their conditions, exactly as it folds the rows."""
+        """The rules of a hand-kept settings table. Spark folds their conditions, exactly as it folds the rows."""
         folded = series_rules.withColumns({name: fold(name) for name in CONDITION_COLUMNS})
         rules = []
-        for row in collect_settings(folded, "rules"):
+        for row in folded.collect():
             conditions = {name: row[name] for name in CONDITION_COLUMNS if row[name] is not None}
             rules.append(Rule(row.rule_id, row.account, row.source_table, row.decides, conditions, row.outcome))
         return cls(rules)
@@ -68,6 +68,11 @@ class RuleBook:
         """Whether no id is taken from the data, so that there are no more leaves than rules."""
         return not any(rule.decides == "series_id" and rule.outcome == OWN_REVENUE_TYPE for rule in self.rules)
 
+    @property
+    def fingerprint(self) -> str:
+        """A digest that changes whenever a rule does."""
+        return sha256(repr(self.rules).encode()).hexdigest()
+
     def only(self, *accounts: str) -> RuleBook:
         """The rules of some accounts. Columns that they don't test are then not read."""
         return RuleBook(rule for rule in self.rules if rule.account in accounts)

@@ -1,7 +1,15 @@
-"""Keep a stored table of current deliveries, rewriting only the slices of ids that a batch touches."""
+"""Keep a stored table with one row per delivery, rewriting only the slices of ids that a batch touches.
+
+A slice is a range of ids, named after the first. Ids are issued in order, so a slice goes quiet once its corrections
+have come in. One that outgrows its size is cut at quantiles of its ids: the number of slices follows the rows, however
+far apart the ids lie.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,35 +22,23 @@ CURRENT_TABLE = "current_deliveries"
 # Of two versions of a delivery, the one that is greater in these columns wins, with null smallest.
 PRECEDENCE = ("received_at", "tons", "report_year", "report_month", "material", "entity", "origin")
 
-# Ids are issued in order, so a slice of neighbouring ids goes quiet once its corrections have come in.
-IDS_PER_SLICE = 2**24
-MAX_SLICES = 256
+ROWS_PER_SLICE = 20_000_000
+# The ids of a batch with up to so many rows are broadcast, so that stored rows without a rival need no shuffle.
+MAX_BROADCAST_IDS = 5_000_000
 
+_LEAST_ID = -(2**63)
 # Every task writes a file to every slice; beyond this many, another shuffle is cheaper than the small files.
 _FILES_PER_TASK = 4
 
 
-def merge_deliveries(store: Store, batch: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> None:
+def merge_deliveries(store: Store, batch: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> None:
     """Insert the batch's new ids, update its known ones, and commit.
 
     The winner is a maximum, so the split into batches, their order and their repetition don't matter.
-    `ids_per_slice` is fixed by the first merge; about a hundredth of the ids ever expected is a good value.
     """
-    ids_per_slice = store.notes.get("ids_per_slice", ids_per_slice)
-    id_slice = F.expr(f"CAST(pmod(delivery_id DIV {ids_per_slice}, {MAX_SLICES}) AS INT)")
-    touched, least, greatest = batch.agg(F.collect_set(id_slice), F.min("delivery_id"), F.max("delivery_id")).first()
-
     versions = batch.withColumn("first_received_at", F.col("received_at"))
-    known = _stored_slices(store, touched) if CURRENT_TABLE in store else empty_table(store.spark, versions.schema)
-    # Stored rows outside the batch's range of ids have no rival, so they are copied without being shuffled.
-    in_range = F.col("delivery_id").between(least, greatest)
-    winners = _winners(versions.unionByName(known.where(in_range))).withColumn("id_slice", id_slice)
-    if len(touched) > _FILES_PER_TASK:
-        winners = winners.hint("rebalance", "id_slice")
-
-    merged = winners.unionByName(known.where(~in_range).withColumn("id_slice", id_slice))
-    store.replace_partitions(CURRENT_TABLE, merged, ["id_slice"], [[number] for number in touched])
-    store.commit(ids_per_slice=ids_per_slice)
+    merge_by_id(store, CURRENT_TABLE, versions, _winners, rows_per_slice)
+    store.commit()
 
 
 def current_deliveries(store: Store) -> DataFrame:
@@ -50,8 +46,63 @@ def current_deliveries(store: Store) -> DataFrame:
     return store.read(CURRENT_TABLE).drop("id_slice")
 
 
-def _stored_slices(store: Store, numbers: list[int]) -> DataFrame:
-    return store.read(CURRENT_TABLE).where(F.col("id_slice").isin(numbers)).drop("id_slice")
+def merge_by_id(
+    store: Store, table: str, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], rows_per_slice: int
+) -> list[int]:
+    """Write the table anew where the batch touches it, without committing; return the `id_slice` values rewritten.
+
+    `combine` makes one row per `delivery_id` from stored rows and batch rows, which have the same columns.
+    """
+    starts = store.notes.get(f"{table}_slices", [_LEAST_ID])
+    arriving = _slice_sizes(_with_slice(batch, starts))
+    if table in store:
+        stored = store.read(table).where(F.col("id_slice").isin(list(arriving)))
+        known, sizes = stored.drop("id_slice"), _slice_sizes(stored)
+    else:
+        known, sizes = empty_table(store.spark, batch.schema), {}
+
+    sizes = {start: count + sizes.get(start, 0) for start, count in arriving.items()}
+    cuts = _cuts(_with_slice(batch.unionByName(known), starts), sizes, rows_per_slice)
+    starts, rewritten = sorted({*starts, *cuts}), sorted({*arriving, *cuts})
+
+    ids = batch.select("delivery_id")
+    ids = F.broadcast(ids) if sum(arriving.values()) <= MAX_BROADCAST_IDS else ids.distinct()
+    combined = _with_slice(combine(batch.unionByName(known.join(ids, "delivery_id", "semi"))), starts)
+    if len(rewritten) > _FILES_PER_TASK:
+        combined = combined.hint("rebalance", "id_slice")
+    merged = combined.unionByName(_with_slice(known.join(ids, "delivery_id", "anti"), starts))
+    store.replace_partitions(table, merged, ["id_slice"], [[start] for start in rewritten])
+    store.notes[f"{table}_slices"] = starts
+    return rewritten
+
+
+def _with_slice(rows: DataFrame, starts: Sequence[int]) -> DataFrame:
+    """Add `id_slice`, the last of the sorted starts that is not above the id, by a binary search."""
+    listed, place = F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col("id_slice")
+    rows = rows.withColumn("id_slice", F.lit(0))
+    for bit in reversed(range((len(starts) - 1).bit_length())):
+        further = place + 2**bit
+        is_reached = F.get(listed, further) <= F.col("delivery_id")
+        rows = rows.withColumn("id_slice", F.when(is_reached, further).otherwise(place))
+    return rows.withColumn("id_slice", F.get(listed, place))
+
+
+def _slice_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("id_slice").count().collect())
+
+
+def _cuts(rows: DataFrame, sizes: dict[int, int], rows_per_slice: int) -> list[int]:
+    """Ids at which to cut the slices that would reach twice their size."""
+    overgrown = [start for start, size in sizes.items() if size >= 2 * rows_per_slice]
+    if not overgrown:
+        return []
+    parts = sum(map(sizes.get, overgrown)) // rows_per_slice
+    # Spark takes quantiles of doubles, so a huge id can come back a little off. Any id will do as a cut, as long as
+    # it lies among the ids of a slice that is being rewritten.
+    ids = rows.where(F.col("id_slice").isin(overgrown))
+    quantiles = ids.approxQuantile("delivery_id", [part / parts for part in range(1, parts)], 0.1 / parts)
+    spans = ids.groupBy("id_slice").agg(F.max("delivery_id")).collect()
+    return [cut for cut in map(int, quantiles) if any(first < cut <= last for first, last in spans)]
 
 
 def _winners(versions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from weighbridge.functions.measures import growth, sum_where
 from weighbridge.functions.text import fold
 from weighbridge.inputs import read_ledger, read_work_calendar
 from weighbridge.operators.actuals import dated_deliveries
-from weighbridge.operators.calendar import date_bounds, date_spine
+from weighbridge.operators.calendar import date_bounds, date_spine, with_workdays
 from weighbridge.operators.rollups import months_with_prior_year, sums
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, FISCAL, Period
 from weighbridge.sources.tables import Sources, read_table
@@ -45,9 +45,8 @@ def calendar_business_days(spark: SparkSession, sources: Sources, period: Period
 
     One row per day of the ledger's years. `running_workdays` counts from the first of them.
     """
-    day, workdays = F.col("calendar_date"), read_work_calendar(spark, sources)
-    running = workdays.business_days("first_day", day).alias("running_workdays")
-    return _ledger_days(spark, sources).select(day, *named(calendar.day_parts(day, period.today, workdays)), running)
+    day, days = F.col("calendar_date"), with_workdays(_ledger_days(spark, sources), read_work_calendar(spark, sources))
+    return days.select(day, *named(calendar.day_parts(day, period.today, F.col("is_holiday"))), "running_workdays")
 
 
 def calendar_fiscal(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -123,12 +122,11 @@ def reporting_lag_workdays(spark: SparkSession, sources: Sources, period: Period
     One row per entity and fiscal year of the closed months. A line's lag is the business days from its month's end
     through its receipt; beyond ten it is late.
     """
-    workdays = read_work_calendar(spark, sources)
-    lag = workdays.business_days(F.add_months("month_start", 1), F.col("received_at").cast("date"))
+    lines = dated_deliveries(read_table(spark, sources, "deliveries"), period.closed)
     is_late = F.col("lag") > DUE_WORKDAYS
     return (
-        dated_deliveries(read_table(spark, sources, "deliveries"), period.closed)
-        .withColumn("lag", lag)
+        read_work_calendar(spark, sources)
+        .with_business_days(lines, "lag", F.add_months("month_start", 1), F.col("received_at").cast("date"))
         .groupBy(fold("entity").alias("entity_key"), dates.fiscal_year("month_start").alias("fiscal_year"))
         .agg(
             F.count("*").alias("line_count"),
@@ -145,19 +143,16 @@ def business_day_rates(spark: SparkSession, sources: Sources) -> DataFrame:
 
     One row per group and month, with actual, forecast and prior year each divided by its own month's business days.
     """
-    workdays, year_before = read_work_calendar(spark, sources), F.add_months("month_start", -12)
-    months = months_with_prior_year(read_ledger(spark, sources), "account", "group_name").withColumns(
-        {
-            "business_days": workdays.business_days("month_start", F.last_day("month_start")).cast("int"),
-            "py_business_days": workdays.business_days(year_before, F.last_day(year_before)).cast("int"),
-        }
-    )
+    workdays = read_work_calendar(spark, sources)
+    months = months_with_prior_year(read_ledger(spark, sources), "account", "group_name")
+    firsts = {"business_days": F.col("month_start"), "py_business_days": F.add_months("month_start", -12)}
+    for name, first in firsts.items():
+        months = workdays.with_business_days(months, name, first, F.last_day(first))
     return months.select(
         "account",
         "group_name",
         "month_start",
-        "business_days",
-        "py_business_days",
+        *[F.col(name).cast("int") for name in firsts],
         F.try_divide("ac", "business_days").alias("ac_per_day"),
         F.try_divide("fc", "business_days").alias("fc_per_day"),
         F.try_divide("py", "py_business_days").alias("py_per_day"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +26,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own_paths: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
@@ -57,9 +61,31 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+        try:
+            self._claim(draft, path)
+        finally:
+            self._hadoop.delete(draft, False)
+        self._own_paths.add(path)
+
+    def _claim(self, draft: JavaObject, path: str) -> None:
+        """A local rename would replace a rival's file, but a hard link can't. HDFS refuses the rename by itself."""
+        if self._hadoop.getUri().getScheme() == "file":
+            os.link(*[self._hadoop.makeQualified(end).toUri().getPath() for end in (draft, self._path(path))])
+        elif self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def unused_path(self, prefix: str) -> str:
+        """The prefix with a unique ending. What is written there counts as this object's own."""
+        self._own_paths.add(path := prefix + uuid4().hex)
+        return path
+
+    def remove_own(self, *paths: str) -> None:
+        """Remove those of the paths that this object has made or that lie in one it has made. Others stay."""
+        for path in paths:
+            if not self._own_paths.isdisjoint(accumulate(path.split("/"), "{}/{}".format)):
+                self._hadoop.delete(self._path(path), True)
+        self._own_paths.difference_update(paths)
+
     def temporary_folder(self, parent: str, label: str) -> str:
         """Make a new, uniquely named folder that lasts until the application ends."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

@@ -4,6 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
+_RULES = {
+    "rule_id": "bigint",
+    "account": "string",
+    "source_table": "string",
+    "decides": "string",
+    "material": "string",
+    "entity": "string",
+    "origin": "string",
+    "revenue_type": "string",
+    "rate_type": "string",
+    "outcome": "string",
+}
+
 SCHEMAS = {
     "deliveries": {
         "delivery_id": "bigint",
@@ -26,18 +39,8 @@ SCHEMAS = {
     },
     "vintages": {"vintage_id": "bigint", "vintage_name": "string", "start_date": "date"},
     "forecasts": {"vintage_id": "bigint", "source_code": "bigint", "forecast_date": "date", "series_value": "double"},
-    "series_rules": {
-        "rule_id": "bigint",
-        "account": "string",
-        "source_table": "string",
-        "decides": "string",
-        "material": "string",
-        "entity": "string",
-        "origin": "string",
-        "revenue_type": "string",
-        "rate_type": "string",
-        "outcome": "string",
-    },
+    "series_rules": _RULES,
+    "proposed_rules": _RULES,
     "code_map": {
         "source_code": "bigint",
         "series_id": "string",

@@ -14,7 +14,6 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +24,9 @@ from weighbridge.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+# The `folders` and the `schema` of each table.
+Tables = dict[str, dict[str, Any]]
+
 
 class Store:
     """The tables under `root` as of their latest commit, or of `version`, plus this object's uncommitted writes.
@@ -40,7 +42,10 @@ class Store:
         self.version = self._latest_version() if version is None else version
         commit = json.loads(self._files.read_text(self._commit_path(self.version))) if self.version else {}
         self.notes: dict[str, Any] = commit.get("notes", {})
-        self._tables: dict[str, dict[str, Any]] = commit.get("tables", {})
+        self._published: Tables = commit.get("tables", {})
+        self._saved: Tables = commit.get("saved", self._published)
+        self._tables = dict(self._published)
+        self._own_commits: dict[str, set[str]] = {}
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -66,10 +71,10 @@ class Store:
 
     def write_files(self, table: str, write: Callable[[str], None]) -> str:
         """Replace a table of another format than Parquet: `write` fills the new folder, which is returned."""
-        name = _new_write()
-        write(f"{self.root}/{table}/{name}")
-        self._tables[table] = {"folders": [name]}
-        return self.folders(table)[0]
+        folder = self._new_folder(table)
+        write(folder)
+        self._tables[table] = {"folders": [folder.rpartition("/")[2]]}
+        return folder
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Sequence[Any]]
@@ -84,30 +89,70 @@ class Store:
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
 
     def commit(self, **notes: Any) -> None:
-        """Publish the writes and notes at once; raises `FileExistsError` if another writer has committed since."""
-        content = json.dumps({"notes": self.notes | notes, "tables": self._tables}, indent=1)
-        self._files.create_text(self._commit_path(self.version + 1), content)
-        self.notes |= notes
-        self.version += 1
+        """Publish the writes and notes at once.
+
+        Raises `FileExistsError` if another writer has committed since. Local and Hadoop file systems also refuse one
+        of two commits at the very same moment; an object store, which can't rename atomically, may not.
+        """
+        self._record(self._tables, notes)
         log.info("published version %d of %s with %s", self.version, self.root, sorted(self._tables))
 
+    def save(self, **notes: Any) -> None:
+        """Commit the notes and keep the writes for `resume`, while readers go on seeing the published tables."""
+        self._record(self._published, notes)
+
+    def resume(self) -> None:
+        """Take up the writes that a stopped run has saved."""
+        self._tables = dict(self._saved)
+
+    def expire(self, keep_versions: int) -> None:
+        """Remove all but the latest of this object's own commits, and those of its writes that only they needed."""
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        for commit in list(self._own_commits)[:-keep_versions]:
+            unneeded = self._own_commits.pop(commit).difference(*self._own_commits.values())
+            self._files.remove_own(commit, *unneeded)
+
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
         """The write folders that none of the latest versions needs.
 
-        Nothing is ever deleted here. A retention job may remove these once their readers are done and no run is
-        writing.
+        What other runs wrote is never deleted here. A retention job may remove these once their readers are done and
+        no run is writing.
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        latest, needed = self._latest_version(), set()
-        for version in range(max(latest - keep_versions, 0), latest):
-            for entry in Store(self.spark, self.root, version + 1)._tables.values():
-                needed.update(folder.partition("/")[0] for folder in entry["folders"])
+        commits = self._files.glob(f"{self.root}/_commits/*.json")[-keep_versions:]
+        folders = set().union(*[self._needed(json.loads(self._files.read_text(commit))) for commit in commits])
+        needed = {folder.rpartition("/")[2] for folder in folders}
         return [path for path in self._files.glob(f"{self.root}/*/write=*") if path.rpartition("/")[2] not in needed]
 
+    def _record(self, published: Tables, notes: dict[str, Any]) -> None:
+        commit = {"notes": self.notes | notes, "tables": published}
+        if self._tables != published:
+            commit["saved"] = self._tables
+        self._files.create_text(self._commit_path(self.version + 1), json.dumps(commit, indent=1))
+        self.notes |= notes
+        self.version += 1
+        self._published, self._saved = dict(published), dict(self._tables)
+        self._own_commits[self._commit_path(self.version)] = self._needed(commit)
+
+    def _needed(self, commit: dict[str, Any]) -> set[str]:
+        """The folders that a commit names, and the write folders that they lie in."""
+        return {
+            f"{self.root}/{table}/{part}"
+            for tables in (commit["tables"], commit.get("saved", {}))
+            for table, entry in tables.items()
+            for folder in entry["folders"]
+            for part in (folder, folder.partition("/")[0])
+        }
+
+    def _new_folder(self, table: str) -> str:
+        """The letter keeps Spark from reading an id of only digits as a number."""
+        return self._files.unused_path(f"{self.root}/{table}/write=w")
+
     def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         """Write to a new folder and return its leaf folders, relative to the table's."""
-        folder = f"{self.root}/{table}/{_new_write()}"
+        folder = self._new_folder(table)
         rows.write.partitionBy(*partition_by).parquet(folder)
         leaves = self._files.glob("/".join([folder, *[f"{column}=*" for column in partition_by]]))
         return ["/".join(leaf.split("/")[-1 - len(partition_by) :]) for leaf in leaves]
@@ -120,10 +165,5 @@ class Store:
         return int(latest.name.removesuffix(".json")) if latest else 0
 
 
-def _new_write() -> str:
-    """The letter keeps Spark from reading an id of only digits as a number."""
-    return f"write=w{uuid4().hex}"
-
-
 def _partition_values(folder: str) -> tuple[str, ...]:
     return tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[1:])

@@ -1,131 +1,72 @@
 """Keep monthly tonnage right while corrections stream in.
 
-Keyed state holds the current version of every delivery. When a line wins over it, the old version is sent on with a
-negative sign and the new one with a positive sign, and the stored totals just add what they get. A batch therefore
-costs in proportion to its own lines, not to the history.
+A stored table holds the current version of every delivery in slices of neighbouring ids, and a second one each
+slice's totals. A batch rewrites the slices that it touches and totals those afresh. Nothing is ever subtracted, so a
+wrong figure of any size leaves no trace once it is corrected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from weighbridge.functions import clock, dates
+from weighbridge.functions import dates
 from weighbridge.functions.text import fold
 from weighbridge.operators.rollups import sums
-from weighbridge.session import ship_with_tasks
+from weighbridge.operators.upsert import ROWS_PER_SLICE, merge_by_id
 from weighbridge.sources.store import Store
 from weighbridge.sources.tables import Sources, stream_table
 from weighbridge.streaming.sinks import CATCH_UP, Pace, keep_table
 
-ship_with_tasks(__name__)
-
 # Of two versions of a delivery, the one that is greater in these columns wins, with null smallest.
-PRECEDENCE = ["received_micros", "tons", "report_year", "report_month", "material"]
-
-# Up to this many versions of an id in one Arrow batch are cheaper to shuffle than to thin out.
-_FEW_VERSIONS = 4
+PRECEDENCE = ("received_at", "tons", "report_year", "report_month", "material")
 
-_CONTENT = "tons double, report_year int, report_month int, material string, is_corrected boolean"
-_VERSION = f"block bigint, delivery_id bigint, received_micros bigint, {_CONTENT}"
-_CHANGE = f"{_CONTENT}, sign int"
+VERSIONS_TABLE = "delivery_versions"
+SLICE_TOTALS_TABLE = "slice_totals"
 
-# Tons are totalled as decimals: taking a wrong figure back must leave no floating-point trace.
-_EXACT_TONS = "decimal(38, 12)"
-_TOTALS = f"""month_start date, material_key string, delivery_count bigint, weighed_count bigint,
-    tons {_EXACT_TONS}, corrected_count bigint"""
+_TOTALS = "month_start date, material_key string, delivery_count bigint, tons double, corrected_count bigint"
 
 
 def stream_corrected_tonnage(
-    spark: SparkSession, sources: Sources, target: str | None = None, pace: Pace = CATCH_UP, block_bits: int = 12
+    spark: SparkSession,
+    sources: Sources,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Keep tons per month and material in which every delivery counts once, in its latest version.
 
     Versions and copies may arrive in any order and however late. `corrected_count` counts the deliveries that have
-    been reported with more than one weight.
-
-    A state entry covers a block of 2^`block_bits` neighbouring ids, so that Python is called per block and not per
-    delivery. Ids that are issued far apart need more bits to fill a block. The first batch fixes the value.
+    been reported with more than one weight. A late correction costs the rewriting of about `rows_per_slice` rows.
     """
     store = Store(spark, target)
-    block_bits = store.notes.setdefault("block_bits", block_bits)
-    versions = stream_table(spark, sources, "deliveries", pace.files_per_batch).select(
-        F.shiftright("delivery_id", block_bits).alias("block"),
-        "delivery_id",
-        clock.epoch_micros(F.col("received_at")).alias("received_micros"),
-        *PRECEDENCE[1:],
-        F.lit(False).alias("is_corrected"),
-    )
-    changes = (
-        versions.mapInArrow(_thin_out, _VERSION)
-        .groupBy("block")
-        .applyInPandasWithState(_replace_versions, _CHANGE, "versions binary", "append", GroupStateTimeout.NoTimeout)
-    )
-    totals = keep_table(changes, store, "corrected_tonnage", _TOTALS, _add_changes, pace)
-    tons = F.when(F.col("weighed_count") > 0, F.col("tons").cast("double"))
-    return totals.withColumn("tons", tons).drop("weighed_count")
-
-
-def _add_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    sign = F.col("sign")
-    differences = changes.select(
-        dates.month_key("report_year", "report_month").alias("month_start"),
-        fold("material").alias("material_key"),
-        sign.alias("delivery_count"),
-        (sign * F.isnotnull("tons").cast("int")).alias("weighed_count"),
-        (sign * F.col("tons")).cast(_EXACT_TONS).alias("tons"),
-        (sign * F.col("is_corrected").cast("int")).alias("corrected_count"),
-    )
+
+    def with_batch(batch: DataFrame, _earlier_totals: DataFrame) -> DataFrame:
+        is_rewritten = F.col("id_slice").isin(merge_by_id(store, VERSIONS_TABLE, batch, _current, rows_per_slice))
+        totals = _slice_totals(store.read(VERSIONS_TABLE).where(is_rewritten))
+        if SLICE_TOTALS_TABLE in store:
+            totals = totals.unionByName(store.read(SLICE_TOTALS_TABLE).where(~is_rewritten))
+        store.write(SLICE_TOTALS_TABLE, totals)
+        months = store.read(SLICE_TOTALS_TABLE).groupBy("month_start", "material_key")
+        return months.agg(*sums("delivery_count", "tons", "corrected_count"))
+
+    lines = stream_table(spark, sources, "deliveries", pace.files_per_batch)
+    versions = lines.select("delivery_id", *PRECEDENCE, F.lit(False).alias("is_corrected"))
+    return keep_table(versions, store, "corrected_tonnage", _TOTALS, with_batch, pace)
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """One row per delivery, marked as corrected if any of its rows was or if their tons differ, null being a value."""
+    is_corrected = F.max("is_corrected") | (F.min(F.struct("tons")) != F.max(F.struct("tons")))
     return (
-        differences.unionByName(stored)
-        .groupBy("month_start", "material_key")
-        .agg(*sums("delivery_count", "weighed_count", "tons", "corrected_count"))
-        .where(F.col("delivery_count") > 0)
+        versions.groupBy("delivery_id")
+        .agg(F.max(F.struct(*PRECEDENCE)).alias("winner"), is_corrected.alias("is_corrected"))
+        .select("delivery_id", "winner.*", "is_corrected")
     )
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop losing versions before the shuffle, so that an id that is resent without end can't swamp a task."""
-    for batch in batches:
-        has_hot_id = any(mode["count"] > _FEW_VERSIONS for mode in pc.mode(batch["delivery_id"]).to_pylist())
-        yield pa.RecordBatch.from_pandas(_winners(batch.to_pandas()), batch.schema) if has_hot_id else batch
-
-
-def _replace_versions(_block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    arrived = None
-    for batch in batches:
-        arrived = _winners(pd.concat([arrived, batch], ignore_index=True))
-
-    current = arrived
-    if state.exists:
-        known = pa.ipc.deserialize_pandas(state.get[0], use_threads=False)
-        is_touched = known.delivery_id.isin(arrived.delivery_id)
-        arrived = _winners(pd.concat([known[is_touched], arrived], ignore_index=True))
-        current = pd.concat([known[~is_touched], arrived], ignore_index=True)
-        if is_touched.any():
-            yield _changes(known[is_touched], sign=-1)
-    state.update((pa.ipc.serialize_pandas(current, nthreads=1, preserve_index=False).to_pybytes(),))
-    yield _changes(arrived, sign=1)
-
-
-def _changes(versions: pd.DataFrame, sign: int) -> pd.DataFrame:
-    return versions.drop(columns=["block", "delivery_id", "received_micros"]).assign(sign=sign)
-
-
-def _winners(versions: pd.DataFrame) -> pd.DataFrame:
-    """One row per delivery, marked as corrected if any of its rows was or if their tons differ."""
-    has_rivals = versions.duplicated("delivery_id", keep=False)
-    if not has_rivals.any():
-        return versions
-    rivals = versions[has_rivals].sort_values(PRECEDENCE, na_position="first")
-    weights = rivals.drop_duplicates(["delivery_id", "tons"]).delivery_id
-    corrected = pd.concat([weights[weights.duplicated()], rivals.delivery_id[rivals.is_corrected]])
-    best = rivals.drop_duplicates("delivery_id", keep="last")
-    best = best.assign(is_corrected=best.delivery_id.isin(corrected))
-    return pd.concat([versions[~has_rivals], best], ignore_index=True)
+def _slice_totals(current: DataFrame) -> DataFrame:
+    month_start = dates.month_key("report_year", "report_month").alias("month_start")
+    return current.groupBy("id_slice", month_start, fold("material").alias("material_key")).agg(
+        F.count("*").alias("delivery_count"), *sums("tons"), F.count_if("is_corrected").alias("corrected_count")
+    )

@@ -19,11 +19,13 @@ class Pace:
     """How a stream takes in files.
 
     With an `interval` such as '5 minutes' it runs until it is stopped. Without one it works off what has arrived
-    and returns, and the next call goes on from there.
+    and returns, and the next call goes on from there. Of the versions that one run publishes, all but the last
+    `keep_versions` are removed, so a reader has that many batches' time to finish.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    keep_versions: int = 20
 
 
 CATCH_UP = Pace()
@@ -67,6 +69,7 @@ def keep_table(
             return
         store.write(table, update(batch, current()))
         store.commit(**{f"{table}_batch": number})
+        store.expire(pace.keep_versions)
 
     run(stream.writeStream.outputMode(output_mode).foreachBatch(apply), checkpoint, pace)
     return current()
