@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import accumulate, groupby, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from weighbridge.operators import clipping
 from weighbridge.operators.balancing import balance
 from weighbridge.operators.clipping import stable_limits
 from weighbridge.operators.clustering import cluster_profiles
@@ -57,25 +59,37 @@ def test_components_of_long_chains_hubs_and_cycles(spread, random, edges_per_tas
     assert dict(rows_of(found, "node", "component")) == {node: min(nodes) for nodes in families for node in nodes}
 
 
-@pytest.mark.parametrize("bins_per_unit", [2, 2**15])
-def test_clipping_is_exact_however_coarse_the_bins(spread, random, bins_per_unit):
+def clipped(values):
+    kept, discards = values, 0
+    while (is_far := np.abs(kept - kept.mean()) > 3 * kept.std()).any():
+        kept, discards = kept[~is_far], discards + 1
+    return [len(values), len(kept), discards, *(kept.mean() + np.array([0, -3, 3]) * kept.std())]
+
+
+@pytest.mark.parametrize(("bins_per_unit", "core_share"), [(2, 0.95), (2**15, 0.95), (16, 1.3)])
+def test_clipping_is_exact_however_coarse_the_bins_or_wrong_the_core(spread, random, bins_per_unit, core_share):
     samples = {"heavy tails": random.standard_t(4, 1500), "far out": np.append(random.normal(5000, 1, 200), 1e12)}
     fixed = {"equal": [0.1] * 30, "on the limit": [0.1] * 9 + [0.7], "single": [-3.0]}
     rows = [(name, float(value)) for name, values in (samples | fixed).items() for value in values]
-    limits = stable_limits(spread.createDataFrame(rows, "name string, value double"), "name", bins_per_unit)
+    limits = stable_limits(spread.createDataFrame(rows, "name string, value double"), "name", bins_per_unit, core_share)
     found = {name: figures for name, *figures in rows_of(limits)}
 
     for name, values in samples.items():
-        kept, discards = values, 0
-        while (is_far := np.abs(kept - kept.mean()) > 3 * kept.std()).any():
-            kept, discards = kept[~is_far], discards + 1
-        assert found[name] == pytest.approx(
-            [len(values), len(kept), discards, *(kept.mean() + np.array([0, -3, 3]) * kept.std())], rel=1e-9
-        )
+        assert found[name] == pytest.approx(clipped(values), rel=1e-9)
     for name, values in fixed.items():
         assert found[name][:3] == [len(values), len(values), 0]
 
 
+def test_clipping_dense_points_goes_back_to_them_only_once(spark, random):
+    values = random.standard_t(3, 300_000) / 10
+    points = spark.createDataFrame(pa.table({"value": values})).withColumn("name", F.lit("dense"))
+    with patch.object(clipping, "stage", wraps=clipping.stage) as staged:
+        [(_, *found)] = rows_of(stable_limits(points, "name", bins_per_unit=2**11))
+    assert found == pytest.approx(clipped(values), rel=1e-9)
+    [tails] = [rows for (rows, label), _ in staged.call_args_list if label == "tails"]
+    assert tails.count() < len(values) / 10
+
+
 def test_balancing_settles_where_rows_barely_overlap(spark, random):
     amounts = np.full((2, 12), 1e-4)
     amounts[0, :6], amounts[1, 6:] = random.uniform(50, 150, (2, 6))
@@ -94,3 +108,17 @@ def test_clustering_recovers_planted_seasons_of_very_different_sizes(spread, ran
     table = pa.table({"planted": planted, "profile": (shapes / shapes.sum(axis=1, keepdims=True)).tolist()})
     pairs = set(rows_of(cluster_profiles(spread.createDataFrame(table), 4), "planted", "cluster_no"))
     assert sorted(cluster_no for _, cluster_no in pairs) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("sizes", [[50, 50, 50, 50], [2000, 3, 2, 1]])
+def test_clustering_parts_shapes_with_the_same_high_season(spread, random, sizes):
+    planted = np.repeat([0, 1, 2, 3], sizes)
+    shapes = np.tile(np.repeat([100.0, 170.0, 100.0], 4), (len(planted), 1))
+    shapes[np.arange(len(planted)), 4 + planted] = 300
+    shapes *= random.normal(1, 0.01, shapes.shape)
+    profiles = shapes / shapes.sum(axis=1, keepdims=True)
+    found = cluster_profiles(spread.createDataFrame(pa.table({"profile": profiles.tolist()})), 4).toArrow()
+
+    planted_cost = sum(profiles[planted == number].var(axis=0).sum() * size for number, size in enumerate(sizes))
+    assert set(found["cluster_no"].to_pylist()) == {0, 1, 2, 3}
+    assert (found["distance"].to_numpy() ** 2).sum() <= 2 * planted_cost

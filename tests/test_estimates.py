@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, frames, rows_of, run_sql
 from weighbridge.catalog import expand_sql
+from weighbridge.period import shift_month
 from weighbridge.plans import families, forecasting, intake
 from weighbridge.sources.schemas import PATH
 from weighbridge.sources.tables import read_table
@@ -116,6 +117,46 @@ def test_corrected_forecasts_beat_the_planners_and_match_the_median(spark, sampl
     assert errors.corrected_fc < min(1.02 * errors.yardstick, 0.9 * errors.fc)
 
 
+def steady_series(history: int, ratios: np.ndarray) -> list[tuple]:
+    """For each row of ratios, a series with that many months of history and the held-out year, forecast at 100."""
+    return [
+        (scenario, shift_month(HELD_OUT, month - history), f"{history} {number}", "Account", "Group", None, amount)
+        for (number, month), ratio in np.ndenumerate(ratios)
+        for scenario, amount in [("AC", 100 * ratio), ("FC", 100.0)]
+    ]
+
+
+@pytest.mark.parametrize(("history", "noise"), [(12, 0.02), (24, 0.02), (60, 0.01)])
+def test_a_steady_bias_is_taken_out_as_well_as_by_the_median(spark, history, noise):
+    ratios = np.resize([0.7, 1.3], (100, 1)) * np.random.default_rng(1).normal(1, noise, (100, history + 12))
+    sources = frames(spark, ledger_entries=steady_series(history, ratios))
+    corrected = rows_of(forecasting.forecast_bias_correction(spark, sources), "ac", "corrected_fc")
+    yardstick_error = 100 * np.abs(ratios[:, history:] - np.median(ratios[:, :history], axis=1, keepdims=True)).sum()
+    assert sum(abs(ac - forecast) for ac, forecast in corrected) <= 1.1 * yardstick_error
+
+
+@pytest.mark.parametrize("history", [3, 24])
+@pytest.mark.parametrize("miss_rates", [[0, 1], [0.05, 0.5, 0.9], [0.5]])
+def test_miss_risk_keeps_up_with_the_training_rate_of_steady_series(spark, history, miss_rates):
+    missed = np.random.default_rng(2).random((100, history + 12)) < np.resize(miss_rates, (100, 1))
+    sources = frames(spark, ledger_entries=steady_series(history, 1 + missed / 2))
+    risks = rows_of(forecasting.forecast_miss_risk(spark, sources), "missed", "risk")
+    yardstick = (missed[:, :history].sum(axis=1, keepdims=True) + 1) / (history + 2)
+    assert sum((outcome - risk) ** 2 for outcome, risk in risks) <= 1.1 * ((missed[:, history:] - yardstick) ** 2).sum()
+
+
+@pytest.mark.parametrize("inside_rates", [[0, 1], [0.5], [0.02, 0.9, 1]])
+def test_origins_keep_up_with_the_entitys_rate_beside_one_dominant_entity(spark, inside_rates):
+    is_inside = np.random.default_rng(3).random((300, 8)) < np.resize(inside_rates, (300, 1))
+    origins = ["Out-of-district", "In-district"]
+    lines = [(f"hauler {n}", origins[int(inside)], 2020 + line // 4) for (n, line), inside in np.ndenumerate(is_inside)]
+    lines += [("station", "In-district", 2020)] * 20_000
+    deliveries = [(1, year, 1, None, entity, origin, 1.0, datetime(year, 2, 1)) for entity, origin, year in lines]
+    found = rows_of(intake.origin_imputation(spark, frames(spark, deliveries=deliveries)), "in_district", "probability")
+    yardstick = (is_inside[:, :4].sum(axis=1, keepdims=True) + 1) / 6
+    assert sum((inside - chance) ** 2 for inside, chance in found) <= 1.1 * ((is_inside[:, 4:] - yardstick) ** 2).sum()
+
+
 def test_corrections_ignore_the_held_out_actuals(spark, awkward):
     corrected = forecasting.forecast_bias_correction(spark, awkward).drop("ac").toArrow()
     altered = forecasting.forecast_bias_correction(spark, with_altered_actuals(spark, awkward, HELD_OUT))

@@ -10,12 +10,17 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.support import frames
+from weighbridge import Store
 from weighbridge.catalog import all_queries
 from weighbridge.inputs import build_ledger, read_csv_rows, read_ledger
 from weighbridge.operators.joins import with_group_totals
+from weighbridge.operators.selections import wanted_cells, with_selection_key
+from weighbridge.operators.upsert import merge_deliveries
 from weighbridge.operators.views import report_cube
 from weighbridge.period import DEFAULT_PERIOD
 from weighbridge.plans import audit, entities, intake, monitoring, variance
+from weighbridge.sources.tables import read_table
 
 # HotSpot interprets methods of more bytes than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -105,3 +110,22 @@ def test_a_group_with_a_third_of_the_rows_is_split_when_it_gets_its_total(large)
     rows = large.range(300_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, NULL, id % 1000) AS team")
     with_totals = with_group_totals(rows, ["team"], size=F.count("*"))
     assert "skew=true" in final_plan(with_totals.agg(F.sum(F.col("id") / F.col("size"))))
+
+
+def test_long_selections_look_only_under_the_groups_that_they_name_and_that_exist(spark):
+    paths = spark.range(20_000).selectExpr("'A' AS account", "string(id) AS group_name")
+    accounts, series = ["A", *map(str, range(30))], [f"series {number}" for number in range(20)]
+    filters = [(n, "FY", None, accounts, [*map(str, range(n, 80_000, 2_000))], series, None) for n in range(20)]
+    keyed = with_selection_key(frames(spark, report_filters=filters)["report_filters"])
+    assert wanted_cells(keyed, paths).count() == 20 * 10 * 20
+
+
+def test_a_small_upsert_shuffles_only_its_own_rows(large, sample, target):
+    deliveries, store = read_table(large, sample, "deliveries"), Store(large, target)
+    merge_deliveries(store, deliveries)
+    old_and_new = [(number, *deliveries.first()[1:]) for number in (deliveries.first().delivery_id, 10**12)]
+    with patch.object(store, "replace_partitions", wraps=store.replace_partitions) as replace:
+        merge_deliveries(store, frames(large, deliveries=old_and_new)["deliveries"])
+    text = final_plan(replace.call_args.args[1])
+    assert text.count("Exchange hashpartitioning") == 1
+    assert sorted(re.findall(r"BroadcastHashJoin .*(Left\w+)", text)) == ["LeftAnti", "LeftSemi"]

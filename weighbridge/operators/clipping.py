@@ -1,9 +1,10 @@
 """Sigma clipping: discard the points far from their group's mean, again and again, until none is left to discard.
 
 A pass over the points condenses each group into a fine histogram whose bins keep exact moments and extremes. While
-the limits fall between bins, the discarding can be played out on the histogram alone. Only when a limit cuts
-through a bin is another pass needed, so it takes between one pass and one per discard. The result is exact, and a
-task never holds more than one histogram.
+the limits fall between bins, the discarding can be played out on the histogram alone. When a limit cuts through a bin,
+the points are needed again, but only the outer ones: the histogram foretells where the limits will end, and the bins
+well inside them are merged into one exact *core*. Should a limit reach the core after all, it is taken apart again.
+The result is exact, all points are usually read twice, and a task never holds more than one histogram.
 """
 
 from __future__ import annotations
@@ -26,52 +27,66 @@ DEVIATIONS = 3
 BINS_PER_UNIT = 2**15
 _UNITS = 8
 
+# The core reaches this share of the way to the foretold limits.
+CORE_SHARE = 0.95
+
 # A point exactly on a limit stays, whichever way the last bit of the deviation falls.
 _ON_THE_LIMIT = 1 + 1e-12
 
+_COUNTERS = ("group", "point_count", "round_count")
+_BIN = ("points", "centre", "variance", "low", "high")
 _PROGRESS = """group string, point_count bigint, kept_count bigint, round_count int, centre double, lower_limit double,
-    upper_limit double, is_stable boolean, keep_from double, keep_to double"""
+    upper_limit double, is_stable boolean, keep_from double, keep_to double, core array<double>, new_core boolean"""
 
 
-def stable_limits(points: DataFrame, group: str, bins_per_unit: int = BINS_PER_UNIT) -> DataFrame:
+def stable_limits(
+    points: DataFrame, group: str, bins_per_unit: int = BINS_PER_UNIT, core_share: float = CORE_SHARE
+) -> DataFrame:
     """Clip the column `value` within each value of the text column `group`.
 
     Gives each group's `point_count`, `kept_count`, `round_count` (how often something was discarded), the final mean
     `centre`, and `lower_limit` and `upper_limit` three population deviations around it.
     """
-    points = stage(points.select(F.col(group).alias("group"), "value"), "points")
-    remaining = points.withColumns({"point_count": F.lit(0), "round_count": F.lit(0)})
+    points = tails = stage(points.select(F.col(group).alias("group"), "value"), "points")
+    bins = _histograms(points.withColumns({"point_count": F.lit(0), "round_count": F.lit(0)}), bins_per_unit)
     finished = []
     while True:
-        histograms = _histograms(remaining, bins_per_unit).groupBy("group")
-        progress = stage(histograms.applyInPandas(_clip_histogram, _PROGRESS), "limits")
-        finished.append(progress.where("is_stable").drop("is_stable", "keep_from", "keep_to"))
+        progress = stage(bins.groupBy("group").applyInPandas(lambda one: _clip(one, core_share), _PROGRESS), "limits")
+        finished.append(progress.where("is_stable").drop("is_stable", "keep_from", "keep_to", "core", "new_core"))
         unstable = progress.where(~F.col("is_stable"))
-        if unstable.isEmpty():
+        n_unstable, n_new_cores = unstable.agg(F.count("*"), F.count_if("new_core")).first()
+        if not n_unstable:
             return reduce(DataFrame.union, finished).withColumnRenamed("group", group)
-        remaining = points.join(unstable, "group").where(F.col("value").between(F.col("keep_from"), F.col("keep_to")))
+        if n_new_cores:
+            tails = stage(_outside_cores(points, unstable).select("group", "value"), "tails")
+        bins = _histograms(_outside_cores(tails, unstable), bins_per_unit).unionByName(_cores(unstable))
+
+
+def _cores(progress: DataFrame) -> DataFrame:
+    figures = [F.get("core", place).alias(name) for place, name in enumerate(_BIN)]
+    return progress.where(F.isnotnull("core")).select(*_COUNTERS, *figures, F.lit(True).alias("is_core"))
+
+
+def _outside_cores(points: DataFrame, progress: DataFrame) -> DataFrame:
+    value, (low, high) = F.col("value"), (F.get("core", _BIN.index(end)) for end in ("low", "high"))
+    remaining = points.join(progress, "group").where(value.between(F.col("keep_from"), F.col("keep_to")))
+    return remaining.where(F.isnull("core") | ~value.between(low, high))
 
 
 def _histograms(points: DataFrame, bins_per_unit: int) -> DataFrame:
     position = F.greatest(F.least(F.asinh("value"), F.lit(_UNITS)), F.lit(-_UNITS))
-    return points.groupBy("group", "point_count", "round_count", F.floor(position * bins_per_unit).alias("bin")).agg(
-        F.count("*").alias("points"),
-        F.avg("value").alias("centre"),
-        F.var_pop("value").alias("variance"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
+    figures = [figure("value") for figure in (F.count, F.avg, F.var_pop, F.min, F.max)]
+    binned = points.groupBy(*_COUNTERS, F.floor(position * bins_per_unit)).agg(*figures, F.lit(False))
+    return binned.toDF(*_COUNTERS, "bin", *_BIN, "is_core").drop("bin")
 
 
-def _clip_histogram(bins: pd.DataFrame) -> pd.DataFrame:
-    progress = bins.iloc[0][["group", "point_count", "round_count"]].to_dict()
+def _clip(bins: pd.DataFrame, core_share: float) -> pd.DataFrame:
+    progress = bins.iloc[0][list(_COUNTERS)].to_dict()
     progress["point_count"] = progress["point_count"] or bins.points.sum()
     while True:
-        centres = bins.centre.clip(bins.low, bins.high)
-        centre = np.clip(np.average(centres, weights=bins.points), centres.min(), centres.max())
-        reach = DEVIATIONS * np.sqrt(np.average(bins.variance + (centres - centre) ** 2, weights=bins.points))
-        keep_from = max(centre - reach * _ON_THE_LIMIT, bins.low.min())
-        keep_to = min(centre + reach * _ON_THE_LIMIT, bins.high.max())
+        count, centre, variance, low, high = _merged(bins)
+        reach = DEVIATIONS * np.sqrt(variance)
+        keep_from, keep_to = max(centre - reach * _ON_THE_LIMIT, low), min(centre + reach * _ON_THE_LIMIT, high)
 
         loses_some = (bins.low < keep_from) | (bins.high > keep_to)
         loses_all = (bins.high < keep_from) | (bins.low > keep_to)
@@ -80,6 +95,29 @@ def _clip_histogram(bins: pd.DataFrame) -> pd.DataFrame:
             break
         bins = bins[~loses_all]
 
-    progress.update(kept_count=bins.points.sum(), centre=centre, lower_limit=centre - reach, upper_limit=centre + reach)
+    had_core = bins.is_core.any()
+    in_core = ~loses_some & (bins.is_core if had_core else _stays_inside(bins, core_share))
+    progress.update(kept_count=int(count), centre=centre, lower_limit=centre - reach, upper_limit=centre + reach)
     progress.update(is_stable=not loses_some.any(), keep_from=keep_from, keep_to=keep_to)
+    progress.update(core=_merged(bins[in_core]) if in_core.any() else None, new_core=in_core.any() != had_core)
     return pd.DataFrame([progress])
+
+
+def _merged(bins: pd.DataFrame) -> list[float]:
+    """The figures of one bin that holds the points of all these."""
+    centres = bins.centre.clip(bins.low, bins.high)
+    centre = np.clip(np.average(centres, weights=bins.points), centres.min(), centres.max())
+    variance = np.average(bins.variance + (centres - centre) ** 2, weights=bins.points)
+    return [float(figure) for figure in (bins.points.sum(), centre, variance, bins.low.min(), bins.high.max())]
+
+
+def _stays_inside(bins: pd.DataFrame, share: float) -> pd.Series:
+    """Which bins lie well within the final limits, if each bin is kept or discarded whole by its centre."""
+    kept = bins
+    while True:
+        _, centre, variance, _, _ = _merged(kept)
+        reach = DEVIATIONS * np.sqrt(variance)
+        stays = (kept.centre - centre).abs() <= reach
+        if stays.all() or not stays.any():
+            return (bins.low >= centre - share * reach) & (bins.high <= centre + share * reach)
+        kept = kept[stays]

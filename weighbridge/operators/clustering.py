@@ -1,8 +1,9 @@
 """K-means for seasonal profiles: twelve monthly shares that add up to one.
 
-One start of k-means often ends in a poor local optimum, and restarts over all rows are costly. So the profiles are
-first totalled into a bounded grid of similar shapes, the restarts run on the grid, and Lloyd's passes over all rows
-refine the best of them. The clusters don't depend on partitioning or chance.
+One start of k-means often ends in a poor local optimum, and restarts over all rows are costly. So, as in k-means||
+(Bahmani and others, 2012), a few passes draw candidates that lie far from those drawn before, the profiles are
+totalled by their nearest candidate, the restarts run on these totals, and Lloyd's passes over all rows refine the best
+of them. The draws come from hashes, so the clusters don't depend on partitioning or chance.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ RESTARTS = 12
 # The passes end when no more than this share of the profiles would still change its cluster.
 MAX_UNSETTLED = 0.005
 
-# A grid cell is a pattern of above-average months and one of these bands of distance from the flat profile.
-_BANDS = 16
+CANDIDATE_PASSES = 4
+CANDIDATES_PER_CLUSTER = 3
+
+# A squared distance up to this is only rounding.
+_SAME_PROFILE = 1e-24
 
 Centres = list[list[float]]
 
@@ -35,10 +39,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
         nearest = _nearest(means)
         moving = F.count_if(~nearest.eqNullSafe(_nearest(centres))).alias("moving")
         found = profiles.groupBy(nearest.alias("cluster_no")).agg(*_size_and_mean(), moving).collect()
-        if sum(cluster.moving for cluster in found) <= MAX_UNSETTLED * sum(cluster.size for cluster in found):
-            break
         moved = {cluster.cluster_no: cluster.mean for cluster in found}
-        centres, means = means, [moved.get(number, mean) for number, mean in enumerate(means)]
+        emptied = [number for number in range(len(means)) if number not in moved]
+        reseeded = dict(zip(emptied, _far_profiles(profiles, list(moved.values()), len(emptied)), strict=False))
+        is_settled = sum(cluster.moving for cluster in found) <= MAX_UNSETTLED * sum(cluster.size for cluster in found)
+        if is_settled and not reseeded:
+            break
+        centres, means = means, [(moved | reseeded).get(number, mean) for number, mean in enumerate(means)]
 
     distance = F.sqrt(F.get(_squared_distances(means), "cluster_no"))
     return profiles.withColumn("cluster_no", _nearest(centres)).withColumn("distance", distance)
@@ -60,11 +67,23 @@ def _nearest(centres: Centres) -> Column:
     return F.array_min(numbered)["number"]
 
 
+def _far_profiles(profiles: DataFrame, centres: Centres, count: int) -> Centres:
+    """Up to `count` different profiles, each drawn with a chance in proportion to its squared distance."""
+    if not count:
+        return []
+    distinct = profiles.groupBy("profile").count()
+    gap = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
+    uniform = (F.pmod(F.xxhash64("profile", F.lit(len(centres))), F.lit(2**52)) + 1) / 2**52
+    drawn = distinct.where(gap > _SAME_PROFILE).select("profile", (-F.log(uniform) / gap / F.col("count")).alias("lot"))
+    return [row.profile for row in drawn.orderBy("lot").take(count)]
+
+
 def _seed_centres(profiles: DataFrame, clusters: int) -> Centres:
-    """The best of several k-means runs on the grid, which has at most 2^12 * 16 cells."""
-    pattern = F.expr(" + ".join(f"IF(profile[{month}] * 12 > 1, {1 << month}, 0)" for month in MONTHS))
-    band = F.least(F.floor(-F.log2(_squared_distances([[1 / 12] * 12])[0])), F.lit(_BANDS - 1))
-    cells = sorted(profiles.groupBy(pattern.alias("pattern"), band.alias("band")).agg(*_size_and_mean()).collect())
+    """The best of several k-means runs on the totals around the candidates."""
+    candidates: Centres = []
+    for _ in range(CANDIDATE_PASSES):
+        candidates += _far_profiles(profiles, candidates, CANDIDATES_PER_CLUSTER * clusters)
+    cells = sorted(profiles.groupBy(_nearest(candidates).alias("candidate")).agg(*_size_and_mean()).collect())
     if not cells:
         return []
     points, weights = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], dtype=float)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
-from operator import add, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,6 @@ from weighbridge.sources.schemas import PATH
 
 LISTS = {"account": "account_list", "group_name": "group_list", "series": "series_list"}
 
-# Lists whose combinations outnumber their entries by more than this are matched one level after the other.
-MAX_COMBINATIONS_PER_ENTRY = 64
-
 
 def with_selection_key(filters: DataFrame, *settings: str) -> DataFrame:
     """Add `selection`, equal for filters that agree in their three lists and in the columns `settings`.
@@ -40,32 +36,30 @@ def cells_for_all_shapes(leaves: DataFrame, keys: Sequence[str], aggregates: Seq
     return leaves.groupingSets(subsets, *keys, *PATH).agg(F.grouping_id().cast("int").alias("shape"), *aggregates)
 
 
-def selected_cells(keyed_filters: DataFrame, cells: DataFrame, *settings: str) -> DataFrame:
+def selected_cells(keyed_filters: DataFrame, paths: DataFrame, cells: DataFrame, *settings: str) -> DataFrame:
     """For each distinct selection, with its `settings`, the cells that together hold exactly the rows it selects."""
+    return lookup(wanted_cells(keyed_filters, paths, *settings), cells, [*reversed(PATH), "shape"], "inner")
+
+
+def wanted_cells(keyed_filters: DataFrame, paths: DataFrame, *settings: str) -> DataFrame:
+    """The cells to look for, found by walking down the hierarchy.
+
+    A selection's series are only tried under those of its accounts and groups that occur together in `paths`. An
+    open level explodes to one null label, which is what the cells of that shape hold there.
+    """
     shape = reduce(lambda bits, name: bits * 2 + F.isnull(name).cast("int"), LISTS.values(), F.lit(0))
     selections = keyed_filters.select("selection", *settings, shape.alias("shape"), *LISTS.values()).distinct()
+    upper_levels = PATH[:2]
+    named = reduce(_per_label, upper_levels, selections).withColumn("upper_shape", F.shiftright("shape", 1))
+    groups = paths.select(*upper_levels).distinct()
+    existing = groups.cube(*upper_levels).agg(F.grouping_id().cast("int").alias("upper_shape"))
+    return _per_label(lookup(named, existing, existing.columns, "left_semi").drop("upper_shape"), "series")
+
+
+def _per_label(selections: DataFrame, level: str) -> DataFrame:
+    return selections.withColumn(level, F.explode_outer(LISTS[level])).drop(LISTS[level])
+
 
-    sizes = [F.greatest(F.size(name), F.lit(1)).cast("double") for name in LISTS.values()]
-    is_wide = reduce(mul, sizes) > reduce(add, sizes) * MAX_COMBINATIONS_PER_ENTRY
-    if keyed_filters.where(is_wide).isEmpty():
-        return _by_combination(selections, cells)
-    return _by_combination(selections.where(~is_wide), cells).unionByName(_by_level(selections.where(is_wide), cells))
-
-
-def _by_combination(selections: DataFrame, cells: DataFrame) -> DataFrame:
-    """An open level explodes to one null label, which is what the cells of that shape hold there."""
-    for level, listed in LISTS.items():
-        selections = selections.withColumn(level, F.explode_outer(listed)).drop(listed)
-    return lookup(selections, cells, [*reversed(PATH), "shape"], "inner")
-
-
-def _by_level(selections: DataFrame, cells: DataFrame) -> DataFrame:
-    """Fetch the cells that the finest list names, then keep those that the coarser lists name too."""
-    finest = selections.withColumn("label", F.explode(F.coalesce("series_list", "group_list"))).drop(*LISTS.values())
-    series_is_open = F.col("shape") % 2 == 1
-    labelled = cells.withColumn("label", F.when(series_is_open, F.col("group_name")).otherwise(F.col("series")))
-    matched = lookup(finest, labelled, ["shape", "label"], "inner").drop("label")
-    for level in ("group_name", "account"):
-        wanted = selections.select("selection", F.explode_outer(LISTS[level]).alias(level))
-        matched = lookup(matched, wanted, ["selection", level], "left_semi")
-    return matched
+def selects_year(year: Column) -> Column:
+    """Whether a selection's `year_list` has the year, or selects all years."""
+    return F.when(F.size("year_list") > 0, F.array_contains("year_list", year)).otherwise(True)

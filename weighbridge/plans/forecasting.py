@@ -27,9 +27,6 @@ RANGE_QUANTILES = {"low": 0.1, "middle": 0.5, "high": 0.9}
 # The rank of an estimated quantile is off by at most one in this many points.
 RANGE_ACCURACY = 1000
 
-# A series' learned bias is pulled towards none as if it had had this many months right on forecast.
-UNBIASED_MONTHS = 2
-
 # A month is missed if its error exceeds one in this many parts of the forecast.
 MISS_PARTS = 10
 RECENT_MONTHS = 6
@@ -114,21 +111,17 @@ def baseline_forecast(spark: SparkSession, sources: Sources, period: Period = DE
 def forecast_bias_correction(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """What would the forecasts have been without each series' habitual over- or underestimate?
 
-    One row per id and held-out month with a positive forecast. The factor is the trimean of actual over forecast,
-    which spikes can't move. A short history is trusted less, and without any the forecast stays as it is.
+    One row per id and held-out month with a positive forecast. The factor is the median of actual over forecast, which
+    spikes can't move and which takes a steady bias out in full. Without any history the forecast stays as it is.
     """
     is_held_out = F.col("month_start") >= period.prior_year().first
-    ratio, series = F.when(~is_held_out, F.col("ac") / F.col("fc")), Window.partitionBy("series_id")
-    learned = {"quartiles": F.percentile(ratio, [0.25, 0.5, 0.75]).over(series), "seen": F.count(ratio).over(series)}
-    quartiles, seen = F.col("quartiles"), F.col("seen")
-    trimean = (quartiles[0] + quartiles[1] * 2 + quartiles[2]) / 4
-    factor = (or_zero(trimean) * seen + UNBIASED_MONTHS) / (seen + UNBIASED_MONTHS)
+    factor = F.median(F.when(~is_held_out, F.col("ac") / F.col("fc"))).over(Window.partitionBy("series_id"))
     return (
         _months_through_held_out(spark, sources, period)
         .where(F.col("fc") > 0)
-        .withColumns(learned)
+        .withColumn("corrected_fc", F.col("fc") * F.coalesce(factor, F.lit(1.0)))
         .where(is_held_out)
-        .select("series_id", "month_start", "ac", "fc", (F.col("fc") * factor).alias("corrected_fc"))
+        .select("series_id", "month_start", "ac", "fc", "corrected_fc")
     )
 
 

@@ -97,7 +97,8 @@ def origin_imputation(spark: SparkSession, sources: Sources, period: Period = DE
     """How likely is each of this calendar year's deliveries to have come from inside the district?
 
     Lines without an origin fall out of the wet allocation. `probability` is the entity's in-district rate in earlier
-    years, pulled towards the overall rate, which is all that an unseen entity gets.
+    years, pulled towards the mean rate of all entities, which is all that an unseen one gets. In that mean each entity
+    counts once, since a large station says little about a small hauler.
     """
     origin = fold("origin")
     lines = read_table(spark, sources, "deliveries").select(
@@ -112,7 +113,8 @@ def origin_imputation(spark: SparkSession, sources: Sources, period: Period = DE
         .groupBy("entity_key")
         .agg(F.count("in_district").alias("known"), F.count_if("in_district").alias("inside"))
     )
-    overall = evidence.agg(_smoothed_rate(F.sum("inside"), F.sum("known"), F.lit(0.5))).scalar()
+    rate = F.try_divide("inside", "known")
+    overall = evidence.agg(_smoothed_rate(F.sum(rate), F.count(rate), F.lit(0.5))).scalar()
     probability = _smoothed_rate(F.col("inside"), F.col("known"), overall).alias("probability")
     scored = lookup(lines.where(is_recent), evidence, ["entity_key"])
     return scored.select("delivery_id", "received_at", "in_district", probability)

@@ -6,7 +6,7 @@ fiscal unless the viewer has chosen calendar years.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions import dates, labels
@@ -14,7 +14,7 @@ from weighbridge.functions.measures import is_actual, is_forecast, sole_value, s
 from weighbridge.inputs import read_ledger
 from weighbridge.operators.joins import lookup
 from weighbridge.operators.rollups import YEAR_TYPES, calendar_end, per_year_type, sums
-from weighbridge.operators.selections import cells_for_all_shapes, selected_cells, with_selection_key
+from weighbridge.operators.selections import cells_for_all_shapes, selected_cells, selects_year, with_selection_key
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, FISCAL, Period
 from weighbridge.sources.schemas import PATH
 from weighbridge.sources.tables import Sources, read_table
@@ -44,17 +44,17 @@ def filter_measures(spark: SparkSession, sources: Sources, period: Period = DEFA
     )
 
     year = F.when(F.col("year_type") == CALENDAR, F.col("cy")).otherwise(F.col("fy"))
-    in_years = _selects_year(year)
+    in_years = selects_year(year)
     shown = in_years & (F.isnull("chosen_scenario") | (F.col("chosen_scenario") == F.col("scenario")))
     completed = in_years & (year < per_year_type({year_type: period.year(year_type) for year_type in YEAR_TYPES}))
     measures = (
-        selected_cells(filters, cells, *settings)
+        selected_cells(filters, ledger, cells, *settings)
         .groupBy("selection")
         .agg(
             sum_where(shown).alias("total"),
             sum_where(is_actual() & in_years).alias("ac"),
             sum_where(is_forecast() & in_years).alias("fc"),
-            sum_where(is_actual() & F.col("has_next_year") & _selects_year(year + 1)).alias("py"),
+            sum_where(is_actual() & F.col("has_next_year") & selects_year(year + 1)).alias("py"),
             sum_where(is_actual() & completed).alias("ac_completed"),
             sum_where(is_forecast() & completed).alias("fc_completed"),
             F.max(F.when(is_actual() & shown, 1)).alias("any_actuals"),
@@ -78,7 +78,7 @@ def filter_titles(spark: SparkSession, sources: Sources) -> DataFrame:
     extremes = [F.struct(*[pick(F.struct(name))[name].alias(name) for name in seen]) for pick in (F.min, F.max)]
     cells = cells_for_all_shapes(paths, [], [F.array(*extremes).alias("extremes")])
     names = (
-        selected_cells(filters, cells)
+        selected_cells(filters, paths, cells)
         .select("selection", F.inline("extremes"))
         .groupBy("selection")
         .agg(*[F.coalesce(sole_value(name, SEVERAL), F.lit("")).alias(name) for name in seen])
@@ -101,7 +101,3 @@ def filter_titles(spark: SparkSession, sources: Sources) -> DataFrame:
             labels.history_subtitle("year_type").alias("history_title"),
         )
     )
-
-
-def _selects_year(year: Column) -> Column:
-    return F.when(F.size("year_list") > 0, F.array_contains("year_list", year)).otherwise(True)
