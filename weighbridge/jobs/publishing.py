@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,47 +32,56 @@ def model_refresh(
     period: Period = DEFAULT_PERIOD,
     refreshed_at: datetime | None = None,
     csv_folder: str | None = None,
+    compat: bool = False,
 ) -> DataFrame:
     """Publish a new star schema from CSV exports, holding back the rows that would break its key.
 
     Rows whose id is null or has several paths go to `quarantine` with their reason, and all others to `fact`. These
     two, `series`, `dates` and `refresh` become current together. `refreshed_at` is now unless given, and in UTC
-    unless it has a zone. The result totals the published fact per series, scenario and fiscal year.
+    unless it has a zone; `compat` stamps it by the legacy summer-time rule. The result totals the published fact per
+    series, scenario and fiscal year.
     """
     ledger = stage(read_csv_rows(spark, sources, csv_folder).select("file_id", "line_no", *LEDGER_COLUMNS), "ledger")
+    store = Store(spark, target)
+    publish_model(ledger, store, period, refreshed_at, compat)
+
+    model = published_model(store)
+    years = star.with_dates(model.fact, model.dates).groupBy("series_id", "scenario", "fy")
+    totals = star.with_series(years.agg(F.count("*").alias("fact_rows"), *sums("amount")), model.series)
+    return totals.select("series_id", "scenario", "fy", *PATH, "fact_rows", "amount")
+
+
+def publish_model(
+    ledger: DataFrame, store: Store, period: Period, refreshed_at: datetime | None = None, compat: bool = False
+) -> None:
+    """Split a stored ledger into the tables that `model_refresh` describes, and commit them together."""
     rejected = stage(unusable_ids(ledger), "rejected-ids")
     quarantine = lookup(ledger, rejected, ["series_id"], "inner").hint("rebalance")
     accepted = lookup(ledger, rejected, ["series_id"], "left_anti")
     fact = star.fact_table(accepted).withColumn("fiscal_year", dates.fiscal_year("entry_date"))
-    store = Store(spark, target)
 
     def write_fact_and_dates() -> None:
         store.write("fact", fact, partition_by=["fiscal_year"])
         store.write("dates", star.date_table(store.read("fact"), period))
 
     run_together(
-        spark,
+        store.spark,
         write_fact_and_dates,
         partial(store.write, "quarantine", quarantine),
         partial(store.write, "series", star.series_table(ledger)),
-        partial(store.write, "refresh", _refresh_stamp(spark, refreshed_at or datetime.now(UTC))),
+        partial(store.write, "refresh", _refresh_stamp(store.spark, refreshed_at or datetime.now(UTC), compat)),
     )
     store.commit(period=period.as_note())
 
-    model = published_model(store)
-    years = star.with_dates(model.fact, model.dates).groupBy("series_id", "scenario", "fy")
-    totals = star.with_series(years.agg(F.count("*").alias("fact_rows"), *sums("amount")), model.series)
-    return totals.select("series_id", "scenario", "fy", *PATH, "fact_rows", "amount")
-
 
-def published_model(store: Store, fiscal_years: range | None = None) -> star.StarModel:
-    """The star schema that `model_refresh` left in a store.
+def published_model(store: Store, fiscal_years: Collection[int] = ()) -> star.StarModel:
+    """The star schema that `publish_model` left in a store.
 
-    With `fiscal_years`, only their facts are read, and those of the year before for the prior-year measure.
+    With `fiscal_years`, only their facts are read, and those of the years before them for the prior-year measure.
     """
     fact = store.read("fact")
     if fiscal_years:
-        fact = fact.where(F.col("fiscal_year").between(min(fiscal_years) - 1, max(fiscal_years)))
+        fact = fact.where(F.col("fiscal_year").isin(*fiscal_years, *[year - 1 for year in fiscal_years]))
     return star.StarModel(star.fact_table(fact), store.read("series"), store.read("dates"))
 
 
@@ -100,15 +110,20 @@ def calendar_table(
     weekday_base: int = 0,
     running_workdays: bool = True,
     compat: bool = False,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Publish `calendar`: a row for each day of the ledger's years with every date attribute there is.
 
-    `CalendarOptions` explains the options. With `holidays` off, that table isn't read and `is_holiday` is null.
+    `first_day` and `last_day` set other bounds, and with both the ledger isn't read. `CalendarOptions` explains the
+    options. With `holidays` off, that table isn't read and `is_holiday` is null.
     """
+    given = {name: F.lit(day) for name, day in [("first_day", first_day), ("last_day", last_day)] if day}
+    bounds = (spark.range(1) if first_day and last_day else date_bounds(read_ledger(spark, sources))).withColumns(given)
     options = CalendarOptions(fiscal_start, weekday_base, running_workdays, compat)
     workdays = read_work_calendar(spark, sources) if holidays else None
     store = Store(spark, target)
-    store.write("calendar", full_calendar(date_bounds(read_ledger(spark, sources)), period.today, options, workdays))
+    store.write("calendar", full_calendar(bounds, period.today, options, workdays))
     store.commit(period=period.as_note())
     return store.read("calendar")
 
@@ -125,7 +140,7 @@ def report_cube_publish(spark: SparkSession, sources: Sources, target: str | Non
     return store.read("cube")
 
 
-def _refresh_stamp(spark: SparkSession, instant: datetime) -> DataFrame:
+def _refresh_stamp(spark: SparkSession, instant: datetime, compat: bool) -> DataFrame:
     utc = instant.astimezone(UTC).replace(tzinfo=None) if instant.tzinfo else instant
-    local = clock.local_time(F.lit(utc.isoformat()).cast("timestamp_ntz"))
+    local = (clock.legacy_local_time if compat else clock.local_time)(F.lit(utc.isoformat()).cast("timestamp_ntz"))
     return spark.range(1, numPartitions=1).select(*clock.stamp_columns(local))
