@@ -80,13 +80,13 @@ class _Lines:
         self.counts = np.diff(np.searchsorted(bounds, words.bounds))
         self.sizes = np.add.reduceat(word_bytes, firsts)
 
+        # A few imagined plain words keep a share in a very short line from looking extreme.
         def share_of_bytes(is_counted: np.ndarray) -> np.ndarray:
             places = np.flatnonzero(is_counted[words.data])
-            return np.diff(np.searchsorted(places, words.starts[firsts]), append=len(places)) / self.sizes
+            return np.diff(np.searchsorted(places, words.starts[firsts]), append=len(places)) / (self.sizes + 20)
 
         def share_of_words(is_counted: np.ndarray) -> np.ndarray:
-            """A few imagined plain words keep a share in a very short line from looking extreme."""
-            return np.add.reduceat(is_counted, firsts, dtype=np.int64) / (n_words + 2)
+            return np.add.reduceat(is_counted, firsts, dtype=np.int64) / (n_words + 4)
 
         # Sorting by line and word keeps each line's words in the line's own stretch.
         codes, lines = words.coded()[0].astype(np.uint64), owners_of(n_words).astype(np.uint64) << 32
@@ -117,10 +117,11 @@ def _repeats_previous(values: np.ndarray) -> np.ndarray:
 
 
 def _with_neighbours(shapes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A constant, a line's own features, and those of its neighbours. At either end the line is its own neighbour."""
+    """A constant, a line's own features, those of its neighbours, and whether it has to stand in for a missing one."""
     lines, bounds, owners = np.arange(len(shapes)), offsets_of(lengths), owners_of(lengths)
     before, after = np.maximum(lines - 1, bounds[owners]), np.minimum(lines + 1, bounds[owners + 1] - 1)
-    return np.column_stack([np.ones(len(shapes)), shapes, shapes[before], shapes[after]])
+    ends = [before == lines, after == lines]
+    return np.column_stack([np.ones(len(shapes)), shapes, shapes[before], shapes[after], *ends])
 
 
 def _examples(max_lines: int, batches: Batches) -> Batches:
