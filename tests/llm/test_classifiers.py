@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, labels, random_words, stored, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, edited, labels, random_words, stored, with_clashing_columns
 from tests.support import add_files, assert_same, rows_of
 from weighbridge.llm.crf import ChainField, fit_field
 from weighbridge.llm.factorization import FactorizationMachine, SparseRows
@@ -70,6 +70,17 @@ def test_pairs_of_terms_are_learnt_where_single_weights_fail(spark, random):
     assert accuracy(rank=0) < 0.7
 
 
+def test_a_much_copied_text_does_not_crowd_out_the_telling_terms(spark, random):
+    # A made-up slur, in a few texts of their own and in a large family of near copies.
+    copied = random_words(random, 300)
+    texts = {n: " ".join([*random_words(random, 30), *["grobnik"] * (n % 10 == 0)]) for n in range(400)}
+    texts |= {n: " ".join(["snarfle", *edited(random, copied, 2)]) for n in range(400, 600)}
+    truth = {doc_id: int(doc_id >= 400 or doc_id % 10 == 0) for doc_id in texts}
+    model = fit_toxicity(documents(spark, texts), labels(spark, truth), max_terms=100)
+    fresh = score_toxicity(documents(spark, {1: "you Grobniks!", 2: "you people"}), model)
+    assert [score >= 0.3 for _, score in rows_of(fresh, "doc_id", "score")] == [True, False]
+
+
 def test_a_documents_score_follows_the_share_of_its_good_lines(spark, sample):
     texts, quality = stored(sample, "documents", "doc_id", "text"), stored(sample, "labels", "doc_id", "quality")
     prose = [line for n, good in quality.items() for line in texts[n].split("\n") if good and 400 < len(line) < 440]

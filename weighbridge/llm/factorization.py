@@ -16,8 +16,6 @@ from weighbridge.llm.crf import sigmoid
 _STEPS = 150
 _LEARNING_RATE = 0.25
 _FACTOR_RATE = 0.05
-# A vector costs more than a weight, so that pairs only explain what single features cannot.
-_FACTOR_PENALTY = 4
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.95
 
 
@@ -66,7 +64,7 @@ def fit_machine(data: SparseRows, labels: np.ndarray, penalties: np.ndarray, ran
     descents = [
         _ShrinkingAdam(bias, _LEARNING_RATE, np.zeros(1)),
         _ShrinkingAdam(weights, _LEARNING_RATE, penalties),
-        _ShrinkingAdam(factors, _FACTOR_RATE, _FACTOR_PENALTY * penalties),
+        _ShrinkingAdam(factors, _FACTOR_RATE, penalties),
     ]
     for step in range(_STEPS):
         probabilities, sums = FactorizationMachine(bias.item(), weights[0], factors).forward(data)

@@ -17,10 +17,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.llm.arrays import list_lengths, lists_of, owners_of
+from weighbridge.llm.arrays import list_lengths, lists_of, offsets_of, owners_of, ranges
 from weighbridge.llm.batches import Batches, batch_column, map_batches
 from weighbridge.llm.corpus import labelled_sample
 from weighbridge.llm.factorization import FactorizationMachine, SparseRows, fit_machine
@@ -29,7 +29,10 @@ from weighbridge.sources.scratch import workspace
 
 _PREFIX_BYTES = (3, 4, 5, 6, 7)
 _SUFFIX_BYTES = (5,)
-_PENALTY = 1.0
+_PENALTY = 2.5
+
+# Training documents count as near copies if they agree in the least hash of their word runs of any of these lengths.
+_COPY_TEST_WORDS = (4, 5, 6)
 
 _IS_WORD_BYTE = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 
@@ -52,18 +55,19 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_documents` documents whose `label` is 1 for toxic or 0.
 
-    The `max_terms` terms that are most associated with the label become features, as far as they occur at most
-    `max_entries` times in all. `rank` is the length of a term's vector; 0 gives a plain linear model. Without labelled
-    documents, every text scores 0.1.
+    Of near copies with the same label only the first is used. The `max_terms` terms that are most associated with the
+    label become features, as far as they occur at most `max_entries` times in all. `rank` is the length of a term's
+    vector; 0 gives a plain linear model. Without labelled documents, every text scores 0.1.
     """
     with workspace(documents.sparkSession) as keep:
         sample = keep(labelled_sample(documents, labels, max_documents), "sample")
+        sample = sample.join(F.broadcast(keep(_originals(sample), "originals")), "doc_id")
         terms, penalties = _telling_terms(sample, max_terms, max_entries)
         schema = "doc_id bigint, label int, features array<int>, values array<double>"
         examples = map_batches(sample, partial(_examples, terms), schema).toArrow().sort_by("doc_id")
     features, values = (examples[name].combine_chunks().flatten().to_numpy() for name in ("features", "values"))
     rows = SparseRows(len(examples), owners_of(list_lengths(examples["features"])), features.astype(np.intp), values)
-    return ToxicityModel(terms, fit_machine(rows, examples["label"].to_numpy(), np.append(penalties, _PENALTY), rank))
+    return ToxicityModel(terms, fit_machine(rows, examples["label"].to_numpy(), np.append(penalties, 1), rank))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -75,24 +79,42 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     return pa.array(model.machine.probabilities(_Terms(texts).rows(model.terms)))
 
 
+def _originals(sample: DataFrame) -> DataFrame:
+    """The ids without an earlier near copy. A much-copied toxic text would make all its words look toxic."""
+    hashed = sample.withColumn("least", batch_column(sample, _least_hashes, "array<bigint>", "text")).drop("text")
+    families = [Window.partitionBy("label", F.col("least")[place]) for place in range(len(_COPY_TEST_WORDS))]
+    first = F.least(*[F.min("doc_id").over(family) for family in families])
+    return hashed.withColumn("first", first).where("doc_id = first").select("doc_id")
+
+
+def _least_hashes(texts: pa.Array) -> pa.ListArray:
+    words, least = Words(texts), np.zeros((len(texts), len(_COPY_TEST_WORDS)), np.int64)
+    has_words = words.counts > 0
+    for place, length in enumerate(_COPY_TEST_WORDS):
+        n_runs = np.maximum(words.counts[has_words] - length + 1, 1)
+        hashes = words.gram_hashes(length)[ranges(words.bounds[:-1][has_words], n_runs)]
+        least[has_words, place] = np.minimum.reduceat(hashes.view(np.int64), offsets_of(n_runs)[:-1])
+    return lists_of(least.ravel(), np.full(len(texts), len(_COPY_TEST_WORDS)))
+
+
 def _telling_terms(sample: DataFrame, max_terms: int, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the largest chi-squared, and penalties that are the smaller the more a term shifts the odds."""
+    """The terms whose toxic count lies the most standard deviations from chance, and penalties that fall with those."""
     n_documents, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    surplus = F.col("n_toxic") - F.col("n_documents") * n_toxic / max(n_documents, 1)
+    having, rate = F.col("n_documents"), (n_toxic + 0.5) / (n_documents + 1)
+    variance = having * (1 - having / (n_documents + 1)) * rate * (1 - rate)
     terms = (
         map_batches(sample, _count_terms, "term bigint, n_documents bigint, n_toxic bigint")
         .groupBy("term")
         .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_toxic").alias("n_toxic"))
-        .where("n_documents > 1")
-        .orderBy(F.desc(surplus * surplus / F.col("n_documents") / (n_documents + 1 - F.col("n_documents"))), "term")
+        .where(having > 1)
+        .select("term", having, (F.abs(F.col("n_toxic") - having * rate) / F.sqrt(variance)).alias("deviations"))
+        .orderBy(F.desc("deviations"), "term")
         .limit(max_terms)
         .toArrow()
     )
-    hashes, having, toxic = (column.to_numpy() for column in terms.columns)
-    rate = (n_toxic + 1) / (n_documents + 2)
-    shifts = np.abs(np.log((toxic + 2 * rate) / (having - toxic + 2 * (1 - rate)) * (1 - rate) / rate))
-    fits = np.cumsum(having) <= max_entries
-    return hashes[fits], _PENALTY / (0.5 + shifts[fits])
+    hashes, entries, deviations = (column.to_numpy() for column in terms.columns)
+    fits = np.cumsum(entries) <= max_entries
+    return hashes[fits], _PENALTY / (1 + deviations[fits])
 
 
 class _Terms:
