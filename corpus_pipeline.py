@@ -46,10 +46,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and whether decoding them gives its text back."""
-    vocabulary = tokenizer_file(TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), round_trips)
+    encoded = bpe.encode_checked(docs.select("doc_id", "text"), tokenizer_file(TOKENIZER))
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "round_trips")
 
 
 STAGES = [

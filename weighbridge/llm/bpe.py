@@ -46,8 +46,22 @@ def decode(rows: DataFrame, tokenizer: str | Path) -> DataFrame:
 
     Null and unknown ids are skipped, and bytes that are not UTF-8 become the replacement character.
     """
-    spell = partial(_decode, pa.array([*Vocabulary(tokenizer).spellings, b""], pa.binary()))
-    return rows.withColumn("decoded", batch_column(rows, spell, "string", "token_ids"))
+    return rows.withColumn("decoded", batch_column(rows, _decoder(Vocabulary(tokenizer)), "string", "token_ids"))
+
+
+def encode_checked(documents: DataFrame, tokenizer: str | Path) -> DataFrame:
+    """Like `encode`, and add whether the ids decode to the text again, as `round_trips`. One task does both."""
+    vocabulary = Vocabulary(tokenizer)
+    encoder, spell = Encoder(vocabulary), _decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        token_ids = encoder.encode(texts)
+        round_trips = pc.equal(spell(token_ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([token_ids, round_trips], ["token_ids", "round_trips"])
+
+    both = batch_column(documents, there_and_back, "token_ids array<int>, round_trips boolean", "text")
+    encoded = documents.withColumn("token_ids", both)
+    return encoded.withColumns({name: encoded["token_ids"][name] for name in ("token_ids", "round_trips")})
 
 
 class Vocabulary:
@@ -186,6 +200,10 @@ def _byte_alphabet() -> dict[int, int]:
     return {byte: byte for byte in visible} | dict(enumerate(others, start=256))
 
 
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.StringArray]:
+    return partial(_decode, pa.array([*vocabulary.spellings, b""], pa.binary()))
+
+
 def _decode(spellings: pa.BinaryArray, token_ids: pa.ListArray) -> pa.StringArray:
     unknown = len(spellings) - 1
     ids = token_ids.flatten().fill_null(unknown).to_numpy()
