@@ -76,7 +76,10 @@ class _GroupedPrefixJoin:
         return _labelled(self._members, connected_components(links)).select("set_key", "component_id")
 
     def _all_postings(self) -> DataFrame:
-        """A row per group and shingle of its prefix. `rest` counts the set's shingles from that one on."""
+        """A row per group and shingle of its prefix. `rest` counts the set's shingles from that one on.
+
+        A mixed group, whose members are different sets, has no `sketch`.
+        """
         groups = self._candidates.groupBy("group_key").agg(
             *[F.first(name).alias(name) for name in ("size", "n_shared", "prefix")],
             F.when(F.min("set_key") == F.max("set_key"), F.first("sketch")).alias("sketch"),
@@ -86,7 +89,7 @@ class _GroupedPrefixJoin:
         return placed.select("shingle", "group_key", "size", "n_shared", "sketch", rest)
 
     def _contested(self, postings: DataFrame) -> DataFrame:
-        """The postings whose shingle another group has too, and that leave room to match the smallest of those.
+        """The postings whose shingle several sets have in their prefix, and that leave room to match the smallest.
 
         A shingle's `leaders` are a group with the fewest rarer shingles, and a random one.
         """
@@ -94,11 +97,12 @@ class _GroupedPrefixJoin:
         central = F.min_by("group_key", F.struct(F.col("size") - F.col("rest"), lot))
         shingles = postings.groupBy("shingle").agg(
             F.count("*").alias("n_groups"),
+            F.bool_or(F.isnull("sketch")).alias("has_mixed_group"),
             F.min("size").alias("least_size"),
             F.array(central, F.min_by("group_key", lot)).alias("leaders"),
         )
         return (
-            postings.join(self._keep(shingles.where("n_groups > 1"), "shingles"), "shingle")
+            postings.join(self._keep(shingles.where("n_groups > 1 OR has_mixed_group"), "shingles"), "shingle")
             .where(self._suffices(F.col("rest"), F.col("size") + F.col("least_size")))
             .select(*postings.columns, "n_groups", F.array_contains("leaders", F.col("group_key")).alias("leads"))
         )
@@ -181,7 +185,7 @@ class _GroupedPrefixJoin:
 def _least_difference() -> Column:
     """How many shingles at least are in only one of the groups `a` and `b`.
 
-    Each bit in which their sketches differ needs one. A group of different sets has no sketch.
+    Each bit in which their sketches differ needs one.
     """
     first, second = F.col("a.sketch"), F.col("b.sketch")
     differing = sum(F.bit_count(first[word].bitwiseXOR(second[word])) for word in range(SKETCH_WORDS))
