@@ -105,7 +105,9 @@ def _factors(documents: DataFrame, window: int, max_segments_per_anchor: int) ->
             .agg(F.sort_array(F.collect_list(F.struct("start", "n_windows", "anchor", is_crowded))).alias("segments")),
             "wanted",
         )
-        routed = map_batches(texts.join(wanted, "doc_id"), partial(_route, window), _SEGMENTS)
+        # What a task sends on depends on the order of its rows, and a task that is run again must send the same.
+        in_order = texts.join(wanted, "doc_id").sortWithinPartitions("doc_id")
+        routed = map_batches(in_order, partial(_route, window), _SEGMENTS)
         blocks = routed.repartition("key").sortWithinPartitions("key", "doc_id", "start")
         return stage(map_batches(blocks, partial(_parse_blocks, window), _FACTORS), "factors")
 
