@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, random_words, stored, with_clashing_columns
 from tests.support import rows_of
-from weighbridge.llm.decontamination import OverlapRule, contamination_report, drop_contaminated
+from weighbridge.llm.decontamination import OverlapRule, contamination_report, drop_contaminated, find_overlaps
 from weighbridge.llm.queries import benchmark_contamination
 
 # A question made up for these tests.
@@ -68,6 +68,12 @@ def test_case_punctuation_and_odd_rows(spark):
     assert rows_of(kept, "doc_id", "text") == list(enumerate(ODD_TEXTS, start=10))
 
 
+def test_overlaps_say_where_they_lie(spark):
+    text = f"see also {QUESTION.replace('old', 'new').replace('pass', 'go')}"
+    overlaps = find_overlaps(documents(spark, {1: text}), benchmark(spark, {7: QUESTION}))
+    assert rows_of(overlaps) == [(1, 7, start, start + 13) for start in (2, 3, 4, 5)]
+
+
 def test_empty_tables(spark):
     assert rows_of(contamination_report(documents(spark, {1: QUESTION}), benchmark(spark, {}))) == [(1, False, 0, 0)]
     assert rows_of(contamination_report(documents(spark, {}), benchmark(spark, {1: QUESTION}))) == []

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import least_linked, with_clashing_columns
+from tests.llm.support import least_linked, stored, with_clashing_columns
 from tests.support import rows_of
 from weighbridge.llm.embeddings import embedding_clusters
 from weighbridge.llm.quantisation import fit_index, unit_length
+from weighbridge.llm.queries import similar_embeddings
 
 
 @pytest.fixture
@@ -78,3 +79,9 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_no_vectors(spark):
     assert embedding_clusters(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).isEmpty()
+
+
+def test_the_sample_equals_brute_force(spark, sample):
+    vectors = stored(sample, "embeddings", "vec_id", "embedding")
+    expected = dict(zip(vectors, is_linked(np.array([*vectors.values()])).sum(axis=1), strict=True))
+    assert dict(rows_of(similar_embeddings(spark, sample), "vec_id", "n_links")) == expected

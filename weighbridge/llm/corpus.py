@@ -19,10 +19,14 @@ COLUMNS = {
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """`folder/TABLE.parquet` with all its columns, the known ones in their declared types."""
+    """`folder/TABLE.parquet` with all its columns, the known ones in their declared types.
+
+    The operators expect text to be UTF-8, so any other bytes become the replacement character.
+    """
     rows = spark.read.parquet(locate(folder, table))
     known = {name: kind for name, kind in COLUMNS[table].items() if name in rows.columns}
-    return rows.withColumns({name: rows[name].cast(kind) for name, kind in known.items()})
+    typed = rows.withColumns({name: rows[name].cast(kind) for name, kind in known.items()})
+    return typed.withColumns({name: F.make_valid_utf8(name) for name, kind in known.items() if kind == "string"})
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:

@@ -5,7 +5,8 @@ replaced (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of the benchmark are j
 the words around each hit are then compared one by one.
 
 Words are runs of letters and digits, or single Chinese and Japanese characters, in lower case. Null and empty texts
-overlap with nothing. Documents count once per id, as in `one_per_id`; benchmark rows count whatever their id.
+overlap with nothing. Documents count once per id, as in `one_per_id`; benchmark rows count whatever their id. A
+passage that several items share, such as an instruction, is indexed once and credited to the least of them.
 """
 
 from __future__ import annotations
@@ -86,11 +87,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
     return documents.join(contaminated, documents["doc_id"] == contaminated["doc_id"], "anti")
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
-    """Per verified hit, the words `start` to before `end` of `doc_id` that overlap with `item_id`.
+def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
+    """A row per window: the words from `start` to before `end` of `doc_id` overlap with `item_id`."""
+    return _overlaps(one_per_id(documents), benchmark, rule, MAX_BROADCAST_SEEDS)
 
-    A passage that several items share, such as an instruction, is indexed once and credited to the least of them.
-    """
+
+def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
     passages = stage(
         _seeds(benchmark, "item_id", rule)
         .withColumn("length", F.least(F.size("words") - rule.margin, F.lit(rule.window)))

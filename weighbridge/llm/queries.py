@@ -97,6 +97,20 @@ def quality_scores(spark: SparkSession, sources: str) -> DataFrame:
     return _predictions(score_quality(_texts(spark, sources), quality_model(spark, sources)), in_fold(3, 1), 0.5)
 
 
+QUERIES = (
+    benchmark_contamination,
+    chat_transcripts,
+    token_counts,
+    repeated_passages,
+    similar_documents,
+    url_verdicts,
+    token_round_trip,
+    similar_embeddings,
+    toxicity_scores,
+    quality_scores,
+)
+
+
 def quality_model(spark: SparkSession, sources: str) -> ChainField:
     """The quality classifier as learnt from the folder's labelled documents that are not held out."""
     return fit_quality(_texts(spark, sources), _labels(spark, sources, "quality").where(~in_fold(3, 1)))

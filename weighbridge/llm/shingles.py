@@ -49,6 +49,7 @@ def shingle_profiles(documents: DataFrame, n_words: int, threshold: Fraction, pa
     pack = F.pmod(F.xxhash64("doc_id"), F.lit(n_packs)).alias("pack")
 
     def packs() -> DataFrame:
+        """Each use needs columns of its own. Spark still shuffles the texts only once."""
         return documents.select(pack, F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
 
     requests = packs().groupBy("pack").applyInArrow(lambda rows: _requests(rows, n_words, n_packs), _REQUESTS)

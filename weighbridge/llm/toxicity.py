@@ -124,7 +124,7 @@ class _Terms:
         words = Words(pc.utf8_lower(texts), _is_word_byte)
         codes, distinct = words.coded()
         self.n_words = words.counts
-        self.owners, self.codes = np.divmod(_distinct(words.owners() << 32 | codes)[0], 1 << 32)
+        self.owners, self.codes, _ = _distinct_pairs(words.owners(), codes)
         self.hashes = _term_hashes(distinct)
 
     def rows(self, terms: np.ndarray) -> SparseRows:
@@ -132,18 +132,21 @@ class _Terms:
         known = pc.index_in(self.hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(self.hashes.shape)
         pairs = np.flatnonzero((known >= 0).any(axis=1)[self.codes])
         features = known[self.codes[pairs]]
-        entries, counts = _distinct((self.owners[pairs, None] << 32 | features)[features >= 0])
+        owners = np.repeat(self.owners[pairs], (features >= 0).sum(axis=1))
+        owners, features, counts = _distinct_pairs(owners, features[features >= 0])
         n_texts = len(self.n_words)
         return SparseRows(
             n_texts,
-            np.append(entries >> 32, np.arange(n_texts)),
-            np.append(entries % (1 << 32), np.full(n_texts, len(terms))),
+            np.append(owners, np.arange(n_texts)),
+            np.append(features, np.full(n_texts, len(terms))),
             np.append(np.log2(1 + counts), np.log10(np.clip(self.n_words, 30, 30_000) / 30)),
         )
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two 32-bit numbers, and how often each occurs."""
+    pairs, counts = np.unique(firsts << 32 | seconds, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _is_word_byte(data: np.ndarray) -> np.ndarray:
@@ -173,7 +176,7 @@ def _count_terms(batches: Batches) -> Batches:
         found = _Terms(batch["text"])
         coded = pa.array(found.hashes.ravel()).dictionary_encode()
         terms, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(found.hashes.shape)
-        owners, numbers = np.divmod(_distinct(found.owners[:, None] << 32 | numbers[found.codes])[0], 1 << 32)
+        owners, numbers, _ = _distinct_pairs(found.owners[:, None], numbers[found.codes])
         toxic = numbers[batch["label"].to_numpy()[owners] == 1]
         counts = [np.bincount(counted, minlength=len(terms)) for counted in (numbers, toxic)]
         yield pa.record_batch([terms, *counts], ["term", "n_documents", "n_toxic"]).filter(terms != 0)
