@@ -124,8 +124,9 @@ def report_cube(ledger: DataFrame) -> DataFrame:
     """
     measures = [*sums("ac", "fc", "py"), F.max("any_actuals").alias("any_actuals")]
     entries = scenario_columns(ledger, *PATH, dates.month_start("entry_date").alias("month_start"))
-    leaves = with_prior_year(entries, "month_start", calendar_end(ledger))
-    months = by_level(leaves, ["month_start"], measures)
+    leaves = with_prior_year(entries, "month_start", calendar_end(ledger)).groupBy(*PATH, "month_start").agg(*measures)
+    parents = by_level(leaves, ["month_start"], measures, depths=(1, 2))
+    months = leaves.withColumn("depth", F.lit(3)).unionByName(parents, allowMissingColumns=True)
     # A member's months are brought together before they are doubled for the two year types.
     years = (
         under_year_types(months.repartition(*PATH), "month_start")
