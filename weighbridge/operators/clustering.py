@@ -71,17 +71,18 @@ def _far_profiles(profiles: DataFrame, centres: Centres, count: int) -> Centres:
     """Up to `count` different profiles, each drawn with a chance in proportion to its squared distance."""
     if not count:
         return []
-    distinct = profiles.groupBy("profile").count()
     gap = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-    uniform = (F.pmod(F.xxhash64("profile", F.lit(len(centres))), F.lit(2**52)) + 1) / 2**52
-    drawn = distinct.where(gap > _SAME_PROFILE).select("profile", (-F.log(uniform) / gap / F.col("count")).alias("lot"))
-    return [row.profile for row in drawn.orderBy("lot").take(count)]
+    uniform = (F.pmod(F.xxhash64(*profiles.columns, F.lit(len(centres))), F.lit(2**52)) + 1) / 2**52
+    measured = profiles.select("profile", gap.alias("gap"), uniform.alias("uniform"))
+    lots = measured.withColumn("lot", F.try_divide(-F.log("uniform"), "gap"))
+    drawn = lots.orderBy(F.asc_nulls_last("lot")).take(count)
+    return [list(profile) for profile in dict.fromkeys(tuple(row.profile) for row in drawn if row.gap > _SAME_PROFILE)]
 
 
 def _seed_centres(profiles: DataFrame, clusters: int) -> Centres:
     """The best of several k-means runs on the totals around the candidates."""
     candidates: Centres = []
-    for _ in range(CANDIDATE_PASSES):
+    for _ in range(max(CANDIDATE_PASSES, clusters)):
         candidates += _far_profiles(profiles, candidates, CANDIDATES_PER_CLUSTER * clusters)
     cells = sorted(profiles.groupBy(_nearest(candidates).alias("candidate")).agg(*_size_and_mean()).collect())
     if not cells:
