@@ -53,7 +53,9 @@ class WorkCalendar:
 
     def _running_counts(self) -> DataFrame:
         """For each year from the first holiday on, the weekdays lost in earlier years and through each of its days."""
-        year, in_order = F.col("holiday_year"), Window.partitionBy(F.col("holiday_year") > 0).orderBy("holiday_year")
+        year = F.col("holiday_year")
+        # The at most 9,999 years form a single window. Naming a key spares Spark's warning about unbounded ones.
+        in_order = Window.partitionBy(year > 0).orderBy(year)
         until_next = F.sequence(year, F.lead(year, default=_BEYOND + 1).over(in_order) - 1)
         years = self._years.withColumns({"lost": F.sum(F.size("lost_days")).over(in_order), "span": until_next})
         is_own = F.col("counted_year") == year

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
@@ -70,8 +70,11 @@ class FileSystem:
     def _claim(self, draft: JavaObject, path: str) -> None:
         """A local rename would replace a rival's file, but a hard link can't. HDFS refuses the rename by itself."""
         if self._hadoop.getUri().getScheme() == "file":
-            os.link(*[self._hadoop.makeQualified(end).toUri().getPath() for end in (draft, self._path(path))])
-        elif self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+            # Where the link fails, either the path is taken or the file system has no links.
+            with suppress(OSError):
+                os.link(*[self._hadoop.makeQualified(end).toUri().getPath() for end in (draft, self._path(path))])
+                return
+        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
     def unused_path(self, prefix: str) -> str:
