@@ -40,7 +40,7 @@ def plain_sql(query: Query) -> str | None:
     It lies in the `sql` folder beside the query's module and reads the input tables by name. The statements favour
     clarity over speed; the tests hold the queries to them.
     """
-    statement = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    statement = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return expand_sql(statement.read_text("utf-8")) if statement.is_file() else None
 
 
