@@ -32,16 +32,16 @@ from weighbridge.llm.arrays import list_lengths, lists_of, offsets_of, owners_of
 from weighbridge.llm.batches import Batches, batch_column, map_batches
 from weighbridge.llm.corpus import one_per_id
 from weighbridge.llm.words import Words, cut_bytes
-from weighbridge.sources.scratch import stage, workspace
+from weighbridge.sources.scratch import Stage, stage, workspace
 
 WINDOW = 20
 MAX_SEGMENTS_PER_ANCHOR = 1_000
 
 _MAX_REMEMBERED_SEGMENTS = 100_000
 _FACTOR_COLUMNS = ("doc_id", "start", "length", "source_doc_id", "source_start")
-_SEGMENT_COLUMNS = {"key": pa.int64(), **dict.fromkeys(_FACTOR_COLUMNS, pa.int64()), "words": pa.binary()}
+_ROUTED_COLUMNS = {"key": pa.int64(), **dict.fromkeys(_FACTOR_COLUMNS, pa.int64()), "words": pa.binary()}
 _FACTORS = ", ".join(f"{name} bigint" for name in _FACTOR_COLUMNS)
-_SEGMENTS = f"key bigint, {_FACTORS}, words binary"
+_ROUTED = f"key bigint, {_FACTORS}, words binary"
 _REMOVAL = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -71,14 +71,16 @@ def repeated_factors(
     The `length` words from `start` of `doc_id` are those from `source_start` of `source_doc_id`. Factors overlap, and
     together they cover exactly the words that `remove_repeats` cuts.
     """
-    return _factors(one_per_id(documents), window, max_segments_per_anchor)
+    with workspace(documents.sparkSession) as keep:
+        return stage(_factors(one_per_id(documents), window, max_segments_per_anchor, keep), "factors")
 
 
 def _with_removals(documents: DataFrame, window: int, max_segments_per_anchor: int) -> DataFrame:
     """Each document as the struct `row`, whatever its columns are called, beside its `removal`."""
     documents = one_per_id(documents)
-    factors = _factors(documents, window, max_segments_per_anchor)
-    spans = stage(factors.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans")), "spans")
+    with workspace(documents.sparkSession) as keep:
+        by_document = _factors(documents, window, max_segments_per_anchor, keep).groupBy("doc_id")
+        spans = stage(by_document.agg(F.collect_list(F.struct("start", "length")).alias("spans")), "spans")
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
     return rows.select("row", batch_column(rows, _cut, _REMOVAL, "row.text", "spans").alias("removal"))
 
@@ -90,26 +92,26 @@ def _updated_rows(cut: DataFrame, *names: str) -> DataFrame:
     return cut.select(row.alias("row")).select("row.*")
 
 
-def _factors(documents: DataFrame, window: int, max_segments_per_anchor: int) -> DataFrame:
+def _factors(documents: DataFrame, window: int, max_segments_per_anchor: int, keep: Stage) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    with workspace(documents.sparkSession) as keep:
+    wanted = _repeated_segments(texts, window, max_segments_per_anchor, keep)
+    # What a task sends on depends on the order of its rows, and a task that is run again must send the same.
+    routed = map_batches(texts.join(wanted, "doc_id").sortWithinPartitions("doc_id"), partial(_route, window), _ROUTED)
+    blocks = routed.repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    return map_batches(blocks, partial(_parse_blocks, window), _FACTORS)
+
+
+def _repeated_segments(texts: DataFrame, window: int, max_segments_per_anchor: int, keep: Stage) -> DataFrame:
+    """Each document's `segments` whose anchor occurs more than once. The table of all segments is gone afterwards."""
+    with workspace(texts.sparkSession) as keep_briefly:
         schema = "anchor bigint, doc_id bigint, start bigint, n_windows bigint"
-        segments = keep(map_batches(texts, partial(_find_segments, window), schema), "segments")
-        repeated = keep(segments.groupBy("anchor").count().where("count > 1"), "anchors")
+        segments = keep_briefly(map_batches(texts, partial(_find_segments, window), schema), "segments")
+        repeated = keep_briefly(segments.groupBy("anchor").count().where("count > 1"), "anchors")
         is_crowded = (F.col("count") > max_segments_per_anchor).alias("is_crowded")
-        wanted = keep(
-            segments.join(repeated, "anchor")
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "n_windows", "anchor", is_crowded))).alias("segments")),
-            "wanted",
-        )
-        # What a task sends on depends on the order of its rows, and a task that is run again must send the same.
-        in_order = texts.join(wanted, "doc_id").sortWithinPartitions("doc_id")
-        routed = map_batches(in_order, partial(_route, window), _SEGMENTS)
-        blocks = routed.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-        return stage(map_batches(blocks, partial(_parse_blocks, window), _FACTORS), "factors")
+        listed = F.sort_array(F.collect_list(F.struct("start", "n_windows", "anchor", is_crowded)))
+        return keep(segments.join(repeated, "anchor").groupBy("doc_id").agg(listed.alias("segments")), "wanted")
 
 
 def _find_segments(window: int, batches: Batches) -> Batches:
@@ -155,7 +157,7 @@ def _route(window: int, batches: Batches) -> Batches:
                 met[text] = (doc_id, start)
                 key = xxhash.xxh3_64_intdigest(text) >> 1 if anchor is None else anchor
                 rows.append((key, doc_id, start, length, None, None, text))
-        yield pa.record_batch(list(zip(*rows, strict=True)), pa.schema(_SEGMENT_COLUMNS))
+        yield pa.record_batch(list(zip(*rows, strict=True)), pa.schema(_ROUTED_COLUMNS))
         if len(met) > _MAX_REMEMBERED_SEGMENTS:
             met.clear()
 
@@ -184,7 +186,7 @@ def _segment_texts(batch: pa.RecordBatch, window: int) -> zip:
 
 def _parse_blocks(window: int, batches: Batches) -> Batches:
     """A block is one batch, behind those segments of its first key that brought new windows in earlier batches."""
-    carried = pa.RecordBatch.from_pylist([], pa.schema(_SEGMENT_COLUMNS))
+    carried = pa.RecordBatch.from_pylist([], pa.schema(_ROUTED_COLUMNS))
     for batch in batches:
         is_segment = batch["words"].is_valid()
         yield batch.filter(pc.invert(is_segment)).select(_FACTOR_COLUMNS)
