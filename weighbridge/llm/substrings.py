@@ -18,7 +18,9 @@ Words are runs of anything but ASCII white space. A null text has none. Document
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -146,23 +148,46 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _route(window: int, batches: Batches) -> Batches:
-    """Each segment's `words` under the `key` of its block, or at once as a factor if the task has met it earlier."""
+    """Each segment's `words` under the `key` of its block, or at once as a factor if the task has met it earlier.
+
+    A factor that the next one continues is extended instead, so a much-copied passage costs one row per copy.
+    """
     met: dict[bytes, tuple[int, int]] = {}
     for batch in batches:
-        rows = []
+        rows: list[_Routed] = []
         for anchor, doc_id, start, length, text in _segment_texts(batch, window):
-            if (source := met.get(text)) and source < (doc_id, start):
-                rows.append((doc_id, doc_id, start, length, *source, None))
-            else:
+            if not (source := met.get(text)) or source > (doc_id, start):
                 met[text] = (doc_id, start)
                 key = xxhash.xxh3_64_intdigest(text) >> 1 if anchor is None else anchor
-                rows.append((key, doc_id, start, length, None, None, text))
+                rows.append(_Routed(key, doc_id, start, length, None, None, text))
+            elif rows and rows[-1].is_continued_by(doc_id, start, source):
+                rows[-1] = rows[-1]._replace(length=start + length - rows[-1].start)
+            else:
+                rows.append(_Routed(doc_id, doc_id, start, length, *source, None))
         yield pa.record_batch(list(zip(*rows, strict=True)), pa.schema(_ROUTED_COLUMNS))
         if len(met) > _MAX_REMEMBERED_SEGMENTS:
             met.clear()
 
 
-def _segment_texts(batch: pa.RecordBatch, window: int) -> zip:
+class _Routed(NamedTuple):
+    """A segment with its `words`, or a factor with its source."""
+
+    key: int
+    doc_id: int
+    start: int
+    length: int
+    source_doc_id: int | None
+    source_start: int | None
+    words: bytes | None
+
+    def is_continued_by(self, doc_id: int, start: int, source: tuple[int, int]) -> bool:
+        """Whether a factor from that start of that document has the same source as this one where they meet."""
+        step = start - self.start
+        is_inside = self.words is None and doc_id == self.doc_id and step <= self.length
+        return is_inside and source == (self.source_doc_id, self.source_start + step)
+
+
+def _segment_texts(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int | None, int, int, int, bytes]]:
     """Anchor, document, start, length and text. A crowded segment comes as its single windows, without an anchor."""
     words = Words(batch["text"])
     starts, n_windows, anchors, is_crowded = (np.asarray(field) for field in batch["segments"].flatten().flatten())
