@@ -54,10 +54,11 @@ def test_factors_point_to_equal_earlier_words(spark, tangled):
     assert min(factor[2] for factor in factors) == 20 < max(factor[2] for factor in factors)
 
 
-def test_a_passage_in_every_document_costs_about_one_factor_each(spark, random):
-    passage = random_words(random, 80)
+@pytest.mark.parametrize(("period", "most_factors"), [(80, 1.2), (2, 3.2)])
+def test_a_passage_in_every_document_costs_few_factors_each(spark, random, period, most_factors):
+    passage = random_words(random, period) * (80 // period)
     texts = {n: " ".join(random_words(random, 30) + passage + random_words(random, 30)) for n in range(1500)}
-    assert len(texts) - 1 <= repeated_factors(documents(spark, texts)).count() < 1.2 * len(texts)
+    assert len(texts) - 1 <= repeated_factors(documents(spark, texts)).count() < most_factors * len(texts)
 
 
 def test_what_stays_keeps_its_layout_and_columns(spark):

@@ -150,14 +150,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _route(window: int, batches: Batches) -> Batches:
     """Each segment's `words` under the `key` of its block, or at once as a factor if the task has met it earlier.
 
-    A factor that the next one continues is extended instead, so a much-copied passage costs one row per copy.
+    The documents come in order of their ids. A factor points to the latest earlier copy, and is extended if the next
+    one continues it, so a much-copied passage or a run of the same few words costs one row each time.
     """
     met: dict[bytes, tuple[int, int]] = {}
     for batch in batches:
         rows: list[_Routed] = []
         for anchor, doc_id, start, length, text in _segment_texts(batch, window):
-            if not (source := met.get(text)) or source > (doc_id, start):
-                met[text] = (doc_id, start)
+            source, met[text] = met.get(text), (doc_id, start)
+            if source is None:
                 key = xxhash.xxh3_64_intdigest(text) >> 1 if anchor is None else anchor
                 rows.append(_Routed(key, doc_id, start, length, None, None, text))
             elif rows and rows[-1].is_continued_by(doc_id, start, source):
