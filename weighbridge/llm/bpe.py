@@ -2,8 +2,8 @@
 
 Dropping the last token of a BPE encoding leaves the encoding of the remaining bytes. So the whole state of a prefix
 is its last token: the one token that ends the prefix and would not be merged across with the last token of what
-precedes it (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). Each task walks the trie of its new
-words depth first and finds that token once per node, however many words share the node. Nothing is shuffled.
+precedes it (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). Each task inserts its new words into a
+trie, walks it depth first and finds that token once per node, however many words share the node. Nothing is shuffled.
 
 Both directions return one row per input row. A null text or list of ids counts as empty.
 """
@@ -137,7 +137,7 @@ class Encoder:
         new = {piece for piece in pieces.distinct if piece not in encoded}
         compounds = {piece: self._words(piece) for piece in new if not piece.removeprefix(b" ").decode().isalpha()}
         words = new.difference(compounds).union(*compounds.values())
-        encoded.update(self._walk_trie([word for word in words if word not in encoded]))
+        encoded.update(self._walk(_Trie(word for word in words if word not in encoded)))
         encoded.update({piece: b"".join(map(encoded.get, parts)) for piece, parts in compounds.items()})
 
         packed = list(map(encoded.get, pieces.distinct))
@@ -156,16 +156,15 @@ class Encoder:
                 words += [text[start:end].encode() for _, (start, end) in self._splitter.pre_tokenize_str(text)]
         return words
 
-    def _walk_trie(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    def _walk(self, trie: _Trie) -> Iterator[tuple[bytes, bytes]]:
         """Each word with its packed ids.
 
-        In sorted order the words are the depth-first walk of their trie, so only the path to the current node is
-        held: for each depth the last token of that prefix, and the depth at which that token starts.
+        The states along the path to the current node are handed down to its children: for each depth the last token
+        of that prefix, and the depth at which that token starts.
         """
         token_of, stay_apart = self._vocabulary.by_spelling.get, self._stay_apart
-        last, starts, previous = [_GIVEN], [0], b""
-        for word in sorted(words):
-            shared = _shared_length(previous, word)
+        last, starts = [_GIVEN], [0]
+        for word, shared in trie.depth_first():
             del last[shared + 1 :], starts[shared + 1 :]
             start = starts[shared]
             for depth in range(shared + 1, len(word) + 1):
@@ -180,17 +179,39 @@ class Encoder:
                 tokens.append(last[depth])
                 depth = starts[depth]
             yield word, tokens[::-1].tobytes()
-            previous = word
 
     @cached_property
     def _stay_apart(self) -> Callable[[int, int], bool]:
         return lru_cache(MAX_REMEMBERED // 4)(self._vocabulary.stay_apart)
 
 
-def _shared_length(first: bytes, second: bytes) -> int:
-    length = min(len(first), len(second))
-    differing_bits = (int.from_bytes(first[:length]) ^ int.from_bytes(second[:length])).bit_length()
-    return length - (differing_bits + 7) // 8
+class _Trie:
+    """A node maps each next byte to a child. Where only one word goes on, the child is that word itself."""
+
+    def __init__(self, words: Iterable[bytes]) -> None:
+        self._root: dict = {}
+        for word in words:
+            self.insert(word)
+
+    def insert(self, word: bytes) -> None:
+        """Add a word. One that ends at an inner node hangs there under the empty byte string."""
+        node, depth = self._root, 1
+        while (child := node.setdefault(word[depth - 1 : depth], word)) != word:
+            if isinstance(child, bytes):
+                child = node[word[depth - 1 : depth]] = {child[depth : depth + 1]: child}
+            node, depth = child, depth + 1
+
+    def depth_first(self) -> Iterator[tuple[bytes, int]]:
+        """Each word, with the depth to which the walk went back up on its way from the word before."""
+        pending, fork = [(0, child) for child in self._root.values()], 0
+        while pending:
+            parent_depth, node = pending.pop()
+            fork = min(fork, parent_depth)
+            if isinstance(node, bytes):
+                yield node, fork
+                fork = parent_depth
+            else:
+                pending += [(parent_depth + 1, child) for child in node.values()]
 
 
 def _byte_alphabet() -> dict[int, int]:
