@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.llm.arrays import list_lengths, lists_of, offsets_of, owners_of, ranges
@@ -81,10 +81,16 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 
 def _originals(sample: DataFrame) -> DataFrame:
     """The ids without an earlier near copy. A much-copied toxic text would make all its words look toxic."""
-    hashed = sample.withColumn("least", batch_column(sample, _least_hashes, "array<bigint>", "text")).drop("text")
-    families = [Window.partitionBy("label", F.col("least")[place]) for place in range(len(_COPY_TEST_WORDS))]
-    first = F.least(*[F.min("doc_id").over(family) for family in families])
-    return hashed.withColumn("first", first).where("doc_id = first").select("doc_id")
+    return (
+        sample.withColumn("least", batch_column(sample, _least_hashes, "array<bigint>", "text"))
+        .select("doc_id", "label", F.posexplode("least").alias("test", "hash"))
+        .groupBy("label", "test", "hash")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") == len(_COPY_TEST_WORDS))
+        .select("doc_id")
+    )
 
 
 def _least_hashes(texts: pa.Array) -> pa.ListArray:
