@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.labels import rank_by_list
 from weighbridge.operators.ranking import with_running_totals
-from weighbridge.sources.scratch import stage
+from weighbridge.sources.scratch import stage, workspace
 
 TURNS_PER_PART = 2_000
 
@@ -53,12 +53,14 @@ def format_conversations(
     """
     turns = _normalised(turns)
     keys = ["conv_id", *_TURN_ORDER]
-    numbered = with_running_totals(turns.select(*keys).distinct(), ["conv_id"], _TURN_ORDER, position=F.lit(1))
-    prefixes = stage(_with_prefix_hashes(numbered), "prefixes")
-
     part = ((F.col("position") - 1) / turns_per_part).cast("int").alias("part")
-    later_parts = stage(prefixes.where(F.col("position") > turns_per_part).select(*keys, part), "later-parts")
-    kept_parts = _maximal(prefixes).select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies")
+    with workspace(turns.sparkSession) as keep:
+        numbered = with_running_totals(turns.select(*keys).distinct(), ["conv_id"], _TURN_ORDER, position=F.lit(1))
+        prefixes = keep(_with_prefix_hashes(numbered), "prefixes")
+        later_parts = stage(prefixes.where(F.col("position") > turns_per_part).select(*keys, part), "later-parts")
+        maximal = stage(_maximal(prefixes).drop(*_HASHES), "maximal")
+
+    kept_parts = maximal.select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies")
     return (
         turns.join(later_parts, keys, "left")
         .fillna(0, "part")
