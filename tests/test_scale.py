@@ -10,16 +10,17 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import frames
+from tests.support import assert_same, frames, rows_of
 from weighbridge import Store
 from weighbridge.catalog import all_queries
 from weighbridge.inputs import build_ledger, read_csv_rows, read_ledger
-from weighbridge.operators.joins import with_group_totals
+from weighbridge.operators.joins import salted_join, with_group_totals
 from weighbridge.operators.selections import wanted_cells, with_selection_key
 from weighbridge.operators.upsert import merge_deliveries
 from weighbridge.operators.views import report_cube
 from weighbridge.period import DEFAULT_PERIOD
 from weighbridge.plans import audit, entities, intake, monitoring, variance
+from weighbridge.session import session_setting
 from weighbridge.sources.tables import read_table
 
 # HotSpot interprets methods of more bytes than this instead of compiling them.
@@ -112,6 +113,15 @@ def test_a_group_with_a_third_of_the_rows_is_split_when_it_gets_its_total(large)
     assert "skew=true" in final_plan(with_totals.agg(F.sum(F.col("id") / F.col("size"))))
 
 
+def test_a_salted_join_deals_a_hot_key_out_and_loses_no_row(large):
+    rows = large.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS team")
+    teams = large.range(900).selectExpr("id AS team", "string(id) AS name")
+    joined = salted_join(rows, teams, ["team"], spread_by="id")
+    assert_same(joined, rows.join(teams, "team"))
+    with session_setting(large, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 5_000
+
+
 def test_long_selections_look_only_under_the_groups_that_they_name_and_that_exist(spark):
     paths = spark.range(20_000).selectExpr("'A' AS account", "string(id) AS group_name")
     accounts, series = ["A", *map(str, range(30))], [f"series {number}" for number in range(20)]

@@ -76,6 +76,16 @@ def test_writes_show_together_and_only_after_the_commit(spark, tmp_path):
     assert after.superseded_folders(keep_versions=5) == []
 
 
+def test_appended_rows_join_the_earlier_files_with_the_commit(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.append("numbers", spark.range(2))
+    store.commit()
+    store.append("numbers", spark.range(1, 3))
+    before = Store(spark, str(tmp_path))
+    assert (rows_of(before.read("numbers")), rows_of(store.read("numbers"))) == ([(0,), (1,)], [(0,), (1,), (1,), (2,)])
+    assert set(before.folders("numbers")) < set(store.folders("numbers"))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.write("numbers", spark.range(3))

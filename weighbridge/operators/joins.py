@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import named
+from weighbridge.session import shuffle_partitions
+from weighbridge.sources.scratch import stage
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,6 +22,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join in which no key gives one task much more than its share of `rows`, which are read twice.
+
+    The rows of a hot key are dealt out by a hash of the column `spread_by`, and its few rows of `table` are repeated.
+    Unlike Spark's own handling of skew, this depends on no setting and no threshold of size.
+    """
+    sizes, n_tasks = rows.groupBy(*keys).count(), shuffle_partitions(rows.sparkSession)
+    shares = F.floor(F.col("count") * n_tasks / sizes.agg(F.sum("count")).scalar())
+    # A key that fills two tasks or more is hot, so there are fewer hot keys than tasks.
+    hot = F.broadcast(stage(sizes.select(*keys, shares.alias("n_salts")).where("n_salts > 1"), "hot-keys"))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts))
+    repeated = table.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.drop("n_salts").join(repeated.drop("n_salts"), [*keys, "salt"]).drop("salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Give every row aggregates of its group. Unlike a window, this never brings a whole group into one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*named(totals)), keys)

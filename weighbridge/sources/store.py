@@ -69,6 +69,11 @@ class Store:
         """Replace a whole table."""
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": self._save(table, rows, partition_by)}
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table without partitions, or start it. Its earlier files stay as they are."""
+        earlier = self._tables[table]["folders"] if table in self else []
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": earlier + self._save(table, rows, ())}
+
     def write_files(self, table: str, write: Callable[[str], None]) -> str:
         """Replace a table of another format than Parquet: `write` fills the new folder, which is returned."""
         folder = self._new_folder(table)
