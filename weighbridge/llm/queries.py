@@ -12,8 +12,11 @@ from weighbridge.llm.crf import ChainField
 from weighbridge.llm.decontamination import contamination_report
 from weighbridge.llm.embeddings import embedding_clusters
 from weighbridge.llm.jaccard import jaccard_clusters
+from weighbridge.llm.lines import drop_common_lines
 from weighbridge.llm.pieces import tokenizer_file
+from weighbridge.llm.prefix_trie import PrefixTrie, prefix_trie, with_ending_digests
 from weighbridge.llm.quality import fit_quality, score_quality
+from weighbridge.llm.search import LexicalIndex
 from weighbridge.llm.substrings import remove_repeats
 from weighbridge.llm.token_counts import count_tokens
 from weighbridge.llm.toxicity import fit_toxicity, score_toxicity
@@ -97,6 +100,25 @@ def quality_scores(spark: SparkSession, sources: str) -> DataFrame:
     return _predictions(score_quality(_texts(spark, sources), quality_model(spark, sources)), in_fold(3, 1), 0.5)
 
 
+def repeated_lines(spark: SparkSession, sources: str, index: str | None = None) -> DataFrame:
+    """What is left of each document once the lines that ten or more documents have are dropped?
+
+    With an `index`, the documents join those that earlier runs have put there, and all of them count.
+    """
+    cut = drop_common_lines(_texts(spark, sources), min_documents=10, root=index)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, sources: str) -> DataFrame:
+    """Which conversations begin alike, and how many words does computing each shared beginning once save?"""
+    return prefix_report(prefix_trie(read_corpus_table(spark, sources, "conversations")))
+
+
+def benchmark_search(spark: SparkSession, sources: str) -> DataFrame:
+    """Which ten documents match each benchmark item best, by BM25?"""
+    return LexicalIndex.build(_texts(spark, sources)).search(read_corpus_table(spark, sources, "benchmark"), k=10)
+
+
 QUERIES = (
     benchmark_contamination,
     chat_transcripts,
@@ -108,9 +130,18 @@ QUERIES = (
     similar_embeddings,
     toxicity_scores,
     quality_scores,
+    repeated_lines,
+    conversation_prefixes,
+    benchmark_search,
 )
 
 
+def prefix_report(trie: PrefixTrie) -> DataFrame:
+    """One row per node of a trie, with its counts and a digest of the ids of the conversations that end there."""
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return with_ending_digests(trie).select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
 def quality_model(spark: SparkSession, sources: str) -> ChainField:
     """The quality classifier as learnt from the folder's labelled documents that are not held out."""
     return fit_quality(_texts(spark, sources), _labels(spark, sources, "quality").where(~in_fold(3, 1)))
