@@ -7,8 +7,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frames, rows_of
+from tests.support import assert_same, frames, overlay, rows_of, run_sql
+from weighbridge.catalog import all_queries, plain_sql
 from weighbridge.inputs import build_ledger, read_forecast_entries, read_rules, read_source_rows
+from weighbridge.operators import rules as rule_books
 from weighbridge.operators.actuals import dated_deliveries
 from weighbridge.period import DEFAULT_PERIOD, Span
 from weighbridge.plans.audit import actuals_lineage
@@ -18,6 +20,12 @@ from weighbridge.sources.tables import read_table
 RECEIVED = datetime(2021, 1, 5)
 
 
+@pytest.fixture(params=["compiled", "indexed"])
+def either_way(request, monkeypatch):
+    """Match rules first by testing them all and then through the index, however few they are."""
+    monkeypatch.setattr(rule_books, "MAX_COMPILED_RULES", {"compiled": 10**6, "indexed": -1}[request.param])
+
+
 def delivery(number, material, entity, year=2020, month=12):
     return number, year, month, material, entity, "In-district", 1.0, RECEIVED
 
@@ -35,6 +43,7 @@ def placed(spark, sample, deliveries=(), fees=()):
     return rows_of(actuals_lineage(spark, sources), "row_id", "series_id", "group_name", "series")
 
 
+@pytest.mark.usefixtures("either_way")
 def test_a_delivery_feeds_every_account_that_keeps_it(spark, sample):
     deliveries = [
         delivery(1, "wet msw", "METRO SOUTH "),
@@ -52,6 +61,7 @@ def test_a_delivery_feeds_every_account_that_keeps_it(spark, sample):
     ]
 
 
+@pytest.mark.usefixtures("either_way")
 def test_id_and_labels_are_decided_separately(spark, sample):
     fees = [
         fee(1, "Full ET", "Metro Central", "Other Revenue Wastes"),
@@ -71,6 +81,7 @@ def test_id_and_labels_are_decided_separately(spark, sample):
     ]
 
 
+@pytest.mark.usefixtures("either_way")
 def test_rule_text_is_never_interpreted(spark):
     texts = ["it's", "back\\slash", "${env:HOME}", "{0}", "a%b_", "ΟΔΟΣ", "İ", "') OR true --"]
     rules = [rule(-1, "keep"), *[rule(number, "series", text, entity=text) for number, text in enumerate(texts)]]
@@ -79,6 +90,7 @@ def test_rule_text_is_never_interpreted(spark):
     assert rows_of(lineage, "row_id", "series") == list(enumerate([*texts, None]))
 
 
+@pytest.mark.usefixtures("either_way")
 def test_the_lowest_matching_id_wins_among_hundreds_of_rules(spark):
     rules = [rule(500, "keep"), *[rule(n, "series_id", f"S{n}", entity=f"%{'x' * (200 - n)}") for n in range(200)]]
     fees = [fee(length, "any", "x" * length, None) for length in range(201)]
@@ -93,6 +105,36 @@ def test_more_than_ten_thousand_rules(spark):
     assert rows_of(lineage, "row_id", "series_id") == [(0, "S0"), (6_300, "S6300"), (9_999, "S9999"), (10_000, None)]
 
 
+@pytest.mark.usefixtures("either_way")
+def test_conditions_on_several_columns_do_not_run_into_each_other(spark):
+    pairs = [("a:1:b", "c"), ("a", "b:1:c"), ("%😀", "%"), ("", "%%"), ("%xy", "")]
+    rules = [rule(n, "series_id", f"S{n}", entity=entity, revenue_type=kind) for n, (entity, kind) in enumerate(pairs)]
+    values = [("a:1:b", "c"), ("a", "b:1:c"), ("é😀", ""), (" ", "5%"), ("XY", ""), ("😀", None), ("y", ""), ("", "")]
+    fees = [fee(number, "any", *pair) for number, pair in enumerate(values)]
+    lineage = actuals_lineage(spark, frames(spark, series_rules=[rule(-1, "keep"), *rules], fees=fees, deliveries=[]))
+    assert rows_of(lineage, "row_id", "id_rule") == list(enumerate([0, 1, 2, 3, 4, None, None, None]))
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize(
+    "name", ["actuals_lineage", "ledger_nightly", "ledger_reconciliation", "rule_change_impact", "rule_coverage"]
+)
+def test_indexed_rules_give_the_same_answers(request, spark, monkeypatch, name, tables):
+    monkeypatch.setattr(rule_books, "MAX_COMPILED_RULES", -1)
+    query, folder = all_queries()[name], request.getfixturevalue(tables)
+    assert_same(query(spark, folder), run_sql(folder, plain_sql(query)))
+
+
+def test_the_plan_has_the_same_steps_for_any_number_of_indexed_rules(spark, awkward):
+    def n_calls(n_accounts):
+        own = [(rule(-1 - n, "keep", entity=f"hauler {n}"), rule(n, "series_id", "S")) for n in range(n_accounts)]
+        rules = [one | {"account": f"A{n}"} for n, both in enumerate(own) for one in both]
+        lineage = actuals_lineage(spark, overlay(awkward, **frames(spark, series_rules=rules)))
+        return lineage._jdf.queryExecution().optimizedPlan().toString().count("(")
+
+    assert n_calls(200) == n_calls(5_000)
+
+
 @pytest.mark.parametrize(
     ("span", "expected"),
     [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column
@@ -25,3 +26,8 @@ def sql_text(value: str | None) -> str:
     if value is None:
         return "CAST(NULL AS STRING)"
     return f"'{value}'" if re.fullmatch(r"[\w ]*", value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def sql_constant(value: list, kind: str) -> str:
+    """A SQL constant of an array type. However large, it is one node of the plan, decoded once by the optimiser."""
+    return f"from_json({sql_text(json.dumps(value, separators=(',', ':')))}, '{kind}')"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.dates import month_key, within
-from weighbridge.operators.rules import CONDITION_COLUMNS, RuleBook
+from weighbridge.operators.rule_matching import CONDITION_COLUMNS
+from weighbridge.operators.rules import RuleBook
 from weighbridge.period import Span, shift_month
 from weighbridge.sources.schemas import MEMBER
 
@@ -35,13 +37,18 @@ def dated_deliveries(deliveries: DataFrame, span: Span) -> DataFrame:
     return deliveries.where(_reported_within(span)).withColumn("month_start", row_date("deliveries"))
 
 
-def source_rows(tables: Mapping[str, DataFrame], span: Span | None = None) -> DataFrame:
+def source_rows(tables: Mapping[str, DataFrame], span: Span | None = None, more: Sequence[str] = ()) -> DataFrame:
     """The rows of deliveries, fees or both, optionally only those dated within a span.
 
     The columns are `source_table`, `row_id`, `entry_date`, `quantity`, `received_at` and all that rules can test,
-    null where a table lacks them. Dates are never truncated.
+    null where a table lacks them, and `more` columns that all tables have. Dates are never truncated.
     """
-    return reduce(DataFrame.unionByName, [_common_shape(table, rows, span) for table, rows in tables.items()])
+    return reduce(DataFrame.unionByName, [_common_shape(table, rows, span, more) for table, rows in tables.items()])
+
+
+def due_day(not_before: date) -> Column:
+    """The first day whose ledger has a source row: it has been received by then, and its month has closed."""
+    return F.greatest(F.greatest(F.col("received_at").cast("date"), F.last_day("entry_date")) + 1, F.lit(not_before))
 
 
 def actual_totals(
@@ -59,7 +66,7 @@ def add_up(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     return totals.groupBy(*keys).agg(F.sum("amount").alias("amount"), F.sum("source_rows").alias("source_rows"), *more)
 
 
-def _common_shape(table: str, rows: DataFrame, span: Span | None) -> DataFrame:
+def _common_shape(table: str, rows: DataFrame, span: Span | None, more: Sequence[str]) -> DataFrame:
     row_id, quantity = ACTUAL_SOURCES[table]
     if span:
         rows = rows.where(_reported_within(span) if table == "deliveries" else within(row_date(table), span))
@@ -71,6 +78,7 @@ def _common_shape(table: str, rows: DataFrame, span: Span | None) -> DataFrame:
         f"{quantity} AS quantity",
         "received_at",
         *tested,
+        *more,
     )
 
 

@@ -5,42 +5,27 @@ A rule matches a row of its source table if all its conditions hold, ignoring ca
 matches. The id and the two labels are then decided separately, each by the first matching rule, so an unforeseen
 row can get no id, or labels that don't fit its id.
 
-The rules become part of the plan, so no row is ever joined to them. A row's *signature* is the set of rules that it
-matches, one bit each in order of trial; a decision is then the lowest bit among that decision's rules. Nested CASE
-expressions would say the same, but outgrow the method size that the JVM compiles. Rows with equal signatures are
-placed alike, so they can be totalled first and only the few totals placed.
+No row is ever joined to the rules. Its *signature* settles which of them it matches, and is found by testing them all
+or, where there are many, through an index. Rows with equal signatures are placed alike, so they can be totalled first
+and only the few totals placed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions import bitsets
 from weighbridge.functions.columns import ColumnOrName
-from weighbridge.functions.text import fold, sql_text
+from weighbridge.functions.text import fold, sql_constant, sql_text
+from weighbridge.operators.rule_matching import CONDITION_COLUMNS, DECISIONS, CompiledRules, IndexedRules, Matcher, Rule
 
-CONDITION_COLUMNS = ("material", "entity", "origin", "revenue_type", "rate_type")
-KEEP = "keep"
-DECISIONS = ("series_id", "group_name", "series")
 OWN_REVENUE_TYPE = "=revenue_type"
 
-
-@dataclass(frozen=True)
-class Rule:
-    """One rule, with the folded text of each condition that it has."""
-
-    rule_id: int
-    account: str
-    source_table: str
-    decides: str
-    conditions: Mapping[str, str]
-    outcome: str | None
+# The tests of more rules may outgrow what the JVM compiles, so those are indexed. The answers are the same.
+MAX_COMPILED_RULES = 126
 
 
 class RuleBook:
@@ -50,8 +35,9 @@ class RuleBook:
         self.rules = sorted(rules, key=lambda rule: (rule.source_table, rule.rule_id))
         self.accounts = sorted({rule.account for rule in self.rules})
         self.source_tables = sorted({rule.source_table for rule in self.rules})
-        self._matched = bitsets.BitColumns("matched", len(self.rules))
-        self.signature_columns = [*self._matched.ranges, "own_label"]
+        self._matcher: Matcher = (IndexedRules if len(self.rules) > MAX_COMPILED_RULES else CompiledRules)(self.rules)
+        self._signature = self._matcher.signature()
+        self.signature_columns = [*self._signature, "own_label"]
 
     @classmethod
     def from_table(cls, series_rules: DataFrame) -> RuleBook:
@@ -87,9 +73,9 @@ class RuleBook:
 
     def place(self, totals: DataFrame) -> DataFrame:
         """Like `classify`, for totals. Several totals can share a leaf, so they must be added up once more."""
-        outcomes = _array([sql_text(rule.outcome) for rule in self.rules], "STRING")
-        winners = [f"{self._matched.least_common(f'{name}_rules')} AS {name}_rule" for name in DECISIONS]
-        decided = self._per_keeping_account(totals).selectExpr("*", f"{outcomes} AS outcomes", *winners)
+        outcomes = sql_constant([rule.outcome for rule in self.rules], "ARRAY<STRING>")
+        winners = [f"{self._matcher.winner(name)} AS {name}_rule" for name in DECISIONS]
+        decided = self._matcher.per_account(totals).selectExpr("*", f"{outcomes} AS outcomes", *winners)
         return decided.selectExpr(
             *[name for name in totals.columns if name not in self.signature_columns],
             "account",
@@ -99,76 +85,25 @@ class RuleBook:
 
     def matches(self, totals: DataFrame) -> DataFrame:
         """Each total once per matching `rule_id` of the accounts that keep its rows."""
-        matching = f"filter({self._rule_ids()}, (id, place) -> {self._matched.is_common('all_rules', 'place')})"
-        return self._per_keeping_account(totals).selectExpr(*totals.columns, f"explode({matching}) AS rule_id")
+        rule_ids = f"transform({self._matcher.matching()}, place -> {self._rule_ids()}[place])"
+        return self._matcher.per_account(totals).selectExpr(*totals.columns, f"explode({rule_ids}) AS rule_id")
 
     def account_count(self) -> Column:
         """For totals: how many accounts keep their rows."""
-        keeps = self._matched.intersects("candidate.keep_rules")
-        return F.expr(f"size(filter({self._rules_by_account()}, candidate -> {keeps}))")
+        return F.expr(self._matcher.account_count())
 
     def _sign(self, rows: DataFrame) -> DataFrame:
         """Add the signature. It includes the row's revenue type only where a matching rule would hand that on."""
-        words = [f"{self._matching(places)} AS {name}" for name, places in self._matched.ranges.items()]
-        needs_label = self._matched.intersects(self._rules_with(outcome=OWN_REVENUE_TYPE))
+        handing_on = [place for place, rule in enumerate(self.rules) if rule.outcome == OWN_REVENUE_TYPE]
         return (
             rows.withColumns({f"folded_{name}": fold(name) for name in CONDITION_COLUMNS})
-            .selectExpr(*rows.columns, *words)
-            .selectExpr("*", f"IF({needs_label}, rtrim(revenue_type), NULL) AS own_label")
-        )
-
-    def _matching(self, places: range) -> str:
-        """Those of some rules that are for the row's table and that all its columns let through."""
-        matching = bitsets.word([])
-        for table in self.source_tables:
-            if own := [place for place in places if self.rules[place].source_table == table]:
-                passed = " & ".join(self._let_through(column, own) for column in CONDITION_COLUMNS)
-                matching = f"IF(source_table = {sql_text(table)}, {passed}, {matching})"
-        return matching
-
-    def _let_through(self, column: str, places: Sequence[int]) -> str:
-        """Those of some rules that don't test the column or whose test it passes. Equal tests are made once."""
-        by_test = defaultdict(list)
-        for place in places:
-            by_test[_test(column, self.rules[place].conditions.get(column))].append(place)
-        passed = [f"IF({test}, {bitsets.word(sharing)}, {bitsets.word([])})" for test, sharing in by_test.items()]
-        return f"({' | '.join(passed)})"
-
-    def _per_keeping_account(self, signed: DataFrame) -> DataFrame:
-        candidates = signed.selectExpr("*", f"inline({self._rules_by_account()})")
-        return candidates.where(self._matched.intersects("keep_rules"))
-
-    def _rules_by_account(self) -> str:
-        """A constant with each account's name, the set of all its rules and the set for each kind of rule."""
-        kinds, accounts = (KEEP, *DECISIONS), []
-        for account in self.accounts:
-            by_kind = [self._rules_with(account=account, decides=kind) for kind in kinds]
-            accounts.append(f"({sql_text(account)}, {self._rules_with(account=account)}, {', '.join(by_kind)})")
-        fields = ", ".join(f"{kind}_rules: ARRAY<BIGINT>" for kind in ("all", *kinds))
-        return _array(accounts, f"STRUCT<account: STRING, {fields}>")
-
-    def _rules_with(self, **wanted: str) -> str:
-        return self._matched.constant(
-            place
-            for place, rule in enumerate(self.rules)
-            if all(getattr(rule, name) == value for name, value in wanted.items())
+            .selectExpr(*rows.columns, *[f"{value} AS {name}" for name, value in self._signature.items()])
+            .selectExpr("*", f"IF({self._matcher.may_match(handing_on)}, rtrim(revenue_type), NULL) AS own_label")
         )
 
     def _rule_ids(self) -> str:
-        return _array([f"{rule.rule_id}L" for rule in self.rules], "BIGINT")
-
-
-def _test(column: str, condition: str | None) -> str:
-    if condition is None:
-        return "true"
-    if condition.startswith("%"):
-        return f"endswith(folded_{column}, {sql_text(condition[1:])})"
-    return f"folded_{column} = {sql_text(condition)}"
+        return sql_constant([rule.rule_id for rule in self.rules], "ARRAY<BIGINT>")
 
 
 def _label(outcome: str) -> str:
     return f"IF({outcome} = {sql_text(OWN_REVENUE_TYPE)}, own_label, {outcome})"
-
-
-def _array(elements: Iterable[str], kind: str) -> str:
-    return f"CAST(array({', '.join(elements)}) AS ARRAY<{kind}>)"

@@ -12,7 +12,8 @@ from weighbridge.functions.measures import AMOUNT_DECIMALS, sum_where
 from weighbridge.functions.text import fold
 from weighbridge.inputs import read_forecast_entries, read_rules, read_source_rows
 from weighbridge.operators.rollups import sums
-from weighbridge.operators.rules import DECISIONS, RuleBook
+from weighbridge.operators.rule_matching import DECISIONS
+from weighbridge.operators.rules import RuleBook
 from weighbridge.period import DEFAULT_PERIOD, Period, Span, shift_month
 from weighbridge.sources.scratch import stage
 from weighbridge.sources.tables import Sources
