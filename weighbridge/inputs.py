@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.operators.actuals import ACTUAL_SOURCES, source_rows
+from weighbridge.operators.calendar import whole_years
 from weighbridge.operators.ledger import actual_entries, forecast_entries
 from weighbridge.operators.rules import RuleBook
 from weighbridge.operators.workdays import WorkCalendar
 from weighbridge.period import Period, Span
 from weighbridge.sources.ledger_csv import parse_lines, read_lines
-from weighbridge.sources.tables import Sources, read_table
+from weighbridge.sources.tables import Sources, date_extremes, read_table
 
 BOTH_SOURCES = tuple(ACTUAL_SOURCES)
 
@@ -23,6 +24,11 @@ def read_ledger(spark: SparkSession, sources: Sources) -> DataFrame:
     return read_table(spark, sources, "ledger_entries")
 
 
+def read_calendar_bounds(spark: SparkSession, sources: Sources) -> DataFrame:
+    """One row: `first_day` and `last_day` of the stored ledger's whole years. Of Parquet files, no row is read."""
+    return whole_years(date_extremes(spark, sources, "ledger_entries"))
+
+
 def read_csv_rows(spark: SparkSession, sources: Sources, csv_folder: str | None = None) -> DataFrame:
     """The typed data lines of the CSV exports in a folder or, without one, in the table `ledger_lines`."""
     return parse_lines(read_lines(spark, csv_folder) if csv_folder else read_table(spark, sources, "ledger_lines"))

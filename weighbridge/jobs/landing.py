@@ -1,7 +1,8 @@
-"""Take the raw sources into the lake: copy them, set faulty rows aside, and resolve resent deliveries."""
+"""Take the raw sources into the lake: check their files, copy them, set faulty rows aside, and resolve resends."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -9,14 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions import dates
+from weighbridge.functions.measures import or_zero
 from weighbridge.functions.text import is_blank
 from weighbridge.operators.actuals import ACTUAL_SOURCES, row_date
 from weighbridge.operators.upsert import CURRENT_TABLE, current_deliveries, merge_deliveries
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, Period
 from weighbridge.session import run_together
+from weighbridge.sources.footers import TableFooters
+from weighbridge.sources.schemas import date_column, ddl
 from weighbridge.sources.scratch import scratch_path
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources, read_table
+from weighbridge.sources.tables import Sources, locate, read_table
 
 # The columns that say what kind of row it is, and without which no rule can place it.
 CATEGORIES = {"deliveries": ("material",), "fees": ("rate_type", "revenue_type")}
@@ -26,6 +30,39 @@ class RowCountMismatch(RuntimeError):
     """A copy doesn't have as many rows as its source."""
 
 
+def source_file_audit(
+    spark: SparkSession,
+    sources: Sources,
+    target: str | None = None,
+    tables: Sequence[str] = ("deliveries", "fees", "forecasts", "ledger_entries"),
+) -> DataFrame:
+    """List every Parquet file that breaks its table's schema, or whose footer doesn't tell the truth about its rows.
+
+    Other jobs stop at the first faulty file, and take a ledger's dates from the footers. This one publishes `files`,
+    with each footer's `fault`, count and dates beside those of the rows that can be read, and `is_misleading` where
+    they differ. The result has a row per table, with the rows and dates of its sound files and the number of others.
+    """
+    store = Store(spark, target)
+    audits = run_together(spark, *[partial(_audited_files, spark, sources, table) for table in tables])
+    store.write("files", reduce(DataFrame.union, audits))
+    store.commit()
+
+    def if_sound(name: str) -> Column:
+        return F.when(F.isnull("fault") & ~F.col("is_misleading"), F.col(name))
+
+    return (
+        store.read("files")
+        .groupBy("source_table")
+        .agg(
+            or_zero(F.sum(if_sound("n_rows"))).alias("row_count"),
+            F.min(if_sound("found_earliest")).alias("earliest"),
+            F.max(if_sound("found_latest")).alias("latest"),
+            F.count("fault").alias("faulty_files"),
+            F.count_if("is_misleading").alias("misleading_files"),
+        )
+    )
+
+
 def source_landing(
     spark: SparkSession, sources: Sources, target: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
@@ -98,6 +135,22 @@ def deliveries_upsert(
     return current_deliveries(store)
 
 
+def _audited_files(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
+    if not isinstance(path := locate(sources, table), str):
+        raise TypeError(f"{table} is not given as Parquet files")
+    rows = spark.read.schema(ddl(table)).option("ignoreCorruptFiles", True).parquet(path)
+    day = F.col(date_column(table)) if date_column(table) else F.lit(None).cast("date")
+    found = rows.groupBy(F.col("_metadata.file_path").alias("found_path")).agg(
+        F.count("*").alias("found_rows"), F.min(day).alias("found_earliest"), F.max(day).alias("found_latest")
+    )
+    # Spark writes a local path now with one slash after the scheme and now with three.
+    listed_as, found_as = (F.regexp_replace(name, ":/+", ":/") for name in ("path", "found_path"))
+    has_other_dates = F.expr("knows_dates AND NOT (earliest <=> found_earliest AND latest <=> found_latest)")
+    is_misleading = F.isnull("fault") & ((F.col("n_rows") != or_zero("found_rows")) | has_other_dates)
+    both = TableFooters(rows, path, table).table().join(found, listed_as == found_as, "left").drop("found_path")
+    return both.select(F.lit(table).alias("source_table"), "*", is_misleading.alias("is_misleading"))
+
+
 def _copy(source: DataFrame, day: Column, store: Store, table: str) -> int:
     """Sources are stored roughly in order of time, so each task writes few years and no shuffle is needed."""
     store.write(table, source.withColumn("fiscal_year", dates.fiscal_year(day)), partition_by=["fiscal_year"])

@@ -1,4 +1,4 @@
-"""Generate calendars. Their size follows from the date range alone, and the range never leaves the cluster."""
+"""Generate calendars. Their size follows from the date range alone."""
 
 from __future__ import annotations
 
@@ -33,11 +33,14 @@ class CalendarOptions:
 
 def date_bounds(ledger: DataFrame, *more: Column) -> DataFrame:
     """One row: `first_day` and `last_day` of the ledger's whole calendar years, and any further aggregates."""
-    return ledger.agg(
-        F.trunc(F.min("entry_date"), "year").alias("first_day"),
-        F.make_date(F.year(F.max("entry_date")), F.lit(12), F.lit(31)).alias("last_day"),
-        *more,
-    )
+    return whole_years(ledger.agg(F.min("entry_date").alias("earliest"), F.max("entry_date").alias("latest"), *more))
+
+
+def whole_years(extremes: DataFrame) -> DataFrame:
+    """Replace the `earliest` and `latest` date by the `first_day` and `last_day` of their calendar years."""
+    last_day = F.make_date(F.year("latest"), F.lit(12), F.lit(31))
+    bounds = extremes.withColumns({"first_day": F.trunc("earliest", "year"), "last_day": last_day})
+    return bounds.drop("earliest", "latest")
 
 
 def date_spine(bounds: DataFrame) -> DataFrame:

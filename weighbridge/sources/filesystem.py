@@ -6,20 +6,12 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from itertools import accumulate
-from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder, and when it last changed in epoch milliseconds."""
-
-    name: str
-    modified_at: int
-
-
 class FileSystem:
     """The file system that holds `location`, with the session's credentials."""
 
@@ -36,14 +28,18 @@ class FileSystem:
         """Whether `path` is a single file."""
         return self._hadoop.isFile(self._path(path))
 
+    def depth(self, path: str) -> int:
+        """How many names lead from the root to `path`."""
+        return self._hadoop.makeQualified(self._path(path)).depth()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern."""
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ()]
 
-    def last_match(self, pattern: str) -> Entry | None:
-        """The matching file or folder that is last by name, if there is one."""
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the matching file or folder that is last by name, if there is one."""
         matches = self._hadoop.globStatus(self._path(pattern))
-        return Entry(matches[-1].getPath().getName(), matches[-1].getModificationTime()) if matches else None
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -53,6 +49,15 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_tail(self, path: str, n_bytes: int) -> bytes:
+        """The last bytes of a file, or all of a shorter one."""
+        size, stream = self._hadoop.getFileStatus(self._path(path)).getLen(), self._hadoop.open(self._path(path))
+        try:
+            stream.seek(max(size - n_bytes, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all; raises `FileExistsError` if the path is taken."""
         draft = self._path(f"{path}.{uuid4().hex}.draft")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import StructType
 
 _RULES = {
@@ -87,13 +89,18 @@ def ddl(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
 
 
+def date_column(table: str) -> str | None:
+    """The table's column of dates, if it has one."""
+    return next((name for name, kind in SCHEMAS[table].items() if kind == "date"), None)
+
+
 def check_schema(table: str, found: StructType) -> None:
     """Raise `SchemaMismatch`, naming every fault, unless `found` has all declared columns. Extra ones may exist."""
-    kinds = {field.name.lower(): field.dataType.simpleString() for field in found}
-    faults = [
-        f"{name} is {kinds.get(name, 'missing')}, expected {kind}"
-        for name, kind in SCHEMAS[table].items()
-        if kinds.get(name) != kind
-    ]
-    if faults:
-        raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
+    if faults := schema_faults(SCHEMAS[table], {field.name.lower(): field.dataType.simpleString() for field in found}):
+        raise SchemaMismatch(f"{table}: {faults}")
+
+
+def schema_faults(declared: Mapping[str, str], found: Mapping[str, str]) -> str:
+    """The declared columns that are missing or have another type, in words; empty if there are none."""
+    faulty = {name: kind for name, kind in declared.items() if found.get(name) != kind}
+    return "; ".join(f"{name} is {found.get(name, 'missing')}, expected {kind}" for name, kind in faulty.items())

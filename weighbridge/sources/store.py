@@ -93,6 +93,12 @@ class Store:
         kept = [folder for folder in earlier if _partition_values(folder) not in replaced]
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
 
+    def drop_partitions(self, table: str, partitions: Iterable[Sequence[Any]]) -> None:
+        """Take the partitions with the given values out of a table. Their files stay, for its earlier versions."""
+        dropped = {tuple(map(str, values)) for values in partitions}
+        kept = [folder for folder in self._tables[table]["folders"] if _partition_values(folder) not in dropped]
+        self._tables[table] = self._tables[table] | {"folders": kept}
+
     def commit(self, **notes: Any) -> None:
         """Publish the writes and notes at once.
 
@@ -167,7 +173,7 @@ class Store:
 
     def _latest_version(self) -> int:
         latest = self._files.last_match(f"{self.root}/_commits/*.json")
-        return int(latest.name.removesuffix(".json")) if latest else 0
+        return int(latest.removesuffix(".json")) if latest else 0
 
 
 def _partition_values(folder: str) -> tuple[str, ...]:

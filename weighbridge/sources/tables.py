@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import lru_cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weighbridge.sources.filesystem import Entry, FileSystem
-from weighbridge.sources.schemas import SCHEMAS, check_schema, ddl
+from weighbridge.sources.filesystem import FileSystem
+from weighbridge.sources.footers import Findings, TableFooters
+from weighbridge.sources.schemas import SCHEMAS, SchemaMismatch, check_schema, date_column, ddl
 
 
 @dataclass(frozen=True)
@@ -48,11 +47,10 @@ def locate(sources: Sources, table: str) -> Location:
 
 
 def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
-    """The table's declared columns; raises `SchemaMismatch` if one is missing or mistyped."""
+    """The table's declared columns; raises `SchemaMismatch` if one is missing or mistyped, even in one file."""
     match locate(sources, table):
         case str(path):
-            _check_files(spark, path, table)
-            rows = spark.read.schema(ddl(table)).parquet(path)
+            rows, _ = _checked_files(spark, path, table)
         case CatalogTable(name):
             rows = spark.table(name)
         case DatabaseTable(url, name, options):
@@ -64,11 +62,26 @@ def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
     return _declared_columns(rows, table)
 
 
+def date_extremes(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
+    """One row with the `earliest` and `latest` value of the table's date column, null if it has none.
+
+    Parquet files tell them by their statistics. The column is scanned only for other tables, or if a file has none.
+    """
+    if isinstance(path := locate(sources, table), str):
+        rows, found = _checked_files(spark, path, table)
+        if found.knows_dates:
+            days = [day and day.isoformat() for day in (found.earliest, found.latest)]
+            return spark.sql("VALUES (CAST(? AS DATE), CAST(? AS DATE)) AS extremes (earliest, latest)", days)
+    else:
+        rows = read_table(spark, sources, table)
+    return rows.agg(F.min(date_column(table)).alias("earliest"), F.max(date_column(table)).alias("latest"))
+
+
 def stream_table(spark: SparkSession, sources: Sources, table: str, files_per_batch: int) -> DataFrame:
     """The table as a stream: the Parquet files that arrive at its path, or a stream that the caller has opened."""
     match locate(sources, table):
         case str(path):
-            _check_files_so_far(spark, path, table)
+            _checked_files(spark, path, table)
             reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
             rows = reader.parquet(_as_pattern(path) if FileSystem(spark, path).is_file(path) else path)
         case DataFrame() as prepared if prepared.isStreaming:
@@ -105,21 +118,10 @@ def _as_pattern(file: str) -> str:
     return f"{file[:-1]}[{file[-1]}]"
 
 
-def _check_files(spark: SparkSession, path: str, table: str) -> None:
-    """Under a declared schema, Parquet reads a missing column as nulls; so look at a file's own footer."""
-    check_schema(table, _stored_schema(spark, path, FileSystem(spark, path).last_match(path)))
-
-
-def _check_files_so_far(spark: SparkSession, path: str, table: str) -> None:
-    """A stream may start before its first file has arrived."""
-    try:
-        _check_files(spark, path, table)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-
-
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, entry: Entry | None) -> StructType:
-    """Reading a footer takes a Spark job, so the answer is kept until the path's `entry` changes."""
-    return spark.read.parquet(path).schema
+def _checked_files(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, Findings]:
+    rows = spark.read.schema(ddl(table)).parquet(path)
+    footers = TableFooters(rows, path, table)
+    found = footers.findings()
+    if found.n_faulty:
+        raise SchemaMismatch(f"{table}: {found.n_faulty} of {len(footers.paths)} files are faulty; {found.first_fault}")
+    return rows, found
