@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.measures import ACTUAL, FORECAST, is_actual
 from weighbridge.operators.actuals import actual_totals
-from weighbridge.operators.forecasts import in_force, map_codes
+from weighbridge.operators.forecasts import in_force, map_codes, mapped_only
 from weighbridge.operators.rules import RuleBook
 from weighbridge.period import Period
 from weighbridge.sources.schemas import LEDGER_COLUMNS, MEMBER
@@ -19,9 +19,13 @@ def actual_entries(rows: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def forecast_entries(forecasts: DataFrame, vintages: DataFrame, code_map: DataFrame) -> DataFrame:
-    """The ledger's forecasts: what the governing editions give each leaf and date."""
+    """The ledger's forecasts: what the governing editions give each leaf and date.
+
+    A code feeds up to several leaves, so its rows are totalled first and only the totals are repeated.
+    """
+    codes = mapped_only(in_force(forecasts, vintages), code_map).groupBy("source_code", "forecast_date")
     return (
-        map_codes(in_force(forecasts, vintages), code_map)
+        map_codes(codes.agg(F.sum("series_value").alias("series_value")), code_map)
         .groupBy(F.col("forecast_date").alias("entry_date"), *MEMBER)
         .agg(F.sum("series_value").alias("amount"), F.lit(FORECAST).alias("scenario"))
         .select(*LEDGER_COLUMNS)

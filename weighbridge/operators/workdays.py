@@ -3,69 +3,57 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions.measures import or_zero
+from weighbridge.functions.text import sql_constant
 
 _EPOCH_WEEKDAY = date(1970, 1, 1).weekday()
-# One row stands for all years after 9999, which have no holidays.
-_BEYOND = date.max.year + 1
+
+# The days whose bits make one BIGINT. Being nine whole weeks, every block has its weekends in the same places.
+_BLOCK_DAYS = 63
+_WEEKDAY_BITS = sum(1 << day for day in range(_BLOCK_DAYS) if (day + _EPOCH_WEEKDAY) % 7 < 5)
 
 
 class WorkCalendar:
     """Business days according to a table with the column `holiday_date`; repeated and null dates change nothing.
 
-    The holidays are condensed to one row per year with their running counts. That makes at most 10,000 rows however
-    many holidays there are, so a fact table of any size gets its counts from a broadcast join, without a shuffle.
+    The holidays are condensed to a bit per day from the first to the last of them, with a running count per block of
+    days. That makes six blocks a year, and 58,000 at the very most, however many holidays the years 1 to 9999 have.
+    They become constants of the plan, so a fact table of any size gets its counts without a join.
     """
 
     def __init__(self, holidays: DataFrame) -> None:
-        day = F.col("holiday_date")
-        self._years = (
-            holidays.where(F.year(day).between(1, _BEYOND - 1))
-            .groupBy(F.year(day).alias("holiday_year"))
-            .agg(
-                F.collect_set(day).alias("holidays"),
-                F.collect_set(F.when(F.weekday(day) < 5, F.dayofyear(day))).alias("lost_days"),
-            )
-        )
+        known = holidays.where(F.year("holiday_date").between(date.min.year, date.max.year))
+        bit = F.expr(f"shiftleft(1L, pmod(unix_date(holiday_date), {_BLOCK_DAYS}))")
+        by_block = dict(known.groupBy(F.floor(F.unix_date("holiday_date") / _BLOCK_DAYS)).agg(F.bit_or(bit)).collect())
+        # An empty block at each end stands for all earlier and all later days.
+        self._blocks = range(min(by_block, default=0) - 1, max(by_block, default=0) + 2)
+        words = [by_block.get(block, 0) for block in self._blocks]
+        lost_before = list(accumulate([(word & _WEEKDAY_BITS).bit_count() for word in words], initial=0))
+        self._words, self._lost_before = (F.expr(sql_constant(part, "ARRAY<BIGINT>")) for part in (words, lost_before))
 
     def with_holiday_flag(self, rows: DataFrame, day: Column) -> DataFrame:
         """Add `is_holiday`: whether the date is a holiday, weekend or not."""
-        matched = rows.join(F.broadcast(self._years), F.year(day) == F.col("holiday_year"), "left")
-        is_holiday = F.coalesce(F.array_contains("holidays", day), F.lit(False))
-        return matched.select(*rows.columns, is_holiday.alias("is_holiday"))
+        block, place = self._locate(day)
+        return rows.withColumn("is_holiday", F.bit_get(self._words[block], place) == 1)
 
     def with_business_days(self, rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
         """Add `name`: the business days from `first` through `last`, both included; 0 if `last` is earlier."""
-        counted = self._with_count(self._with_count(rows, "count_before", first - 1), "count_through", last)
-        days = F.when(last < first, 0).otherwise(F.col("count_through") - F.col("count_before"))
-        return counted.select(*rows.columns, days.alias(name))
-
-    def _with_count(self, rows: DataFrame, name: str, day: Column) -> DataFrame:
-        """Add the business days through a day, from an arbitrary origin."""
-        in_year = F.least(F.year(day), F.lit(_BEYOND)) == F.col("counted_year")
-        lost = or_zero("lost_earlier") + or_zero(F.get("lost_so_far", F.dayofyear(day) - 1))
-        matched = rows.join(F.broadcast(self._running_counts()), in_year, "left")
-        return matched.select(*rows.columns, (weekdays_through(day) - lost).alias(name))
-
-    def _running_counts(self) -> DataFrame:
-        """For each year from the first holiday on, the weekdays lost in earlier years and through each of its days."""
-        year = F.col("holiday_year")
-        # The at most 9,999 years form a single window. Naming a key spares Spark's warning about unbounded ones.
-        in_order = Window.partitionBy(year > 0).orderBy(year)
-        until_next = F.sequence(year, F.lead(year, default=_BEYOND + 1).over(in_order) - 1)
-        years = self._years.withColumns({"lost": F.sum(F.size("lost_days")).over(in_order), "span": until_next})
-        is_own = F.col("counted_year") == year
-        days = F.sequence(F.lit(1), F.lit(366))
-        so_far = F.transform(days, lambda day: F.size(F.filter("lost_days", lambda lost_day: lost_day <= day)))
-        return years.withColumn("counted_year", F.explode("span")).select(
-            "counted_year",
-            (F.col("lost") - F.when(is_own, F.size("lost_days")).otherwise(0)).alias("lost_earlier"),
-            F.when(is_own, so_far).alias("lost_so_far"),
-        )
+        days = self._business_days_through(last) - self._business_days_through(first - 1)
+        return rows.withColumn(name, F.when(last < first, 0).otherwise(days))
+
+    def _business_days_through(self, day: Column) -> Column:
+        block, place = self._locate(day)
+        so_far = F.call_function("shiftleft", self._words[block].bitwiseAND(_WEEKDAY_BITS), _BLOCK_DAYS - place)
+        return weekdays_through(day) - self._lost_before[block] - F.bit_count(so_far)
+
+    def _locate(self, day: Column) -> tuple[Column, Column]:
+        number = F.unix_date(day) - self._blocks.start * _BLOCK_DAYS
+        within = F.least(F.greatest(number, F.lit(0)), F.lit(len(self._blocks) * _BLOCK_DAYS - 1))
+        return (within / _BLOCK_DAYS).cast("int"), within % _BLOCK_DAYS
 
 
 def weekdays_through(day: Column) -> Column:

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import dates
 from weighbridge.functions.measures import ACTUAL, forecast_gap
-from weighbridge.inputs import read_rules
+from weighbridge.inputs import read_forecast_entries, read_rules
 from weighbridge.operators.actuals import ACTUAL_SOURCES, actual_totals, add_up, source_rows
-from weighbridge.operators.forecasts import in_force, map_codes
 from weighbridge.operators.ledger import closed_months
 from weighbridge.period import DEFAULT_PERIOD, Period, Span
 from weighbridge.sources.schemas import MEMBER, ddl
 from weighbridge.sources.scratch import stage
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources, read_table, stream_table
+from weighbridge.sources.tables import Sources, stream_table
 from weighbridge.streaming.sinks import CATCH_UP, Pace, keep_table
 
 _ACTUALS = f"{ddl('ledger_entries')}, source_rows bigint"
@@ -67,10 +66,8 @@ def stream_forecast_attainment(
     The result runs through the open month. The forecasts are read once per start.
     """
     rules = read_rules(spark, sources)
-    governing = in_force(read_table(spark, sources, "forecasts"), read_table(spark, sources, "vintages"))
-    leaves = map_codes(governing, read_table(spark, sources, "code_map"))
-    monthly = leaves.withColumn("month_start", dates.month_start("forecast_date")).groupBy(*_LEAF_MONTH)
-    forecasts = stage(monthly.agg(F.sum("series_value").alias("fc")), "forecasts")
+    entries = read_forecast_entries(spark, sources).withColumn("month_start", dates.month_start("entry_date"))
+    forecasts = stage(entries.groupBy(*_LEAF_MONTH).agg(F.sum("amount").alias("fc")), "forecasts")
 
     totals = [F.sum("ac").alias("ac"), F.max("last_received_at").alias("last_received_at")]
     status = F.when(F.isnull("fc"), "no_forecast").when(forecast_gap() > 0, "over").otherwise("within")
