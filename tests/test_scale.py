@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, frames, rows_of
 from weighbridge import Store
 from weighbridge.catalog import all_queries
-from weighbridge.inputs import build_ledger, read_csv_rows, read_ledger
+from weighbridge.inputs import build_ledger, read_calendar_bounds, read_csv_rows, read_forecast_entries, read_ledger
+from weighbridge.jobs.publishing import publish_model, report_cube_publish
 from weighbridge.operators.joins import salted_join, with_group_totals
 from weighbridge.operators.selections import wanted_cells, with_selection_key
 from weighbridge.operators.upsert import merge_deliveries
 from weighbridge.operators.views import report_cube
 from weighbridge.period import DEFAULT_PERIOD
-from weighbridge.plans import audit, entities, intake, monitoring, variance
+from weighbridge.plans import audit, calendars, dashboard, entities, intake, monitoring, variance, viewers
 from weighbridge.session import session_setting
 from weighbridge.sources.tables import read_table
 
@@ -65,7 +66,8 @@ def test_no_plan_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark,
 def test_the_ledger_scans_each_source_once_and_pushes_its_dates_down(large, sample):
     text = plan(build_ledger(large, sample, DEFAULT_PERIOD))
     scanned = re.findall(r"FileScan .*/(\w+)\.parquet", text)
-    assert sorted(scanned) == ["code_map", "deliveries", "fees", "forecasts", "vintages"]
+    # The small code map first selects the forecasts, and then spreads their totals.
+    assert sorted(scanned) == ["code_map", "code_map", "deliveries", "fees", "forecasts", "vintages"]
     assert "GreaterThanOrEqual(report_year,2015)" in text
     assert "GreaterThanOrEqual(submission_date,2015-07-01)" in text
     assert "received_at" not in text
@@ -100,7 +102,50 @@ def test_totals_and_prior_years_cost_no_second_scan(large, sample, report):
 
 
 def test_the_cubes_years_are_totalled_from_its_months(large, sample):
-    assert final_plan(report_cube(read_ledger(large, sample))).count("amount:double>") == 1
+    cube = report_cube(read_ledger(large, sample), read_calendar_bounds(large, sample))
+    assert final_plan(cube).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    ("report", "n_scans"), [(dashboard.overview, 1), (viewers.filter_measures, 1), (calendars.calendar_periods, 0)]
+)
+def test_no_rows_are_scanned_for_the_calendars_bounds(large, sample, report, n_scans):
+    assert len(re.findall(r"FileScan .*entry_date", final_plan(report(large, sample)))) == n_scans
+
+
+def test_forecasts_are_totalled_before_they_are_spread_over_leaves(large, sample):
+    text = plan(read_forecast_entries(large, sample))
+    steps = re.findall(r"Join \[source_code.*, (\w+)\n|HashAggregate\(keys=\[(source_code)", text)
+    assert ["".join(step) for step in steps] == ["Inner", "source_code", "source_code", "LeftSemi"]
+
+
+def test_business_days_are_counted_without_a_join(large, sample):
+    assert "Join" not in plan(calendars.reporting_lag_workdays(large, sample))
+
+
+@pytest.mark.parametrize(("condition", "n_scans"), [("true", 3), ("series_id = 'no such id'", 2)])
+def test_a_model_reads_its_ledger_for_the_ids_and_then_only_to_copy_it(large, sample, condition, n_scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        publish_model(read_ledger(large, sample).where(condition), Store(large), DEFAULT_PERIOD)
+    assert len(re.findall("FileScan .*(ledger_entries|/fact/)", "\n".join(plans))) == n_scans
+
+
+def test_the_cubes_files_follow_its_bytes(large, sample, target):
+    def files_per_partition(size):
+        with (
+            session_setting(large, "spark.sql.adaptive.advisoryPartitionSizeInBytes", size),
+            session_setting(large, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+        ):
+            files = report_cube_publish(large, sample, target).inputFiles()
+        return len(files) / len(Store(large, target).folders("cube"))
+
+    assert files_per_partition("64m") == 1 < files_per_partition("16k")
 
 
 def test_top_rows_are_chosen_before_the_shuffle(large, sample):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.inputs import build_ledger
+from weighbridge.operators.calendar import date_bounds
 from weighbridge.operators.keys import unusable_ids, with_rivals
 from weighbridge.operators.views import account_years
 from weighbridge.period import DEFAULT_PERIOD, FISCAL, Period
@@ -64,5 +65,5 @@ def _key_report(ledger: DataFrame, vintages: DataFrame) -> DataFrame:
 
 
 def _fiscal_overview(ledger: DataFrame) -> DataFrame:
-    years = account_years(ledger, [FISCAL]).withColumnRenamed("year_no", "fiscal_year")
+    years = account_years(ledger, date_bounds(ledger), [FISCAL]).withColumnRenamed("year_no", "fiscal_year")
     return years.select("account", "fiscal_year", "ac", "fc", "py", "var_fc", "ratio_fc", "var_py", "ratio_py")

@@ -6,15 +6,17 @@ from collections.abc import Collection
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions import clock, dates
-from weighbridge.inputs import read_csv_rows, read_ledger, read_work_calendar
+from weighbridge.functions.columns import named
+from weighbridge.functions.measures import or_zero, sum_where
+from weighbridge.inputs import read_calendar_bounds, read_csv_rows, read_ledger, read_work_calendar
 from weighbridge.operators import star
-from weighbridge.operators.calendar import CalendarOptions, date_bounds, full_calendar
+from weighbridge.operators.calendar import CalendarOptions, full_calendar, whole_years
 from weighbridge.operators.joins import lookup
-from weighbridge.operators.keys import key_violations, unusable_ids
+from weighbridge.operators.keys import id_profiles, key_violations
 from weighbridge.operators.rollups import sums
 from weighbridge.operators.views import report_cube
 from weighbridge.period import DEFAULT_PERIOD, FISCAL_START_MONTH, Period
@@ -24,6 +26,16 @@ from weighbridge.sources.scratch import stage
 from weighbridge.sources.store import Store
 from weighbridge.sources.tables import Sources
 
+# Rejected ids that take at most so much memory are broadcast. More meet the ledger in a shuffle.
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_ID = 64
+
+_OBSERVED_DAYS = ("earliest", "latest", "last_actual")
+
+
+class LedgerChanged(RuntimeError):
+    """A ledger gave other rows when its model was written than when its keys were checked."""
+
 
 def model_refresh(
     spark: SparkSession,
@@ -54,24 +66,38 @@ def model_refresh(
 def publish_model(
     ledger: DataFrame, store: Store, period: Period, refreshed_at: datetime | None = None, compat: bool = False
 ) -> None:
-    """Split a stored ledger into the tables that `model_refresh` describes, and commit them together."""
-    rejected = stage(unusable_ids(ledger), "rejected-ids")
+    """Split a stored ledger into the tables that `model_refresh` describes, and commit them together.
+
+    One scan profiles the ids. The series and the rejected ids are rows of that table, and the bounds of the dates and
+    the control totals are observed while it is written. So the ledger is read again only to copy its rows, and for the
+    quarantine only if there is something to hold back. The totals are noted with the commit; if the copies don't meet
+    them, `LedgerChanged` is raised and nothing is published.
+    """
+    ids, seen = _profiled_ids(ledger)
+    rejected = ids.where(F.isnotnull("reason") & F.lit(seen["rejected_bytes"] > 0)).select("series_id", "reason")
+    if seen["rejected_bytes"] <= MAX_BROADCAST_BYTES:
+        rejected = F.broadcast(rejected)
     quarantine = lookup(ledger, rejected, ["series_id"], "inner").hint("rebalance")
     accepted = lookup(ledger, rejected, ["series_id"], "left_anti")
     fact = star.fact_table(accepted).withColumn("fiscal_year", dates.fiscal_year("entry_date"))
+    series = star.with_sort_ranks(ids.where(F.isnull("reason")).select("series_id", *PATH))
+    days = store.spark.sql(f"VALUES ({', '.join(f'date_from_unix_date(:{day})' for day in _OBSERVED_DAYS)})", seen)
 
-    def write_fact_and_dates() -> None:
-        store.write("fact", fact, partition_by=["fiscal_year"])
-        store.write("dates", star.date_table(store.read("fact"), period))
+    def copy_rows(table: str, rows: DataFrame, *partition_by: str) -> None:
+        written = Observation()
+        store.write(table, rows.observe(written, F.count("*").alias("rows")), partition_by)
+        if written.get["rows"] != seen[table]:
+            raise LedgerChanged(f"{written.get['rows']} rows went to {table}, but its ids had {seen[table]}")
 
     run_together(
         store.spark,
-        write_fact_and_dates,
-        partial(store.write, "quarantine", quarantine),
-        partial(store.write, "series", star.series_table(ledger)),
+        partial(copy_rows, "fact", fact, "fiscal_year"),
+        partial(copy_rows, "quarantine", quarantine),
+        partial(store.write, "series", series),
+        partial(store.write, "dates", star.dates_within(whole_years(days.toDF(*_OBSERVED_DAYS)), period)),
         partial(store.write, "refresh", _refresh_stamp(store.spark, refreshed_at or datetime.now(UTC), compat)),
     )
-    store.commit(period=period.as_note())
+    store.commit(period=period.as_note(), row_counts={table: seen[table] for table in ("fact", "quarantine")})
 
 
 def published_model(store: Store, fiscal_years: Collection[int] = ()) -> star.StarModel:
@@ -119,7 +145,7 @@ def calendar_table(
     options. With `holidays` off, that table isn't read and `is_holiday` is null.
     """
     given = {name: F.lit(day) for name, day in [("first_day", first_day), ("last_day", last_day)] if day}
-    bounds = (spark.range(1) if first_day and last_day else date_bounds(read_ledger(spark, sources))).withColumns(given)
+    bounds = (spark.range(1) if first_day and last_day else read_calendar_bounds(spark, sources)).withColumns(given)
     options = CalendarOptions(fiscal_start, weekday_base, running_workdays, compat)
     workdays = read_work_calendar(spark, sources) if holidays else None
     store = Store(spark, target)
@@ -132,14 +158,27 @@ def report_cube_publish(spark: SparkSession, sources: Sources, target: str | Non
     """Precompute every figure that the report's pages can show, so that viewing needs no aggregation.
 
     The table `cube` has a row per year type, year, month (0 for the whole year) and account, group or series. It is
-    partitioned by year type and year, so a page reads only its own.
+    partitioned by year type and year, so a page reads only its own. A partition's files follow from its size.
     """
-    store = Store(spark, target)
-    store.write("cube", report_cube(read_ledger(spark, sources)), partition_by=["year_type", "year_no"])
+    store, partition = Store(spark, target), ["year_type", "year_no"]
+    cube = report_cube(read_ledger(spark, sources), read_calendar_bounds(spark, sources))
+    store.write("cube", cube.hint("rebalance", *partition), partition_by=partition)
     store.commit()
     return store.read("cube")
 
 
+def _profiled_ids(ledger: DataFrame) -> tuple[DataFrame, dict[str, int | None]]:
+    """The stored `id_profiles` and their totals. Days are numbers, as Python's dates don't reach as far as Spark's."""
+    is_key, observation = F.isnull("reason"), Observation()
+    picks = dict(zip(_OBSERVED_DAYS, (F.min, F.max, F.max), strict=True))
+    totals = {day: pick(F.when(is_key, F.unix_date(day))) for day, pick in picks.items()} | {
+        "fact": or_zero(sum_where(is_key, "row_count")),
+        "quarantine": or_zero(sum_where(~is_key, "row_count")),
+        "rejected_bytes": or_zero(sum_where(~is_key, or_zero(F.octet_length("series_id")) + _BYTES_PER_ID)),
+    }
+    return stage(id_profiles(ledger).observe(observation, *named(totals)), "ids"), observation.get
+
+
 def _refresh_stamp(spark: SparkSession, instant: datetime, compat: bool) -> DataFrame:
     utc = instant.astimezone(UTC).replace(tzinfo=None) if instant.tzinfo else instant
     local = (clock.legacy_local_time if compat else clock.local_time)(F.lit(utc.isoformat()).cast("timestamp_ntz"))

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.functions.measures import sum_where
+from weighbridge.functions.measures import actual_date, sum_where
 from weighbridge.operators.forecasts import governing
 from weighbridge.operators.joins import lookup
-from weighbridge.operators.star import members
 from weighbridge.sources.schemas import MEMBER, PATH
 from weighbridge.sources.scratch import stage
 
@@ -18,10 +17,28 @@ from weighbridge.sources.scratch import stage
 BLOCKING = ("null_id", "ambiguous_id")
 
 
-def unusable_ids(ledger: DataFrame) -> DataFrame:
-    """The values of `series_id` that can't be keys, with the `reason` 'null_id' or 'ambiguous_id'."""
+def id_profiles(ledger: DataFrame) -> DataFrame:
+    """All that a model's keys and dimensions need to know of a ledger, from one scan: a row per `series_id`.
+
+    It has the id's least path, its `row_count`, its `earliest` and `latest` date and that of its `last_actual`. If the
+    id can't be a key, the `reason` is 'null_id' or 'ambiguous_id'.
+    """
+    picks = {"row_count": F.sum, "earliest": F.min, "latest": F.max, "last_actual": F.max}
+    day, figures = F.col("entry_date"), [pick(name).alias(name) for name, pick in picks.items()]
     reason = F.when(F.isnull("series_id"), "null_id").when(F.count("*") > 1, "ambiguous_id")
-    return members(ledger).groupBy("series_id").agg(reason.alias("reason")).where(F.isnotnull("reason"))
+    return (
+        ledger.withColumns({"row_count": F.lit(1), "earliest": day, "latest": day, "last_actual": actual_date()})
+        .groupBy(*MEMBER)
+        .agg(*figures)
+        .groupBy("series_id")
+        .agg(reason.alias("reason"), F.min(F.struct(*PATH)).alias("path"), *figures)
+        .select("series_id", "path.*", "reason", *picks)
+    )
+
+
+def unusable_ids(ledger: DataFrame) -> DataFrame:
+    """The values of `series_id` that can't be keys, with the `reason`."""
+    return id_profiles(ledger).where(F.isnotnull("reason")).select("series_id", "reason")
 
 
 def key_violations(ledger: DataFrame) -> DataFrame:

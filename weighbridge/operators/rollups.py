@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from weighbridge.functions import dates
 from weighbridge.functions.columns import ColumnOrName, named
 from weighbridge.functions.measures import actual_and_forecast, is_compared, scenario_values
-from weighbridge.operators.calendar import date_bounds
 from weighbridge.period import START_MONTHS
 from weighbridge.sources.schemas import PATH
 
@@ -51,9 +50,9 @@ def over_months(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(dates.month_number("month_start"))
 
 
-def calendar_end(ledger: DataFrame) -> Column:
+def calendar_end(bounds: DataFrame) -> Column:
     """A subquery for the last day of the model's calendar: 31 December of the ledger's latest year."""
-    return date_bounds(ledger).select("last_day").scalar()
+    return bounds.select("last_day").scalar()
 
 
 def with_prior_year(totals: DataFrame, day: str, last_day: Column | None = None) -> DataFrame:

@@ -60,10 +60,14 @@ def series_table(ledger: DataFrame) -> DataFrame:
 
 def date_table(fact: DataFrame, period: Period) -> DataFrame:
     """The date dimension over the fact's whole years. `has_actuals` holds through the date of the last actual."""
+    return dates_within(date_bounds(fact, F.max(actual_date()).alias("last_actual")), period)
+
+
+def dates_within(bounds: DataFrame, period: Period) -> DataFrame:
+    """The date dimension for one row with its `first_day`, `last_day` and `last_actual`."""
     day = F.col("calendar_date")
-    days = date_spine(date_bounds(fact, F.max(actual_date()).alias("last_actual")))
     has_actuals = F.coalesce(day <= F.col("last_actual"), F.lit(False))
-    return days.select(day, *named(report_axes(day, period.today)), has_actuals.alias("has_actuals"))
+    return date_spine(bounds).select(day, *named(report_axes(day, period.today)), has_actuals.alias("has_actuals"))
 
 
 def with_series(fact: DataFrame, series: DataFrame) -> DataFrame:

@@ -37,9 +37,12 @@ def under(ledger: DataFrame, path: Sequence[str | None]) -> DataFrame:
     return ledger
 
 
-def account_years(ledger: DataFrame, year_types: Sequence[str] = YEAR_TYPES) -> DataFrame:
-    """`ac`, `fc`, `py` and their variances per year type, year and account. The open year is not cut short."""
-    days = with_prior_year(scenario_totals(ledger, "account", "entry_date"), "entry_date", calendar_end(ledger))
+def account_years(ledger: DataFrame, bounds: DataFrame, year_types: Sequence[str] = YEAR_TYPES) -> DataFrame:
+    """`ac`, `fc`, `py` and their variances per year type, year and account.
+
+    The open year is not cut short, but the prior year stops where the calendar's `bounds` do.
+    """
+    days = with_prior_year(scenario_totals(ledger, "account", "entry_date"), "entry_date", calendar_end(bounds))
     cells = under_year_types(days, "entry_date", year_types)
     return cells.groupBy("year_type", "year_no", "account").agg(*sums("ac", "fc", "py")).withColumns(variances())
 
@@ -117,19 +120,20 @@ def completed_years(ledger: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def report_cube(ledger: DataFrame) -> DataFrame:
+def report_cube(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
     """`ac`, `fc`, `py` and `any_actuals` for every year type, year, month (0 is the whole year) and member.
 
-    A month's figures are the same under both year types, so they are totalled once and only relabelled.
+    A month's figures are the same under both year types, so they are totalled once and only relabelled. The prior
+    year stops where the calendar's `bounds` do.
     """
     measures = [*sums("ac", "fc", "py"), F.max("any_actuals").alias("any_actuals")]
     entries = scenario_columns(ledger, *PATH, dates.month_start("entry_date").alias("month_start"))
-    leaves = with_prior_year(entries, "month_start", calendar_end(ledger)).groupBy(*PATH, "month_start").agg(*measures)
+    leaves = with_prior_year(entries, "month_start", calendar_end(bounds)).groupBy(*PATH, "month_start").agg(*measures)
     parents = by_level(leaves, ["month_start"], measures, depths=(1, 2))
-    months = leaves.withColumn("depth", F.lit(3)).unionByName(parents, allowMissingColumns=True)
-    # A member's months are brought together before they are doubled for the two year types.
+    # A member's months are brought together once, and both its month cells and its years are taken from there.
+    months = leaves.withColumn("depth", F.lit(3)).unionByName(parents, allowMissingColumns=True).repartition(*PATH)
     years = (
-        under_year_types(months.repartition(*PATH), "month_start")
+        under_year_types(months, "month_start")
         .groupBy("year_type", "year_no", "depth", *PATH)
         .agg(F.lit(0).alias("month_no"), *measures)
     )

@@ -9,9 +9,9 @@ from weighbridge.functions import calendar, dates
 from weighbridge.functions.columns import named
 from weighbridge.functions.measures import growth, sum_where
 from weighbridge.functions.text import fold
-from weighbridge.inputs import read_ledger, read_work_calendar
+from weighbridge.inputs import read_calendar_bounds, read_ledger, read_work_calendar
 from weighbridge.operators.actuals import dated_deliveries
-from weighbridge.operators.calendar import date_bounds, date_spine, with_workdays
+from weighbridge.operators.calendar import date_spine, with_workdays
 from weighbridge.operators.rollups import months_with_prior_year, sums
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, FISCAL, Period
 from weighbridge.sources.tables import Sources, read_table
@@ -160,4 +160,4 @@ def business_day_rates(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def _ledger_days(spark: SparkSession, sources: Sources) -> DataFrame:
-    return date_spine(date_bounds(read_ledger(spark, sources)))
+    return date_spine(read_calendar_bounds(spark, sources))
