@@ -31,6 +31,8 @@ def test_options_take_the_types_of_their_parameters():
     assert parse("calendar_table --target t --no-holidays".split()).holidays is False
     refresh = parse("model_refresh --target t --refreshed-at 2021-01-02T03:00".split())
     assert refresh.refreshed_at == datetime(2021, 1, 2, 3)
+    night = parse("ledger_archive_night --target t --pin 2021-06-30 2021-10-31".split())
+    assert (night.keep, night.pin) == (None, [date(2021, 6, 30), date(2021, 10, 31)])
 
 
 @pytest.mark.parametrize("command", ["ledger_nightly --sources s", "overview --table ledger=x", "nothing"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -84,11 +84,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
     elif get_origin(kind) is Sequence:
-        command.add_argument(flag, nargs="+", type=get_args(kind)[0], default=default)
+        command.add_argument(flag, nargs="+", type=_parser_of(get_args(kind)[0]), default=default)
     else:
         [scalar] = [option for option in get_args(kind) or [kind] if option is not NoneType]
-        parse = scalar.fromisoformat if issubclass(scalar, date) else scalar
-        command.add_argument(flag, type=parse, default=default, help=default and f"default: {default}")
+        command.add_argument(flag, type=_parser_of(scalar), default=default, help=default and f"default: {default}")
+
+
+def _parser_of(kind: type) -> Callable[[str], Any]:
+    return kind.fromisoformat if issubclass(kind, date) else kind
 
 
 def _value(arguments: argparse.Namespace, name: str, kind: Any) -> Any:
