@@ -6,16 +6,18 @@ import os
 from datetime import date, datetime, timedelta, timezone
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_files, assert_same, frames, overlay, rows_of, run_sql, stopped_at_commit
+from tests.support import add_files, arrow_table, assert_same, frames, overlay, rows_of, run_sql, stopped_at_commit
 from weighbridge import CatalogTable, DatabaseTable, Period, Store
 from weighbridge.catalog import plain_sql
 from weighbridge.inputs import read_rules, read_source_rows
-from weighbridge.jobs import landing, nightly, publishing, upkeep
+from weighbridge.jobs import landing, mastering, nightly, publishing, upkeep
 from weighbridge.operators import upsert
 from weighbridge.operators.actuals import actual_totals
+from weighbridge.period import DEFAULT_PERIOD
 from weighbridge.sources.tables import read_table
 
 
@@ -72,7 +74,7 @@ def test_repeated_and_stopped_merges_equal_a_rebuild(spark, awkward, target):
             upkeep.ledger_incremental_merge(spark, awkward, target, other_start_or_earlier)
 
 
-def test_a_merge_opens_only_new_files_and_those_with_rows_falling_due(spark, sample, tmp_path, target):
+def test_a_merge_reads_only_new_and_changed_files(spark, sample, tmp_path, target):
     sources = overlay(str(tmp_path), series_rules=f"{sample}/series_rules.parquet")
     add_files(tmp_path, deliveries=[], fees=[fee(3, 1.0, datetime(2021, 4, 1)), fee(12, 8.0, datetime(2021, 4, 1))])
     [settled] = (tmp_path / "fees.parquet").iterdir()
@@ -89,6 +91,40 @@ def test_a_merge_opens_only_new_files_and_those_with_rows_falling_due(spark, sam
     assert rows_of(merged, "amount", "change_type") == [(2.0, "inserted"), (5.0, "updated")]
 
 
+@pytest.mark.parametrize("as_files", [True, False])
+def test_late_rewritten_and_removed_rows_give_what_a_rebuild_gives(spark, sample, tmp_path, target, as_files):
+    def merged(today):
+        sources = overlay(str(tmp_path), series_rules=f"{sample}/series_rules.parquet")
+        if not as_files:
+            sources["fees"] = read_table(spark, sources, "fees")
+        ledger = upkeep.ledger_incremental_merge(spark, sources, target, Period(today), first_load=today)
+        return [(day.month, *rest) for day, *rest in rows_of(ledger, "entry_date", "amount", "change_type")]
+
+    def put(name, *fees):
+        pq.write_table(arrow_table("fees", fees), tmp_path / "fees.parquet" / name)
+
+    add_files(tmp_path, deliveries=[], fees=[fee(3, 1.0, datetime(2021, 4, 1)), fee(10, 2.0, datetime(2021, 10, 1))])
+    put("april", fee(4, 1e20, datetime(2021, 5, 1)), fee(3, 1e20, datetime(2021, 5, 1)))
+    merged(date(2021, 10, 3))
+
+    put("late", fee(9, 4.0, datetime(2021, 10, 2, 23, 59)), fee(9, 8.0, datetime(2021, 10, 3)))
+    assert merged(date(2021, 10, 3)) == [(3, 1e20, "kept"), (4, 1e20, "kept"), (9, 4.0, "inserted")]
+    put("april", fee(4, None, datetime(2021, 5, 1)))
+    assert merged(date(2021, 10, 4)) == [(3, 1.0, "updated"), (4, None, "updated"), (9, 12.0, "updated")]
+    (tmp_path / "fees.parquet" / "late").unlink()
+    for _ in range(2):
+        assert merged(date(2021, 11, 3)) == [(3, 1.0, "kept"), (4, None, "kept"), (10, 2.0, "inserted")]
+
+
+def test_many_new_files_are_merged_in_several_scans(spark, sample, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(upkeep, "PARTS_PER_SCAN", 2)
+    sources = overlay(add_files(tmp_path, deliveries=[], fees=[]), series_rules=f"{sample}/series_rules.parquet")
+    upkeep.ledger_incremental_merge(spark, sources, target)
+    for power in range(5):
+        add_files(tmp_path, fees=[fee(3, 2.0**power, datetime(2021, 4, 1))])
+    assert rows_of(upkeep.ledger_incremental_merge(spark, sources, target), "amount", "source_rows") == [(31.0, 5)]
+
+
 def test_a_merge_under_changed_rules_equals_a_rebuild(spark, awkward, target):
     upkeep.ledger_incremental_merge(spark, awkward, target, Period(date(2021, 10, 3)))
     renamed = read_table(spark, awkward, "series_rules").replace("Central", "Middle", "outcome")
@@ -225,6 +261,7 @@ def test_the_model_is_published_whole(spark, awkward, target):
     store = Store(spark, target)
     quarantined = rows_of(store.read("quarantine"), "line_no", "reason")
     assert quarantined == [(6, "null_id"), (7, "ambiguous_id"), (8, "ambiguous_id")]
+    assert store.notes["row_counts"] == {"fact": 4, "quarantine": 3}
     assert rows_of(store.read("fact"), "amount") == [(1,), (10,), (10,), (25,)]
     assert rows_of(store.read("series")) == [("E2a", "Wet Allocation", "Private", "Total", 5, 6, 99)]
     assert rows_of(store.read("dates").groupBy("has_actuals").agg(F.min("calendar_date"), F.max("calendar_date"))) == [
@@ -237,6 +274,41 @@ def test_the_model_is_published_whole(spark, awkward, target):
     assert rows_of(one_year, "account", "ac", "fc", "py") == [("Wet Allocation", None, 25, 20)]
 
 
+def test_a_ledger_that_changes_while_its_model_is_written_is_not_published(spark, awkward, target):
+    profile = publishing.id_profiles
+    with (
+        patch.object(publishing, "id_profiles", lambda ledger: profile(ledger.where("scenario = 'AC'"))),
+        pytest.raises(publishing.LedgerChanged),
+    ):
+        publishing.publish_model(read_table(spark, awkward, "ledger_entries"), Store(spark, target), DEFAULT_PERIOD)
+    assert Store(spark, target).version == 0
+
+
+def test_spellings_share_a_master_and_every_row_is_kept_once(spark, sample, target):
+    def fees(entity, count, rate_type="Full ET"):
+        return [(1, None, entity, "MSW", rate_type, 1.0, datetime(2021, 1, 1))] * count
+
+    station = fees("Metro South", 2) + fees("METRO SOUTH ", 3) + fees("\tMetro\xa0 South", 2)
+    others = fees(" Metro South", 1, "Exempt") + fees("acme", 1) + fees("Acme", 1) + fees("Äcme", 1)
+    deliveries = [{"delivery_id": 1, "entity": name, "received_at": datetime(2021, 1, 1)} for name in ("ACME", None)]
+    sources = overlay(sample, **frames(spark, deliveries=deliveries, fees=station + others + fees("\xa0\n", 2)))
+    assert rows_of(mastering.entity_master(spark, sources, target)) == [
+        ("acme", "ACME", 3, 1, 2, 0),
+        ("metro south", "Metro South", 4, 0, 8, 2),
+        ("äcme", "Äcme", 1, 0, 1, 0),
+    ]
+
+    with stopped_at_commit(1):
+        mastering.entity_master(spark, sample, target)
+    store = Store(spark, target)
+    spellings = dict(rows_of(store.read("spellings"), "entity", "master_key"))
+    for table in ("deliveries", "fees"):
+        assert set(rows_of(store.read(table), "entity", "master_key")) <= spellings.items()
+        together = store.read(table).drop("master_key").union(store.read(f"{table}_quarantine"))
+        assert_same(together, sources[table])
+    assert len(spellings) == 8
+
+
 @pytest.mark.parametrize(("ids", "verdict"), [(["A"], (True, 0)), (["A", "A"], (True, 1)), (["A", None], (False, 1))])
 def test_only_blocking_violations_refuse_publication(spark, target, ids, verdict):
     entries = [("AC", date(2021, 1, 1), series_id, "Account", "Group", "Series", 1.0) for series_id in ids]

@@ -5,32 +5,37 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from hashlib import sha256
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions import dates
 from weighbridge.inputs import read_rules, read_source_rows
-from weighbridge.operators.actuals import ACTUAL_SOURCES, actual_totals, add_up, row_date
+from weighbridge.operators.actuals import ACTUAL_SOURCES, actual_totals, add_up, due_day, source_rows
 from weighbridge.operators.rules import RuleBook
 from weighbridge.period import DEFAULT_PERIOD, ONE_DAY, Period, Span, year_span
-from weighbridge.session import run_together
+from weighbridge.sources.parts import TableParts
 from weighbridge.sources.schemas import MEMBER
+from weighbridge.sources.scratch import stage
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources, locate, read_table
+from weighbridge.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
 MERGED_TABLE = "actuals"
-FILES_TABLE = "source_files"
+PARTS_TABLE = "source_parts"
+TOTALS_TABLE = "part_totals"
 SLICED_TABLE = "actuals_by_account"
 KEY = ("entry_date", *MEMBER)
 SLICE = ("account_key", "fiscal_year")
 
-# Names a row's file as it is now. Spark tests a filter on it once per file, before opening any.
-_FILE_KEY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+# A scan names the parts that it reads, so more new parts than these take several.
+PARTS_PER_SCAN = 10_000
+
+_PART = ["source_table", "part"]
 
 
 def ledger_incremental_merge(
@@ -46,9 +51,10 @@ def ledger_incremental_merge(
     counts nothing twice. `change_type` says whether the last merge 'inserted', 'updated' or 'kept' a row. An empty
     target is first given the ledger of the day `first_load`, by default a month ago.
 
-    For each Parquet file of the sources, the store notes when its next row falls due, and a merge opens only new,
-    changed and due files. If the rules have changed, the stored day is rebuilt first. A day before the stored one is
-    refused.
+    The store lists the parts of the sources that it has seen, as `TableParts` cuts them, with their totals by the day
+    on which they fall due. So the rows of a file are read once, however late it lands and whatever dates they bear, and
+    a file that is rewritten or removed takes its totals with it. If the rules have changed, the stored day is rebuilt
+    first. A day before the stored one is refused.
     """
     store, rules = Store(spark, target), read_rules(spark, sources)
     if MERGED_TABLE in store:
@@ -60,16 +66,15 @@ def ledger_incremental_merge(
     if period.today < covered.today:
         raise ValueError(f"the stored ledger is that of {covered.today}; an earlier day needs a new target")
 
-    if store.notes.get("rules") != rules.fingerprint:
-        totals = actual_totals(_known_rows(spark, sources, covered), rules)
-        _publish(store, totals.withColumn("change_type", F.lit("inserted")), _files(spark, sources), covered, rules)
-    if covered.today < period.today:
-        settled = _settled_files(store, period)
-        files = _files(spark, sources, settled)
-        opened = {table: files.get(table, locate(sources, table)) for table in ACTUAL_SOURCES}
-        late = _known_rows(spark, opened, period).where(F.col("received_at") >= covered.today)
-        changes = actual_totals(late.unionByName(_waiting_rows(spark, opened, covered, period)), rules)
-        _publish(store, _merged(store.read(MERGED_TABLE), changes), files, period, rules, settled)
+    tables = {table: TableParts(spark, sources, table) for table in ACTUAL_SOURCES}
+    arrived = withdrawn = None
+    if store.notes.get("rules") == rules.fingerprint and PARTS_TABLE in store:
+        arrived, withdrawn = _source_changes(store, tables, rules, period)
+    else:
+        _load(store, tables, rules, covered)
+    if arrived or withdrawn or covered.today < period.today:
+        _merge(store, arrived, withdrawn, covered.today, period.today)
+        store.commit(period=period.as_note())
     return store.read(MERGED_TABLE)
 
 
@@ -113,55 +118,66 @@ def _known_rows(spark: SparkSession, sources: Sources, period: Period) -> DataFr
     return read_source_rows(spark, sources, period.closed).where(F.col("received_at") < period.today)
 
 
-def _waiting_rows(spark: SparkSession, sources: Sources, covered: Period, period: Period) -> DataFrame:
-    """Rows that had arrived by the covered day, but whose month has only closed since."""
-    newly_closed = Span(covered.open_month, date.max).overlap(period.closed)
-    return read_source_rows(spark, sources, newly_closed).where(F.col("received_at") < covered.today)
-
-
-def _settled_files(store: Store, period: Period) -> DataFrame | None:
-    """The noted files that have nothing to add to the ledger of that day."""
-    if FILES_TABLE not in store:
-        return None
-    return store.read(FILES_TABLE).where(F.isnull("next_due") | (F.col("next_due") > period.today))
-
-
-def _files(spark: SparkSession, sources: Sources, settled: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The tables that are Parquet paths, less the settled files. Like Spark's own listing, the plan names each file."""
-    keys = ", ".join(str(row.file_key) for row in settled.collect()) if settled else ""
-    is_open = F.expr(f"{_FILE_KEY} NOT IN ({keys})") if keys else F.lit(True)
-    paths = [table for table in ACTUAL_SOURCES if isinstance(locate(sources, table), str)]
-    return {table: read_table(spark, sources, table).where(is_open) for table in paths}
-
-
-def _publish(
-    store: Store,
-    ledger: DataFrame,
-    files: dict[str, DataFrame],
-    period: Period,
-    rules: RuleBook,
-    settled: DataFrame | None = None,
-) -> None:
-    writes = [partial(store.write, MERGED_TABLE, ledger)]
-    if noted := [_next_due(table, rows, period) for table, rows in files.items()] + ([settled] if settled else []):
-        writes.append(partial(store.write, FILES_TABLE, reduce(DataFrame.unionByName, noted)))
-    run_together(store.spark, *writes)
+def _load(store: Store, tables: dict[str, TableParts], rules: RuleBook, period: Period) -> None:
+    """Read all parts, and publish the ledger of a day as if nothing had been stored."""
+    store.write(PARTS_TABLE, _listing(tables))
+    totals = _part_totals({table: parts.rows() for table, parts in tables.items()}, rules, period)
+    store.write(TOTALS_TABLE, totals.join(store.read(PARTS_TABLE), _PART, "semi"))
+    ledger = add_up(store.read(TOTALS_TABLE).where(F.col("due") <= period.today), KEY)
+    store.write(MERGED_TABLE, ledger.withColumn("change_type", F.lit("inserted")))
     store.commit(period=period.as_note(), rules=rules.fingerprint)
 
 
-def _next_due(table: str, rows: DataFrame, period: Period) -> DataFrame:
-    """Per file, the first day after today on which one of its rows has both arrived and had its month close."""
-    due = F.greatest(F.col("received_at").cast("date"), F.last_day(row_date(table))) + 1
-    is_waiting = (row_date(table) >= period.first_actual) & (due > period.today)
-    keyed = rows.select(F.expr(_FILE_KEY).alias("file_key"), F.when(is_waiting, due).alias("due"))
-    return keyed.groupBy("file_key").agg(F.min("due").alias("next_due"))
-
-
-def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.withColumn("change_type", F.lit("kept")).unionByName(
-        changes.withColumn("change_type", F.lit("inserted"))
-    )
-    return add_up(both, KEY, F.when(F.count("*") > 1, "updated").otherwise(F.max("change_type")).alias("change_type"))
+def _source_changes(
+    store: Store, tables: dict[str, TableParts], rules: RuleBook, period: Period
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The totals of the parts that are new or changed, and the parts that are changed or gone, if there are any."""
+    listed, noted = stage(_listing(tables), "parts"), store.read(PARTS_TABLE)
+    unseen, withdrawn = listed.subtract(noted), stage(noted.subtract(listed), "withdrawn")
+    scans = [
+        _part_totals({table: parts.rows([row.part for row in chosen])}, rules, period)
+        for table, parts in tables.items()
+        for chosen in batched(unseen.where(F.col("source_table") == table).toLocalIterator(), PARTS_PER_SCAN)
+    ]
+    arrived = reduce(DataFrame.union, [stage(totals, "arrived") for totals in scans]) if scans else None
+    withdrawn = None if withdrawn.isEmpty() else withdrawn
+    if arrived or withdrawn:
+        store.write(PARTS_TABLE, listed)
+    return arrived, withdrawn
+
+
+def _listing(tables: dict[str, TableParts]) -> DataFrame:
+    listings = [parts.listing.select(F.lit(table).alias("source_table"), "*") for table, parts in tables.items()]
+    return reduce(DataFrame.union, listings)
+
+
+def _part_totals(tables: dict[str, DataFrame], rules: RuleBook, period: Period) -> DataFrame:
+    """Totals of open and future months are taken too, so that their parts needn't be read again when they close."""
+    rows = source_rows(tables, Span(period.first_actual, date.max), ["part"]).withColumn("due", due_day(period.today))
+    return actual_totals(rows, rules, [*_PART, "due", "entry_date"])
+
+
+def _merge(store: Store, arrived: DataFrame | None, withdrawn: DataFrame | None, covered: date, today: date) -> None:
+    """Add to the stored ledger what has arrived or fallen due since the covered day."""
+    stored, totals, due = store.read(MERGED_TABLE), store.read(TOTALS_TABLE), F.col("due")
+    rows = [stored.withColumn("was_stored", F.lit(True))]
+    if withdrawn:
+        # Subtracting would leave rounding errors, and zeros for nulls. So the other parts' totals are added up again.
+        lost, totals = totals.join(withdrawn, _PART, "semi"), totals.join(withdrawn, _PART, "anti")
+        store.write(TOTALS_TABLE, totals)
+        totals = store.read(TOTALS_TABLE)
+        touched = lost.where(due <= covered).select(*KEY, F.lit(True).alias("is_touched"))
+        rows = [rows[0].select(*KEY, "was_stored"), touched, totals.where(due <= covered)]
+    changes = totals.where(due > covered)
+    if arrived:
+        store.append(TOTALS_TABLE, arrived)
+        changes = changes.unionByName(arrived)
+    rows.append(changes.where(due <= today).withColumn("is_touched", F.lit(True)))
+
+    change_type = F.when(F.count("was_stored") == 0, "inserted").when(F.count("is_touched") > 0, "updated")
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), rows)
+    merged = add_up(together, KEY, change_type.otherwise("kept").alias("change_type"))
+    store.write(MERGED_TABLE, merged.where(F.isnotnull("source_rows")))
 
 
 def _slices(rows: DataFrame, rules: RuleBook) -> DataFrame:
