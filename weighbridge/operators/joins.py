@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions.columns import named
+from weighbridge.functions.columns import ColumnOrName, named
 from weighbridge.session import shuffle_partitions
 from weighbridge.sources.scratch import stage
 
@@ -22,13 +22,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join in which no key gives one task much more than its share of `rows`, which are read twice.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, counted: DataFrame | None = None
+) -> DataFrame:
+    """An inner join in which no key gives one task much more than its share of `rows`.
 
     The rows of a hot key are dealt out by a hash of the column `spread_by`, and its few rows of `table` are repeated.
-    Unlike Spark's own handling of skew, this depends on no setting and no threshold of size.
+    Unlike Spark's own handling of skew, this depends on no setting and no threshold of size. To find the hot keys,
+    `rows` are read once more, or else `counted`, a cheaper table with the same keys.
     """
-    sizes, n_tasks = rows.groupBy(*keys).count(), shuffle_partitions(rows.sparkSession)
+    sizes, n_tasks = (counted or rows).groupBy(*keys).count(), shuffle_partitions(rows.sparkSession)
     shares = F.floor(F.col("count") * n_tasks / sizes.agg(F.sum("count")).scalar())
     # A key that fills two tasks or more is hot, so there are fewer hot keys than tasks.
     hot = F.broadcast(stage(sizes.select(*keys, shares.alias("n_salts")).where("n_salts > 1"), "hot-keys"))
