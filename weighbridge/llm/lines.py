@@ -89,8 +89,9 @@ class LineIndex:
             numbers = F.sort_array(F.collect_list("line_no")).alias("dropped_lines")
             dropped = stage(common.groupBy("doc_id").agg(numbers), "dropped-lines")
         own = documents.drop("dropped_lines")
-        joined = own.join(dropped, "doc_id", "left").select(*[f"`{name}`" for name in own.columns], "dropped_lines")
-        return _without_lines(joined)
+        # The line numbers grow with the corpus, and compress too well for their files to tell their size in memory.
+        joined = own.join(dropped.hint("shuffle_hash"), "doc_id", "left")
+        return _without_lines(joined.select(*[f"`{name}`" for name in own.columns], "dropped_lines"))
 
     def _common_lines(self, lines: DataFrame, max_broadcast_bytes: int, keep: Stage) -> DataFrame:
         """The lines that the filters claim, less those whose exact count says otherwise.
