@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, random_words, stored, with_clashing_columns
 from tests.support import rows_of
+from weighbridge.llm import decontamination
 from weighbridge.llm.decontamination import OverlapRule, contamination_report, drop_contaminated, find_overlaps
 from weighbridge.llm.queries import benchmark_contamination
 
@@ -30,12 +31,16 @@ def brute_force(text, items):
                 if sum(words[start + n] != item_words[offset + n] for n in range(length)) <= max(length - 11, 0):
                     found.add(item_id)
                     covered.update(range(start, start + length))
-    return bool(found), len(found), len(covered)
+    short = [item for item in items.values() if len(item.split()) < 8 and f" {item} " in f" {' '.join(words)} "]
+    return bool(found), len(found), len(covered), len(short)
 
 
-@pytest.mark.parametrize("max_broadcast_seeds", [0, 10**6])
-def test_overlaps_equal_brute_force(spark, random, max_broadcast_seeds):
-    items = {length: " ".join(random_words(random, length, 40)) for length in (5, 7, 8, 11, 12, 13, 14, 30)}
+@pytest.mark.parametrize(("max_broadcast_seeds", "crowded_above"), [(0, 1), (10**6, 16), (10**6, 0)])
+def test_overlaps_equal_brute_force(spark, random, monkeypatch, max_broadcast_seeds, crowded_above):
+    monkeypatch.setattr(decontamination, "_MAX_PASSAGES_PER_SEED", crowded_above)
+    items = {length: " ".join(random_words(random, length, 40)) for length in (1, 5, 7, 8, 11, 12, 13, 14, 30)}
+    items |= {100 + n: " ".join(items[30].split()[:n] + random_words(random, 4, 40)) for n in (7, 8, 9, 10, 11, 20)}
+    items |= {200: items[5], 201: items[14]}
     texts = {}
     for doc_id in range(300):
         passage = [word if random.random() > 0.1 else "other" for word in random.choice([*items.values()]).split()]
@@ -61,8 +66,8 @@ def test_case_punctuation_and_odd_rows(spark):
     rows = with_clashing_columns(documents(spark, texts), "words", "seed", "item_id", "count", "row")
 
     report = rows_of(contamination_report(rows, with_clashing_columns(items, "doc_id", "position")))
-    assert report[:3] == [(1, True, 1, 16), (2, True, 1, len(chinese)), (3, True, 1, 16)]
-    assert report[3:] == [(doc_id, False, 0, 0) for doc_id, _ in enumerate(ODD_TEXTS, start=10)]
+    assert report[:3] == [(1, True, 2, 16, 0), (2, True, 1, len(chinese), 0), (3, True, 2, 16, 0)]
+    assert report[3:] == [(doc_id, False, 0, 0, doc_id >= 13) for doc_id, _ in enumerate(ODD_TEXTS, start=10)]
     kept = drop_contaminated(rows, items)
     assert kept.columns == rows.columns
     assert rows_of(kept, "doc_id", "text") == list(enumerate(ODD_TEXTS, start=10))
@@ -70,12 +75,36 @@ def test_case_punctuation_and_odd_rows(spark):
 
 def test_overlaps_say_where_they_lie(spark):
     text = f"see also {QUESTION.replace('old', 'new').replace('pass', 'go')}"
-    overlaps = find_overlaps(documents(spark, {1: text}), benchmark(spark, {7: QUESTION}))
-    assert rows_of(overlaps) == [(1, 7, start, start + 13) for start in (2, 3, 4, 5)]
+    overlaps = find_overlaps(documents(spark, {1: text}), benchmark(spark, {7: QUESTION, 8: QUESTION}))
+    assert rows_of(overlaps) == [(1, item, start, start + 13) for item in (7, 8) for start in (2, 3, 4, 5)]
+
+
+def test_short_items_condemn_a_document_only_on_request(spark):
+    texts, items = documents(spark, {1: "Which river is the longest?", 2: "which river"}), {1: "which river is"}
+    assert drop_contaminated(texts, benchmark(spark, items)).count() == 2
+    assert rows_of(drop_contaminated(texts, benchmark(spark, items), short_items=True), "doc_id") == [(2,)]
+
+
+def test_comparisons_do_not_grow_with_the_items_that_share_a_stem(spark, random, monkeypatch):
+    def question():
+        return " ".join(["which of the following is the best way to", *random_words(random, 8)])
+
+    compare, compared = decontamination._Search._comparisons, []
+
+    def counting(search, hits):
+        compared.append((pairs := compare(search, hits)).count())
+        return pairs
+
+    monkeypatch.setattr(decontamination._Search, "_comparisons", counting)
+    items = {item_id: question() for item_id in range(800)}
+    texts = {doc_id: question() for doc_id in range(1000)} | {1000: items[5].replace("best", "worst")}
+    report = contamination_report(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(report.where("contaminated")) == [(1000, True, 1, 17, 0)]
+    assert sum(compared) < len(texts)
 
 
 def test_empty_tables(spark):
-    assert rows_of(contamination_report(documents(spark, {1: QUESTION}), benchmark(spark, {}))) == [(1, False, 0, 0)]
+    assert rows_of(contamination_report(documents(spark, {1: QUESTION}), benchmark(spark, {}))) == [(1, False, 0, 0, 0)]
     assert rows_of(contamination_report(documents(spark, {}), benchmark(spark, {1: QUESTION}))) == []
 
 

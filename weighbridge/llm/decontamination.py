@@ -4,25 +4,36 @@ A seed hashes the words that a fixed mask keeps and ignores the others, so it st
 replaced (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of the benchmark are joined with those of the documents, and
 the words around each hit are then compared one by one.
 
+Items that share a stem, as questions do, share its seeds, and comparing a hit with each of them would cost hits times
+items. Around such a *crowded* seed, the masks are therefore extended to the whole window, one for each choice of the
+words that may be replaced. Those match only where there is an overlap, however many items there are.
+
 Words are runs of letters and digits, or single Chinese and Japanese characters, in lower case. Null and empty texts
-overlap with nothing. Documents count once per id, as in `one_per_id`; benchmark rows count whatever their id. A
-passage that several items share, such as an instruction, is indexed once and credited to the least of them.
+overlap with nothing, nor does anything with an empty benchmark, and no documents give no rows. A text of any length is
+searched whole. Documents count once per id, as in `one_per_id`; benchmark rows count whatever their id. A passage that
+several items share is indexed once and credited to all of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.functions.text import sql_constant
 from weighbridge.llm.corpus import one_per_id
-from weighbridge.sources.scratch import stage
+from weighbridge.operators.joins import salted_join
+from weighbridge.sources.scratch import Stage, stage, workspace
 
 # So many 8-byte seeds are broadcast. A larger benchmark meets the documents in a shuffle, with the same result.
 MAX_BROADCAST_SEEDS = 4_000_000
 
+# A seed is crowded if more passages than these have it.
+_MAX_PASSAGES_PER_SEED = 16
+
 _UNSPACED = r"぀-ヿ㐀-鿿"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
@@ -32,7 +43,8 @@ class OverlapRule:
     """An overlap is `window` consecutive words of an item that a document has with at most `substitutions` replaced.
 
     A shorter item must appear whole, and each word that it lacks uses up a substitution. Items of fewer than
-    `min_words` words are too common to tell anything. The `masks` must be such that every overlap holds a seed.
+    `min_words` words are too common to condemn a document, so they are counted apart. The `masks` must be such that
+    every overlap holds a seed.
     """
 
     window: int = 13
@@ -67,60 +79,138 @@ def contamination_report(
     rule: OverlapRule = DEFAULT_RULE,
     max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
-    """One row per document: whether it is `contaminated`, by how many items, and how many words the overlaps cover."""
+    """One row per document: whether it is `contaminated`, by how many items, and how many words the overlaps cover.
+
+    `n_short_items` counts the items below the rule's `min_words` that it holds whole.
+    """
     documents = one_per_id(documents.select("doc_id", "text"))
-    totals = (
-        _overlaps(documents, benchmark, rule, max_broadcast_seeds)
-        .select("doc_id", "item_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("word"))
-        .groupBy("doc_id")
-        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.count_distinct("word").alias("n_overlap_words"))
-    )
-    report = documents.select("doc_id").join(totals, "doc_id", "left").fillna(0, ["n_items", "n_overlap_words"])
-    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "n_overlap_words")
+    with workspace(documents.sparkSession) as keep:
+        search = _Search(benchmark, rule, max_broadcast_seeds, keep)
+        matches = keep(search.matches(documents), "matches")
+        covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + F.col("length") - 1)))
+        words = matches.select("doc_id", F.explode(F.array_distinct(covered))).distinct()
+        counts = [
+            search.item_counts(matches).toDF("doc_id", "n_items"),
+            words.groupBy("doc_id").agg(F.count("*").alias("n_overlap_words")),
+            search.short_item_counts(documents).toDF("doc_id", "n_short_items"),
+        ]
+        every = reduce(lambda some, more: some.unionByName(more, True), counts, documents.select("doc_id"))
+        report = every.fillna(0).groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in every.columns[1:]])
+        return stage(report.selectExpr("doc_id", "n_items > 0 AS contaminated", *every.columns[1:]), "report")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """The documents that overlap with no benchmark item, with all their columns."""
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, short_items: bool = False
+) -> DataFrame:
+    """The documents that overlap with no item, with all their columns. With `short_items`, those count as well."""
     documents = one_per_id(documents)
-    overlaps = _overlaps(documents, benchmark, rule, MAX_BROADCAST_SEEDS)
-    contaminated = stage(overlaps.select("doc_id").distinct(), "contaminated")
+    with workspace(documents.sparkSession) as keep:
+        search = _Search(benchmark, rule, MAX_BROADCAST_SEEDS, keep)
+        found = search.matches(documents).select("doc_id")
+        if short_items:
+            found = found.union(search.short_item_counts(documents).select("doc_id"))
+        contaminated = stage(found.distinct(), "contaminated")
     return documents.join(contaminated, documents["doc_id"] == contaminated["doc_id"], "anti")
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """A row per window: the words from `start` to before `end` of `doc_id` overlap with `item_id`."""
-    return _overlaps(one_per_id(documents), benchmark, rule, MAX_BROADCAST_SEEDS)
-
-
-def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
-    passages = stage(
-        _seeds(benchmark, "item_id", rule)
-        .withColumn("length", F.least(F.size("words") - rule.margin, F.lit(rule.window)))
-        .groupBy("seed", "length", _surroundings(rule).alias("item_words"))
-        .agg(F.min("item_id").alias("item_id")),
-        "passages",
-    )
-    known = passages.select("seed").distinct()
-    if passages.count() <= max_broadcast_seeds:
-        seeds = _seeds(documents, "doc_id", rule).join(F.broadcast(known), "seed", "semi")
-    else:
-        suspects = _seeds(documents, "doc_id", rule).join(stage(known, "seeds"), "seed", "semi").select("doc_id")
-        seeds = _seeds(documents.join(stage(suspects.distinct(), "suspects"), "doc_id", "semi"), "doc_id", rule)
-
-    hits = seeds.select("doc_id", "position", "seed", _surroundings(rule).alias("doc_words")).join(passages, "seed")
-    first = F.col("position") - rule.margin
-    return (
-        hits.withColumn("differences", F.zip_with("doc_words", "item_words", lambda a, b: _difference(a, b, rule)))
-        .withColumn("shift", F.explode(_overlapping_windows(rule)))
-        .select("doc_id", "item_id", (first + F.col("shift")).alias("start"), "length")
-        .distinct()
-        .select("doc_id", "item_id", "start", (F.col("start") + F.col("length")).alias("end"))
-    )
+    with workspace(documents.sparkSession) as keep:
+        search = _Search(benchmark, rule, MAX_BROADCAST_SEEDS, keep)
+        matches = keep(search.matches(one_per_id(documents)), "matches")
+        windows = salted_join(matches, search.credits, ["passage"], "doc_id").withColumn("start", F.explode("starts"))
+        return stage(windows.selectExpr("doc_id", "item_id", "start", "start + length AS end").distinct(), "overlaps")
+
+
+class _Search:
+    """The index of a benchmark. A `passage` names what a document can match, and `credits` the items that have it."""
+
+    def __init__(self, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int, keep: Stage) -> None:
+        self._benchmark, self._rule, self._max_broadcast_seeds, self._keep = benchmark, rule, max_broadcast_seeds, keep
+        length = F.least(F.size("words") - rule.margin, F.lit(rule.window)).alias("length")
+        seeded = _seeds(benchmark, "item_id", rule).select("item_id", "seed", length, _surroundings(rule))
+        seeded = keep(seeded.withColumn("passage", F.xxhash64("seed", "length", "words")), "seeds")
+        crowded_lengths = F.when(F.count_distinct("passage") > _MAX_PASSAGES_PER_SEED, F.collect_set("length"))
+        self._seeds = keep(seeded.groupBy("seed").agg(crowded_lengths.alias("crowded_lengths")), "seeds")
+        self._n_seeds, self._n_crowded = self._seeds.agg(F.count("*"), F.count("crowded_lengths")).first()
+
+        crowded = self._seeds.where(F.isnotnull("crowded_lengths"))
+        sparse = seeded.join(crowded, "seed", "anti") if self._n_crowded else seeded
+        self._passages = sparse.select("seed", "passage", "length", F.col("words").alias("item_words")).distinct()
+        self.credits = sparse.select("passage", "item_id")
+        if self._n_crowded:
+            windows = _windows(seeded.join(crowded, "seed", "semi"), rule).select("item_id", "length", "window")
+            self._extended = keep(_extended_seeds(windows.distinct(), rule).select("passage", "item_id"), "extended")
+            self.credits = self.credits.union(self._extended)
+
+    def matches(self, documents: DataFrame) -> DataFrame:
+        """Rows of `doc_id` and `passage`, with the `length` and the `starts` of the windows in which they overlap."""
+        hits, rule = self._keep(self._hits(documents), "hits"), self._rule
+        differences = F.zip_with("words", "item_words", lambda a, b: _difference(a, b, rule))
+        starts = F.transform(_overlapping_windows(rule), lambda shift: F.col("position") - rule.margin + shift)
+        verified = (
+            self._comparisons(hits.where(F.isnull("crowded_lengths")))
+            .withColumn("differences", differences)
+            .select("doc_id", "passage", "length", F.explode(F.array(starts)).alias("starts"))
+            .where(F.size("starts") > 0)
+        )
+        if not self._n_crowded:
+            return verified
+        start = (F.col("position") - rule.margin + F.col("shift")).alias("start")
+        windows = _windows(hits.withColumn("length", F.explode("crowded_lengths")), rule)
+        extended = _extended_seeds(windows.select("doc_id", start, "length", "window").distinct(), rule)
+        found = extended.join(self._known(self._extended.select("passage").distinct()), "passage", "semi")
+        return verified.union(found.select("doc_id", "passage", "length", F.array("start")))
+
+    def item_counts(self, matches: DataFrame) -> DataFrame:
+        """Each matching document with its number of items, counted once for all that match the same passages."""
+        links = self._keep(matches.select("doc_id", "passage").distinct(), "links")
+        sets = self._keep(links.groupBy("doc_id").agg(F.bit_xor(F.xxhash64("passage")).alias("passages")), "sets")
+        examples = links.join(sets.groupBy("passages").agg(F.min("doc_id").alias("doc_id")), "doc_id")
+        counts = examples.join(self.credits, "passage").groupBy("passages").agg(F.count_distinct(F.struct("item_id")))
+        return salted_join(sets, counts, ["passages"], "doc_id").drop("passages")
+
+    def short_item_counts(self, documents: DataFrame) -> DataFrame:
+        """Each document that holds short items whole, with their number. If there are none, no document is read."""
+        items = self._benchmark.select("item_id", _words().alias("words"))
+        short = items.where(F.size("words").between(1, self._rule.min_words - 1))
+        phrases = short.groupBy(F.size("words").alias("length"), F.xxhash64("words").alias("phrase"))
+        phrases = self._keep(phrases.agg(F.count_distinct(F.struct("item_id")).alias("n_items")), "phrases")
+        if not (lengths := phrases.agg(F.collect_set("length")).first()[0]):
+            return documents.select("doc_id", F.lit(0).cast("bigint")).limit(0)
+        runs = [F.xxhash64(*[F.get("words", F.col("position") + n) for n in range(length)]) for length in lengths]
+        return (
+            documents.select("doc_id", _words().alias("words"))
+            .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
+            .select("doc_id", F.explode(F.array(*runs)).alias("phrase"))
+            .join(self._known(phrases.drop("length")), "phrase")
+            .distinct()
+            .groupBy("doc_id")
+            .sum("n_items")
+        )
+
+    def _hits(self, documents: DataFrame) -> DataFrame:
+        seeds = _seeds(documents, "doc_id", self._rule)
+        own = ["doc_id", "position", "seed", _surroundings(self._rule)]
+        if self._n_seeds <= self._max_broadcast_seeds:
+            return seeds.join(F.broadcast(self._seeds), "seed").select(*own, "crowded_lengths")
+        suspects = self._keep(seeds.join(self._seeds, "seed", "semi").select("doc_id").distinct(), "suspects")
+        seeds = _seeds(documents.join(suspects, "doc_id", "semi"), "doc_id", self._rule)
+        return seeds.select(*own).join(self._seeds, "seed")
+
+    def _comparisons(self, hits: DataFrame) -> DataFrame:
+        return salted_join(hits, self._passages, ["seed"], "doc_id")
+
+    def _known(self, hashes: DataFrame) -> DataFrame:
+        return F.broadcast(hashes) if hashes.count() <= self._max_broadcast_seeds else hashes
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
 def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
     """A row per word `position` and mask. `words` has `rule.margin` empty words in front, so that slices line up."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     n_words = F.size("words") - rule.margin
     positions = F.when(n_words >= rule.min_words, F.sequence(F.lit(0), n_words - (rule.window - rule.margin)))
 
@@ -129,15 +219,36 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
         return F.xxhash64(F.lit(number), *[F.get("words", F.col("position") + place) for place in places])
 
     return (
-        texts.select(key, F.concat(F.array_repeat(F.lit(""), rule.margin), words).alias("words"))
+        texts.select(key, F.concat(F.array_repeat(F.lit(""), rule.margin), _words()).alias("words"))
         .withColumn("position", F.explode(positions))
         .withColumn("seed", F.explode(F.array(*[seed(number, mask) for number, mask in enumerate(rule.masks)])))
     )
 
 
+def _windows(surroundings: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each row once per `shift` at which its words have a whole `window` of its `length`."""
+    shifted = surroundings.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.margin))))
+    windows = shifted.withColumn("window", F.slice("words", F.col("shift") + 1, "length"))
+    return windows.where((F.size("window") == F.col("length")) & (F.get("window", 0) != ""))
+
+
+def _extended_seeds(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each window once per choice of the words that may be replaced, with a hash of all others as its `passage`."""
+    spare = rule.window - rule.substitutions
+    choices = [list(combinations(range(length), max(length - spare, 0))) for length in range(rule.window + 1)]
+    hashes = F.transform("window", lambda word, place: F.xxhash64("length", place, word))
+    ignored = [F.coalesce(F.get("hashes", F.get("ignored", n)), F.lit(0)) for n in range(rule.substitutions)]
+    return (
+        windows.withColumn("hashes", hashes)
+        .withColumn("whole", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
+        .withColumn("ignored", F.explode(F.expr(sql_constant(choices, "ARRAY<ARRAY<ARRAY<INT>>>"))[F.col("length")]))
+        .withColumn("passage", reduce(lambda a, b: a.bitwiseXOR(b), ignored, F.col("whole")))
+    )
+
+
 def _surroundings(rule: OverlapRule) -> Column:
     """The words of all windows that can hold the seed."""
-    return F.slice("words", F.col("position") + 1, rule.margin + rule.window)
+    return F.slice("words", F.col("position") + 1, rule.margin + rule.window).alias("words")
 
 
 def _difference(word: Column, other: Column, rule: OverlapRule) -> Column:
