@@ -52,11 +52,14 @@ class FactorizationMachine:
         return sigmoid(self.bias + own + sum(total**2 for total in sums) / 2), sums
 
 
-def fit_machine(data: SparseRows, labels: np.ndarray, penalties: np.ndarray, rank: int) -> FactorizationMachine:
+def fit_machine(
+    data: SparseRows, labels: np.ndarray, penalties: np.ndarray, rank: int
+) -> tuple[FactorizationMachine, float]:
     """Minimise the log loss plus, for each feature, its penalty times the size of its weight and of its vector.
 
     Such a penalty sets most features to exactly zero, which matters where a few of thousands carry the signal. The
     steps are Adam's, on all rows at once, each followed by that shrinkage. A feature's vector shares one step size.
+    Returns the machine and the value reached.
     """
     n_features = len(penalties)
     bias = np.array([[np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))]])
@@ -75,7 +78,9 @@ def fit_machine(data: SparseRows, labels: np.ndarray, penalties: np.ndarray, ran
         gradients = (errors.sum(), linear, np.reshape(paired, factors.shape) - factors * squared)
         for descent, gradient in zip(descents, gradients, strict=True):
             descent.step(gradient, step)
-    return FactorizationMachine(bias.item(), weights[0], factors)
+    machine = FactorizationMachine(bias.item(), weights[0], factors)
+    chances = np.abs(machine.probabilities(data) + labels - 1).clip(min=1e-12)
+    return machine, penalties @ (np.abs(machine.weights) + np.linalg.norm(factors, axis=0)) - np.log(chances).sum()
 
 
 class _ShrinkingAdam:

@@ -4,12 +4,17 @@ Besides a weight for each term, the machine learns how terms act in pairs, so an
 can be toxic together though neither is by itself. Terms are the lower-case words and their first and last few bytes,
 which lets inflected forms share what is learnt. A term's value grows with the number of different words that have it.
 
-Scoring reads each text once and shuffles nothing. It returns one row per input row. A null or empty text has no
-terms, and gets the score of the machine's bias.
+Every term of every training document can enter the machine, but a penalty on size leaves nearly all of them at zero. So
+training goes by working sets: Spark measures how hard the errors pull at each term, singly and in pairs, the machine is
+fitted to its terms so far and the most pulled ones, and that repeats for as long as it helps.
+
+Scoring reads each text once and shuffles nothing. It returns one row per input row, and so none for an empty table. A
+null or empty text has no terms, and gets the score of the machine's bias. A text of any length is scored whole.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 from functools import partial
@@ -17,10 +22,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.llm.arrays import list_lengths, lists_of, offsets_of, owners_of, ranges
+from weighbridge.llm.arrays import list_lengths, lists_of, owners_of, runs
 from weighbridge.llm.batches import Batches, batch_column, map_batches
 from weighbridge.llm.corpus import labelled_sample
 from weighbridge.llm.factorization import FactorizationMachine, SparseRows, fit_machine
@@ -31,43 +36,48 @@ _PREFIX_BYTES = (3, 4, 5, 6, 7)
 _SUFFIX_BYTES = (5,)
 _PENALTY = 2.5
 
-# Training documents count as near copies if they agree in the least hash of their word runs of any of these lengths.
-_COPY_TEST_WORDS = (4, 5, 6)
+# The size of a step, which doesn't bound the model: so many terms, with so many occurrences, join the working set at
+# a time. Training ends with the first step that lowers the penalised loss by less than the least gain.
+_TERMS_PER_STEP = 2_000
+_ENTRIES_PER_STEP = 1_000_000
+_LEAST_GAIN = 0.02
+
+# Pulls come from the documents whose probability is off by at least so much. Those in pairs are measured against so
+# many random sums of a document's other terms.
+_LEAST_ERROR = 0.05
+_PROBES = [f"probe_{number}" for number in range(16)]
+
+# Near copies are found by the first few of the least hashes of their word runs, and verified by all that are kept.
+_RUN_WORDS, _FIRST_HASHES, _KEPT_HASHES, _COPY_SIMILARITY = 5, 3, 128, 0.8
 
 _IS_WORD_BYTE = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's features are these term hashes, and last the length of the text."""
+    """The machine's features are these term hashes, and last the length of the text. Other terms count nothing."""
 
     terms: np.ndarray
     machine: FactorizationMachine
 
 
-def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 20_000,
-    max_terms: int = 2_000,
-    max_entries: int = 1_000_000,
-    rank: int = 4,
-) -> ToxicityModel:
-    """Learn from at most `max_documents` documents whose `label` is 1 for toxic or 0.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000, rank: int = 4) -> ToxicityModel:
+    """Learn from at most `max_documents` whole documents whose `label` is 1 for toxic or 0.
 
-    Of near copies with the same label only the first is used. The `max_terms` terms that are most associated with the
-    label become features, as far as they occur at most `max_entries` times in all. `rank` is the length of a term's
-    vector; 0 gives a plain linear model. Without labelled documents, every text scores 0.1.
+    `rank` is the length of a term's vector; 0 gives a plain linear model. Without labelled documents, every text
+    scores 0.1.
     """
     with workspace(documents.sparkSession) as keep:
         sample = keep(labelled_sample(documents, labels, max_documents), "sample")
-        sample = sample.join(F.broadcast(keep(_originals(sample), "originals")), "doc_id")
-        terms, penalties = _telling_terms(sample, max_terms, max_entries)
-        schema = "doc_id bigint, label int, features array<int>, values array<double>"
-        examples = map_batches(sample, partial(_examples, terms), schema).toArrow().sort_by("doc_id")
-    features, values = (examples[name].combine_chunks().flatten().to_numpy() for name in ("features", "values"))
-    rows = SparseRows(len(examples), owners_of(list_lengths(examples["features"])), features.astype(np.intp), values)
-    return ToxicityModel(terms, fit_machine(rows, examples["label"].to_numpy(), np.append(penalties, 1), rank))
+        sample = sample.join(F.broadcast(keep(_shares(sample), "shares")), "doc_id")
+        evidence = keep(_evidence(sample), "evidence")
+        model, penalties, loss = _fitted(sample, _strongest(evidence), rank)
+        while entering := _strongest(_pulled_terms(sample, model, evidence)):
+            trial, trial_penalties, trial_loss = _fitted(sample, penalties | entering, rank)
+            if trial_loss > (1 - _LEAST_GAIN) * loss:
+                break
+            model, penalties, loss = trial, trial_penalties, trial_loss
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -79,48 +89,87 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     return pa.array(model.machine.probabilities(_Terms(texts).rows(model.terms)))
 
 
-def _originals(sample: DataFrame) -> DataFrame:
-    """The ids without an earlier near copy. A much-copied toxic text would make all its words look toxic."""
+def _shares(sample: DataFrame) -> DataFrame:
+    """Each document's `share` of its family of near copies with the same label; 1 for a text like no other.
+
+    All documents are learnt from, but a family is evidence for a term only once. Otherwise a much-copied toxic text
+    would make all its words look toxic.
+    """
+    alike = Window.partitionBy("label", "hash").orderBy("doc_id")
+    common, every = (F.size(combine("hashes", "first_hashes")) for combine in (F.array_intersect, F.array_union))
+    original = F.when(common >= _COPY_SIMILARITY * every, F.col("first_id")).otherwise(F.col("doc_id"))
     return (
-        sample.withColumn("least", batch_column(sample, _least_hashes, "array<bigint>", "text"))
-        .select("doc_id", "label", F.posexplode("least").alias("test", "hash"))
-        .groupBy("label", "test", "hash")
-        .agg(F.min("doc_id").alias("doc_id"))
+        sample.select("doc_id", "label", batch_column(sample, _least_hashes, "array<bigint>", "text").alias("hashes"))
+        .withColumn("hash", F.explode_outer(F.slice("hashes", 1, _FIRST_HASHES)))
+        .withColumns({"first_id": F.first("doc_id").over(alike), "first_hashes": F.first("hashes").over(alike)})
         .groupBy("doc_id")
-        .count()
-        .where(F.col("count") == len(_COPY_TEST_WORDS))
-        .select("doc_id")
+        .agg(F.min(original).alias("family"))
+        .select("doc_id", (1 / F.count("*").over(Window.partitionBy("family"))).alias("share"))
     )
 
 
 def _least_hashes(texts: pa.Array) -> pa.ListArray:
-    words, least = Words(texts), np.zeros((len(texts), len(_COPY_TEST_WORDS)), np.int64)
-    has_words = words.counts > 0
-    for place, length in enumerate(_COPY_TEST_WORDS):
-        n_runs = np.maximum(words.counts[has_words] - length + 1, 1)
-        hashes = words.gram_hashes(length)[ranges(words.bounds[:-1][has_words], n_runs)]
-        least[has_words, place] = np.minimum.reduceat(hashes.view(np.int64), offsets_of(n_runs)[:-1])
-    return lists_of(least.ravel(), np.full(len(texts), len(_COPY_TEST_WORDS)))
-
-
-def _telling_terms(sample: DataFrame, max_terms: int, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose toxic count lies the most standard deviations from chance, and penalties that fall with those."""
-    n_documents, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    having, rate = F.col("n_documents"), (n_toxic + 0.5) / (n_documents + 1)
-    variance = having * (1 - having / (n_documents + 1)) * rate * (1 - rate)
-    terms = (
-        map_batches(sample, _count_terms, "term bigint, n_documents bigint, n_toxic bigint")
-        .groupBy("term")
-        .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_toxic").alias("n_toxic"))
-        .where(having > 1)
-        .select("term", having, (F.abs(F.col("n_toxic") - having * rate) / F.sqrt(variance)).alias("deviations"))
-        .orderBy(F.desc("deviations"), "term")
-        .limit(max_terms)
-        .toArrow()
-    )
-    hashes, entries, deviations = (column.to_numpy() for column in terms.columns)
-    fits = np.cumsum(entries) <= max_entries
-    return hashes[fits], _PENALTY / (1 + deviations[fits])
+    words = Words(texts)
+    hashes = runs(words.gram_hashes(_RUN_WORDS).view(np.int64), words.counts)
+    return pa.array([np.unique(own)[:_KEPT_HASHES] for own in hashes], pa.list_(pa.int64()))
+
+
+def _evidence(sample: DataFrame) -> DataFrame:
+    """The terms that several documents have, each with a `penalty` that falls with its `strength`.
+
+    That is the number of standard deviations by which its toxic documents differ from chance.
+    """
+    total, toxic = (value or 0 for value in sample.agg(F.sum("share"), F.sum(F.expr("share * label"))).first())
+    having, rate = F.col("share"), (toxic + 0.5) / (total + 1)
+    spread = F.sqrt(having * (1 - having / (total + 1)) * rate * (1 - rate))
+    strength = F.abs(F.col("toxic") - having * rate) / spread
+    sums = _summed(map_batches(sample, _count_terms, "term bigint, n_documents bigint, share double, toxic double"))
+    figures = {"spread": spread, "strength": strength, "penalty": _PENALTY / (1 + strength)}
+    # Rounding hides the order in which Spark has added the shares up, so that ties stay ties.
+    rounded = [F.round(value, 6).alias(name) for name, value in figures.items()]
+    return sums.where("n_documents > 1").select("term", "n_documents", *rounded)
+
+
+def _pulled_terms(sample: DataFrame, model: ToxicityModel, evidence: DataFrame) -> DataFrame:
+    """The terms outside the model at which its errors pull harder than their penalty, with the `strength` of that.
+
+    A term that matters only in pairs feels no pull by itself. But the errors of its documents then go with some of
+    their other terms, and so with a random sum of those, by more than chance.
+    """
+    schema = ", ".join(["term bigint", *[f"{name} double" for name in ("pull", "shared_pull", "chance", *_PROBES)]])
+    pulls = _summed(map_batches(sample, partial(_measure_pulls, model), schema)).join(evidence, "term")
+    paired = sum(F.col(name) * F.col(name) for name in _PROBES) / len(_PROBES)
+    in_pairs = (F.try_divide(paired, "chance") - 1) * math.sqrt(len(_PROBES) / 2)
+    strength = F.round(F.greatest(F.try_divide(F.abs("shared_pull"), "spread"), in_pairs), 6)
+    is_pulled = (F.abs("pull") > F.col("penalty")) | (paired - F.col("chance") > F.col("penalty") * F.col("penalty"))
+    return pulls.where(is_pulled).withColumn("strength", strength)
+
+
+def _summed(per_batch: DataFrame) -> DataFrame:
+    return per_batch.groupBy("term").agg(*[F.sum(name).alias(name) for name in per_batch.columns[1:]])
+
+
+def _strongest(terms: DataFrame) -> dict[int, float]:
+    """One step's terms, with their penalties."""
+    top = terms.orderBy(F.desc("strength"), "term").limit(_TERMS_PER_STEP).select("term", "penalty", "n_documents")
+    hashes, penalties, entries = (column.to_numpy() for column in top.toArrow().columns)
+    fits = np.cumsum(entries) - entries < _ENTRIES_PER_STEP
+    return dict(zip(hashes[fits].tolist(), penalties[fits].tolist(), strict=True))
+
+
+def _fitted(sample: DataFrame, working: dict[int, float], rank: int) -> tuple[ToxicityModel, dict[int, float], float]:
+    """The model over a working set, the part of the set that it has not left at zero, and its penalised loss."""
+    terms, penalties = np.array([*working], np.int64), np.array([*working.values(), 1])
+    schema = "doc_id bigint, label int, features array<int>, values array<double>"
+    examples = map_batches(sample, partial(_examples, terms), schema).toArrow().sort_by("doc_id")
+    features, values = (examples[name].combine_chunks().flatten().to_numpy() for name in ("features", "values"))
+    rows = SparseRows(len(examples), owners_of(list_lengths(examples["features"])), features.astype(np.intp), values)
+    machine, loss = fit_machine(rows, examples["label"].to_numpy(), penalties, rank)
+
+    is_used = np.append(((machine.weights != 0) | machine.factors.any(axis=0))[:-1], True)
+    machine = FactorizationMachine(machine.bias, machine.weights[is_used], machine.factors[:, is_used])
+    model = ToxicityModel(terms[is_used[:-1]], machine)
+    return model, {term: working[term] for term in model.terms.tolist()}, loss
 
 
 class _Terms:
@@ -148,6 +197,14 @@ class _Terms:
             np.append(np.log2(1 + counts), np.log10(np.clip(self.n_words, 30, 30_000) / 30)),
         )
 
+    def occurrences(self, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct terms of the wanted texts, and each pair of such a text and a term's place among those."""
+        pairs = np.flatnonzero(is_wanted[self.owners])
+        hashes = self.hashes[self.codes[pairs]]
+        coded = pa.array(hashes[hashes != 0]).dictionary_encode()
+        owners = np.repeat(self.owners[pairs], np.count_nonzero(hashes, axis=1))
+        return coded.dictionary.to_numpy(), *_distinct_pairs(owners, coded.indices.to_numpy())[:2]
+
 
 def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two 32-bit numbers, and how often each occurs."""
@@ -179,13 +236,30 @@ def _term_hashes(words: pa.Array) -> np.ndarray:
 
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
-        found = _Terms(batch["text"])
-        coded = pa.array(found.hashes.ravel()).dictionary_encode()
-        terms, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(found.hashes.shape)
-        owners, numbers, _ = _distinct_pairs(found.owners[:, None], numbers[found.codes])
-        toxic = numbers[batch["label"].to_numpy()[owners] == 1]
-        counts = [np.bincount(counted, minlength=len(terms)) for counted in (numbers, toxic)]
-        yield pa.record_batch([terms, *counts], ["term", "n_documents", "n_toxic"]).filter(terms != 0)
+        terms, owners, places = _Terms(batch["text"]).occurrences(np.ones(len(batch), bool))
+        shares, labels = batch["share"].to_numpy(), batch["label"].to_numpy()
+        if len(terms):
+            sums = [np.bincount(places, addends) for addends in (None, shares[owners], (shares * labels)[owners])]
+            yield pa.record_batch([terms, *sums], ["term", "n_documents", "share", "toxic"])
+
+
+def _measure_pulls(model: ToxicityModel, batches: Batches) -> Batches:
+    for batch in batches:
+        found, shares = _Terms(batch["text"]), batch["share"].to_numpy()
+        errors = model.machine.probabilities(found.rows(model.terms)) - batch["label"].to_numpy()
+        terms, owners, places = found.occurrences(np.abs(errors) >= _LEAST_ERROR)
+        if not len(terms):
+            continue
+        # Scaled so that a random sum of a text's other terms has the variance 1, however long the text is.
+        scaled = (shares * errors / np.sqrt(np.maximum(np.bincount(owners, minlength=len(batch)) - 1, 1)))[owners]
+        own = {"pull": errors, "shared_pull": shares * errors, "chance": shares * errors**2}
+        sums = {name: np.bincount(places, addends[owners]) for name, addends in own.items()}
+        mixed = terms.view(np.uint64) * HASH_MULTIPLIER
+        mixed = (mixed ^ mixed >> 32) * HASH_MULTIPLIER
+        for number, name in enumerate(_PROBES):
+            signs = (2.0 * (mixed >> 63 - number & 1) - 1)[places]
+            sums[name] = np.bincount(places, scaled * (np.bincount(owners, signs)[owners] - signs))
+        yield pa.record_batch({"term": terms, **sums}).filter(~np.isin(terms, model.terms))
 
 
 def _examples(terms: np.ndarray, batches: Batches) -> Batches:
