@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -17,7 +18,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_same, rows_of, run_sql
 from weighbridge.catalog import plain_sql
-from weighbridge.llm import jaccard
+from weighbridge.llm import jaccard, shingles
 from weighbridge.llm.jaccard import drop_near_duplicates, jaccard_clusters
 from weighbridge.llm.queries import similar_documents
 
@@ -51,6 +52,14 @@ def test_clusters_equal_brute_force(spark, random, monkeypatch, n_words, percent
     assert rows_of(found) == brute_force(texts, n_words, percent)
 
 
+@pytest.mark.parametrize("fan_out", [3, 5])
+def test_frequencies_that_are_counted_in_several_hops_are_the_same(spark, random, monkeypatch, fan_out):
+    texts = documents(spark, {doc_id: " ".join(random_words(random, 30, vocabulary=40)) for doc_id in range(200)})
+    at_once = rows_of(shingles.shingle_profiles(texts, 2, Fraction(1, 2), pack_bytes=1_000))
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", fan_out)
+    assert rows_of(shingles.shingle_profiles(texts, 2, Fraction(1, 2), pack_bytes=1_000)) == at_once
+
+
 def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     words = [f"w{number}" for number in range(12)]
     texts = {1: " ".join(words), 2: "\n".join(words[:11]).upper(), 3: " ".join(words[:10])}
@@ -76,7 +85,7 @@ def test_a_large_family_costs_a_few_comparisons_per_document(spark, random, monk
 
 def test_one_document_of_each_cluster_stays_with_its_columns(spark, random):
     long_text = " ".join(random_words(random, 100_000))
-    texts = [(4, long_text), (3, long_text + " end"), (5, None), (6, None), (7, "x"), (7, "x"), (None, "y")]
+    texts = [(4, long_text), (3, long_text + " end"), (5, None), (6, None), (7, "x"), (7, long_text), (None, "y")]
     rows = with_clashing_columns(documents(spark, texts), "pack", "size", "component_id")
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns

@@ -10,6 +10,7 @@ tried that those links have left in different clusters. No link that matters is
 
 Words are runs of anything but ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is
 one shingle, and a null or blank text has none and links with nothing. Documents count once per id, as in `one_per_id`.
+An empty table gives no rows. A text of any length is compared whole, and a task needs some twenty times its size.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from weighbridge.llm.corpus import one_per_id
 from weighbridge.llm.shingles import PACK_BYTES, SKETCH_WORDS, shingle_profiles
 from weighbridge.operators.graph import connected_components
+from weighbridge.operators.joins import salted_join
 from weighbridge.sources.scratch import Stage, stage, workspace
 
 # The groups that share a shingle are compared in slices of about so many.
@@ -55,7 +57,8 @@ def _clusters(documents: DataFrame, shingle_words: int, threshold: float, pack_b
         components = keep(_GroupedPrefixJoin(profiles, exact_threshold, keep).components(), "components")
         rows = profiles.select("doc_id", F.col("size").alias("n_shingles"), "set_key")
         alone = rows.where(F.isnull("set_key")).withColumn("component_id", F.col("doc_id"))
-        return stage(alone.unionByName(rows.join(components, "set_key")).drop("set_key"), "clusters")
+        linked = salted_join(rows.where(F.isnotnull("set_key")), components, ["set_key"], "doc_id")
+        return stage(alone.unionByName(linked).drop("set_key"), "clusters")
 
 
 class _GroupedPrefixJoin:
@@ -167,12 +170,12 @@ class _GroupedPrefixJoin:
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of members `left` and `right` whose sets are really similar."""
+        """The pairs of members `left` and `right` whose sets are really similar. A leader is in many of them."""
         sets = self._candidates.select("doc_id", "size", "shared")
-        distinct = pairs.where("left != right").select(F.greatest("left", "right"), F.least("left", "right")).distinct()
-        compared = distinct.toDF("left", "right")
+        compared = distinct = self._keep(pairs.where("left != right").select("left", "right").distinct(), "pairs")
         for side in ("left", "right"):
-            compared = compared.join(sets.toDF(side, f"{side}_size", f"{side}_shared"), side)
+            own = sets.toDF(side, f"{side}_size", f"{side}_shared")
+            compared = salted_join(compared, own, [side], F.xxhash64("left", "right"), counted=distinct)
         overlap = F.size(F.array_intersect("left_shared", "right_shared")).cast("bigint")
         return compared.where(self._suffices(overlap, F.col("left_size") + F.col("right_size"))).select("left", "right")
 

@@ -5,6 +5,9 @@ text to shuffle. So documents are dealt into packs by id. A pack counts its own
 shard of the hash range one row of them; the shard adds up the packs and answers each with the totals. However common
 a shingle is, its shard gets one entry per pack.
 
+With a shard per pack, the rows would be packs squared. So beyond `MAX_FAN_OUT` packs, requests take several hops: a
+relay merges what a group of packs sends to one coarse shard, and asks the finer shards within it as a pack would.
+
 A shingle is its 64-bit hash. A shard tells shingles apart by 32 further bits, which can only overstate a frequency:
 that changes the order, but never which sets are found similar.
 """
@@ -13,20 +16,23 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weighbridge.llm.arrays import lists_of, offsets_of, owners_of, ranges, runs
 from weighbridge.llm.words import Words, cut_bytes, text_bytes
 
 PACK_BYTES = 4 << 20
+MAX_FAN_OUT = 1024
 SKETCH_WORDS = 8
 
+_MAX_COUNT = 2**32 - 1
 _REQUESTS = "pack bigint, shard bigint, fingerprints binary, counts binary"
 _ANSWERS = "pack bigint, shard bigint, totals binary"
 _PROFILES = (
@@ -52,8 +58,14 @@ def shingle_profiles(documents: DataFrame, n_words: int, threshold: Fraction, pa
         """Each use needs columns of its own. Spark still shuffles the texts only once."""
         return documents.select(pack, F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
 
-    requests = packs().groupBy("pack").applyInArrow(lambda rows: _requests(rows, n_words, n_packs), _REQUESTS)
-    answers = requests.groupBy("shard").applyInArrow(lambda rows: _answers(rows), _ANSWERS)
+    n_hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_packs)
+    fan_out = math.ceil(n_packs ** (1 / n_hops))
+
+    def ask(rows: pa.Table) -> pa.Table:
+        own = _Pack(rows, n_words)
+        return _requests(rows["pack"][0], own.distinct, own.counts, fan_out, n_hops)
+
+    answers = _totals(packs().groupBy("pack").applyInArrow(ask, _REQUESTS), fan_out, fan_out, n_hops)
     answered = packs().groupBy("pack").cogroup(answers.groupBy("pack"))
     return answered.applyInArrow(lambda rows, totals: _profiles(rows, totals, n_words, threshold), _PROFILES)
 
@@ -74,33 +86,61 @@ class _Pack:
         self.counts = np.diff(np.flatnonzero(is_new_shingle[is_new_pair]), append=len(self.shingles))
 
 
-def _requests(documents: pa.Table, n_words: int, n_shards: int) -> pa.Table:
-    pack = _Pack(documents, n_words)
-    shards, lengths = np.unique((pack.distinct >> 32) * np.uint64(n_shards) >> 32, return_counts=True)
+def _totals(requests: DataFrame, fan_out: int, n_shards: int, n_hops: int) -> DataFrame:
+    """The answers to requests that go to `n_shards` shards, on the first of the hops that remain."""
+    if n_hops == 1:
+        return requests.groupBy("shard").applyInArrow(lambda rows: _added_up(rows), _ANSWERS)
+
+    def relays() -> GroupedData:
+        own = [F.col(name).alias(name) for name in requests.columns]
+        return requests.select(F.expr(f"pack DIV {fan_out}").alias("relay"), *own).groupBy("relay", "shard")
+
+    def merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(_unpacked(rows["fingerprints"], np.uint64), return_inverse=True)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        shingles, codes = merged(rows)
+        counts = np.bincount(codes, _unpacked(rows["counts"]))
+        return _requests(rows["relay"][0], shingles, counts, n_shards * fan_out, n_hops - 1)
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(rows, _unpacked(answers.sort_by("shard")["totals"])[merged(rows)[1]])
+
+    answers = _totals(relays().applyInArrow(ask, _REQUESTS), fan_out, n_shards * fan_out, n_hops - 1)
+    by_relay = answers.withColumn("coarse_shard", F.expr(f"shard DIV {fan_out}")).groupBy("pack", "coarse_shard")
+    return relays().cogroup(by_relay).applyInArrow(hand_back, _ANSWERS)
+
+
+def _requests(sender: pa.Scalar, shingles: np.ndarray, counts: np.ndarray, n_shards: int, n_hops: int) -> pa.Table:
+    """A row per shard for some sorted shingles. A relay needs their whole hashes, and the last hop only 32 bits."""
+    shards, lengths = np.unique((shingles >> 32) * np.uint64(n_shards) >> 32, return_counts=True)
     return pa.table(
         {
-            "pack": pa.repeat(documents["pack"][0], len(shards)),
+            "pack": pa.repeat(sender, len(shards)),
             "shard": shards.astype(np.int64),
-            "fingerprints": _packed(pack.distinct, lengths),
-            "counts": _packed(pack.counts, lengths),
+            "fingerprints": _packed(shingles, lengths, np.uint32 if n_hops == 1 else np.uint64),
+            "counts": _packed(np.minimum(counts, _MAX_COUNT), lengths),
         }
     )
 
 
-def _answers(requests: pa.Table) -> pa.Table:
+def _added_up(requests: pa.Table) -> pa.Table:
     codes = pa.array(_unpacked(requests["fingerprints"])).dictionary_encode().indices.to_numpy()
-    totals = np.minimum(np.bincount(codes, _unpacked(requests["counts"])), np.iinfo(np.uint32).max)
+    return _answers(requests, np.minimum(np.bincount(codes, _unpacked(requests["counts"])), _MAX_COUNT)[codes])
+
+
+def _answers(requests: pa.Table, totals: np.ndarray) -> pa.Table:
     lengths = pc.binary_length(requests["counts"]).to_numpy() // 4
-    return pa.table({"pack": requests["pack"], "shard": requests["shard"], "totals": _packed(totals[codes], lengths)})
+    return pa.table({"pack": requests["pack"], "shard": requests["shard"], "totals": _packed(totals, lengths)})
 
 
-def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    """Runs of 32-bit numbers as bytes, which Spark moves without looking at each."""
-    return cut_bytes(values.astype(np.uint32), 4 * offsets_of(lengths)).cast(pa.binary())
+def _packed(values: np.ndarray, lengths: np.ndarray, kind: type = np.uint32) -> pa.BinaryArray:
+    """Runs of numbers as bytes, which Spark moves without looking at each."""
+    return cut_bytes(values.astype(kind), np.dtype(kind).itemsize * offsets_of(lengths)).cast(pa.binary())
 
 
-def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
-    return text_bytes(packed)[0].view(np.uint32)
+def _unpacked(packed: pa.ChunkedArray, kind: type = np.uint32) -> np.ndarray:
+    return text_bytes(packed)[0].view(kind)
 
 
 def _profiles(documents: pa.Table, answers: pa.Table, n_words: int, threshold: Fraction) -> pa.Table:
