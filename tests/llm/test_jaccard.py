@@ -60,6 +60,13 @@ def test_frequencies_that_are_counted_in_several_hops_are_the_same(spark, random
     assert rows_of(shingles.shingle_profiles(texts, 2, Fraction(1, 2), pack_bytes=1_000)) == at_once
 
 
+def test_texts_requests_and_answers_are_each_shuffled_once(spark, sample):
+    profiles = shingles.shingle_profiles(spark.read.parquet(f"{sample}/documents.parquet"), 5, Fraction(4, 5), 10**6)
+    profiles.collect()
+    plan = profiles._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
+
+
 def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     words = [f"w{number}" for number in range(12)]
     texts = {1: " ".join(words), 2: "\n".join(words[:11]).upper(), 3: " ".join(words[:10])}

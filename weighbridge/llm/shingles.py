@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 
 from weighbridge.llm.arrays import lists_of, offsets_of, owners_of, ranges, runs
 from weighbridge.llm.words import Words, cut_bytes, text_bytes
+from weighbridge.session import shuffle_partitions
 
 PACK_BYTES = 4 << 20
 MAX_FAN_OUT = 1024
 SKETCH_WORDS = 8
 
 _MAX_COUNT = 2**32 - 1
-_REQUESTS = "pack bigint, shard bigint, fingerprints binary, counts binary"
-_ANSWERS = "pack bigint, shard bigint, totals binary"
+_REQUESTS = "pack int, shard int, fingerprints binary, counts binary"
+_ANSWERS = "pack int, shard int, totals binary"
 _PROFILES = (
     "doc_id bigint, size bigint, n_shared bigint, set_key binary, group_key binary, "
     "shared array<bigint>, prefix array<bigint>, sketch array<bigint>"
@@ -50,9 +51,9 @@ def shingle_profiles(documents: DataFrame, n_words: int, threshold: Fraction, pa
     - `sketch`: the parity of the number of shared shingles in each of 512 hash classes.
     """
     total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_packs = max(math.ceil(total_bytes / pack_bytes), n_tasks)
-    pack = F.pmod(F.xxhash64("doc_id"), F.lit(n_packs)).alias("pack")
+    n_tasks = shuffle_partitions(documents.sparkSession)
+    n_packs = n_tasks * max(math.ceil(total_bytes / pack_bytes / n_tasks), 1)
+    pack = F.pmod(F.xxhash64("doc_id"), F.lit(n_packs)).cast("int").alias("pack")
 
     def packs() -> DataFrame:
         """Each use needs columns of its own. Spark still shuffles the texts only once."""
@@ -65,8 +66,8 @@ def shingle_profiles(documents: DataFrame, n_words: int, threshold: Fraction, pa
         own = _Pack(rows, n_words)
         return _requests(rows["pack"][0], own.distinct, own.counts, fan_out, n_hops)
 
-    answers = _totals(packs().groupBy("pack").applyInArrow(ask, _REQUESTS), fan_out, fan_out, n_hops)
-    answered = packs().groupBy("pack").cogroup(answers.groupBy("pack"))
+    answers = _totals(_dealt(packs(), "pack").applyInArrow(ask, _REQUESTS), fan_out, fan_out, n_hops)
+    answered = _dealt(packs(), "pack").cogroup(_dealt(answers, "pack"))
     return answered.applyInArrow(lambda rows, totals: _profiles(rows, totals, n_words, threshold), _PROFILES)
 
 
@@ -86,14 +87,19 @@ class _Pack:
         self.counts = np.diff(np.flatnonzero(is_new_shingle[is_new_pair]), append=len(self.shingles))
 
 
+def _dealt(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a running number, dealing the groups round. Hashing would give some tasks twice their few groups."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
 def _totals(requests: DataFrame, fan_out: int, n_shards: int, n_hops: int) -> DataFrame:
     """The answers to requests that go to `n_shards` shards, on the first of the hops that remain."""
     if n_hops == 1:
-        return requests.groupBy("shard").applyInArrow(lambda rows: _added_up(rows), _ANSWERS)
+        return _dealt(requests, "shard").applyInArrow(lambda rows: _added_up(rows), _ANSWERS)
 
     def relays() -> GroupedData:
         own = [F.col(name).alias(name) for name in requests.columns]
-        return requests.select(F.expr(f"pack DIV {fan_out}").alias("relay"), *own).groupBy("relay", "shard")
+        return requests.select(F.expr(f"int(pack DIV {fan_out})").alias("relay"), *own).groupBy("relay", "shard")
 
     def merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(_unpacked(rows["fingerprints"], np.uint64), return_inverse=True)
@@ -107,7 +113,7 @@ def _totals(requests: DataFrame, fan_out: int, n_shards: int, n_hops: int) -> Da
         return _answers(rows, _unpacked(answers.sort_by("shard")["totals"])[merged(rows)[1]])
 
     answers = _totals(relays().applyInArrow(ask, _REQUESTS), fan_out, n_shards * fan_out, n_hops - 1)
-    by_relay = answers.withColumn("coarse_shard", F.expr(f"shard DIV {fan_out}")).groupBy("pack", "coarse_shard")
+    by_relay = answers.withColumn("coarse_shard", F.expr(f"int(shard DIV {fan_out})")).groupBy("pack", "coarse_shard")
     return relays().cogroup(by_relay).applyInArrow(hand_back, _ANSWERS)
 
 
@@ -117,7 +123,7 @@ def _requests(sender: pa.Scalar, shingles: np.ndarray, counts: np.ndarray, n_sha
     return pa.table(
         {
             "pack": pa.repeat(sender, len(shards)),
-            "shard": shards.astype(np.int64),
+            "shard": shards.astype(np.int32),
             "fingerprints": _packed(shingles, lengths, np.uint32 if n_hops == 1 else np.uint64),
             "counts": _packed(np.minimum(counts, _MAX_COUNT), lengths),
         }
