@@ -10,8 +10,9 @@ import pytest
 
 from tests.llm.support import least_linked, stored, with_clashing_columns
 from tests.support import rows_of
+from weighbridge.llm import embeddings as clustering
 from weighbridge.llm.embeddings import embedding_clusters
-from weighbridge.llm.quantisation import fit_index, unit_length
+from weighbridge.llm.quantisation import CARRIED_KEYS, fit_index, unit_length
 from weighbridge.llm.queries import similar_embeddings
 
 
@@ -60,6 +61,27 @@ def test_recall_right_at_the_threshold(spark, normal, dimensions, offset):
     assert found.sum() >= 0.99 * expected.sum()
 
 
+def test_families_that_the_sample_hardly_sees_are_counted_without_being_compared(spark, normal, monkeypatch):
+    cut, tiled = clustering._tiles, []
+
+    def counting(entries, *options):
+        tiled.append((tiles := cut(entries, *options)).count() / entries.count())
+        assert entries.where(f"size(keys) > {CARRIED_KEYS}").isEmpty()
+        return tiles
+
+    monkeypatch.setattr(clustering, "_tiles", counting)
+    vectors = np.repeat(normal((60, 64)), 150, axis=0) + 0.02 * normal((9000, 64))
+    found = clustered(spark, vectors, bucket_size=2, sample_size=200)
+    assert [row[1:3] for row in found] == [(149, vec_id - vec_id % 150) for vec_id in range(9000)]
+    # Without cores, each entry would meet all 19 blocks of its family.
+    assert tiled[0] < 2
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    vectors = np.array([[1.0, 0, 0, 0], [1, 1, 1, 1], [1, 1, -1, -1.0001]])
+    assert [row[:3] for row in clustered(spark, vectors, threshold=0.5, recall=1)] == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+
+
 def test_learnt_bits_are_balanced_on_lopsided_data(normal):
     vectors = unit_length(normal((2000, 32)) * np.geomspace(1, 0.05, 32) + 0.5)
     keys = fit_index(vectors, 0.95, n_buckets=256, recall=0.99).keys(vectors)
@@ -70,7 +92,7 @@ def test_learnt_bits_are_balanced_on_lopsided_data(normal):
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [[3e300, 4e300], [3e-300, 4e-300], [-3.0, -4.0], [3.0, 4.0, 0.0], [3.0, 4.1, 0.0], [1.0]]
-    rows = [*enumerate(usable), (0, usable[0]), (None, usable[0]), *enumerate(unusable, start=10)]
+    rows = [*enumerate(usable), (0, [-1.0, 0.0]), (None, usable[0]), *enumerate(unusable, start=10)]
     embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     found = rows_of(embedding_clusters(with_clashing_columns(embeddings, "digest", "node", "kept")))
     assert [row[:3] for row in found[:6]] == [(0, 1, 0), (1, 1, 0), (2, 0, 2), (3, 1, 3), (4, 1, 3), (5, 0, 5)]

@@ -1,7 +1,7 @@
 """Cluster near-duplicate embeddings: retrieve by learnt binary codes, then rerank with the vectors themselves.
 
-Only the codes enter the Hamming tables. A vector is fetched just for the buckets in which it has a candidate, and a
-pair is a candidate only in the first table where its keys agree, so every link is counted once. Pairs never become
+Only a short code enters the Hamming tables. A vector is fetched just for the buckets in which it has a candidate, and a
+pair is reranked only in the first table where its keys agree, so every link is counted once. Pairs never become
 rows: a task reports how many links each vector has, and one edge that connects it.
 
 Three things keep crowds cheap. Equal vectors are one entry with a weight. A bucket too large for a task is cut into
@@ -9,7 +9,7 @@ blocks that meet in pairs. And the vectors within half the linking angle of a de
 with one another, so they are counted without being compared.
 
 Vectors that are null, empty or zero, or that hold a null or non-finite component, link with nothing, and neither do
-vectors of different lengths. Vectors count once per id, as in `one_per_id`.
+vectors of different lengths. Vectors count once per id, as in `one_per_id`, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -25,19 +25,17 @@ from pyspark.sql import functions as F
 
 from weighbridge.llm.arrays import list_lengths, lists_of, offsets_of, owners_of
 from weighbridge.llm.batches import Batches, map_batches
+from weighbridge.llm.cores import BUCKET, find_cores
 from weighbridge.llm.corpus import one_per_id
-from weighbridge.llm.quantisation import HammingIndex, fit_index, unit_length
+from weighbridge.llm.quantisation import CARRIED_KEYS, HammingIndex, fit_index, unit_length
 from weighbridge.operators.graph import connected_components, least_reachable
+from weighbridge.operators.joins import salted_join
 from weighbridge.sources.scratch import Stage, stage, workspace
 
-_NO_CORE = -1
-_MAX_CORES = 256
-_LEAST_CORE_SAMPLE = 8
 # A bucket is cut into blocks of so many times the intended bucket size.
 _BLOCK_FACTOR = 4
 
-_BUCKET = ("dimensions", "table", "key")
-_TILE = (*_BUCKET, "first_block", "second_block")
+_TILE = (*BUCKET, "first_block", "second_block")
 
 
 def embedding_clusters(
@@ -76,8 +74,10 @@ def embedding_clusters(
             ),
             "clusters",
         )
-        unusable = rows.where(F.isnull("digest")).select("vec_id", F.lit(0), "vec_id")
-        clusters = rows.join(per_digest, "digest").select("vec_id", "n_links", "component_id").union(unusable)
+        digests = keep(rows.drop("embedding"), "digests")
+        usable = salted_join(digests, per_digest, ["digest"], "vec_id")
+        unusable = digests.where(F.isnull("digest")).select("vec_id", F.lit(0), "vec_id")
+        clusters = usable.select("vec_id", "n_links", "component_id").union(unusable)
         return stage(clusters.withColumn("kept", F.col("vec_id") == F.col("component_id")), "clusters")
 
 
@@ -94,24 +94,22 @@ def _links(
     n_vectors = vectors.count()
     sample = _sample(vectors, n_vectors, sample_size)
     index = fit_index(sample, threshold, n_vectors / bucket_size, recall)
-    # A little inside half the angle, so that rounding can't let a pair of a core fall short.
-    core_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
-    encode = partial(_encode, index, _dense_spots(sample, core_cosine), core_cosine)
-    schema = "node bigint, weight bigint, dimensions int, core int, keys array<int>"
-    codes = keep(map_batches(vectors.drop("digest"), encode, schema), "codes")
+    schema = "node bigint, weight bigint, dimensions int, keys array<int>"
+    codes = keep(map_batches(vectors.drop("digest"), partial(_encode, index), schema), "codes")
+    cores = find_cores(_entries(codes), vectors, threshold, _BLOCK_FACTOR * bucket_size, keep)
 
-    tiles = _tiles(codes, _BLOCK_FACTOR * bucket_size, keep)
+    tiles = _tiles(_entries(codes.join(cores, "node", "left")), _BLOCK_FACTOR * bucket_size, keep)
     retrieved = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _retrieve(tile, index.radius), tiles.schema)
     reranked = (
         retrieved.join(vectors.select("node", "embedding"), "node")
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _rerank(tile, index.radius, threshold), "node bigint, leader bigint, n_links bigint")
+        .applyInArrow(lambda tile: _rerank(tile, index, threshold), "node bigint, leader bigint, n_links bigint")
     )
 
-    in_cores = codes.where(F.col("core") != _NO_CORE)
-    cores = in_cores.groupBy("core").agg(F.min("node").alias("leader"), F.sum("weight").alias("total"))
-    counted = in_cores.join(F.broadcast(cores), "core").select("node", "leader", F.col("total") - F.col("weight"))
-    return reranked.union(counted)
+    in_cores = cores.join(codes.select("node", "weight"), "node")
+    totals = in_cores.groupBy("core").agg(F.min("node").alias("leader"), F.sum("weight").alias("total"))
+    counted = salted_join(in_cores, totals, ["core"], "node", counted=cores)
+    return reranked.union(counted.select("node", "leader", F.col("total") - F.col("weight")))
 
 
 def _sample(vectors: DataFrame, n_vectors: int, size: int) -> np.ndarray:
@@ -134,60 +132,51 @@ def _unit_vectors(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return unit_length(values.reshape(len(vectors), dimensions))
 
 
-def _dense_spots(sample: np.ndarray, core_cosine: float) -> np.ndarray:
-    """The centres of the sample's largest crowds."""
-    is_near = np.vstack([rows @ sample.T >= core_cosine for rows in np.array_split(sample, len(sample) // 500 + 1)])
-    crowds, is_free, centres = is_near.sum(axis=1), np.ones(len(sample), bool), []
-    for seed in np.argsort(-crowds, kind="stable"):
-        if is_free[seed] and crowds[seed] >= _LEAST_CORE_SAMPLE and len(centres) < _MAX_CORES:
-            centres.append(sample[is_near[seed]].mean(axis=0))
-            is_free &= ~is_near[seed]
-    return unit_length(np.reshape(centres, (-1, sample.shape[1])))
-
-
-def _encode(index: HammingIndex, centres: np.ndarray, core_cosine: float, batches: Batches) -> Batches:
+def _encode(index: HammingIndex, batches: Batches) -> Batches:
     for batch in batches:
-        dimensions, vectors = list_lengths(batch["embedding"]), _unit_vectors(batch["embedding"], len(index.mean))
-        is_inside = (vectors @ centres.T >= core_cosine) & (dimensions == len(index.mean))[:, None]
-        cores = np.column_stack([~is_inside.any(axis=1), is_inside]).argmax(axis=1) + _NO_CORE
+        keys = index.keys(_unit_vectors(batch["embedding"], len(index.mean)))
         yield pa.record_batch(
             {
                 "node": batch["node"],
                 "weight": batch["weight"],
-                "dimensions": dimensions,
-                "core": cores.astype(np.int32),
-                "keys": lists_of(index.keys(vectors).ravel(), np.full(len(batch), index.n_tables)),
+                "dimensions": list_lengths(batch["embedding"]),
+                "keys": lists_of(keys.ravel(), np.full(len(batch), index.n_tables)),
             }
         )
 
 
-def _tiles(codes: DataFrame, block_size: int, keep: Stage) -> DataFrame:
+def _entries(codes: DataFrame) -> DataFrame:
+    """Each vector once per `table`, with its `key` there. Of its other keys it takes only the first few along."""
+    entries = codes.select("*", F.posexplode("keys").alias("table", "key"))
+    return entries.withColumn("keys", F.slice("keys", 1, CARRIED_KEYS))
+
+
+def _tiles(entries: DataFrame, block_size: int, keep: Stage) -> DataFrame:
     """Each entry of each table, once for every pair of blocks that its own `block` is part of.
 
     In a crowded bucket the largest core takes the last blocks, which need not meet each other.
     """
-    entries = codes.select("*", F.posexplode("keys").alias("table", "key"))
-    largest_core = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core")))
+    largest_core = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))
     n_inner = F.coalesce("inner.count", F.lit(0))
     crowded = keep(
-        entries.groupBy(*_BUCKET, "core")
+        entries.groupBy(*BUCKET, "core")
         .count()
-        .groupBy(*_BUCKET)
+        .groupBy(*BUCKET)
         .agg(F.sum("count").alias("total"), largest_core.alias("inner"))
         .where(F.col("total") > block_size)
         .select(
-            *_BUCKET,
+            *BUCKET,
             F.col("inner.core").alias("inner_core"),
             F.ceil(n_inner / block_size).alias("n_inner"),
             F.ceil((F.col("total") - n_inner) / block_size).alias("n_outer"),
         ),
         "crowded",
     )
-    is_inner, lot = F.col("core").eqNullSafe(F.col("inner_core")), F.xxhash64("node")
+    is_inner, lot = (F.col("core") == F.col("inner_core")).eqNullSafe(True), F.xxhash64("node")
     block = F.when(is_inner, F.col("n_outer") + F.pmod(lot, "n_inner")).otherwise(F.pmod(lot, "n_outer"))
     n_partners = F.col("n_outer") + F.when(is_inner, 0).otherwise(F.col("n_inner"))
     return (
-        entries.join(crowded, list(_BUCKET), "left")
+        entries.join(crowded, BUCKET, "left")
         .fillna({"n_outer": 1, "n_inner": 0})
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
@@ -200,32 +189,37 @@ def _tiles(codes: DataFrame, block_size: int, keep: Stage) -> DataFrame:
     )
 
 
-def _candidates(tile: pa.Table, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of the tile's two blocks, and which pairs of them this table has to rerank."""
+def _candidates(tile: pa.Table, keys: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of the tile's two blocks, and which pairs of them this table has to rerank, as far as `keys` tell."""
     table, first_block, second_block = (tile[name][0].as_py() for name in ("table", "first_block", "second_block"))
-    blocks, cores = tile["block"].to_numpy(), tile["core"].to_numpy()
+    blocks, cores = tile["block"].to_numpy(), tile["core"].fill_null(0).to_numpy()
     left, right = np.flatnonzero(blocks == first_block), np.flatnonzero(blocks == second_block)
-    is_open = (cores[left, None] != cores[right]) | (cores[right] == _NO_CORE)
+    is_free = tile["core"].is_null().to_numpy()
+    is_open = (cores[left, None] != cores[right]) | is_free[left, None] | is_free[right]
     if first_block == second_block:
         is_open &= left[:, None] < right
 
     distances = np.zeros(is_open.shape, np.uint16)
-    for number, keys in enumerate(tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T):
-        differing = np.bitwise_count(keys[left, None] ^ keys[right])
-        distances += differing
+    for number, own in enumerate(keys.T):
+        differing = np.bitwise_count(own[left, None] ^ own[right])
+        if number < CARRIED_KEYS:
+            distances += differing
         if number < table:
             is_open &= differing > 0
     return left, right, is_open & (distances <= radius)
 
 
 def _retrieve(tile: pa.Table, radius: int) -> pa.Table:
-    left, right, is_candidate = _candidates(tile, radius)
+    carried = tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    left, right, is_candidate = _candidates(tile, carried, radius)
     return tile.take(np.union1d(left[is_candidate.any(axis=1)], right[is_candidate.any(axis=0)]))
 
 
-def _rerank(tile: pa.Table, radius: int, threshold: float) -> pa.Table:
-    left, right, is_candidate = _candidates(tile, radius)
-    vectors = _unit_vectors(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
+def _rerank(tile: pa.Table, index: HammingIndex, threshold: float) -> pa.Table:
+    """With the vectors at hand, the keys that weren't carried along are computed again."""
+    embeddings = tile["embedding"].combine_chunks()
+    left, right, is_candidate = _candidates(tile, index.keys(_unit_vectors(embeddings, len(index.mean))), index.radius)
+    vectors = _unit_vectors(embeddings, tile["dimensions"][0].as_py())
     rows, columns = np.nonzero(is_candidate & (vectors[left] @ vectors[right].T >= threshold))
     left, right = left[rows], right[columns]
     nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()

@@ -14,6 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The Hamming distance is taken over the keys of so many tables, so that an entry's size doesn't grow with them.
+CARRIED_KEYS = 16
+
 _MAX_COMPONENTS = 64
 _ROTATION_STEPS = 15
 _MAX_KEY_BITS = 31
@@ -23,7 +26,7 @@ _TRIAL_PAIRS = 4_000
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """Vectors are candidates if they share a key in some table and their codes differ in at most `radius` bits."""
+    """Vectors are candidates if they share a key in some table and their carried keys lie within `radius` bits."""
 
     mean: np.ndarray
     projection: np.ndarray
@@ -59,7 +62,7 @@ def fit_index(sample: np.ndarray, threshold: float, n_buckets: float, recall: fl
                 differs = np.hstack([differs, (first @ more > 0) != (second @ more > 0)])
             is_caught |= ~differs[:, n_bits - key_bits : n_bits].any(axis=1)
             if is_caught.mean() >= recall:
-                radius = int(differs[:, :n_bits].sum(axis=1).max()) + 1
+                radius = int(differs[:, : min(n_tables, CARRIED_KEYS) * key_bits].sum(axis=1).max()) + 1
                 return HammingIndex(mean, projection[:, :n_bits], n_tables, radius)
     return HammingIndex(mean, projection[:, :0], n_tables=1, radius=0)
 
