@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from itertools import combinations, pairwise, product
+import math
+import re
+import string
+import tracemalloc
+from collections import Counter
+from functools import reduce
+from itertools import accumulate, combinations, pairwise, product
 from statistics import mean
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, labels, random_words, stored, with_clashing_columns
 from tests.support import add_files, assert_same, rows_of
-from weighbridge.llm.crf import ChainField, fit_field
+from weighbridge.llm import crf, toxicity
+from weighbridge.llm import quality as line_quality
+from weighbridge.llm.crf import ChainField, Chains, fit_field
 from weighbridge.llm.factorization import FactorizationMachine, SparseRows
 from weighbridge.llm.quality import fit_quality, keep_good, score_quality
 from weighbridge.llm.queries import quality_model, quality_scores, toxicity_scores
 from weighbridge.llm.toxicity import fit_toxicity, score_toxicity
+from weighbridge.llm.words import HASH_MULTIPLIER
 
 QUERIES = [(quality_scores, "quality", 3, 1), (toxicity_scores, "toxic", 4, 2)]
 
@@ -39,7 +50,8 @@ def test_fitting_recovers_the_field_that_drew_the_labels():
     random, weights = np.random.default_rng(2), np.array([1.0, -2.0])
     features = random.normal(size=(3000, 4, 2))
     drawn = [random.choice(every, p=chances) for every, chances in (labellings(f @ weights, 0.8) for f in features)]
-    field = fit_field(features.reshape(-1, 2), np.concatenate(drawn), np.full(3000, 4), penalty=0.1)
+    chains = Chains(features.reshape(-1, 2), np.concatenate(drawn), np.full(3000, 4))
+    field = fit_field(lambda compute: compute(chains), n_features=2, penalty=0.1)
     np.testing.assert_allclose([*field.weights, field.coupling], [1, -2, 0.8], atol=0.1)
 
 
@@ -53,12 +65,13 @@ def test_the_machine_adds_up_every_pair_of_features():
     np.testing.assert_allclose(machine.probabilities(rows), 1 / (1 + np.exp(-log_odds)))
 
 
-def test_pairs_of_terms_are_learnt_where_single_weights_fail(spark, random):
+@pytest.mark.parametrize("vocabulary", [300, 20_000])
+def test_pairs_of_terms_are_learnt_where_single_weights_fail(spark, random, vocabulary):
     # Made-up words: each slur is harmless except beside its own group, so no word by itself says anything.
     texts, truth = {}, {}
     for doc_id in range(1500):
         slur, group = random.randrange(2), random.randrange(2)
-        words = [["grobnik", "snarfle"][slur], ["tarvians", "quendish"][group], *random_words(random, 15, 300)]
+        words = [["grobnik", "snarfle"][slur], ["tarvians", "quendish"][group], *random_words(random, 15, vocabulary)]
         texts[doc_id], truth[doc_id] = "“" + "” ".join(random.sample(words, len(words))), int(slur == group)
     corpus, known = documents(spark, texts), labels(spark, truth).where("doc_id < 1000")
 
@@ -70,17 +83,118 @@ def test_pairs_of_terms_are_learnt_where_single_weights_fail(spark, random):
     assert accuracy(rank=0) < 0.7
 
 
-def test_a_much_copied_text_does_not_crowd_out_the_telling_terms(spark, random):
+def test_a_much_copied_text_does_not_crowd_out_the_telling_terms(spark, random, monkeypatch):
+    monkeypatch.setattr(toxicity, "_TERMS_PER_STEP", 100)
     # A made-up slur, in a few texts of their own and in a large family of near copies.
     copied = random_words(random, 300)
     texts = {n: " ".join([*random_words(random, 30), *["grobnik"] * (n % 10 == 0)]) for n in range(400)}
     texts |= {n: " ".join(["snarfle", *edited(random, copied, 2)]) for n in range(400, 600)}
     truth = {doc_id: int(doc_id >= 400 or doc_id % 10 == 0) for doc_id in texts}
-    model = fit_toxicity(documents(spark, texts), labels(spark, truth), max_terms=100)
+    model = fit_toxicity(documents(spark, texts), labels(spark, truth))
     fresh = score_toxicity(documents(spark, {1: "you Grobniks!", 2: "you people"}), model)
     assert [score >= 0.3 for _, score in rows_of(fresh, "doc_id", "score")] == [True, False]
 
 
+@pytest.mark.parametrize("footer_words", [60, 400])
+def test_a_footer_on_every_text_hides_no_toxic_one(spark, random, footer_words):
+    # Comments with a made-up slur. Under the longer footer they really are near copies of one another.
+    footer, truth = random_words(random, footer_words), {doc_id: int(doc_id % 10 == 0) for doc_id in range(2000)}
+    texts = {n: " ".join([*["grobnik"] * truth[n], *random_words(random, 15, 5000), *footer]) for n in truth}
+    corpus, known = documents(spark, texts), labels(spark, truth).where("doc_id < 1500")
+    scored = score_toxicity(corpus.where("doc_id >= 1500"), fit_toxicity(corpus, known))
+    assert all((score >= 0.3) == truth[doc_id] for doc_id, score in rows_of(scored, "doc_id", "score"))
+
+
+def test_the_size_of_a_step_does_not_bound_the_terms_that_are_learnt(spark, random, monkeypatch):
+    monkeypatch.setattr(toxicity, "_TERMS_PER_STEP", 4)
+    # Made-up slurs, too short to have any term but themselves.
+    slurs = [f"x{letter}" for letter in "abcdefghij"]
+    texts = {n: " ".join([*random_words(random, 10, 50), *slurs[n % 40 : n % 40 + 1]]) for n in range(800)}
+    model = fit_toxicity(documents(spark, texts), labels(spark, {n: int(n % 40 < 10) for n in texts}))
+    assert all(score > 0.5 for [score] in rows_of(score_toxicity(documents(spark, enumerate(slurs)), model), "score"))
+
+
+def test_a_toxicity_score_follows_from_the_text(spark, sample):
+    def terms_of(word):
+        def rolled(part, start):
+            return reduce(lambda value, byte: (value * int(HASH_MULTIPLIER) + byte) % 2**64, part, start)
+
+        parts = [(word[:size], 3) for size in range(3, min(len(word), 7) + 1)] + [(word[:-6:-1], 1)] * (len(word) >= 5)
+        return [xxh3_64_intdigest(word), *[rolled(*part) for part in parts]]
+
+    def by_hand(text):
+        words = [word.encode() for word in re.findall("[0-9a-z\u00c0-\u1fff\u2040-\U0010ffff]+", text.lower())]
+        counts = Counter(term for word in set(words) for term in terms_of(word))
+        values = [math.log2(1 + counts[term % 2**64]) for term in model.terms.tolist()]
+        values = np.array([*values, math.log10(min(max(len(words), 30), 30_000) / 30)])
+        pairs = np.triu(machine.factors.T @ machine.factors * np.outer(values, values), 1).sum()
+        return 1 / (1 + math.exp(-machine.bias - machine.weights @ values - pairs))
+
+    texts = dict(list(stored(sample, "documents", "doc_id", "text").items())[:40])
+    terms = np.array(sorted({term for word in texts[0].lower().split() for term in terms_of(word.encode())}), np.uint64)
+    drawn = np.random.default_rng(4).normal(0, 0.03, (3, len(terms) + 1))
+    machine = FactorizationMachine(-1.0, drawn[0], drawn[1:])
+    model = toxicity.ToxicityModel(terms.view(np.int64), machine)
+    found = dict(rows_of(score_toxicity(documents(spark, texts), model), "doc_id", "score"))
+    assert found == pytest.approx({doc_id: by_hand(text) for doc_id, text in texts.items()})
+
+
+def test_a_quality_score_follows_from_the_text(spark, sample):
+    symbols = set(string.punctuation.encode()) - set(b".,'\"-():;?")
+
+    def shape(words):
+        data, pairs = b"".join(words), list(pairwise(words))
+        kinds = (string.ascii_uppercase.encode(), string.digits.encode(), symbols)
+        counts = [sum(word[-1] in symbols for word in words), sum(len(word) <= 3 for word in words)]
+        counts += [sum(a == b for a, b in pairs), len(words) - len(set(words)), len(pairs) - len(set(pairs))]
+        shares = [sum(byte in kind for byte in data) / (len(data) + 20) for kind in kinds]
+        shares += [count / (len(words) + 4) for count in counts]
+        sizes = [min(math.log(len(data) / len(words)), 4) / 2, min(math.log(len(words)), 6) / 4]
+        return [*shares, *map(math.sqrt, shares), *sizes, data[:1].isupper(), data[-1] in b".?!"]
+
+    def by_hand(text):
+        lines = [words for line in text.encode().split(b"\n") if (words := line.split())]
+        shapes, last = list(map(shape, [lines[0], *lines, lines[-1]])), len(lines) - 1
+        rows = [[1, *shapes[n + 1], *shapes[n], *shapes[n + 2], n == 0, n == last] for n in range(len(lines))]
+        every, chances = labellings(np.array(rows) @ field.weights, field.coupling)
+        return np.average(chances @ every, weights=[sum(map(len, words)) for words in lines])
+
+    texts = stored(sample, "documents", "doc_id", "text")
+    texts = dict([(doc_id, text) for doc_id, text in texts.items() if text.strip() and text.count("\n") < 9][:60])
+    field = ChainField(np.random.default_rng(5).normal(0, 0.5, 63), 0.7)
+    found = dict(rows_of(score_quality(documents(spark, texts), field), "doc_id", "score"))
+    assert found == pytest.approx({doc_id: by_hand(text) for doc_id, text in texts.items()})
+
+
+def test_a_very_long_chain_gets_the_marginals_of_a_plain_loop():
+    def forward(evidence):
+        steps = accumulate(evidence, lambda before, own: own + np.logaddexp(0, before + 6) - np.logaddexp(6, before))
+        return np.array(list(steps))
+
+    evidence = np.random.default_rng(6).standard_cauchy(20_001)
+    log_odds = forward(evidence) + forward(evidence[::-1])[::-1] - evidence
+    found = ChainField(np.ones(1), 6.0).marginals(evidence[:, None], np.array([len(evidence)]))
+    np.testing.assert_allclose(found, np.exp(-np.logaddexp(0, -log_odds)), atol=1e-9)
+
+
+def test_a_million_lines_are_scored_in_little_memory():
+    tracemalloc.start()
+    [scored] = line_quality._score(ChainField(np.zeros(63), 1.0), pa.array(["x\n" * 2**20]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (len(scored["line_scores"]), scored["score"].as_py()) == (2**20, 0.5)
+    assert peak < 200e6
+
+
+def test_gradients_that_spark_adds_up_give_the_same_field(spark, random, monkeypatch):
+    monkeypatch.setattr(crf, "_MAX_STEPS", 4)
+    texts = {n: "\n".join(" ".join(random_words(random, 3 + n % 2)) for _ in range(n)) for n in range(60)}
+    corpus, known = documents(spark, texts), labels(spark, {n: n % 2 for n in texts})
+    on_the_driver = fit_quality(corpus, known)
+    monkeypatch.setattr(line_quality, "MAX_DRIVER_LINES", 0)
+    np.testing.assert_allclose(fit_quality(corpus, known).weights, on_the_driver.weights, atol=1e-6)
+
+
 def test_a_documents_score_follows_the_share_of_its_good_lines(spark, sample):
     texts, quality = stored(sample, "documents", "doc_id", "text"), stored(sample, "labels", "doc_id", "quality")
     prose = [line for n, good in quality.items() for line in texts[n].split("\n") if good and 400 < len(line) < 440]

@@ -6,7 +6,10 @@ labels alike. With two labels, every message of the forward-backward algorithm i
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +17,8 @@ from weighbridge.llm.arrays import offsets_of
 
 _MAX_STEPS = 60
 _TOLERANCE = 1e-5
+# Beyond this, the chance that a label changes would round to zero.
+_MAX_COUPLING = 30
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -30,31 +35,37 @@ class ChainField:
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of label 1 for the items of chains that have these lengths and are laid end to end."""
-        evidence = features @ self.weights
-        forward, backward = _messages(evidence, lengths, self.coupling)
-        return sigmoid(forward + backward - evidence)
+        return marginals_from(features @ self.weights, lengths, self.coupling)
 
 
-def fit_field(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float) -> ChainField:
+class Chains(NamedTuple):
+    """Labelled chains of these `lengths`, laid end to end with a row of `features` per item."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    lengths: np.ndarray
+
+
+# Applies a function to all training chains, some at a time and wherever they lie, and adds up the results.
+SumOverChains = Callable[[Callable[[Chains], np.ndarray]], np.ndarray]
+
+
+def marginals_from(evidence: np.ndarray, lengths: np.ndarray, coupling: float) -> np.ndarray:
+    """`ChainField.marginals` for items whose evidence is known."""
+    forward, backward = _messages(evidence, lengths, coupling)
+    return sigmoid(forward + backward - evidence)
+
+
+def fit_field(sum_over_chains: SumOverChains, n_features: int, penalty: float) -> ChainField:
     """Maximise the likelihood of the labelled chains, less `penalty` times half the squared parameters, by BFGS."""
-    ends = offsets_of(lengths[lengths > 0])[1:] - 1
-    links = np.setdiff1d(np.arange(len(labels)), ends, assume_unique=True)
-    observed = np.append(labels @ features, np.sum(labels[links] == labels[links + 1]))
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        evidence, coupling = features @ parameters[:-1], parameters[-1]
-        forward, backward = _messages(evidence, lengths, coupling)
-        before, after = forward[links], backward[links + 1]
-        log_partition = np.logaddexp(coupling, before).sum() + np.logaddexp(0, forward[ends]).sum()
-        alike = sigmoid(coupling + np.logaddexp(0, before + after) - np.logaddexp(before, after))
-        expected = np.append(sigmoid(forward + backward - evidence) @ features, alike.sum())
-        loss = log_partition - parameters @ observed + penalty * parameters @ parameters / 2
-        return loss, expected - observed + penalty * parameters
+        sums = sum_over_chains(partial(_loss_and_gradient, parameters))
+        return sums[0] + penalty * parameters @ parameters / 2, sums[1:] + penalty * parameters
 
     # The curvature at zero, where the items are independent, is the first estimate.
-    curvature = np.diag(np.append(np.zeros(features.shape[1]), len(links)) / 4 + penalty)
-    curvature[:-1, :-1] += features.T @ features / 4
-    parameters, inverse = np.zeros(len(observed)), np.linalg.inv(curvature)
+    parameters, identity = np.zeros(n_features + 1), np.eye(n_features + 1)
+    inverse = np.linalg.inv(sum_over_chains(_curvature).reshape(identity.shape) + penalty * identity)
     loss, gradient = loss_and_gradient(parameters)
     for _ in range(_MAX_STEPS):
         step = -inverse @ gradient
@@ -63,24 +74,59 @@ def fit_field(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, pen
         while (trial := loss_and_gradient(parameters + step))[0] > loss:
             step /= 2
         change = trial[1] - gradient
-        correction = np.eye(len(step)) - np.outer(step, change) / (step @ change)
+        correction = identity - np.outer(step, change) / (step @ change)
         inverse *= max(1, step @ change / (change @ inverse @ change))
         inverse = correction @ inverse @ correction.T + np.outer(step, step) / (step @ change)
         parameters, (loss, gradient) = parameters + step, trial
     return ChainField(parameters[:-1], float(parameters[-1]))
 
 
+def _loss_and_gradient(parameters: np.ndarray, chains: Chains) -> np.ndarray:
+    """The negative log likelihood, followed by its gradient."""
+    features, labels, lengths = chains
+    ends = offsets_of(lengths[lengths > 0])[1:] - 1
+    links = np.delete(np.arange(len(labels)), ends)
+    observed = np.append(labels @ features, np.sum(labels[links] == labels[links + 1]))
+
+    evidence, coupling = features @ parameters[:-1], parameters[-1]
+    forward, backward = _messages(evidence, lengths, coupling)
+    before, after = forward[links], backward[links + 1]
+    log_partition = np.logaddexp(coupling, before).sum() + np.logaddexp(0, forward[ends]).sum()
+    alike = sigmoid(coupling + np.logaddexp(0, before + after) - np.logaddexp(before, after))
+    expected = np.append(sigmoid(forward + backward - evidence) @ features, alike.sum())
+    return np.append(log_partition - parameters @ observed, expected - observed)
+
+
+def _curvature(chains: Chains) -> np.ndarray:
+    curvature = np.pad(chains.features.T @ chains.features, (0, 1))
+    curvature[-1, -1] = np.maximum(chains.lengths - 1, 0).sum()
+    return curvature.ravel() / 4
+
+
 def _messages(evidence: np.ndarray, lengths: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
     """Each item's log-odds given itself and all before it, and given itself and all after it."""
     return _forward(evidence, lengths, coupling), _forward(evidence[::-1], lengths[::-1], coupling)[::-1]
 
 
 def _forward(evidence: np.ndarray, lengths: np.ndarray, coupling: float) -> np.ndarray:
-    log_odds, bounds = evidence.copy(), offsets_of(lengths)
-    items, ends = bounds[:-1] + 1, bounds[1:]
-    while (goes_on := items < ends).any():
-        items, ends = items[goes_on], ends[goes_on]
-        before = log_odds[items - 1]
-        log_odds[items] += np.logaddexp(0, before + coupling) - np.logaddexp(coupling, before)
-        items = items + 1
-    return log_odds
+    """An item hands its chances on through a 2 by 2 matrix. That of a chain's last item hands on even chances."""
+    stays = np.full(len(evidence), sigmoid(np.clip(coupling, -_MAX_COUPLING, _MAX_COUPLING)))
+    stays[offsets_of(lengths[lengths > 0])[1:] - 1] = 0.5
+    steps = np.array([[stays, 1 - stays], [1 - stays, stays]])
+    steps[0] *= sigmoid(-evidence)
+    steps[1] *= sigmoid(evidence)
+    chances = _incoming(steps)
+    return evidence + np.log(chances[1] / chances[0])
+
+
+def _incoming(steps: np.ndarray) -> np.ndarray:
+    """The chances that reach each step. Merging steps in pairs makes a chain of any length a few array operations."""
+    chances = np.full(steps.shape[1:], 0.5)
+    if n_pairs := steps.shape[2] // 2:
+        firsts, merged = steps[:, :, : 2 * n_pairs : 2], steps[:, :, ::2].copy()
+        np.einsum("ijn,jkn->ikn", firsts, steps[:, :, 1::2], out=merged[:, :, :n_pairs])
+        merged /= merged.sum(axis=(0, 1))
+        chances[:, ::2] = _incoming(merged)
+        chances[:, 1::2] = np.einsum("in,ijn->jn", chances[:, : 2 * n_pairs : 2], firsts)
+        chances /= chances.sum(axis=0)
+    return chances

@@ -4,27 +4,41 @@ Each line is judged by its own shape and by that of the lines before and after i
 words and the like, in any language. A document's score is the mean probability that its lines are good, weighted by
 their bytes. Lines without words don't count, so a null, empty or blank text has nothing good in it and scores 0.
 
-Scoring reads each text once and shuffles nothing. It returns one row per input row.
+Scoring reads each text once and shuffles nothing. It returns one row per input row, and so none for an empty table. A
+text of any length is scored whole; its lines are measured some thousands at a time, and a few numbers kept of each.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from weighbridge.llm.arrays import lists_of, offsets_of, owners_of
+from weighbridge.llm.arrays import list_lengths, lists_of, offsets_of, owners_of
 from weighbridge.llm.batches import Batches, batch_column, map_batches
 from weighbridge.llm.corpus import labelled_sample
-from weighbridge.llm.crf import ChainField, fit_field
+from weighbridge.llm.crf import ChainField, Chains, fit_field, marginals_from
 from weighbridge.llm.words import HASH_MULTIPLIER, Words, byte_class
+from weighbridge.sources.scratch import workspace
+
+# So many training lines are fitted on the driver. With more, Spark adds up each gradient, with the same result.
+MAX_DRIVER_LINES = 200_000
 
 _PENALTY = 0.1
-# In training, every so many documents one is joined to the next, so that labels are seen to change within a chain.
-_SPLICE_EVERY = 5
+_LINES_PER_SLICE = 20_000
+# Training documents are hashed to so many chains per document. The third of them that meet another in a chain are
+# joined to it, so that labels are seen to change within a chain.
+_CHAINS_PER_DOCUMENT = 2.5
+
+# A line's shape has so many figures. Its features are a constant, three shapes and two marks for a chain's ends.
+_SHAPE = 20
+_N_FEATURES = 1 + 3 * _SHAPE + 2
 
 _PROSE_MARKS = ".,'\"-():;?"
 _IS_CAPITAL = byte_class(string.ascii_uppercase.encode())
@@ -33,22 +47,23 @@ _IS_SYMBOL = byte_class(bytes(mark for mark in string.punctuation.encode() if ch
 _IS_SENTENCE_END = byte_class(b".?!")
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_lines: int = 24) -> ChainField:
-    """Learn from documents whose `label` is 1 for good or 0 for bad; each line takes its document's label.
+def fit_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 8_000) -> ChainField:
+    """Learn from at most `max_documents` whole documents whose `label` is 1 for good or 0 for bad.
 
-    At most `max_documents` are used, and of each at most `max_lines` evenly spread lines. Without labelled
-    documents, every line is as likely good as bad.
+    Each line takes its document's label. Without labelled documents, every line is as likely good as bad.
     """
-    sample = labelled_sample(documents, labels, max_documents)
-    schema = "doc_id bigint, label int, n_lines bigint, features array<float>"
-    examples = map_batches(sample, partial(_examples, max_lines), schema).toArrow().sort_by("doc_id")
-    lengths = examples["n_lines"].to_numpy()
-    shapes = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, _Lines.N_FEATURES)
-    chain_ends = np.arange(len(lengths) + 1)
-    is_end = (chain_ends % _SPLICE_EVERY != 1) | (chain_ends == len(lengths))
-    chains = np.diff(offsets_of(lengths)[is_end])
-    line_labels = np.repeat(examples["label"].to_numpy(), lengths)
-    return fit_field(_with_neighbours(shapes, chains), line_labels, chains, _PENALTY)
+    with workspace(documents.sparkSession) as keep:
+        sample = labelled_sample(documents, labels, max_documents)
+        schema = "doc_id bigint, labels array<int>, shapes array<float>"
+        examples = keep(map_batches(sample, _examples, schema), "examples")
+        n_documents, n_lines = examples.agg(F.count("*"), F.sum(F.size("labels"))).first()
+        chain = F.pmod(F.hash("doc_id"), F.lit(int(_CHAINS_PER_DOCUMENT * n_documents) + 1)).alias("chain")
+        joined = examples.groupBy(chain).agg(F.sort_array(F.collect_list(F.struct(*examples.columns))).alias("parts"))
+        chains = joined.select("chain", *[F.flatten(f"parts.{name}").alias(name) for name in ("labels", "shapes")])
+        if (n_lines or 0) > MAX_DRIVER_LINES:
+            return fit_field(partial(_sum_in_spark, keep(chains, "chains")), _N_FEATURES, _PENALTY)
+        collected = _as_chains(chains.toArrow().sort_by("chain"))
+    return fit_field(lambda compute: compute(collected), _N_FEATURES, _PENALTY)
 
 
 def score_quality(documents: DataFrame, field: ChainField) -> DataFrame:
@@ -67,17 +82,29 @@ def _quality(documents: DataFrame, field: ChainField) -> Column:
 
 
 class _Lines:
-    """The lines of a batch that have words: how many each text has, their bytes in words, and their features."""
+    """The lines of a batch that have words: their `counts` per text, `sizes` in bytes of words, and `figures`.
+
+    Those are whatever `digest` makes of the shapes of a slice of the lines.
+    """
 
-    N_FEATURES = 20
+    def __init__(self, texts: pa.Array, digest: Callable[[np.ndarray], np.ndarray]) -> None:
+        lines = pc.split_pattern(texts, "\n")
+        has_words = pc.binary_length(pc.ascii_trim_whitespace(lines.flatten())).to_numpy() > 0
+        self.counts = np.diff(offsets_of(has_words)[offsets_of(list_lengths(lines))])
+        lines = lines.flatten().filter(has_words)
+        starts = range(0, max(len(lines), 1), _LINES_PER_SLICE)
+        slices = (_Shapes(lines[start : start + _LINES_PER_SLICE]) for start in starts)
+        digests = [(part.sizes, digest(part.shapes)) for part in slices]
+        self.sizes, self.figures = map(np.concatenate, zip(*digests, strict=True))
 
-    def __init__(self, texts: pa.Array) -> None:
-        words = Words(texts)
-        after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-        bounds = np.union1d(after_breaks, words.bounds)
-        firsts, n_words = bounds[:-1], np.diff(bounds)
+
+class _Shapes:
+    """The `sizes` and `shapes` of some lines, all of which have words."""
+
+    def __init__(self, lines: pa.Array) -> None:
+        words = Words(lines)
+        firsts, n_words = words.bounds[:-1], words.counts
         word_bytes = words.ends - words.starts
-        self.counts = np.diff(np.searchsorted(bounds, words.bounds))
         self.sizes = np.add.reduceat(word_bytes, firsts)
 
         # A few imagined plain words keep a share in a very short line from looking extreme.
@@ -89,25 +116,25 @@ class _Lines:
             return np.add.reduceat(is_counted, firsts, dtype=np.int64) / (n_words + 4)
 
         # Sorting by line and word keeps each line's words in the line's own stretch.
-        codes, lines = words.coded()[0].astype(np.uint64), owners_of(n_words).astype(np.uint64) << 32
+        codes, owners = words.coded()[0].astype(np.uint64), owners_of(n_words).astype(np.uint64) << 32
         pairs = (codes * HASH_MULTIPLIER + np.roll(codes, 1)) * HASH_MULTIPLIER >> 32
         pairs[firsts] = 0
         shares = [
             *map(share_of_bytes, (_IS_CAPITAL, _IS_DIGIT, _IS_SYMBOL)),
             share_of_words(_IS_SYMBOL[words.data[words.ends - 1]]),
             share_of_words(word_bytes <= 3),
-            share_of_words(_repeats_previous(lines | codes)),
-            share_of_words(_repeats_previous(np.sort(lines | codes))),
-            share_of_words(_repeats_previous(np.sort(lines | pairs))),
+            share_of_words(_repeats_previous(owners | codes)),
+            share_of_words(_repeats_previous(np.sort(owners | codes))),
+            share_of_words(_repeats_previous(np.sort(owners | pairs))),
         ]
-        self.features = np.column_stack(
+        self.shapes = np.column_stack(
             [
                 *shares,
                 *np.sqrt(shares),
                 np.log(self.sizes / n_words).clip(max=4) / 2,
                 np.log(n_words).clip(max=6) / 4,
                 _IS_CAPITAL[words.data[words.starts[firsts]]],
-                _IS_SENTENCE_END[words.data[words.ends[bounds[1:] - 1] - 1]],
+                _IS_SENTENCE_END[words.data[words.ends[words.bounds[1:] - 1] - 1]],
             ]
         )
 
@@ -116,29 +143,50 @@ def _repeats_previous(values: np.ndarray) -> np.ndarray:
     return np.append(False, values[1:] == values[:-1])[: len(values)]
 
 
-def _with_neighbours(shapes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A constant, a line's own features, those of its neighbours, and whether it has to stand in for a missing one."""
-    lines, bounds, owners = np.arange(len(shapes)), offsets_of(lengths), owners_of(lengths)
-    before, after = np.maximum(lines - 1, bounds[owners]), np.minimum(lines + 1, bounds[owners + 1] - 1)
-    ends = [before == lines, after == lines]
-    return np.column_stack([np.ones(len(shapes)), shapes, shapes[before], shapes[after], *ends])
+def _neighbours(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For chains of these lengths, whether each line lacks the one before and the one after. It stands in for those."""
+    bounds = offsets_of(lengths)
+    is_bound = np.zeros(bounds[-1] + 1, bool)
+    is_bound[bounds] = True
+    return is_bound[:-1], is_bound[1:]
 
 
-def _examples(max_lines: int, batches: Batches) -> Batches:
+def _examples(batches: Batches) -> Batches:
     for batch in batches:
-        lines = _Lines(batch["text"])
-        n_taken = np.minimum(lines.counts, max_lines)
-        owners = owners_of(n_taken)
-        places = np.arange(len(owners)) - offsets_of(n_taken)[owners]
-        taken = lines.features[offsets_of(lines.counts)[owners] + places * lines.counts[owners] // n_taken[owners]]
-        features = lists_of(taken.ravel().astype(np.float32), n_taken * _Lines.N_FEATURES)
-        columns = [batch["doc_id"].cast(pa.int64()), batch["label"], n_taken, features]
-        yield pa.record_batch(columns, ["doc_id", "label", "n_lines", "features"])
+        lines = _Lines(batch["text"], np.float32)
+        labels = lists_of(np.repeat(batch["label"].to_numpy(), lines.counts), lines.counts)
+        columns = [batch["doc_id"].cast(pa.int64()), labels, lists_of(lines.figures.ravel(), lines.counts * _SHAPE)]
+        yield pa.record_batch(columns, ["doc_id", "labels", "shapes"])
+
+
+def _as_chains(rows: pa.Table) -> Chains:
+    labels, shapes = (rows[name].combine_chunks().flatten().to_numpy() for name in ("labels", "shapes"))
+    lengths, shapes, lines = list_lengths(rows["labels"]), shapes.reshape(-1, _SHAPE), np.arange(len(labels))
+    is_first, is_last = _neighbours(lengths)
+    features = [np.ones(len(lines)), shapes, shapes[lines - ~is_first], shapes[lines + ~is_last], is_first, is_last]
+    return Chains(np.column_stack(features), labels, lengths)
+
+
+def _sum_in_spark(chains: DataFrame, compute: Callable[[Chains], np.ndarray]) -> np.ndarray:
+    def partial_sums(batches: Batches) -> Batches:
+        for batch in batches:
+            values = compute(_as_chains(pa.table(batch)))
+            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+
+    sums = map_batches(chains, partial_sums, "place bigint, value double").groupBy("place").sum("value")
+    return sums.toArrow().sort_by("place").column(1).to_numpy()
+
+
+def _evidence(as_part: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The features of `_as_chains` times the weights, from what each shape adds as the own, the last and the next."""
+    (is_first, is_last), (own, as_before, as_after) = _neighbours(lengths), as_part.T
+    before = np.where(is_first, as_before + weights[-2], np.roll(as_before, 1))
+    return weights[0] + own + before + np.where(is_last, as_after + weights[-1], np.roll(as_after, -1))
 
 
 def _score(field: ChainField, texts: pa.Array) -> pa.StructArray:
-    lines = _Lines(texts)
-    good = field.marginals(_with_neighbours(lines.features, lines.counts), lines.counts)
+    lines = _Lines(texts, lambda shapes: shapes @ field.weights[1:-2].reshape(3, _SHAPE).T)
+    good = marginals_from(_evidence(lines.figures, lines.counts, field.weights), lines.counts, field.coupling)
     owners = owners_of(lines.counts)
     good_bytes, all_bytes = (np.bincount(owners, lines.sizes * share, len(texts)) for share in (good, 1))
     scores = good_bytes / np.maximum(all_bytes, 1)
