@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and the folder that holds the other tables. All but the
 last return the columns that they were given. Null and blank texts go in the first stage. From the second on, a row
-without an id is left out, and rows that share an id count as one document.
+without an id is left out, and rows that share an id count as one document, as in `one_per_id`. Every stage takes
+texts of any length whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from weighbridge.llm.pieces import tokenizer_file
 from weighbridge.llm.quality import keep_good
 from weighbridge.llm.queries import TOKENIZER, quality_model
 from weighbridge.llm.substrings import drop_repeats
-from weighbridge.sources.scratch import stage
+from weighbridge.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +60,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing each stage's result as Parquet for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, storing each stage's result as Parquet for the next.
+
+    With a `target`, a second run on the same folder goes on after the last stage that was finished. A run removes each
+    of its own results once the next is stored, so that the corpus lies there at most twice.
+    """
+    store = Store(spark, target)
+    finished = store.notes["finished"] if store.notes.get("sources") == str(sf_dir) else []
+    docs = store.read("docs") if finished else read_corpus_table(spark, sf_dir, "documents")
+    for name, apply in STAGES[len(finished) :]:
+        store.write("docs", apply(spark, docs, sf_dir))
+        docs, finished = store.read("docs"), [*finished, name]
+        store.commit(sources=str(sf_dir), finished=finished)
+        store.expire(keep_versions=1)
     return docs
