@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import stored, with_clashing_columns
-from tests.support import add_files, rows_of
+from tests.llm.support import ODD_TEXTS, documents, random_words, stored, with_clashing_columns
+from tests.support import add_files, rows_of, stopped_at_commit
 from weighbridge.llm.pieces import tokenizer_file
 from weighbridge.llm.queries import TOKENIZER
 from weighbridge.sources.scratch import stage
@@ -57,6 +60,37 @@ def test_planted_cases_go_in_their_own_stage(spark, sample, random):
     assert encoded == [(doc_id, library.encode(text).ids, True) for doc_id, text in final.items()]
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_by_itself_takes_odd_rows(spark, sample, random, name):
+    texts = dict(enumerate([*ODD_TEXTS, " ".join(random_words(random, 60_000))]))
+    rows = documents(spark, [*texts.items(), (3, "a text that sorts earlier"), (None, "nobody's")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(rows, "words", "n_tokens"), sample)
+    if name == "bpe":
+        assert rows_of(result, "round_trips") == [(True,)] * (len(texts) + 2)
+    elif name == "quality":
+        assert set(rows_of(result, "doc_id", "text")) <= set(rows_of(rows)) - set(list(texts.items())[:3])
+    else:
+        assert rows_of(result, "doc_id", "text") == list(texts.items())
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample, target, monkeypatch):
+    def leave_out(number):
+        def apply(spark, docs, sf_dir):
+            applied.append(number)
+            return docs.where(f"doc_id != {number}")
+
+        return str(number), apply
+
+    applied = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(leave_out, range(5))))
+    with stopped_at_commit(2, after=True):
+        corpus_pipeline.run(spark, sample, target)
+    of_the_stopped_run = set(Path(target).glob("docs/write=*"))
+    assert rows_of(corpus_pipeline.run(spark, sample, target), "doc_id")[0] == (5,)
+    assert applied == [0, 1, 2, 3, 4]
+    assert len(set(Path(target).glob("docs/write=*")) - of_the_stopped_run) == 1
+
+
 def test_empty_tables_run_through(spark, sample, tmp_path):
     schemas = {name: pq.read_schema(f"{sample}/{name}.parquet") for name in ("documents", "labels", "benchmark")}
     folder = add_files(tmp_path, **{name: pa.Table.from_pylist([], schema) for name, schema in schemas.items()})

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.llm.support import stored
+from tests.llm.support import documents, stored
 from tests.support import add_files, rows_of
 from weighbridge.llm import __main__ as command_line
-from weighbridge.llm.corpus import read_corpus_table
+from weighbridge.llm.corpus import one_per_id, read_corpus_table
 from weighbridge.llm.queries import QUERIES
 
 
@@ -22,6 +22,11 @@ def test_bytes_that_are_not_text_are_replaced(spark, tmp_path):
     assert rows_of(read_corpus_table(spark, folder, "documents")) == [(1, "a\N{REPLACEMENT CHARACTER}b")]
 
 
+def test_of_rows_with_one_id_the_text_that_sorts_last_counts(spark):
+    rows = documents(spark, [(1, "a"), (1, None), (1, "b"), (2, None), (2, None), (3, "c"), (None, "d")])
+    assert rows_of(one_per_id(rows)) == [(1, "b"), (2, None), (3, "c")]
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit, match="0"):
         command_line.main(["--help"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from statistics import mean
+from statistics import NormalDist, mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +74,20 @@ def test_unruled_urls_go_with_those_they_resemble(spark, random, max_broadcast_g
     expected = {address: log_ratio(text) for address, text in symbols.items()}
     assert dict(rows_of(found, "url", "log_ratio")) == pytest.approx(expected)
 
+    calibrating = [address for address in ruled if not hashes[symbols[address]] % 5]
+    apart = {kind: [expected[address] for address in calibrating if ruled[address] == kind] for kind in topics}
+    spread = math.sqrt(mean((ratio - mean(ratios)) ** 2 for ratios in apart.values() for ratio in ratios))
+    for _, ratio, probability in rows_of(found, "url", "log_ratio", "block_probability"):
+        weights = {kind: len(ratios) * NormalDist(mean(ratios), spread).pdf(ratio) for kind, ratios in apart.items()}
+        assert probability == pytest.approx(weights[BLOCK] / sum(weights.values()), abs=1e-200, rel=1e-6)
+
+
+def test_of_equally_long_rules_the_longer_host_and_then_a_block_decide(spark):
+    rules = [UrlRule(BLOCK, "test", "/ab"), UrlRule(ALLOW, "a.test")]
+    rules += [UrlRule(ALLOW, "b.test"), UrlRule(BLOCK, "b.test")]
+    found = with_rules(pages(spark, ["x://a.test/ab", "x://b.test/"]), rules)
+    assert rows_of(found, "rule", "verdict") == [("a.test/", ALLOW), ("b.test/", BLOCK)]
+
 
 def test_odd_rows_all_get_a_verdict(spark):
     urls = [None, "", "://", "x://東京.example/😀", "x://a.example/" + "é/" * 50_000, "http://a.com/", "x://net/es/"]

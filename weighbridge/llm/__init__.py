@@ -2,7 +2,11 @@
 
 The operators share two conventions for odd rows. Those that judge each row by itself return one row per input row,
 whatever its id. Those that compare rows with one another take the id as the row's identity, as `one_per_id` says.
-A column that an operator adds replaces an input column of the same name.
+A column that an operator adds replaces an input column of the same name, and an empty table gives no rows.
+
+Operators that use Python lower `spark.sql.execution.arrow.maxBytesPerBatch` to 2 MB for the rest of the session, since
+Spark reads that setting only when a result is computed. No text is ever cut: a longer one makes a batch by itself, and
+its task needs some twenty times its size.
 """
 
 from weighbridge.session import ship_with_tasks

@@ -5,7 +5,8 @@ is its last token: the one token that ends the prefix and would not be merged ac
 precedes it (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). Each task inserts its new words into a
 trie, walks it depth first and finds that token once per node, however many words share the node. Nothing is shuffled.
 
-Both directions return one row per input row. A null text or list of ids counts as empty.
+Both directions return one row per input row, and so none for an empty table. A null text or list of ids counts as
+empty. A text of any length is encoded whole.
 """
 
 from __future__ import annotations

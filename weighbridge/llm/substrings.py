@@ -13,7 +13,7 @@ Hashes only decide where text goes, never whether it matches. An anchor that wou
 single windows, and a task sends on only the earliest of the equal segments that it meets.
 
 Words are runs of anything but ASCII white space. A null text has none. Documents count once per id, as in
-`one_per_id`.
+`one_per_id`, and an empty table gives no rows. A text of any length is parsed whole, in some twenty times its size.
 """
 
 from __future__ import annotations

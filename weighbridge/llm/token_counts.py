@@ -2,6 +2,8 @@
 
 The cache is a Parquet folder, partitioned by a digest of the tokenizer, that maps digests of texts to their counts.
 It is only ever appended to. A stopped or concurrent run may leave a count in it twice, which does no harm.
+
+Repeated rows each get their count, and an empty table gives no rows. A text of any length is counted whole.
 """
 
 from __future__ import annotations

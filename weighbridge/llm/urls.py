@@ -5,7 +5,8 @@ by Witten-Bell smoothing. A URL's score is the difference of its log-likelihoods
 ruled URLs is kept out of the models to calibrate that score into a probability.
 
 A null URL, or one without `://`, has an empty host and path, fits no rule and is scored like any other text. If the
-rules block nothing, or allow nothing, there is nothing to compare, and the other URLs are allowed.
+rules block nothing, or allow nothing, there is nothing to compare, and the other URLs are allowed. A URL of any length
+is scored whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
