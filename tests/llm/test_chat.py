@@ -31,7 +31,21 @@ def test_maximal_conversations_equal_brute_force(spark, random):
     found = {key: "".join(text for *_, text in group) for key, group in groupby(parts, key=lambda row: row[:2])}
     maximal = {log for log in logged if not any(len(other) > len(log) and other[: len(log)] == log for other in logged)}
     assert found == {(logged.index(log), logged.count(log)): chatml(log) for log in maximal}
-    assert max(text.count("<|im_start|>") for *_, text in parts) == 64
+    assert max(text.count("<|im_start|>") for *_, text in parts) <= 64
+
+
+def test_a_split_conversation_says_so_and_is_cut_between_exchanges(spark):
+    roles = ["system", *["user", "assistant", "tool", "assistant"] * 12]
+    rows = [(1, place, role, str(place)) for place, role in enumerate(roles)] + [(2, 0, "user", "short")]
+    parts = rows_of(format_conversations(turns(spark, rows), turns_per_part=24), "conv_id", "part", "n_parts", "text")
+    assert [row[:3] for row in parts] == [*[(1, part, 4) for part in range(4)], (2, 0, 1)]
+    assert all(text.startswith("<|im_start|>user") for *_, text in parts[1:])
+
+
+def test_snapshots_are_dropped_before_texts_are_gathered(spark):
+    plan = format_conversations(turns(spark, [(1, 0, "user", "hi")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan.partition("collect_set")[2]
+    assert "Join" not in plan.partition("collect_set")[0]
 
 
 def test_trained_spans_cover_the_replies(spark):

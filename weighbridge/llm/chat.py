@@ -6,14 +6,15 @@ one, and only those are rendered.
 
 A conversation is the sequence of its turns' roles and texts. Turns are ordered by `turn`, nulls last; ties go system,
 user, assistant, others, and then by a digest of the turn. A repeated row counts once, a null text as empty and a null
-role as `unknown`. Rows without a `conv_id` belong to no conversation.
+role as `unknown`. Rows without a `conv_id` belong to no conversation, and an empty table gives no rows. A text of
+any length is rendered whole.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.labels import rank_by_list
@@ -47,27 +48,48 @@ def format_conversations(
 ) -> DataFrame:
     """Render the conversations that no other one continues; of equal ones, that with the least `conv_id`.
 
-    One row per conversation and `part`, with `n_turns`, `n_copies`, `text` and `trained_spans`: the characters, from
-    `start` to before `end`, in which the trained role speaks and ends its turn. Nearly all conversations have only
-    part 0. One with more than `turns_per_part` turns goes on in further rows, so that no task has to hold all of it.
+    One row per conversation and `part`, with `n_parts`, `n_turns`, `n_copies`, `text` and `trained_spans`: the
+    characters, from `start` to before `end`, in which the trained role speaks and ends its turn. Nearly all
+    conversations are the single part 0. One with more than `turns_per_part` turns is cut into parts of at most so many,
+    so that no task has to hold all of it. A cut lies between two exchanges unless one takes half a part or more.
     """
     turns = _normalised(turns)
     keys = ["conv_id", *_TURN_ORDER]
-    part = ((F.col("position") - 1) / turns_per_part).cast("int").alias("part")
     with workspace(turns.sparkSession) as keep:
         numbered = with_running_totals(turns.select(*keys).distinct(), ["conv_id"], _TURN_ORDER, position=F.lit(1))
         prefixes = keep(_with_prefix_hashes(numbered), "prefixes")
-        later_parts = stage(prefixes.where(F.col("position") > turns_per_part).select(*keys, part), "later-parts")
-        maximal = stage(_maximal(prefixes).drop(*_HASHES), "maximal")
+        maximal = keep(_maximal(prefixes), "maximal")
+        long = prefixes.join(maximal.where(F.col("position") > turns_per_part), "conv_id", "semi")
+        later_parts = stage(_with_parts(long, turns_per_part).where("part > 0").select(*keys, "part"), "later-parts")
+        n_parts = later_parts.groupBy("conv_id").agg((F.max("part") + 1).alias("n_parts"))
+        kept = stage(maximal.select("conv_id", "n_copies").join(n_parts, "conv_id", "left").fillna(1), "kept")
 
-    kept_parts = maximal.select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies")
     return (
-        turns.join(later_parts, keys, "left")
+        turns.join(kept, "conv_id")
+        .join(later_parts, keys, "left")
         .fillna(0, "part")
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "n_parts", "n_copies")
         .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text"))).alias("turns"))
-        .join(kept_parts, ["conv_id", "part"])
-        .select("conv_id", "part", F.size("turns").alias("n_turns"), "n_copies", *_rendered(F.col("turns"), template))
+        .withColumn("n_turns", F.size("turns"))
+        .select("conv_id", "part", "n_parts", "n_turns", "n_copies", *_rendered(F.col("turns"), template))
+    )
+
+
+def _with_parts(numbered: DataFrame, turns_per_part: int) -> DataFrame:
+    """A `part` begins in each stretch of half its length, where a user first follows an assistant, or else with it.
+
+    A last stretch that is cut short and begins no exchange goes with the part before.
+    """
+    half, rank = max(turns_per_part // 2, 1), F.col("role_rank")
+    stretch = Window.partitionBy("conv_id", "stretch")
+    user, assistant = (_ROLES.index(role) + 1 for role in ("user", "assistant"))
+    begins = (rank == user) & (F.lag(rank).over(stretch.orderBy("position")) == assistant)
+    first_beginning = F.min(F.when(F.col("begins"), F.col("position"))).over(stretch)
+    is_own = F.coalesce(F.col("position") >= first_beginning, F.count("*").over(stretch) == half)
+    return (
+        numbered.withColumn("stretch", ((F.col("position") - 1) / half).cast("int"))
+        .withColumn("begins", begins)
+        .withColumn("part", F.greatest(F.col("stretch") - (~is_own).cast("int"), F.lit(0)))
     )
 
 
