@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.llm.arrays import list_lengths, lists_of, owners_of, runs
@@ -30,7 +30,7 @@ from weighbridge.llm.batches import Batches, batch_column, map_batches
 from weighbridge.llm.corpus import labelled_sample
 from weighbridge.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from weighbridge.llm.words import HASH_MULTIPLIER, Words, byte_class, hash_each, text_bytes
-from weighbridge.sources.scratch import workspace
+from weighbridge.sources.scratch import Stage, workspace
 
 _PREFIX_BYTES = (3, 4, 5, 6, 7)
 _SUFFIX_BYTES = (5,)
@@ -69,7 +69,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 2
     """
     with workspace(documents.sparkSession) as keep:
         sample = keep(labelled_sample(documents, labels, max_documents), "sample")
-        sample = sample.join(F.broadcast(keep(_shares(sample), "shares")), "doc_id")
+        sample = sample.join(F.broadcast(keep(_shares(sample, keep), "shares")), "doc_id")
         evidence = keep(_evidence(sample), "evidence")
         model, penalties, loss = _fitted(sample, _strongest(evidence), rank)
         while entering := _strongest(_pulled_terms(sample, model, evidence)):
@@ -89,23 +89,27 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     return pa.array(model.machine.probabilities(_Terms(texts).rows(model.terms)))
 
 
-def _shares(sample: DataFrame) -> DataFrame:
+def _shares(sample: DataFrame, keep: Stage) -> DataFrame:
     """Each document's `share` of its family of near copies with the same label; 1 for a text like no other.
 
     All documents are learnt from, but a family is evidence for a term only once. Otherwise a much-copied toxic text
-    would make all its words look toxic.
+    would make all its words look toxic. What is broadcast takes a few kilobytes at most per document of the sample.
     """
-    alike = Window.partitionBy("label", "hash").orderBy("doc_id")
-    common, every = (F.size(combine("hashes", "first_hashes")) for combine in (F.array_intersect, F.array_union))
-    original = F.when(common >= _COPY_SIMILARITY * every, F.col("first_id")).otherwise(F.col("doc_id"))
-    return (
-        sample.select("doc_id", "label", batch_column(sample, _least_hashes, "array<bigint>", "text").alias("hashes"))
-        .withColumn("hash", F.explode_outer(F.slice("hashes", 1, _FIRST_HASHES)))
-        .withColumns({"first_id": F.first("doc_id").over(alike), "first_hashes": F.first("hashes").over(alike)})
+    hashes = batch_column(sample, _least_hashes, "array<bigint>", "text").alias("hashes")
+    sketches = keep(sample.select("doc_id", "label", hashes), "sketches")
+    keyed = sketches.withColumn("hash", F.explode_outer(F.slice("hashes", 1, _FIRST_HASHES)))
+    first_of_several = F.when(F.count("*") > 1, F.min(F.struct("doc_id", "hashes")))
+    firsts = keyed.groupBy("label", "hash").agg(first_of_several.alias("first"))
+    common, every = (F.size(combine("hashes", "first.hashes")) for combine in (F.array_intersect, F.array_union))
+    original = F.when(common >= _COPY_SIMILARITY * every, F.col("first.doc_id"))
+    families = keep(
+        keyed.join(F.broadcast(firsts.dropna()), ["label", "hash"], "left")
         .groupBy("doc_id")
-        .agg(F.min(original).alias("family"))
-        .select("doc_id", (1 / F.count("*").over(Window.partitionBy("family"))).alias("share"))
+        .agg(F.min(F.coalesce(original, "doc_id")).alias("family")),
+        "families",
     )
+    shares = families.groupBy("family").agg((1 / F.count("*")).alias("share"))
+    return families.join(F.broadcast(shares), "family").drop("family")
 
 
 def _least_hashes(texts: pa.Array) -> pa.ListArray:
