@@ -89,6 +89,15 @@ def test_of_equally_long_rules_the_longer_host_and_then_a_block_decide(spark):
     assert rows_of(found, "rule", "verdict") == [("a.test/", ALLOW), ("b.test/", BLOCK)]
 
 
+def test_labelled_urls_teach_the_models_without_any_rule(spark, random):
+    topics = {"library": ALLOW, "casino": BLOCK}
+    names = ["".join(random.choices("abcdefgh", k=5)) for _ in range(60)]
+    examples = [(f"x://{name}.test/{topic}", kind) for name in names for topic, kind in topics.items()]
+    labelled = spark.createDataFrame(examples, "url string, verdict string")
+    found = filter_urls(pages(spark, [f"x://new.test/{topic}" for topic in topics]), [], labelled=labelled)
+    assert rows_of(found, "page_id", "verdict") == [(0, ALLOW), (1, BLOCK)]
+
+
 def test_odd_rows_all_get_a_verdict(spark):
     urls = [None, "", "://", "x://東京.example/😀", "x://a.example/" + "é/" * 50_000, "http://a.com/", "x://net/es/"]
     rows = pages(spark, urls).withColumn("page_id", F.lit(None).cast("bigint"))

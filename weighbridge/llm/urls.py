@@ -48,18 +48,22 @@ def filter_urls(
     order: int = 3,
     threshold: float = 0.5,
     max_broadcast_grams: int = MAX_BROADCAST_GRAMS,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `log_ratio` and `block_probability` to every row with a `url`.
 
     The longest rule that fits decides; of equally long ones, that with the longer host and then a blocking one.
     Without a rule, a URL is blocked if its probability exceeds `threshold`. The models look `order` characters back
-    and count each distinct URL once, however many rows have it.
+    and count each distinct URL once, however many rows have it. From rules alone they mostly learn the rules' own
+    words; `labelled` gives them further examples as `url` and `verdict`, which teach but decide nothing.
     """
     ruled = with_rules(pages, rules)
+    examples = ruled.select("url", "verdict")
+    if labelled is not None:
+        examples = examples.union(labelled.select("url", "verdict"))
     symbols = _symbols(F.col("url"), order)
     spellings = stage(
-        ruled.select("url", "verdict")
-        .distinct()
+        examples.distinct()
         .groupBy(symbols.alias("symbols"))
         .agg(*[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)])
         .withColumn("calibrates", F.pmod(F.xxhash64("symbols"), F.lit(_CALIBRATION_FOLDS)) == 0),
