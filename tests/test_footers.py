@@ -15,7 +15,7 @@ from weighbridge.inputs import read_calendar_bounds
 from weighbridge.jobs.landing import source_file_audit
 from weighbridge.sources import footers
 from weighbridge.sources.schemas import SchemaMismatch
-from weighbridge.sources.tables import date_extremes, read_table
+from weighbridge.sources.tables import read_dated_table, read_table
 
 
 @pytest.fixture(params=["on the spot", "in tasks", "out of Arrow's reach"])
@@ -39,7 +39,7 @@ def entries(*days):
 
 
 def extremes(spark, folder):
-    found = date_extremes(spark, str(folder.parent), "ledger_entries")
+    _, found = read_dated_table(spark, str(folder.parent), "ledger_entries")
     return *rows_of(found)[0], "scanned" if found.inputFiles() else "known"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, frames, rows_of
 from weighbridge import Store
 from weighbridge.catalog import all_queries
-from weighbridge.inputs import build_ledger, read_calendar_bounds, read_csv_rows, read_forecast_entries, read_ledger
+from weighbridge.inputs import build_ledger, read_bounded_ledger, read_csv_rows, read_forecast_entries, read_ledger
 from weighbridge.jobs.publishing import publish_model, report_cube_publish
 from weighbridge.operators.joins import salted_join, with_group_totals
 from weighbridge.operators.selections import wanted_cells, with_selection_key
@@ -102,7 +102,7 @@ def test_totals_and_prior_years_cost_no_second_scan(large, sample, report):
 
 
 def test_the_cubes_years_are_totalled_from_its_months(large, sample):
-    cube = report_cube(read_ledger(large, sample), read_calendar_bounds(large, sample))
+    cube = report_cube(*read_bounded_ledger(large, sample))
     assert final_plan(cube).count("FileScan") == 1
 
 

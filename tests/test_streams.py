@@ -6,14 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 from time import monotonic, sleep
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.awkward import awkward_tables
-from tests.support import add_files, assert_same, overlay, rows_of, run_sql, stopped_at_commit
+from tests.support import add_files, arrow_table, assert_same, overlay, rows_of, run_sql, stopped_at_commit
 from weighbridge import Period, Store
 from weighbridge.catalog import plain_sql
 from weighbridge.sources.tables import read_table
+from weighbridge.streaming import sinks
 from weighbridge.streaming.actuals import stream_actuals_ledger, stream_forecast_attainment
 from weighbridge.streaming.arrivals import stream_csv_intake, stream_daily_intake
 from weighbridge.streaming.corrections import stream_corrected_tonnage
@@ -57,6 +60,18 @@ def test_a_run_expires_its_own_old_versions_and_no_others(spark, tmp_path, targe
     assert Store(spark, target).read("delivery_versions").count() == len({line[0] for line in TABLES["deliveries"]})
 
 
+def test_a_faulty_file_that_arrives_after_the_start_stops_the_stream(spark, tmp_path, target):
+    sources, run = arrive(tmp_path, 0), sinks.run
+
+    def after_an_arrival(*stream):
+        add_files(tmp_path, fees=arrow_table("fees", TABLES["fees"]).drop_columns("units"))
+        run(*stream)
+
+    with patch.object(sinks, "run", after_an_arrival), pytest.raises(PySparkException, match="units is missing"):
+        stream_actuals_ledger(spark, sources, target)
+    assert Store(spark, target).version == 0
+
+
 def test_csv_lines_are_appended_once(spark, tmp_path, target):
     stream_csv_intake(spark, arrive(tmp_path, 0), target)
     sources = arrive(tmp_path, 1, 2)

@@ -14,7 +14,7 @@ from weighbridge.operators.rules import RuleBook
 from weighbridge.operators.workdays import WorkCalendar
 from weighbridge.period import Period, Span
 from weighbridge.sources.ledger_csv import parse_lines, read_lines
-from weighbridge.sources.tables import Sources, date_extremes, read_table
+from weighbridge.sources.tables import Sources, read_dated_table, read_table
 
 BOTH_SOURCES = tuple(ACTUAL_SOURCES)
 
@@ -24,9 +24,15 @@ def read_ledger(spark: SparkSession, sources: Sources) -> DataFrame:
     return read_table(spark, sources, "ledger_entries")
 
 
+def read_bounded_ledger(spark: SparkSession, sources: Sources) -> tuple[DataFrame, DataFrame]:
+    """The stored ledger, and one row with `first_day` and `last_day` of its whole calendar years."""
+    ledger, extremes = read_dated_table(spark, sources, "ledger_entries")
+    return ledger, whole_years(extremes)
+
+
 def read_calendar_bounds(spark: SparkSession, sources: Sources) -> DataFrame:
-    """One row: `first_day` and `last_day` of the stored ledger's whole years. Of Parquet files, no row is read."""
-    return whole_years(date_extremes(spark, sources, "ledger_entries"))
+    """Just the bounds of `read_bounded_ledger`."""
+    return read_bounded_ledger(spark, sources)[1]
 
 
 def read_csv_rows(spark: SparkSession, sources: Sources, csv_folder: str | None = None) -> DataFrame:

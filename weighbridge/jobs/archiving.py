@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -20,6 +21,8 @@ from weighbridge.sources.schemas import LEDGER_COLUMNS, MEMBER
 from weighbridge.sources.scratch import stage
 from weighbridge.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 KEY = ("scenario", "entry_date", *MEMBER)
 
 # The standard policy keeps so many nights besides the ends of months.
@@ -59,6 +62,8 @@ def ledger_archive_night(
             archive.commit(keep, pin, unpin)
     else:
         archive.commit(keep, pin, unpin)
+    if keep and (unneeded := archive.expired_folders()):
+        log.info("earlier runs have left folders that no snapshot needs, and that may be removed: %s", unneeded)
     return _with_previous_amounts(archive)
 
 

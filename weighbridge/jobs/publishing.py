@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions import clock, dates
 from weighbridge.functions.columns import named
 from weighbridge.functions.measures import or_zero, sum_where
-from weighbridge.inputs import read_calendar_bounds, read_csv_rows, read_ledger, read_work_calendar
+from weighbridge.inputs import read_bounded_ledger, read_calendar_bounds, read_csv_rows, read_ledger, read_work_calendar
 from weighbridge.operators import star
 from weighbridge.operators.calendar import CalendarOptions, full_calendar, whole_years
 from weighbridge.operators.joins import lookup
@@ -161,7 +161,7 @@ def report_cube_publish(spark: SparkSession, sources: Sources, target: str | Non
     partitioned by year type and year, so a page reads only its own. A partition's files follow from its size.
     """
     store, partition = Store(spark, target), ["year_type", "year_no"]
-    cube = report_cube(read_ledger(spark, sources), read_calendar_bounds(spark, sources))
+    cube = report_cube(*read_bounded_ledger(spark, sources))
     store.write("cube", cube.hint("rebalance", *partition), partition_by=partition)
     store.commit()
     return store.read("cube")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import dates, labels
 from weighbridge.functions.measures import sum_where, variances
-from weighbridge.inputs import build_ledger, read_calendar_bounds, read_ledger
+from weighbridge.inputs import build_ledger, read_bounded_ledger, read_ledger
 from weighbridge.operators import star, views
 from weighbridge.operators.rollups import monthly_totals, sums, with_prior_year
 from weighbridge.period import DEFAULT_PERIOD, FISCAL, Period
@@ -27,8 +27,7 @@ def overview(spark: SparkSession, sources: Sources) -> DataFrame:
     `overview_to_date` is the fair comparison.
     """
     subtitle = labels.subtitle(labels.year_label("year_type", "year_no"), labels.OVERVIEW_SUBTITLE)
-    years = views.account_years(read_ledger(spark, sources), read_calendar_bounds(spark, sources))
-    return years.withColumn("subtitle", subtitle)
+    return views.account_years(*read_bounded_ledger(spark, sources)).withColumn("subtitle", subtitle)
 
 
 def overview_to_date(spark: SparkSession, sources: Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:

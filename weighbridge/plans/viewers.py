@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import dates, labels
 from weighbridge.functions.measures import is_actual, is_forecast, sole_value, sum_where
-from weighbridge.inputs import read_calendar_bounds, read_ledger
+from weighbridge.inputs import read_bounded_ledger, read_ledger
 from weighbridge.operators.joins import lookup
 from weighbridge.operators.rollups import YEAR_TYPES, calendar_end, per_year_type, sums
 from weighbridge.operators.selections import cells_for_all_shapes, selected_cells, selects_year, with_selection_key
@@ -29,7 +29,7 @@ def filter_measures(spark: SparkSession, sources: Sources, period: Period = DEFA
     The completed measures are null without a single year type. A chosen scenario restricts only `total` and
     `any_actuals`.
     """
-    ledger, settings = read_ledger(spark, sources), ("year_type", "year_list", "chosen_scenario")
+    (ledger, bounds), settings = read_bounded_ledger(spark, sources), ("year_type", "year_list", "chosen_scenario")
     viewers = read_table(spark, sources, "report_filters").withColumnRenamed("scenario", "chosen_scenario")
     filters = with_selection_key(viewers, *settings)
 
@@ -39,7 +39,7 @@ def filter_measures(spark: SparkSession, sources: Sources, period: Period = DEFA
         {
             "cy": F.year("part_start"),
             "fy": dates.fiscal_year("part_start"),
-            "has_next_year": F.add_months("part_start", 12) <= calendar_end(read_calendar_bounds(spark, sources)),
+            "has_next_year": F.add_months("part_start", 12) <= calendar_end(bounds),
         }
     )
 

@@ -11,7 +11,7 @@ file system after all, so the answer is the same on every path that Spark can re
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -82,12 +82,13 @@ class Findings(NamedTuple):
 
 
 class TableFooters:
-    """The footers of the files behind `rows`, which were read as `table` from the Parquet `location`."""
+    """The footers of the files, but for `known` ones, behind `rows`, which were read as `table` from `location`."""
 
-    def __init__(self, rows: DataFrame, location: str, table: str) -> None:
+    def __init__(self, rows: DataFrame, location: str, table: str, known: Container[str] = ()) -> None:
         self._spark, self._hadoop = rows.sparkSession, FileSystem(rows.sparkSession, location)
         self._inspector = _Inspector(SCHEMAS[table], date_column(table), self._hadoop.depth(location))
-        self.paths = [path for path in rows.inputFiles() if not path.rpartition("/")[2].startswith("_")]
+        data_files = [path for path in rows.inputFiles() if not path.rpartition("/")[2].startswith("_")]
+        self.paths = [path for path in data_files if path not in known]
 
     def findings(self) -> Findings:
         """Read all footers and sum them up."""

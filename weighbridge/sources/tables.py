@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,19 +62,21 @@ def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
     return _declared_columns(rows, table)
 
 
-def date_extremes(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
-    """One row with the `earliest` and `latest` value of the table's date column, null if it has none.
+def read_dated_table(spark: SparkSession, sources: Sources, table: str) -> tuple[DataFrame, DataFrame]:
+    """`read_table`, and one row with the `earliest` and `latest` value of its date column, null if it has none.
 
-    Parquet files tell them by their statistics. The column is scanned only for other tables, or if a file has none.
+    Parquet files tell them by the statistics in the footers that have just been checked. The column is scanned only
+    for other tables, or if a file has no statistics.
     """
     if isinstance(path := locate(sources, table), str):
         rows, found = _checked_files(spark, path, table)
+        rows = _declared_columns(rows, table)
         if found.knows_dates:
             days = [day and day.isoformat() for day in (found.earliest, found.latest)]
-            return spark.sql("VALUES (CAST(? AS DATE), CAST(? AS DATE)) AS extremes (earliest, latest)", days)
+            return rows, spark.sql("VALUES (CAST(? AS DATE), CAST(? AS DATE)) AS extremes (earliest, latest)", days)
     else:
         rows = read_table(spark, sources, table)
-    return rows.agg(F.min(date_column(table)).alias("earliest"), F.max(date_column(table)).alias("latest"))
+    return rows, rows.agg(F.min(date_column(table)).alias("earliest"), F.max(date_column(table)).alias("latest"))
 
 
 def stream_table(spark: SparkSession, sources: Sources, table: str, files_per_batch: int) -> DataFrame:
@@ -91,6 +93,17 @@ def stream_table(spark: SparkSession, sources: Sources, table: str, files_per_ba
     return _declared_columns(rows, table)
 
 
+def arrivals_check(spark: SparkSession, sources: Sources, *tables: str) -> Callable[[], None]:
+    """For a running stream, a function that holds the files that have arrived since its last call to their schema."""
+    checked = {table: set() for table in tables if isinstance(locate(sources, table), str)}
+
+    def check() -> None:
+        for table, known in checked.items():
+            _checked_files(spark, locate(sources, table), table, known)
+
+    return check
+
+
 def write_table(rows: DataFrame, location: str | CatalogTable | DatabaseTable) -> None:
     """Save a result as a new table for other tools; fails if it exists. Tables that get replaced belong in a store."""
     match location:
@@ -118,10 +131,15 @@ def _as_pattern(file: str) -> str:
     return f"{file[:-1]}[{file[-1]}]"
 
 
-def _checked_files(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, Findings]:
+def _checked_files(
+    spark: SparkSession, path: str, table: str, known: set[str] | None = None
+) -> tuple[DataFrame, Findings]:
+    """Files among the `known` ones are passed over, and sound ones are added to them."""
     rows = spark.read.schema(ddl(table)).parquet(path)
-    footers = TableFooters(rows, path, table)
+    footers = TableFooters(rows, path, table, known or ())
     found = footers.findings()
     if found.n_faulty:
         raise SchemaMismatch(f"{table}: {found.n_faulty} of {len(footers.paths)} files are faulty; {found.first_fault}")
+    if known is not None:
+        known.update(footers.paths)
     return rows, found

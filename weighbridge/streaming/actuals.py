@@ -20,7 +20,7 @@ from weighbridge.period import DEFAULT_PERIOD, Period, Span
 from weighbridge.sources.schemas import MEMBER, ddl
 from weighbridge.sources.scratch import stage
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources, stream_table
+from weighbridge.sources.tables import Sources, arrivals_check, stream_table
 from weighbridge.streaming.sinks import CATCH_UP, Pace, keep_table
 
 _ACTUALS = f"{ddl('ledger_entries')}, source_rows bigint"
@@ -49,7 +49,8 @@ def stream_actuals_ledger(
         return add_up(arrived.unionByName(stored), ["scenario", "entry_date", *MEMBER])
 
     rows = source_rows(streams, Span(period.first_actual, date.max))
-    actuals = keep_table(rows, Store(spark, target), "actuals", _ACTUALS, add, pace)
+    check = arrivals_check(spark, sources, *ACTUAL_SOURCES)
+    actuals = keep_table(rows, Store(spark, target), "actuals", _ACTUALS, add, pace, check)
     return closed_months(actuals, period).drop("scenario")
 
 
@@ -87,5 +88,6 @@ def stream_forecast_attainment(
     rows = source_rows({"deliveries": deliveries}, Span(period.first_actual, date.max)).withColumnsRenamed(
         {"entry_date": "month_start", "quantity": "ac", "received_at": "last_received_at"}
     )
-    attainment = keep_table(rows, Store(spark, target), "attainment", _ATTAINMENT, add, pace)
+    check = arrivals_check(spark, sources, "deliveries")
+    attainment = keep_table(rows, Store(spark, target), "attainment", _ATTAINMENT, add, pace, check)
     return attainment.where(F.col("month_start") <= period.open_month)

@@ -12,7 +12,7 @@ from weighbridge.sources.ledger_csv import parse_lines
 from weighbridge.sources.schemas import LEDGER_COLUMNS
 from weighbridge.sources.scratch import scratch_path
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources, stream_table
+from weighbridge.sources.tables import Sources, arrivals_check, stream_table
 from weighbridge.streaming.sinks import CATCH_UP, Pace, keep_table, run
 
 
@@ -38,8 +38,8 @@ def stream_daily_intake(
         )
         .withColumn("received_day", F.col("received_day.start").cast("date"))
     )
-    store = Store(spark, target)
-    return keep_table(days, store, "daily_intake", days.schema.toDDL(), lambda batch, _: batch, pace, "complete")
+    store, check = Store(spark, target), arrivals_check(spark, sources, "fees")
+    return keep_table(days, store, "daily_intake", days.schema.toDDL(), lambda batch, _: batch, pace, check, "complete")
 
 
 def stream_csv_intake(

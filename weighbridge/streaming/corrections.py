@@ -15,7 +15,7 @@ from weighbridge.functions.text import fold
 from weighbridge.operators.rollups import sums
 from weighbridge.operators.upsert import ROWS_PER_SLICE, merge_by_id
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources, stream_table
+from weighbridge.sources.tables import Sources, arrivals_check, stream_table
 from weighbridge.streaming.sinks import CATCH_UP, Pace, keep_table
 
 # Of two versions of a delivery, the one that is greater in these columns wins, with null smallest.
@@ -52,7 +52,8 @@ def stream_corrected_tonnage(
 
     lines = stream_table(spark, sources, "deliveries", pace.files_per_batch)
     versions = lines.select("delivery_id", *PRECEDENCE, F.lit(False).alias("is_corrected"))
-    return keep_table(versions, store, "corrected_tonnage", _TOTALS, with_batch, pace)
+    check = arrivals_check(spark, sources, "deliveries")
+    return keep_table(versions, store, "corrected_tonnage", _TOTALS, with_batch, pace, check)
 
 
 def _current(versions: DataFrame) -> DataFrame:

@@ -48,12 +48,14 @@ def keep_table(
     schema: str,
     update: Callable[[DataFrame, DataFrame], DataFrame],
     pace: Pace,
+    check_input: Callable[[], None],
     output_mode: str = "append",
 ) -> DataFrame:
     """After each batch, replace the table by `update(batch, table)`; return the table when the stream has ended.
 
     The batch's number is committed with the table. If the stream stops between that commit and its own, it delivers
-    the batch again, and the number shows that it must not be added a second time.
+    the batch again, and the number shows that it must not be added a second time. `check_input` is called before each
+    batch; if it raises, the stream stops and the table stays as it was.
     """
     checkpoint = f"{store.root}/_checkpoints/{table}"
     if table in store and not FileSystem(store.spark, checkpoint).exists(checkpoint):
@@ -67,6 +69,7 @@ def keep_table(
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
+        check_input()
         store.write(table, update(batch, current()))
         store.commit(**{f"{table}_batch": number})
         store.expire(pace.keep_versions)
