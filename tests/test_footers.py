@@ -54,9 +54,14 @@ def test_one_faulty_file_among_many_is_named(spark, folder):
     pq.write_table(sound.drop_columns("amount"), folder / "c")
     with pytest.raises(SchemaMismatch, match="1 of 7 files .*/c: amount is missing, expected double"):
         read_table(spark, str(folder.parent), "ledger_entries")
-    (folder / "b").write_text("a file that is corrupted on purpose")
+    # Two files are corrupted on purpose.
+    (folder / "b").write_text("something else altogether")
     with pytest.raises(SchemaMismatch, match="2 of 7 files .*/b: not a Parquet file"):
         read_table(spark, str(folder.parent), "ledger_entries")
+    whole = (folder / "a").read_bytes()
+    (folder / "a").write_bytes(b"\xff" * len(whole) + whole[-8:])
+    with pytest.raises(SchemaMismatch, match="3 of 7 files .*/a: the footer is damaged"):
+        read_table(spark, str(folder.parent), "ledger_entries")
 
 
 @pytest.mark.usefixtures("each_way")

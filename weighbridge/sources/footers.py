@@ -121,7 +121,11 @@ class TableFooters:
             tail = self._hadoop.read_tail(unquote(path), _TRAILER_BYTES)
             if tail.endswith(_MAGIC):
                 tail = self._hadoop.read_tail(unquote(path), int.from_bytes(tail[:4], "little") + _TRAILER_BYTES)
-            return self._inspector.footer(path, pa.BufferReader(tail))
+            try:
+                return self._inspector.footer(path, pa.BufferReader(tail))
+            except OSError:
+                # The bytes are at hand, so this is no failure to reach the file.
+                return Footer(path, fault="the footer is damaged or encrypted", knows_dates=False)
 
         if len(paths := list(paths)) < 2:
             return list(map(read, paths))
