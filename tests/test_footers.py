@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same, rows_of
-from weighbridge import Store
+from weighbridge import CatalogTable, Store
 from weighbridge.inputs import read_calendar_bounds
 from weighbridge.jobs.landing import source_file_audit
 from weighbridge.sources import footers
-from weighbridge.sources.schemas import SchemaMismatch
+from weighbridge.sources.schemas import SchemaMismatch, ddl
 from weighbridge.sources.tables import read_dated_table, read_table
 
 
@@ -38,8 +39,14 @@ def entries(*days):
     return arrow_table("ledger_entries", [("AC", day, "A", "Account", "Group", "Series", 1.0) for day in days])
 
 
-def extremes(spark, folder):
-    _, found = read_dated_table(spark, str(folder.parent), "ledger_entries")
+def in_catalog(spark, folder, columns=None, clause=""):
+    name, columns = f"ledger_{uuid4().hex}", columns or ddl("ledger_entries")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clause} LOCATION '{folder}'")
+    return name, {"ledger_entries": CatalogTable(name)}
+
+
+def extremes(spark, folder, sources=None):
+    _, found = read_dated_table(spark, sources or str(folder.parent), "ledger_entries")
     return *rows_of(found)[0], "scanned" if found.inputFiles() else "known"
 
 
@@ -117,3 +124,43 @@ def test_the_audit_lists_faulty_files_and_footers_that_lie(spark, folder, target
         ("lying", None),
         ("mistyped", "entry_date is string, expected date"),
     ]
+
+
+def test_a_partition_overrules_the_dates_in_its_files(spark, folder):
+    (partition := folder / "entry_date=2022-06-01").mkdir()
+    pq.write_table(entries(date(2001, 1, 1)), partition / "moved")
+    assert extremes(spark, folder) == (date(2022, 6, 1), date(2022, 6, 1), "scanned")
+
+
+def test_the_files_of_a_catalog_table_are_checked_and_tell_its_dates(spark, folder):
+    sound = entries(date(2020, 1, 1), date(2021, 1, 1))
+    pq.write_table(sound, folder / "sound")
+    name, sources = in_catalog(spark, folder)
+    assert extremes(spark, folder, sources) == (date(2020, 1, 1), date(2021, 1, 1), "known")
+
+    pq.write_table(sound.drop_columns("amount"), folder / "short")
+    # This file is corrupted on purpose.
+    (folder / "text").write_text("something else altogether")
+    spark.catalog.refreshTable(name)
+    with pytest.raises(SchemaMismatch, match="2 of 3 files .*/short: amount is missing"):
+        read_table(spark, sources, "ledger_entries")
+    summary = source_file_audit(spark, sources, tables=["ledger_entries"])
+    assert rows_of(summary, "row_count", "faulty_files", "misleading_files") == [(2, 2, 0)]
+
+
+def test_a_catalog_supplies_partition_columns_and_default_values(spark, folder, tmp_path):
+    columns = ddl("ledger_entries").removesuffix(", amount double")
+    name, sources = in_catalog(spark, folder, columns, "PARTITIONED BY (scenario)")
+    (elsewhere := tmp_path / "elsewhere").mkdir()
+    pq.write_table(entries(date(2020, 1, 1)).drop_columns(["scenario", "amount"]), elsewhere / "old")
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (scenario = 'FC') LOCATION '{elsewhere}'")
+    spark.sql(f"ALTER TABLE {name} ADD COLUMN amount double DEFAULT 5")
+    assert rows_of(read_table(spark, sources, "ledger_entries"), "scenario", "amount") == [("FC", 5.0)]
+
+
+def test_a_view_does_not_take_its_dates_from_the_files_below_it(spark, folder):
+    pq.write_table(entries(date(2020, 1, 1), date(2021, 1, 1)), folder / "sound")
+    name, _ = in_catalog(spark, folder)
+    spark.sql(f"CREATE VIEW recent_{name} AS SELECT * FROM {name} WHERE entry_date > DATE '2020-06-01'")
+    sources = {"ledger_entries": CatalogTable(f"recent_{name}")}
+    assert extremes(spark, folder, sources) == (date(2021, 1, 1), date(2021, 1, 1), "scanned")

@@ -16,11 +16,10 @@ from weighbridge.operators.actuals import ACTUAL_SOURCES, row_date
 from weighbridge.operators.upsert import CURRENT_TABLE, current_deliveries, merge_deliveries
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, Period
 from weighbridge.session import run_together
-from weighbridge.sources.footers import TableFooters
-from weighbridge.sources.schemas import date_column, ddl
+from weighbridge.sources.schemas import date_column
 from weighbridge.sources.scratch import scratch_path
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import Sources, locate, read_table
+from weighbridge.sources.tables import Sources, parquet_files, read_table
 
 # The columns that say what kind of row it is, and without which no rule can place it.
 CATEGORIES = {"deliveries": ("material",), "fees": ("rate_type", "revenue_type")}
@@ -136,18 +135,17 @@ def deliveries_upsert(
 
 
 def _audited_files(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
-    if not isinstance(path := locate(sources, table), str):
+    if not (files := parquet_files(spark, sources, table, ignoreCorruptFiles=True)):
         raise TypeError(f"{table} is not given as Parquet files")
-    rows = spark.read.schema(ddl(table)).option("ignoreCorruptFiles", True).parquet(path)
     day = F.col(date_column(table)) if date_column(table) else F.lit(None).cast("date")
-    found = rows.groupBy(F.col("_metadata.file_path").alias("found_path")).agg(
+    found = files.rows.groupBy(F.col("_metadata.file_path").alias("found_path")).agg(
         F.count("*").alias("found_rows"), F.min(day).alias("found_earliest"), F.max(day).alias("found_latest")
     )
     # Spark writes a local path now with one slash after the scheme and now with three.
     listed_as, found_as = (F.regexp_replace(name, ":/+", ":/") for name in ("path", "found_path"))
     has_other_dates = F.expr("knows_dates AND NOT (earliest <=> found_earliest AND latest <=> found_latest)")
     is_misleading = F.isnull("fault") & ((F.col("n_rows") != or_zero("found_rows")) | has_other_dates)
-    both = TableFooters(rows, path, table).table().join(found, listed_as == found_as, "left").drop("found_path")
+    both = files.footers().table().join(found, listed_as == found_as, "left").drop("found_path")
     return both.select(F.lit(table).alias("source_table"), "*", is_misleading.alias("is_misleading"))
 
 

@@ -17,7 +17,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop = self._path(location).getFileSystem(self._settings)
         self._own_paths: set[str] = set()
 
     def exists(self, path: str) -> bool:
@@ -50,8 +51,10 @@ class FileSystem:
             stream.close()
 
     def read_tail(self, path: str, n_bytes: int) -> bytes:
-        """The last bytes of a file, or all of a shorter one."""
-        size, stream = self._hadoop.getFileStatus(self._path(path)).getLen(), self._hadoop.open(self._path(path))
+        """The last bytes of a file, or all of a shorter one. Like a table's partition, it may lie on another system."""
+        file = self._path(path)
+        holder = file.getFileSystem(self._settings)
+        size, stream = holder.getFileStatus(file).getLen(), holder.open(file)
         try:
             stream.seek(max(size - n_bytes, 0))
             return bytes(stream.readAllBytes())

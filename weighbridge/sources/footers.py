@@ -11,7 +11,7 @@ file system after all, so the answer is the same on every path that Spark can re
 from __future__ import annotations
 
 import math
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -22,7 +22,7 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.session import ship_with_tasks
@@ -82,13 +82,15 @@ class Findings(NamedTuple):
 
 
 class TableFooters:
-    """The footers of the files, but for `known` ones, behind `rows`, which were read as `table` from `location`."""
+    """The footers of some files of the `table` at `location`. They needn't have the columns that are `supplied`."""
 
-    def __init__(self, rows: DataFrame, location: str, table: str, known: Container[str] = ()) -> None:
-        self._spark, self._hadoop = rows.sparkSession, FileSystem(rows.sparkSession, location)
-        self._inspector = _Inspector(SCHEMAS[table], date_column(table), self._hadoop.depth(location))
-        data_files = [path for path in rows.inputFiles() if not path.rpartition("/")[2].startswith("_")]
-        self.paths = [path for path in data_files if path not in known]
+    def __init__(
+        self, spark: SparkSession, table: str, location: str, paths: Iterable[str], supplied: Iterable[str] = ()
+    ) -> None:
+        self._spark, self._hadoop = spark, FileSystem(spark, location)
+        depth = self._hadoop.depth(location)
+        self._inspector = _Inspector(SCHEMAS[table], date_column(table), depth, frozenset(supplied))
+        self.paths = [path for path in paths if not path.rpartition("/")[2].startswith("_")]
 
     def findings(self) -> Findings:
         """Read all footers and sum them up."""
@@ -135,11 +137,12 @@ class TableFooters:
 
 @dataclass(frozen=True)
 class _Inspector:
-    """Holds files to the declared `columns`. Folders named COLUMN=VALUE below the `depth` of the table supply one."""
+    """Holds files to those `columns` that aren't `supplied`, nor by a folder COLUMN=VALUE below the table's `depth`."""
 
     columns: dict[str, str]
     date_column: str | None
     depth: int
+    supplied: frozenset[str]
 
     def through_arrow(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The footers of some paths. From the first file that can't be reached on, only the paths are filled in."""
@@ -161,12 +164,13 @@ class _Inspector:
         except pa.ArrowInvalid:
             return Footer(path, fault="not a Parquet file", knows_dates=False)
         kinds = {field.name.lower(): _spark_type(field.type) for field in metadata.schema.to_arrow_schema()}
-        for folder in urlsplit(path).path.split("/")[self.depth + 1 : -1]:
-            name, is_partition, _ = unquote(folder).lower().partition("=")
-            if is_partition and name in self.columns:
-                kinds[name] = self.columns[name]
-        if fault := schema_faults(self.columns, kinds):
+        folders = [unquote(folder).lower() for folder in urlsplit(path).path.split("/")[self.depth + 1 : -1]]
+        supplied = self.supplied.union(folder.partition("=")[0] for folder in folders if "=" in folder)
+        if fault := schema_faults({name: kind for name, kind in self.columns.items() if name not in supplied}, kinds):
             return Footer(path, metadata.num_rows, fault, knows_dates=False)
+        if self.date_column in supplied:
+            # Spark takes a partition's value even where the file has a column of that name.
+            return Footer(path, metadata.num_rows, knows_dates=False)
         days = _extreme_days(metadata, self.date_column) if self.date_column else []
         extremes = min(days or [], default=None), max(days or [], default=None)
         return Footer(path, metadata.num_rows, None, *extremes, days is not None)

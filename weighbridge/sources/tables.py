@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,10 @@ from weighbridge.sources.filesystem import FileSystem
 from weighbridge.sources.footers import Findings, TableFooters
 from weighbridge.sources.schemas import SCHEMAS, SchemaMismatch, check_schema, date_column, ddl
 
+_DESCRIBE = "DESCRIBE TABLE EXTENDED IDENTIFIER(?)"
+# Under this key the catalog notes what a column reads as in the files that lack it.
+_DEFAULT_VALUE = "EXISTS_DEFAULT"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -37,6 +41,33 @@ Location = str | CatalogTable | DatabaseTable | DataFrame
 Sources = str | Mapping[str, Location]
 
 
+@dataclass(frozen=True)
+class ParquetFiles:
+    """A table that is a set of Parquet files, with its `rows` as yet unchecked.
+
+    A catalog trusts its files just as a declared schema does. It supplies only partition columns and default values.
+    """
+
+    table: str
+    rows: DataFrame
+    location: str
+    supplied: frozenset[str] = frozenset()
+
+    def footers(self, paths: Iterable[str] | None = None) -> TableFooters:
+        """The footers of all files, or of those with these URLs."""
+        paths = self.rows.inputFiles() if paths is None else paths
+        return TableFooters(self.rows.sparkSession, self.table, self.location, paths, self.supplied)
+
+    def check(self, paths: Iterable[str] | None = None) -> Findings:
+        """What those footers say; raises `SchemaMismatch`, naming the first, if any file is faulty."""
+        footers = self.footers(paths)
+        found = footers.findings()
+        if found.n_faulty:
+            share = f"{found.n_faulty} of {len(footers.paths)}"
+            raise SchemaMismatch(f"{self.table}: {share} files are faulty; {found.first_fault}")
+        return found
+
+
 def locate(sources: Sources, table: str) -> Location:
     """Where the sources keep a table."""
     if not isinstance(sources, Mapping):
@@ -46,20 +77,25 @@ def locate(sources: Sources, table: str) -> Location:
     return sources[table]
 
 
-def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
-    """The table's declared columns; raises `SchemaMismatch` if one is missing or mistyped, even in one file."""
+def parquet_files(spark: SparkSession, sources: Sources, table: str, **options: bool) -> ParquetFiles | None:
+    """The files at the table's path or behind its name in the catalog, read with these options; None for any other."""
     match locate(sources, table):
         case str(path):
-            rows, _ = _checked_files(spark, path, table)
+            rows = spark.read.schema(ddl(table)).options(**options).parquet(path)
+            return ParquetFiles(table, _declared_columns(rows, table), path)
         case CatalogTable(name):
-            rows = spark.table(name)
-        case DatabaseTable(url, name, options):
-            rows = spark.read.format("jdbc").load(url=url, dbtable=name, preferTimestampNTZ=True, **options)
-        case DataFrame() as prepared:
-            rows = prepared
-        case other:
-            raise TypeError(f"cannot read {table} from {other!r}")
-    return _declared_columns(rows, table)
+            details = {row.col_name: row.data_type for row in spark.sql(_DESCRIBE, [name]).collect()}
+            if details.get("Provider", "").lower() == "parquet":
+                rows = spark.read.options(**options).table(name)
+                supplied = {column.name.lower() for column in spark.catalog.listColumns(name) if column.isPartition}
+                supplied |= {column.name.lower() for column in rows.schema if _DEFAULT_VALUE in column.metadata}
+                return ParquetFiles(table, _declared_columns(rows, table), details["Location"], frozenset(supplied))
+    return None
+
+
+def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
+    """The table's declared columns; raises `SchemaMismatch` if one is missing or mistyped, even in one file."""
+    return _checked(spark, sources, table)[0]
 
 
 def read_dated_table(spark: SparkSession, sources: Sources, table: str) -> tuple[DataFrame, DataFrame]:
@@ -68,14 +104,10 @@ def read_dated_table(spark: SparkSession, sources: Sources, table: str) -> tuple
     Parquet files tell them by the statistics in the footers that have just been checked. The column is scanned only
     for other tables, or if a file has no statistics.
     """
-    if isinstance(path := locate(sources, table), str):
-        rows, found = _checked_files(spark, path, table)
-        rows = _declared_columns(rows, table)
-        if found.knows_dates:
-            days = [day and day.isoformat() for day in (found.earliest, found.latest)]
-            return rows, spark.sql("VALUES (CAST(? AS DATE), CAST(? AS DATE)) AS extremes (earliest, latest)", days)
-    else:
-        rows = read_table(spark, sources, table)
+    rows, found = _checked(spark, sources, table)
+    if found and found.knows_dates:
+        days = [day and day.isoformat() for day in (found.earliest, found.latest)]
+        return rows, spark.sql("VALUES (CAST(? AS DATE), CAST(? AS DATE)) AS extremes (earliest, latest)", days)
     return rows, rows.agg(F.min(date_column(table)).alias("earliest"), F.max(date_column(table)).alias("latest"))
 
 
@@ -83,7 +115,7 @@ def stream_table(spark: SparkSession, sources: Sources, table: str, files_per_ba
     """The table as a stream: the Parquet files that arrive at its path, or a stream that the caller has opened."""
     match locate(sources, table):
         case str(path):
-            _checked_files(spark, path, table)
+            parquet_files(spark, sources, table).check()
             reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
             rows = reader.parquet(_as_pattern(path) if FileSystem(spark, path).is_file(path) else path)
         case DataFrame() as prepared if prepared.isStreaming:
@@ -99,7 +131,10 @@ def arrivals_check(spark: SparkSession, sources: Sources, *tables: str) -> Calla
 
     def check() -> None:
         for table, known in checked.items():
-            _checked_files(spark, locate(sources, table), table, known)
+            files = parquet_files(spark, sources, table)
+            present = set(files.rows.inputFiles())
+            files.check(present - known)
+            checked[table] = present
 
     return check
 
@@ -131,15 +166,16 @@ def _as_pattern(file: str) -> str:
     return f"{file[:-1]}[{file[-1]}]"
 
 
-def _checked_files(
-    spark: SparkSession, path: str, table: str, known: set[str] | None = None
-) -> tuple[DataFrame, Findings]:
-    """Files among the `known` ones are passed over, and sound ones are added to them."""
-    rows = spark.read.schema(ddl(table)).parquet(path)
-    footers = TableFooters(rows, path, table, known or ())
-    found = footers.findings()
-    if found.n_faulty:
-        raise SchemaMismatch(f"{table}: {found.n_faulty} of {len(footers.paths)} files are faulty; {found.first_fault}")
-    if known is not None:
-        known.update(footers.paths)
-    return rows, found
+def _checked(spark: SparkSession, sources: Sources, table: str) -> tuple[DataFrame, Findings | None]:
+    if files := parquet_files(spark, sources, table):
+        return files.rows, files.check()
+    match locate(sources, table):
+        case CatalogTable(name):
+            rows = spark.table(name)
+        case DatabaseTable(url, name, options):
+            rows = spark.read.format("jdbc").load(url=url, dbtable=name, preferTimestampNTZ=True, **options)
+        case DataFrame() as prepared:
+            rows = prepared
+        case other:
+            raise TypeError(f"cannot read {table} from {other!r}")
+    return _declared_columns(rows, table), None
