@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime, timedelta, timezone
 from unittest.mock import patch
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from weighbridge.jobs import landing, mastering, nightly, publishing, upkeep
 from weighbridge.operators import upsert
 from weighbridge.operators.actuals import actual_totals
 from weighbridge.period import DEFAULT_PERIOD
+from weighbridge.sources.schemas import SchemaMismatch, ddl
 from weighbridge.sources.tables import read_table
 
 
@@ -81,9 +83,9 @@ def test_a_merge_reads_only_new_and_changed_files(spark, sample, tmp_path, targe
     add_files(tmp_path, fees=[fee(10, 2.0, datetime(2021, 9, 1))])
     upkeep.ledger_incremental_merge(spark, sources, target, Period(date(2021, 10, 3)), first_load=date(2021, 10, 3))
 
-    # The settled file's rows are corrupted on purpose, under its old size and time, to show that it isn't opened.
+    # The whole settled file is corrupted on purpose, under its old size and time, to show that it isn't opened.
     times = settled.stat().st_atime_ns, settled.stat().st_mtime_ns
-    settled.write_bytes(bytes(400) + settled.read_bytes()[400:])
+    settled.write_bytes(bytes(settled.stat().st_size))
     add_files(tmp_path, fees=[fee(3, 4.0, datetime(2021, 10, 20))])
     for path in (tmp_path / "fees.parquet").iterdir():
         os.utime(path, ns=times)
@@ -116,6 +118,36 @@ def test_late_rewritten_and_removed_rows_give_what_a_rebuild_gives(spark, sample
         assert merged(date(2021, 11, 3)) == [(3, 1.0, "kept"), (4, None, "kept"), (10, 2.0, "inserted")]
 
 
+def test_a_faulty_new_file_stops_the_merge(spark, sample, tmp_path, target):
+    folder = tmp_path / "a b%20é"
+    sources = overlay(add_files(folder, deliveries=[], fees=[]), series_rules=f"{sample}/series_rules.parquet")
+    upkeep.ledger_incremental_merge(spark, sources, target, first_load=DEFAULT_PERIOD.today)
+    add_files(folder, fees=arrow_table("fees", [fee(3, 1.0, datetime(2021, 4, 1))]).drop_columns("units"))
+    with pytest.raises(SchemaMismatch, match="1 of 1 files .* units is missing"):
+        upkeep.ledger_incremental_merge(spark, sources, target)
+    assert Store(spark, target).version == 1
+
+
+def test_an_edit_in_a_catalog_table_is_merged(spark, sample, tmp_path, target):
+    name, folder = f"fees_{uuid4().hex}", add_files(tmp_path, deliveries=[])
+    spark.sql(f"CREATE TABLE {name} ({ddl('fees')}) USING parquet")
+    sources = overlay(folder, fees=CatalogTable(name), series_rules=f"{sample}/series_rules.parquet")
+    for units in (1.0, 2.0):
+        frames(spark, fees=[fee(3, units, datetime(2021, 4, 1))])["fees"].write.insertInto(name, overwrite=True)
+        merged = upkeep.ledger_incremental_merge(spark, sources, target, first_load=DEFAULT_PERIOD.today)
+        assert rows_of(merged, "amount") == [(units,)]
+
+
+def test_the_totals_of_many_merges_stay_in_few_folders(spark, sample, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(upkeep, "MAX_TOTALS_FOLDERS", 1)
+    sources = overlay(add_files(tmp_path, deliveries=[]), series_rules=f"{sample}/series_rules.parquet")
+    for power, today in enumerate([date(2021, 11, 3), date(2021, 11, 4), date(2021, 12, 1)]):
+        add_files(tmp_path, fees=[fee(11, 2.0**power, datetime(2021, 11, 2))])
+        merged = upkeep.ledger_incremental_merge(spark, sources, target, Period(today), first_load=today)
+    assert rows_of(merged, "amount", "source_rows") == [(7.0, 3)]
+    assert len(Store(spark, target).folders(upkeep.TOTALS_TABLE)) == 1
+
+
 def test_many_new_files_are_merged_in_several_scans(spark, sample, tmp_path, target, monkeypatch):
     monkeypatch.setattr(upkeep, "PARTS_PER_SCAN", 2)
     sources = overlay(add_files(tmp_path, deliveries=[], fees=[]), series_rules=f"{sample}/series_rules.parquet")

@@ -34,8 +34,11 @@ SLICE = ("account_key", "fiscal_year")
 
 # A scan names the parts that it reads, so more new parts than these take several.
 PARTS_PER_SCAN = 10_000
+# Each merge appends a folder of totals. Beyond so many, they are rewritten as one.
+MAX_TOTALS_FOLDERS = 32
 
 _PART = ["source_table", "part"]
+_VERSION = [*_PART, "version"]
 
 
 def ledger_incremental_merge(
@@ -120,8 +123,8 @@ def _known_rows(spark: SparkSession, sources: Sources, period: Period) -> DataFr
 
 def _load(store: Store, tables: dict[str, TableParts], rules: RuleBook, period: Period) -> None:
     """Read all parts, and publish the ledger of a day as if nothing had been stored."""
-    store.write(PARTS_TABLE, _listing(tables))
     totals = _part_totals({table: parts.rows() for table, parts in tables.items()}, rules, period)
+    store.write(PARTS_TABLE, _listing(tables))
     store.write(TOTALS_TABLE, totals.join(store.read(PARTS_TABLE), _PART, "semi"))
     ledger = add_up(store.read(TOTALS_TABLE).where(F.col("due") <= period.today), KEY)
     store.write(MERGED_TABLE, ledger.withColumn("change_type", F.lit("inserted")))
@@ -133,9 +136,9 @@ def _source_changes(
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The totals of the parts that are new or changed, and the parts that are changed or gone, if there are any."""
     listed, noted = stage(_listing(tables), "parts"), store.read(PARTS_TABLE)
-    unseen, withdrawn = listed.subtract(noted), stage(noted.subtract(listed), "withdrawn")
+    unseen, withdrawn = listed.join(noted, _VERSION, "anti"), stage(noted.join(listed, _VERSION, "anti"), "withdrawn")
     scans = [
-        _part_totals({table: parts.rows([row.part for row in chosen])}, rules, period)
+        _part_totals({table: parts.rows(chosen)}, rules, period)
         for table, parts in tables.items()
         for chosen in batched(unseen.where(F.col("source_table") == table).toLocalIterator(), PARTS_PER_SCAN)
     ]
@@ -171,6 +174,9 @@ def _merge(store: Store, arrived: DataFrame | None, withdrawn: DataFrame | None,
     changes = totals.where(due > covered)
     if arrived:
         store.append(TOTALS_TABLE, arrived)
+        if len(store.folders(TOTALS_TABLE)) > MAX_TOTALS_FOLDERS:
+            # In this order, later merges skip the files of all that has long been due.
+            store.write(TOTALS_TABLE, store.read(TOTALS_TABLE).repartitionByRange("due", "part"))
         changes = changes.unionByName(arrived)
     rows.append(changes.where(due <= today).withColumn("is_touched", F.lit(True)))
 

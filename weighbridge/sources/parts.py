@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.sources.tables import Sources, locate, read_table
+from weighbridge.sources.tables import Sources, locate, parquet_files, read_table
 
 # Spark tests a filter on a file's metadata once per file, before opening any.
 _FILE = "xxhash64(_metadata.file_path)"
@@ -16,28 +16,38 @@ _DAY = "CAST(unix_date(CAST(received_at AS DATE)) AS BIGINT)"
 
 
 class TableParts:
-    """The parts of a table that has the column `received_at`. `listing` gives each `part` with its `version`.
+    """The parts of a table that has the column `received_at`. `listing` gives each `part`, its `version` and `path`.
 
-    In Parquet a part is a file, whose version changes with its size or time; listing them opens none. In any other
-    table it is the rows received on one day, and its version is their number, so an edit in place goes unnoticed.
+    In Parquet a part is a file, whose version changes with its size or time. Listing a folder opens no file, and only
+    the files that are then read are held to the schema. The partitions of a catalog table can lie anywhere, so its files
+    are listed by a scan that reads no column. In any other table a part is the rows received on one day, and its
+    version is their number, so an edit in place goes unnoticed.
     """
 
     def __init__(self, spark: SparkSession, sources: Sources, table: str) -> None:
         location = locate(sources, table)
-        self._is_parquet = isinstance(location, str)
         # The files are listed before the rows are, so that no listed file can have arrived too late to be read.
-        files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True) if self._is_parquet else None
-        self._rows = read_table(spark, sources, table).withColumn("part", F.expr(_FILE if self._is_parquet else _DAY))
-        if self._is_parquet:
+        folder = spark.read.format("binaryFile").load(location) if isinstance(location, str) else None
+        self._files = parquet_files(spark, sources, table)
+        rows = self._files.rows if self._files else read_table(spark, sources, table)
+        self._rows = rows.withColumn("part", F.expr(_FILE if self._files else _DAY))
+
+        of_file = [f"{_FILE} AS part", f"{_FILE_VERSION} AS version", "_metadata.file_path AS path"]
+        if folder:
             # Spark plans a task per 128 MB of files, even where it doesn't read them.
-            listing = files.selectExpr(f"{_FILE} AS part", f"{_FILE_VERSION} AS version")
-            self.listing = listing.coalesce(spark.sparkContext.defaultParallelism)
+            self.listing = folder.selectExpr(*of_file).coalesce(spark.sparkContext.defaultParallelism)
+        elif self._files:
+            self.listing = rows.selectExpr(*of_file).distinct()
         else:
-            self.listing = self._rows.groupBy("part").agg(F.count("*").alias("version"))
-
-    def rows(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some parts, each with its `part`, or else of all, even of those newer than the listing."""
-        if parts is None:
+            days = self._rows.groupBy("part").agg(F.count("*").alias("version"))
+            self.listing = days.withColumn("path", F.lit(None).cast("string"))
+
+    def rows(self, listed: Sequence[Row] | None = None) -> DataFrame:
+        """The rows of some listed parts, each with its `part`, or else of all, even of those newer than the listing."""
+        if self._files:
+            self._files.check(listed and [entry.path for entry in listed])
+        if listed is None:
             return self._rows
+        parts = [entry.part for entry in listed]
         chosen = self._rows.where(f"part IN ({', '.join(map(str, parts))})")
-        return chosen if self._is_parquet else chosen.where(f"received_at >= date_from_unix_date({min(parts)})")
+        return chosen if self._files else chosen.where(f"received_at >= date_from_unix_date({min(parts)})")
