@@ -16,7 +16,7 @@ from tests.support import add_files, arrow_table, assert_same, overlay, rows_of,
 from weighbridge import Period, Store
 from weighbridge.catalog import plain_sql
 from weighbridge.sources.tables import read_table
-from weighbridge.streaming import sinks
+from weighbridge.streaming import arrivals, sinks
 from weighbridge.streaming.actuals import stream_actuals_ledger, stream_forecast_attainment
 from weighbridge.streaming.arrivals import stream_csv_intake, stream_daily_intake
 from weighbridge.streaming.corrections import stream_corrected_tonnage
@@ -72,6 +72,18 @@ def test_a_faulty_file_that_arrives_after_the_start_stops_the_stream(spark, tmp_
     assert Store(spark, target).version == 0
 
 
+@pytest.mark.parametrize("column", ["line_no", "raw_line"])
+def test_csv_lines_that_arrive_without_a_column_stop_the_stream(spark, tmp_path, target, column):
+    def after_an_arrival(*stream):
+        add_files(tmp_path, ledger_lines=arrow_table("ledger_lines", TABLES["ledger_lines"]).drop_columns(column))
+        sinks.run(*stream)
+
+    sources, fault = arrive(tmp_path, 0), rf"/\w+\.parquet: {column} is missing"
+    with patch.object(arrivals, "run", after_an_arrival), pytest.raises(PySparkException, match=fault):
+        stream_csv_intake(spark, sources, target)
+    assert spark.read.schema("file_id bigint").parquet(f"{target}/ledger").isEmpty()
+
+
 def test_csv_lines_are_appended_once(spark, tmp_path, target):
     stream_csv_intake(spark, arrive(tmp_path, 0), target)
     sources = arrive(tmp_path, 1, 2)

@@ -48,10 +48,11 @@ def stream_csv_intake(
     """Type incoming CSV lines and append them to the Parquet folder `ledger`.
 
     Spark's file sink logs the files of each finished batch, so readers see every line exactly once. The result sums
-    up what is stored for each file, for checking against its sender.
+    up what is stored for each file, for checking against its sender. If a file arrives that lacks a column, the stream
+    stops with that file's name, and nothing of its batch is stored.
     """
     root = target or scratch_path(spark, "csv-intake")
-    lines = stream_table(spark, sources, "ledger_lines", pace.files_per_batch)
+    lines = _whole_lines(stream_table(spark, sources, "ledger_lines", pace.files_per_batch))
     rows = parse_lines(lines).select("file_id", "line_no", *LEDGER_COLUMNS)
     run(rows.writeStream.format("parquet").option("path", f"{root}/ledger"), f"{root}/_checkpoints/ledger", pace)
     return (
@@ -68,3 +69,10 @@ def stream_csv_intake(
             sum_where(is_forecast()).alias("fc"),
         )
     )
+
+
+def _whole_lines(lines: DataFrame) -> DataFrame:
+    """The file sink leaves no moment to read footers between batches. But a missing column shows: lines have no nulls."""
+    missing = F.coalesce(*[F.when(F.isnull(name), name) for name in lines.columns])
+    fault = F.format_string("ledger_lines: %s: %s is missing", F.input_file_name(), missing)
+    return lines.where(F.when(F.isnull(missing), True).otherwise(F.raise_error(fault)))
