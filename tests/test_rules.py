@@ -135,6 +135,20 @@ def test_the_plan_has_the_same_steps_for_any_number_of_indexed_rules(spark, awkw
     assert n_calls(200) == n_calls(5_000)
 
 
+def test_the_index_is_searched_per_signature_and_not_per_row(spark, awkward, monkeypatch):
+    monkeypatch.setattr(rule_books, "MAX_COMPILED_RULES", -1)
+    place, searched = rule_books.RuleBook.place, []
+
+    def counting(book, totals):
+        searched.append(totals.count())
+        return place(book, totals)
+
+    monkeypatch.setattr(rule_books.RuleBook, "place", counting)
+    rules, rows = read_rules(spark, awkward), read_source_rows(spark, awkward)
+    assert 2 * rules.classify(rows).count() == rules.classify(rows.union(rows)).count()
+    assert searched[0] == searched[1]
+
+
 @pytest.mark.parametrize(
     ("span", "expected"),
     [

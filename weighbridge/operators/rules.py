@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import ColumnOrName
 from weighbridge.functions.text import fold, sql_constant, sql_text
+from weighbridge.operators.joins import lookup
 from weighbridge.operators.rule_matching import CONDITION_COLUMNS, DECISIONS, CompiledRules, IndexedRules, Matcher, Rule
+from weighbridge.sources.scratch import stage
 
 OWN_REVENUE_TYPE = "=revenue_type"
 
@@ -64,8 +66,18 @@ class RuleBook:
         return RuleBook(rule for rule in self.rules if rule.account in accounts)
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Each row once per account that keeps it, with `account`, `series_id`, both labels and `id_rule`."""
-        return self.place(self._sign(rows))
+        """Each row once per account that keeps it, with `account`, `series_id`, both labels and `id_rule`.
+
+        An index is too slow to be searched for every row. It is searched once for each signature that occurs, which
+        takes a first scan of the tested columns, and the rows fetch the answers. So they must not change in between.
+        """
+        signed = self._sign(rows)
+        if isinstance(self._matcher, CompiledRules):
+            return self.place(signed)
+        signatures = stage(signed.select(*self.signature_columns).distinct(), "signatures")
+        placed = self.place(signatures.withColumn("signature", F.struct("*")))
+        answers = stage(placed.select("signature.*", *placed.drop("signature").columns), "placements")
+        return lookup(signed, answers, self.signature_columns, "inner").drop(*self.signature_columns)
 
     def totals(self, rows: DataFrame, by: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:
         """Aggregates per `by` and signature, for `place`, `matches` or `account_count`."""

@@ -26,7 +26,7 @@ def actuals_lineage(spark: SparkSession, sources: Sources, period: Period = DEFA
     """Which deliveries and fees are behind a ledger figure, and which rule put them there?
 
     One row per source row and account that keeps it. `id_rule` decided the series id, and the rows that are
-    `in_ledger` add up to the ledger's actuals. Nothing is shuffled.
+    `in_ledger` add up to the ledger's actuals. Under a few dozen rules, nothing is shuffled.
     """
     placed = read_rules(spark, sources).classify(read_source_rows(spark, sources))
     in_ledger = F.coalesce(dates.within("entry_date", period.closed), F.lit(False)).alias("in_ledger")
