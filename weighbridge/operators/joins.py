@@ -22,6 +22,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+class Salts:
+    """Spreads the hot keys of a join over tasks, given the `count` of work that each value of the `keys` brings.
+
+    The large side goes through `deal` and the small one through `repeat`; they then meet on the keys and `salt`.
+    """
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str]) -> None:
+        shares = F.floor(F.col("count") * shuffle_partitions(sizes.sparkSession) / sizes.agg(F.sum("count")).scalar())
+        # A key that fills two tasks or more is hot, so there are fewer hot keys than tasks.
+        self._hot = F.broadcast(stage(sizes.select(*keys, shares.alias("n_salts")).where("n_salts > 1"), "hot-keys"))
+        self._keys, self._n_salts = list(keys), F.coalesce("n_salts", F.lit(1))
+
+    def deal(self, rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+        """Give each row one of its key's salts, by a hash of `spread_by`."""
+        return self._salted(rows, F.pmod(F.xxhash64(spread_by), self._n_salts))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row once with each of its key's salts."""
+        return self._salted(rows, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(self._hot, self._keys, "left").withColumn("salt", salt).drop("n_salts")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, counted: DataFrame | None = None
 ) -> DataFrame:
@@ -31,14 +55,8 @@ def salted_join(
     Unlike Spark's own handling of skew, this depends on no setting and no threshold of size. To find the hot keys,
     `rows` are read once more, or else `counted`, a cheaper table with the same keys.
     """
-    sizes, n_tasks = (counted or rows).groupBy(*keys).count(), shuffle_partitions(rows.sparkSession)
-    shares = F.floor(F.col("count") * n_tasks / sizes.agg(F.sum("count")).scalar())
-    # A key that fills two tasks or more is hot, so there are fewer hot keys than tasks.
-    hot = F.broadcast(stage(sizes.select(*keys, shares.alias("n_salts")).where("n_salts > 1"), "hot-keys"))
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts))
-    repeated = table.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("n_salts").join(repeated.drop("n_salts"), [*keys, "salt"]).drop("salt")
+    salts = Salts((counted or rows).groupBy(*keys).count(), keys)
+    return salts.deal(rows, spread_by).join(salts.repeat(table), [*keys, "salt"]).drop("salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
