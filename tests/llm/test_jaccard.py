@@ -90,6 +90,22 @@ def test_a_large_family_costs_a_few_comparisons_per_document(spark, random, monk
     assert sum(compared) < 4 * len(texts)
 
 
+def test_pages_that_share_a_paragraph_meet_once_and_not_at_each_of_its_shingles(spark, random, monkeypatch):
+    pair_up, formed = jaccard._GroupedPrefixJoin._group_pairs, []
+
+    def counting(join, first, second, keys):
+        formed.append(first.alias("a").join(second.alias("b"), keys).count())
+        return pair_up(join, first, second, keys)
+
+    monkeypatch.setattr(jaccard._GroupedPrefixJoin, "_group_pairs", counting)
+    paragraphs = [" ".join(random_words(random, 200)) for _ in range(12)]
+    texts = {doc_id: " ".join(random.sample(paragraphs, 4)) for doc_id in range(200)}
+    expected = brute_force(texts, 3, 90)
+    assert rows_of(jaccard_clusters(documents(spark, texts), 3, 0.9)) == expected
+    assert len({component for *_, component in expected}) < len(texts)
+    assert formed[-1] < len(texts) ** 2
+
+
 def test_one_document_of_each_cluster_stays_with_its_columns(spark, random):
     long_text = " ".join(random_words(random, 100_000))
     texts = [(4, long_text), (3, long_text + " end"), (5, None), (6, None), (7, "x"), (7, long_text), (None, "y")]

@@ -6,7 +6,8 @@ survivors are expanded to their members and verified.
 
 A large family of near copies would still make all its pairs. But a link between documents that are already connected
 changes no cluster, so the join runs twice: first each group meets only a few leading groups, and then all pairs are
-tried that those links have left in different clusters. No link that matters is lost.
+tried that those links have left in different clusters. No link that matters is lost. Groups that share a whole
+paragraph need meet only at its rarest shingle, and mostly do.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is
 one shingle, and a null or blank text has none and links with nothing. Documents count once per id, as in `one_per_id`.
@@ -81,7 +82,7 @@ class _GroupedPrefixJoin:
     def _all_postings(self) -> DataFrame:
         """A row per group and shingle of its prefix. `rest` counts the set's shingles from that one on.
 
-        A mixed group, whose members are different sets, has no `sketch`.
+        `previous` is the shingle before it, if any. A mixed group, whose members are different sets, has no `sketch`.
         """
         groups = self._candidates.groupBy("group_key").agg(
             *[F.first(name).alias(name) for name in ("size", "n_shared", "prefix")],
@@ -89,7 +90,8 @@ class _GroupedPrefixJoin:
         )
         placed = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
         rest = (F.col("n_shared") - F.col("place")).alias("rest")
-        return placed.select("shingle", "group_key", "size", "n_shared", "sketch", rest)
+        previous = F.get("prefix", F.col("place") - 1).alias("previous")
+        return placed.select("shingle", "group_key", "size", "n_shared", "sketch", rest, previous)
 
     def _contested(self, postings: DataFrame) -> DataFrame:
         """The postings whose shingle several sets have in their prefix, and that leave room to match the smallest.
@@ -129,27 +131,23 @@ class _GroupedPrefixJoin:
     def _pairs_across_components(self, members: DataFrame) -> DataFrame:
         """All candidate pairs in different components.
 
-        Of the groups that share a shingle, those outside its largest component probe all of them, so that the
-        pairs inside that component are never formed.
+        Of the groups that share a shingle, a *camp* are those that needn't meet there: they are in one component, or
+        they have the same previous shingle, so that this isn't their rarest common one. Those outside the largest camp
+        probe all groups, so that the pairs inside it are never formed.
         """
         parts = members.select("group_key", "component_id").distinct()
         postings = self._keep(self._postings.join(parts, "group_key"), "postings")
-        largest = self._keep(
-            postings.groupBy("shingle", "component_id")
-            .count()
-            .groupBy("shingle")
-            .agg(F.max_by("component_id", "count").alias("largest"), F.count("*").alias("n_components"))
-            .where("n_components > 1"),
-            "largest",
-        )
-        disputed = self._keep(postings.join(largest, "shingle"), "postings")
+        camp = F.when(F.col("is_component"), F.col("component_id")).otherwise(F.col("previous"))
+        marked = postings.join(self._keep(_largest_camps(postings), "largest"), "shingle")
+        disputed = marked.select(*postings.drop("previous").columns, camp.eqNullSafe(F.col("camp")).alias("is_inside"))
+        disputed = self._keep(disputed, "postings")
         n_slices = F.ceil(F.col("n_groups") / _GROUPS_PER_SLICE)
         every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
-        probes = disputed.where("component_id != largest").withColumn("slice", every_slice)
+        probes = disputed.where("NOT is_inside").withColumn("slice", every_slice)
         indexed = disputed.withColumn("slice", F.pmod(F.xxhash64("group_key"), n_slices))
         pairs = (
             self._group_pairs(indexed, probes, ["shingle", "slice"])
-            .where("a.component_id = a.largest OR a.component_id < b.component_id")
+            .where("a.component_id < b.component_id OR (a.is_inside AND a.component_id > b.component_id)")
             .select(*[F.struct(f"{side}.group_key", f"{side}.component_id").alias(f"{side}_part") for side in "ab"])
             .distinct()
         )
@@ -185,6 +183,20 @@ class _GroupedPrefixJoin:
         return overlap * (numerator + denominator) >= total_size * numerator
 
 
+def _largest_camps(postings: DataFrame) -> DataFrame:
+    """Each shingle's largest `camp`, a component or else a previous shingle, unless it holds all the postings."""
+    camps = F.expr("stack(2, true, component_id, false, previous) AS (is_component, camp)")
+    # Groups without a previous shingle are no camp.
+    sizes = postings.select("shingle", camps).dropna().groupBy("shingle", "is_component", "camp").count()
+    largest = F.max(F.struct("count", "is_component", "camp")).alias("largest")
+    return (
+        sizes.groupBy("shingle")
+        .agg(largest, F.sum(F.when(F.col("is_component"), F.col("count"))).alias("n_postings"))
+        .where("largest.count < n_postings")
+        .select("shingle", "largest.is_component", "largest.camp")
+    )
+
+
 def _least_difference() -> Column:
     """How many shingles at least are in only one of the groups `a` and `b`.
 
