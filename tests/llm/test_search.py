@@ -12,9 +12,11 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same, rows_of, run_sql
 from weighbridge.catalog import plain_sql
+from weighbridge.llm import search
 from weighbridge.llm.best_position import ImpactLists
 from weighbridge.llm.queries import benchmark_search
 from weighbridge.llm.search import Bm25, LexicalIndex
+from weighbridge.session import session_setting
 
 
 def queries(spark, texts):
@@ -60,6 +62,9 @@ def test_the_top_equals_that_of_all_sums_despite_many_ties(growth):
             top = lists.top(asked, k, growth)
             expected = sorted((-total, number) for number, total in enumerate(sums) if total)[:k]
             assert list(zip(-top.scores, top.documents, strict=True)) == expected
+            floored = lists.top(asked, k, growth, floor := random.integers(1, 12))
+            assert floored.documents.tolist() == top.documents[top.scores >= floor].tolist()
+            assert floored.n_scored <= top.n_scored
 
 
 def test_best_positions_stop_the_search_before_the_positions_read_last_would():
@@ -90,6 +95,29 @@ def test_ranks_equal_brute_force_over_many_shards_and_blocks(spark, random, targ
     assert rows_of(index.search(queries(spark, items), 2, Bm25(12, 75))) == brute_force(texts, items, 2, 12, 75)
 
 
+@pytest.mark.usefixtures("tiny_batches")
+def test_later_waves_send_only_what_can_still_rank(spark, random, monkeypatch):
+    rank, merged = search._ranked, []
+
+    def counting(found, k):
+        merged.append(found.count())
+        return rank(found, k)
+
+    monkeypatch.setattr(search, "_ranked", counting)
+    monkeypatch.setattr(search, "WAVE_GROWTH", 4)
+    # The ids are shuffled, so that a document of a later wave wins its tie with one of an earlier wave.
+    ids, items = random.sample(range(2**62, 2**62 + 10**7), 1200), {1: "a b c", 2: "c d", 3: "tied"}
+    texts = {doc_id: " ".join(random.choices("abcdefgh", k=random.randrange(20, 200))) for doc_id in ids}
+    texts |= dict.fromkeys(ids[::50], "tied")
+    index = LexicalIndex.build(documents(spark, texts), shard_postings=1)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert rows_of(index.search(queries(spark, items), k=3)) == brute_force(texts, items, 3)
+    n_shards = index.store.read("lists").select("shard").distinct().count()
+    assert len(merged) > 3
+    # Without floors, each shard would send three rows for each of the first two queries.
+    assert sum(merged) < 3 * n_shards
+
+
 def test_odd_rows(spark):
     texts = dict(enumerate([*ODD_TEXTS, "É_é-WORD\x7fa", "?!", "word " * 200_000]))
     items = dict(enumerate([*ODD_TEXTS, "word word WORD", "é"]))

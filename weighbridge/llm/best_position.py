@@ -40,11 +40,11 @@ class ImpactLists:
         self._position_bounds = offsets_of(np.bincount(documents))
         self._seen = bytearray(len(documents))
 
-    def top(self, lists: np.ndarray, k: int, growth: float = 1.5) -> TopDocuments:
-        """The `k` documents with the highest positive sums over some lists; the lower number wins a tie.
+    def top(self, lists: np.ndarray, k: int, growth: float = 1.5, floor: int = 1) -> TopDocuments:
+        """The `k` documents with the highest sums of at least `floor` over some lists; the lower number wins a tie.
 
         A round reads one position of each list at first, and `growth` times as many as the round before. The search
-        stops only when the threshold is strictly below the kth score, as an unseen document could win a tie.
+        stops only when the threshold is strictly below the kth score or the floor: an unseen document could win a tie.
         """
         is_asked, seen = np.zeros(len(self._bounds), bool), np.frombuffer(self._seen, bool)
         is_asked[lists] = True
@@ -53,14 +53,16 @@ class ImpactLists:
         marked, n_scored, reach = [], 0, 1.0
         while (is_open := unseen < ends).any():
             unseen, ends = unseen[is_open], ends[is_open]
-            if len(best) == k and self._impacts[unseen - 1].sum() < scores[-1]:
+            # Until something has been read, the tops of the lists stand in for the best positions.
+            threshold = self._impacts[unseen - 1 if n_scored else unseen].sum()
+            if threshold < (scores[-1] if len(best) == k else floor):
                 break
             accessed = ranges(unseen, np.minimum(ends - unseen, int(reach)))
             met = np.unique(self._documents[accessed[~seen[accessed]]]).astype(np.int64)
             positions, sums = self._random_access(met, is_asked)
             seen[positions] = True
             marked.append(positions)
-            best, scores = _highest(np.append(best, met), np.append(scores, sums), k)
+            best, scores = _highest(np.append(best, met), np.append(scores, sums), k, floor)
             unseen, n_scored, reach = self._first_unseen(unseen, ends), n_scored + len(met), reach * growth
         for positions in marked:
             seen[positions] = False
@@ -80,8 +82,8 @@ class ImpactLists:
         return np.where(found < 0, ends, found)
 
 
-def _highest(documents: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _highest(documents: np.ndarray, scores: np.ndarray, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
     least = np.partition(scores, -k)[-k] if len(scores) > k else 0
-    contenders = np.flatnonzero(scores >= max(least, 1))
+    contenders = np.flatnonzero(scores >= max(least, floor))
     order = contenders[np.lexsort((documents[contenders], -scores[contenders]))[:k]]
     return documents[order], scores[order]

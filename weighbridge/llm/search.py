@@ -4,6 +4,9 @@ The index is sharded by documents, each shard being made where its texts are rea
 commonest term has only short lists. A search weighs the queries' terms over the whole corpus, takes the best documents
 of each shard for each block of queries, and merges those.
 
+All shards are searched, in waves of growing size. A query's kth score so far is the floor of the next wave, whose
+shards stop as soon as they can't reach it. So the rows to merge grow with the number of waves, not of shards.
+
 Terms are runs of ASCII letters and digits and of anything beyond ASCII, with A to Z in lower case. A null text has no
 terms. A document without terms is not counted and never found, and a query without terms, or an empty table on either
 side, gives no rows. Rows count once per id, as in `one_per_id`. A text of any length is indexed whole, and a task needs
@@ -16,30 +19,37 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weighbridge.llm.arrays import list_lengths, lists_of, owners_of, runs
 from weighbridge.llm.batches import Batches, map_batches
 from weighbridge.llm.best_position import ImpactLists
 from weighbridge.llm.corpus import one_per_id
 from weighbridge.llm.words import Words, byte_class
+from weighbridge.operators.joins import Salts
 from weighbridge.sources.scratch import stage, workspace
 from weighbridge.sources.store import Store
+from weighbridge.sources.tables import empty_table
 
 # A task holds one shard's postings at a time, and searches it for about so many terms of queries at once.
 SHARD_POSTINGS = 2_000_000
 BLOCK_TERMS = 50_000
+# After each wave, about so many times as many shards have been searched as before it.
+WAVE_GROWTH = 8
 
 _IS_TERM_BYTE = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 
 # A shard is named by its least id. It has a row per term, with the numbers of its documents and their `counts` of it,
 # and one row without a term, with the ids that those numbers stand for and their `counts` of all terms.
 _LISTS = "shard bigint, term binary, numbers array<int>, doc_ids array<bigint>, counts array<int>"
+_FOUND = "item_id bigint, doc_id bigint, score bigint"
 
 
 @dataclass(frozen=True)
@@ -65,7 +75,7 @@ DEFAULT_SCORING = Bm25()
 
 
 class LexicalIndex:
-    """The inverted index that `build` has stored under `root`."""
+    """The inverted index that `build` has stored under `root`: the shards' `lists`, and the `lexicon` of all terms."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = Store(spark, root)
@@ -76,6 +86,8 @@ class LexicalIndex:
         texts = one_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
         store = Store(documents.sparkSession, root)
         store.write("lists", map_batches(texts, lambda batches: _shards(batches, shard_postings), _LISTS))
+        listed = store.read("lists").where(F.isnotnull("term"))
+        store.write("lexicon", listed.groupBy("term").agg(F.sum(F.size("counts")).alias("n_documents")))
         lengths = store.read("lists").where(F.isnull("term")).select(F.explode("counts").alias("length"))
         n_documents, n_terms = lengths.agg(F.count("*"), F.sum("length")).first()
         store.commit(n_documents=n_documents, n_terms=n_terms or 0)
@@ -90,34 +102,56 @@ class LexicalIndex:
         """
         if k < 1:
             raise ValueError("a search asks for at least one document")
-        corpus = self.store.notes["n_documents"], self.store.notes["n_terms"]
         texts = one_per_id(queries.select(F.col("item_id").cast("bigint"), "text"), key="item_id")
         with workspace(self.store.spark) as keep:
             terms = keep(map_batches(texts, _query_terms, "item_id bigint, term binary"), "query-terms")
             n_blocks = math.ceil(terms.count() / block_terms) or 1
-            block = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).alias("block")
-            asked = terms.groupBy("term", block).agg(F.collect_list("item_id").alias("item_ids"))
-            weighed = keep(asked.join(self._weights(keep(terms.select("term").distinct(), "terms")), "term"), "asked")
-
-            lists = self.store.read("lists").drop("doc_ids").join(weighed, "term")
-            every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1))).alias("block")
-            shards = self.store.read("lists").where(F.isnull("term")).select("shard", "doc_ids", "counts", every_block)
-            found = (
-                lists.groupBy("shard", "block")
-                .cogroup(shards.groupBy("shard", "block"))
-                .applyInArrow(
-                    lambda lists, shard: _search_shard(lists, shard, k, scoring, corpus),
-                    "item_id bigint, doc_id bigint, score bigint",
-                )
-            )
-            rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-            ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
-            return stage(ranked.select("item_id", "rank", "doc_id", "score"), "ranked")
+            terms = terms.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
+            weights = keep(self._weights(keep(terms.select("term").distinct(), "terms")), "weights")
+            salts = Salts(self.store.read("lexicon").withColumnRenamed("n_documents", "count"), ["term"])
+
+            best = _ranked(empty_table(self.store.spark, StructType.fromDDL(_FOUND)), k)
+            for wave in self._waves():
+                floors = best.where(F.col("rank") == k).select("item_id", F.col("score").alias("floor"))
+                asked = keep(salts.repeat(_askers(terms, floors).join(weights, "term")), "asked")
+                lists = salts.deal(self.store.read("lists").where(wave).drop("doc_ids"), "shard")
+                found = self._search_shards(lists.join(asked, ["term", "salt"]), wave, n_blocks, k, scoring)
+                best = keep(_ranked(found.unionByName(best.drop("rank")), k), "best")
+            return stage(best, "ranked")
 
     def _weights(self, terms: DataFrame) -> DataFrame:
-        having = F.sum(F.size("numbers"))
-        weight = F.floor(1000 * F.ln(F.lit(2.0 * self.store.notes["n_documents"] + 2) / (2 * having + 1)))
-        return self.store.read("lists").join(terms, "term", "semi").groupBy("term").agg(weight.alias("weight"))
+        weight = F.floor(1000 * F.ln(F.lit(2.0 * self.store.notes["n_documents"] + 2) / (2 * F.col("n_documents") + 1)))
+        return self.store.read("lexicon").join(terms, "term", "semi").select("term", weight.alias("weight"))
+
+    def _waves(self) -> list[Column]:
+        """Ranges that hold every shard once. A scan skips the row groups outside its range."""
+        shards, shard = self.store.read("lists").where(F.isnull("term")), F.col("shard")
+        n_shards = shards.count()
+        parts = takewhile(lambda part: part < n_shards, (WAVE_GROWTH**power for power in count(1)))
+        if not (shares := [1 / part for part in parts]):
+            return [F.lit(True)]
+        cuts = sorted(set(shards.agg(F.percentile_approx(shard, shares)).first()[0]))
+        return [shard <= cuts[0], *[(shard > low) & (shard <= high) for low, high in pairwise(cuts)], shard > cuts[-1]]
+
+    def _search_shards(self, lists: DataFrame, wave: Column, n_blocks: int, k: int, scoring: Bm25) -> DataFrame:
+        corpus = self.store.notes["n_documents"], self.store.notes["n_terms"]
+        every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1))).alias("block")
+        shards = self.store.read("lists").where(wave & F.isnull("term"))
+        by_block = shards.select("shard", "doc_ids", "counts", every_block).groupBy("shard", "block")
+        together = lists.groupBy("shard", "block").cogroup(by_block)
+        return together.applyInArrow(lambda lists, shard: _search_shard(lists, shard, k, scoring, corpus), _FOUND)
+
+
+def _askers(terms: DataFrame, floors: DataFrame) -> DataFrame:
+    """Per term and block, the `item_ids` of the queries that have it and their `floors`, which are at least 1."""
+    askers = F.collect_list(F.struct("item_id", "floor")).alias("askers")
+    gathered = terms.join(floors, "item_id", "left").fillna(1, "floor").groupBy("term", "block").agg(askers)
+    return gathered.selectExpr("term", "block", "askers.item_id AS item_ids", "askers.floor AS floors")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
+    return found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
 
 
 class _Postings:
@@ -195,9 +229,10 @@ def _search_shard(lists: pa.Table, shard: pa.Table, k: int, scoring: Bm25, corpu
     impact_lists = ImpactLists(sizes, numbers, impacts)
 
     askers = _flat(lists["item_ids"])
-    item_ids, n_lists = np.unique(askers, return_counts=True)
+    item_ids, firsts, n_lists = np.unique(askers, return_index=True, return_counts=True)
     asked = owners_of(list_lengths(lists["item_ids"]))[np.argsort(askers)]
-    found = [impact_lists.top(own_lists, k) for own_lists in runs(asked, n_lists)]
+    searches = zip(runs(asked, n_lists), _flat(lists["floors"])[firsts].tolist(), strict=True)
+    found = [impact_lists.top(own_lists, k, floor=floor) for own_lists, floor in searches]
     nothing = np.empty(0, np.int64)
     return pa.table(
         {
