@@ -19,8 +19,8 @@ class TableParts:
     """The parts of a table that has the column `received_at`. `listing` gives each `part`, its `version` and `path`.
 
     In Parquet a part is a file, whose version changes with its size or time. Listing a folder opens no file, and only
-    the files that are then read are held to the schema. The partitions of a catalog table can lie anywhere, so its files
-    are listed by a scan that reads no column. In any other table a part is the rows received on one day, and its
+    the files that are then read are held to the schema. The partitions of a catalog table can lie anywhere, so its
+    files are listed by a scan that reads no column. In any other table a part is the rows received on one day, and its
     version is their number, so an edit in place goes unnoticed.
     """
 

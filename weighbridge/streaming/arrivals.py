@@ -72,7 +72,7 @@ def stream_csv_intake(
 
 
 def _whole_lines(lines: DataFrame) -> DataFrame:
-    """The file sink leaves no moment to read footers between batches. But a missing column shows: lines have no nulls."""
+    """A file sink can't read footers between batches. But lines have no nulls, so a missing column shows."""
     missing = F.coalesce(*[F.when(F.isnull(name), name) for name in lines.columns])
     fault = F.format_string("ledger_lines: %s: %s is missing", F.input_file_name(), missing)
     return lines.where(F.when(F.isnull(missing), True).otherwise(F.raise_error(fault)))
