@@ -24,7 +24,7 @@ from weighbridge.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-# The `folders` and the `schema` of each table.
+# The `folders`, the `schema` and any `remarks` of each table.
 Tables = dict[str, dict[str, Any]]
 
 
@@ -58,12 +58,19 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """A table's rows. Filters on its partition columns read only the matching folders."""
-        folders = self.folders(table)
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*folders).select(*schema.names)
+        return self._scan(table, self.folders(table))
+
+    def salvage(self, table: str) -> DataFrame:
+        """What can still be read of a table that may have lost folders or have broken files."""
+        return self._scan(table, list(filter(self._files.exists, self.folders(table))), ignoreCorruptFiles=True)
+
+    def remark(self, table: str, **remarks: Any) -> None:
+        """Note facts about a table's present rows. Unlike the store's `notes`, they lapse when the table changes."""
+        self._tables[table] = self._tables[table] | {"remarks": remarks}
+
+    def remarks(self, table: str) -> dict[str, Any]:
+        """What has been remarked of a table since its last change; nothing if there is no such table."""
+        return self._tables.get(table, {}).get("remarks", {})
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table."""
@@ -97,7 +104,7 @@ class Store:
         """Take the partitions with the given values out of a table. Their files stay, for its earlier versions."""
         dropped = {tuple(map(str, values)) for values in partitions}
         kept = [folder for folder in self._tables[table]["folders"] if _partition_values(folder) not in dropped]
-        self._tables[table] = self._tables[table] | {"folders": kept}
+        self._tables[table] = {"schema": self._tables[table]["schema"], "folders": kept}
 
     def commit(self, **notes: Any) -> None:
         """Publish the writes and notes at once.
@@ -137,6 +144,13 @@ class Store:
         needed = {folder.rpartition("/")[2] for folder in folders}
         return [path for path in self._files.glob(f"{self.root}/*/write=*") if path.rpartition("/")[2] not in needed]
 
+    def _scan(self, table: str, folders: list[str], **options: bool) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(basePath=f"{self.root}/{table}", **options)
+        return reader.parquet(*folders).select(*schema.names)
+
     def _record(self, published: Tables, notes: dict[str, Any]) -> None:
         commit = {"notes": self.notes | notes, "tables": published}
         if self._tables != published:
