@@ -21,6 +21,7 @@ from weighbridge.operators.rollups import sums
 from weighbridge.operators.views import report_cube
 from weighbridge.period import DEFAULT_PERIOD, FISCAL_START_MONTH, Period
 from weighbridge.session import run_together
+from weighbridge.sources.mirror import Mirror
 from weighbridge.sources.schemas import LEDGER_COLUMNS, PATH
 from weighbridge.sources.scratch import stage
 from weighbridge.sources.store import Store
@@ -45,17 +46,18 @@ def model_refresh(
     refreshed_at: datetime | None = None,
     csv_folder: str | None = None,
     compat: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Publish a new star schema from CSV exports, holding back the rows that would break its key.
 
     Rows whose id is null or has several paths go to `quarantine` with their reason, and all others to `fact`. These
     two, `series`, `dates` and `refresh` become current together. `refreshed_at` is now unless given, and in UTC
-    unless it has a zone; `compat` stamps it by the legacy summer-time rule. The result totals the published fact per
-    series, scenario and fiscal year.
+    unless it has a zone; `compat` stamps it by the legacy summer-time rule. An `incremental` refresh rewrites only the
+    fiscal years of the fact that have changed. The result totals the fact per series, scenario and fiscal year.
     """
     ledger = stage(read_csv_rows(spark, sources, csv_folder).select("file_id", "line_no", *LEDGER_COLUMNS), "ledger")
     store = Store(spark, target)
-    publish_model(ledger, store, period, refreshed_at, compat)
+    publish_model(ledger, store, period, refreshed_at, compat, incremental)
 
     model = published_model(store)
     years = star.with_dates(model.fact, model.dates).groupBy("series_id", "scenario", "fy")
@@ -64,7 +66,12 @@ def model_refresh(
 
 
 def publish_model(
-    ledger: DataFrame, store: Store, period: Period, refreshed_at: datetime | None = None, compat: bool = False
+    ledger: DataFrame,
+    store: Store,
+    period: Period,
+    refreshed_at: datetime | None = None,
+    compat: bool = False,
+    incremental: bool = False,
 ) -> None:
     """Split a stored ledger into the tables that `model_refresh` describes, and commit them together.
 
@@ -72,6 +79,8 @@ def publish_model(
     the control totals are observed while it is written. So the ledger is read again only to copy its rows, and for the
     quarantine only if there is something to hold back. The totals are noted with the commit; if the copies don't meet
     them, `LedgerChanged` is raised and nothing is published.
+
+    If `incremental`, the fact is kept as a `Mirror`: one more scan finds its changed years, and only those are copied.
     """
     ids, seen = _profiled_ids(ledger)
     rejected = ids.where(F.isnotnull("reason") & F.lit(seen["rejected_bytes"] > 0)).select("series_id", "reason")
@@ -83,15 +92,23 @@ def publish_model(
     series = star.with_sort_ranks(ids.where(F.isnull("reason")).select("series_id", *PATH))
     days = store.spark.sql(f"VALUES ({', '.join(f'date_from_unix_date(:{day})' for day in _OBSERVED_DAYS)})", seen)
 
+    def check_count(table: str, row_count: int) -> None:
+        if row_count != seen[table]:
+            raise LedgerChanged(f"{row_count} rows went to {table}, but its ids had {seen[table]}")
+
     def copy_rows(table: str, rows: DataFrame, *partition_by: str) -> None:
         written = Observation()
         store.write(table, rows.observe(written, F.count("*").alias("rows")), partition_by)
-        if written.get["rows"] != seen[table]:
-            raise LedgerChanged(f"{written.get['rows']} rows went to {table}, but its ids had {seen[table]}")
+        check_count(table, written.get["rows"])
+
+    def sync_fact() -> None:
+        mirror = Mirror(store, "fact")
+        mirror.sync(fact, F.col("entry_date"))
+        check_count("fact", sum(digest.row_count for digest in mirror.digests.values()))
 
     run_together(
         store.spark,
-        partial(copy_rows, "fact", fact, "fiscal_year"),
+        sync_fact if incremental else partial(copy_rows, "fact", fact, "fiscal_year"),
         partial(copy_rows, "quarantine", quarantine),
         partial(store.write, "series", series),
         partial(store.write, "dates", star.dates_within(whole_years(days.toDF(*_OBSERVED_DAYS)), period)),
