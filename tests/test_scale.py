@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -14,6 +15,7 @@ from tests.support import assert_same, frames, rows_of
 from weighbridge import Store
 from weighbridge.catalog import all_queries
 from weighbridge.inputs import build_ledger, read_bounded_ledger, read_csv_rows, read_forecast_entries, read_ledger
+from weighbridge.jobs.consolidation import series_label_history
 from weighbridge.jobs.publishing import publish_model, report_cube_publish
 from weighbridge.operators.joins import salted_join, with_group_totals
 from weighbridge.operators.selections import wanted_cells, with_selection_key
@@ -175,6 +177,19 @@ def test_long_selections_look_only_under_the_groups_that_they_name_and_that_exis
     assert wanted_cells(keyed, paths).count() == 20 * 10 * 20
 
 
+def test_the_months_of_a_label_history_are_not_broadcast_however_small_their_files(spark, target):
+    entries = [
+        ("AC", date(2021, month, 9), f"S{number}", "Account", "Group", "Old" if month < 4 else "New", 1.0)
+        for number in range(20)
+        for month in range(1, 13)
+    ]
+    with patch.object(Store, "write", autospec=True, side_effect=Store.write) as write:
+        series_label_history(spark, frames(spark, ledger_entries=entries), target)
+    [fact] = [call.args[2] for call in write.call_args_list if call.args[1] == "fact"]
+    assert "Broadcast" not in final_plan(fact)
+    assert rows_of(Store(spark, target).read("fact").groupBy("version_no").count()) == [(1, 60), (2, 180)]
+
+
 def test_a_small_upsert_shuffles_only_its_own_rows(large, sample, target):
     deliveries, store = read_table(large, sample, "deliveries"), Store(large, target)
     merge_deliveries(store, deliveries)

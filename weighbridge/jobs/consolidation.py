@@ -84,7 +84,9 @@ def series_label_history(spark: SparkSession, sources: Sources, target: str | No
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("series_id").orderBy("version_no")))
         .select("series_id", "version_no", *PATH, "valid_from", "valid_to", "fact_rows", "overruled_rows")
     )
-    fact = keyed.join(months.drop(*PATH), ["series_id", "month_start"]).select(*FACT_COLUMNS, "version_no")
+    # The months grow with the ledger, but millions of them pack into files so small that Spark would broadcast them.
+    numbers = months.select("series_id", "month_start", "version_no").hint("merge")
+    fact = keyed.join(numbers, ["series_id", "month_start"]).select(*FACT_COLUMNS, "version_no")
     run_together(
         spark,
         partial(store.write, "series_versions", versions),
