@@ -21,6 +21,7 @@ from weighbridge.operators.actuals import actual_totals
 from weighbridge.period import DEFAULT_PERIOD
 from weighbridge.sources.schemas import SchemaMismatch, ddl
 from weighbridge.sources.tables import read_table
+from weighbridge.streaming.corrections import stream_corrected_tonnage
 
 
 def expected(job, folder):
@@ -208,6 +209,22 @@ def test_upserts_do_not_depend_on_batches(spark, awkward, target):
     assert len(before - set(Store(spark, target).folders(upsert.CURRENT_TABLE))) == 1
 
 
+@pytest.mark.parametrize("filter_words", [1, 16, 2**20])
+@pytest.mark.parametrize("job", [landing.deliveries_upsert, stream_corrected_tonnage])
+def test_large_batches_are_merged_exactly_however_full_their_filter(spark, awkward, monkeypatch, job, filter_words):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(upsert, "FILTER_WORDS", filter_words)
+    assert_same(job(spark, awkward), expected(job, awkward))
+
+
+def test_merging_a_large_batch_again_changes_nothing(spark, awkward, target, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 0)
+    with stopped_at_commit(2):
+        landing.deliveries_upsert(spark, awkward, target)
+    for _ in range(2):
+        assert_same(landing.deliveries_upsert(spark, awkward, target), expected(landing.deliveries_upsert, awkward))
+
+
 def test_slices_multiply_with_the_rows_however_far_apart_the_ids_lie(spark, target):
     def batch(first, last):
         lines = [{"delivery_id": n * 2**53 + 1, "received_at": datetime(2021, 1, 1)} for n in range(first, last)]

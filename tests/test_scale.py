@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -17,6 +17,7 @@ from weighbridge.catalog import all_queries
 from weighbridge.inputs import build_ledger, read_bounded_ledger, read_csv_rows, read_forecast_entries, read_ledger
 from weighbridge.jobs.consolidation import series_label_history
 from weighbridge.jobs.publishing import publish_model, report_cube_publish
+from weighbridge.operators import upsert
 from weighbridge.operators.joins import salted_join, with_group_totals
 from weighbridge.operators.selections import wanted_cells, with_selection_key
 from weighbridge.operators.upsert import merge_deliveries
@@ -199,3 +200,30 @@ def test_a_small_upsert_shuffles_only_its_own_rows(large, sample, target):
     text = final_plan(replace.call_args.args[1])
     assert text.count("Exchange hashpartitioning") == 1
     assert sorted(re.findall(r"BroadcastHashJoin .*(Left\w+)", text)) == ["LeftAnti", "LeftSemi"]
+
+
+def heaviest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("delivery_id").agg(F.max("tons").alias("tons"))
+
+
+def test_a_large_upsert_shuffles_only_the_rows_that_have_a_rival(large, target, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 100)
+    store, combine = Store(large, target), Mock(wraps=heaviest)
+    with patch.object(store, "replace_partitions", wraps=store.replace_partitions) as replace:
+        for first, last, tons in [(0, 5_000, 1), (4_990, 6_000, 2)]:
+            batch = large.range(first, last).selectExpr("xxhash64(id) AS delivery_id", f"{tons} AS tons")
+            upsert.merge_by_id(store, "weights", batch, combine, upsert.ROWS_PER_SLICE)
+    assert [call.args[0].count() for call in combine.call_args_list] == [0, 20]
+    assert "NestedLoopJoin" not in plan(replace.call_args_list[0].args[1])
+    assert final_plan(replace.call_args.args[1]).count("Exchange hashpartitioning") == 1
+    assert rows_of(store.read("weights").groupBy("tons").count()) == [(1, 4_990), (2, 1_010)]
+
+
+@pytest.mark.parametrize(("delivery_id", "most_files"), [("id", 8 + 7), ("xxhash64(id)", 8)])
+def test_a_large_upsert_makes_few_files_in_any_order_of_ids(spark, target, monkeypatch, delivery_id, most_files):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 100)
+    batch = spark.range(4_000, numPartitions=8).selectExpr(f"{delivery_id} AS delivery_id", "1 AS tons")
+    store = Store(spark, target)
+    assert len(upsert.merge_by_id(store, "weights", batch, heaviest, rows_per_slice=500)) == 8
+    assert len(store.read("weights").inputFiles()) <= most_files
+    assert_same(store.read("weights").drop("id_slice"), batch)

@@ -3,6 +3,10 @@
 A slice is a range of ids, named after the first. Ids are issued in order, so a slice goes quiet once its corrections
 have come in. One that outgrows its size is cut at quantiles of its ids: the number of slices follows the rows, however
 far apart the ids lie.
+
+A row without a rival, that is another row of its id, is its own winner and can be copied without a shuffle. A small
+batch broadcasts its ids to tell which stored rows those are. A large one shuffles only ids to find the repeated ones,
+and broadcasts a Bloom filter of these.
 """
 
 from __future__ import annotations
@@ -10,12 +14,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.session import session_setting
 from weighbridge.sources.schemas import SCHEMAS
+from weighbridge.sources.scratch import stage
 from weighbridge.sources.store import Store
-from weighbridge.sources.tables import empty_table
 
 CURRENT_TABLE = "current_deliveries"
 
@@ -25,10 +30,14 @@ PRECEDENCE = ("received_at", "tons", "report_year", "report_month", "material",
 ROWS_PER_SLICE = 20_000_000
 # The ids of a batch with up to so many rows are broadcast, so that stored rows without a rival need no shuffle.
 MAX_BROADCAST_IDS = 5_000_000
+# The Bloom filter has at most so many words of 64 bits. With 5 million ids in it, about 1% of all others pass too.
+FILTER_WORDS = 2**20
 
 _LEAST_ID = -(2**63)
 # Every task writes a file to every slice; beyond this many, another shuffle is cheaper than the small files.
 _FILES_PER_TASK = 4
+# A task that writes fewer files than this needn't sort its rows by slice first, which would spill them.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def merge_deliveries(store: Store, batch: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> None:
@@ -51,7 +60,8 @@ def merge_by_id(
 ) -> list[int]:
     """Write the table anew where the batch touches it, without committing; return the `id_slice` values rewritten.
 
-    `combine` makes one row per `delivery_id` from stored rows and batch rows, which have the same columns.
+    `combine` makes one row per `delivery_id` from stored rows and batch rows, which have the same columns. It must
+    leave the only row of an id as it is, since such rows may be copied past it.
     """
     starts = store.notes.get(f"{table}_slices", [_LEAST_ID])
     arriving = _slice_sizes(_with_slice(batch, starts))
@@ -59,23 +69,54 @@ def merge_by_id(
         stored = store.read(table).where(F.col("id_slice").isin(list(arriving)))
         known, sizes = stored.drop("id_slice"), _slice_sizes(stored)
     else:
-        known, sizes = empty_table(store.spark, batch.schema), {}
+        known, sizes = batch.limit(0), {}
 
     sizes = {start: count + sizes.get(start, 0) for start, count in arriving.items()}
     cuts = _cuts(_with_slice(batch.unionByName(known), starts), sizes, rows_per_slice)
     starts, rewritten = sorted({*starts, *cuts}), sorted({*arriving, *cuts})
 
-    ids = batch.select("delivery_id")
-    ids = F.broadcast(ids) if sum(arriving.values()) <= MAX_BROADCAST_IDS else ids.distinct()
-    combined = _with_slice(combine(batch.unionByName(known.join(ids, "delivery_id", "semi"))), starts)
-    if len(rewritten) > _FILES_PER_TASK:
+    has_many_slices = len(rewritten) > _FILES_PER_TASK
+    if sum(arriving.values()) <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(batch.select("delivery_id"))
+        combined = combine(batch.unionByName(known.join(ids, "delivery_id", "semi")))
+        copied = known.join(ids, "delivery_id", "anti")
+    else:
+        versions = batch.unionByName(known)
+        repeated, may_repeat = _repeated_ids_filter(versions)
+        combined = combine(versions.join(repeated, may_repeat, "semi"))
+        new, copied = (rows.join(repeated, may_repeat, "anti") for rows in (batch, known))
+        if has_many_slices and _slices_per_task(_with_slice(batch, starts)) > _FILES_PER_TASK:
+            combined = combined.unionByName(new)
+        else:
+            copied = copied.unionByName(new)
+
+    combined = _with_slice(combined, starts)
+    if has_many_slices:
         combined = combined.hint("rebalance", "id_slice")
-    merged = combined.unionByName(_with_slice(known.join(ids, "delivery_id", "anti"), starts))
-    store.replace_partitions(table, merged, ["id_slice"], [[start] for start in rewritten])
+    merged = combined.unionByName(_with_slice(copied, starts))
+    with session_setting(merged.sparkSession, _OPEN_FILES_SETTING, str(_FILES_PER_TASK + 1)):
+        store.replace_partitions(table, merged, ["id_slice"], [[start] for start in rewritten])
     store.notes[f"{table}_slices"] = starts
     return rewritten
 
 
+def _repeated_ids_filter(versions: DataFrame) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the ids on several rows: the table of its words, and the condition to join rows to that.
+
+    All rows of such ids find a match. So do some others, which costs them a shuffle but changes no result.
+    """
+    word = F.pmod(F.xxhash64("delivery_id"), F.lit(FILTER_WORDS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(delivery_id, {seed}) & 63))" for seed in range(4)))
+    repeated = versions.groupBy("delivery_id").count().where("count > 1")
+    words = repeated.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    return F.broadcast(stage(words, "repeated-ids")), (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) == mask)
+
+
+def _slices_per_task(rows: DataFrame) -> float:
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("id_slice").alias("n_slices"))
+    return tasks.agg(F.avg("n_slices")).first()[0]
+
+
 def _with_slice(rows: DataFrame, starts: Sequence[int]) -> DataFrame:
     """Add `id_slice`, the last of the sorted starts that is not above the id, by a binary search."""
     listed, place = F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col("id_slice")
