@@ -9,7 +9,9 @@ import pytest
 from tests.support import assert_rows, frames
 from weighbridge import Store
 from weighbridge.jobs import consolidation, publishing, serving
-from weighbridge.period import shift_month
+from weighbridge.operators.pages import viewer_pages
+from weighbridge.operators.star import StarModel
+from weighbridge.period import DEFAULT_PERIOD, shift_month
 from weighbridge.plans import calendars, dashboard, model, monitoring, variance, viewers
 
 JULY = date(2020, 7, 1)
@@ -98,6 +100,39 @@ def test_pages_are_served_from_the_published_model(spark, ledger, target):
     )
 
 
+def test_an_open_account_shows_every_account_with_the_selected_labels_once(spark):
+    day = date(2021, 3, 1)
+    entries = [
+        *[("AC", day, "twice", "A", "Wet", None, 1.0)] * 2,
+        ("AC", day, "same path", "A", "Wet", None, 4.0),
+        ("AC", day, "other account", "B", "Wet", "Central", 8.0),
+        ("AC", day, "no amount", "C", "Dry", "Central", None),
+        ("AC", day, None, "A", "Wet", None, 16.0),
+    ]
+    filters = [
+        {"filter_id": 1},
+        {"filter_id": 2, "group_list": ["Wet", "Wet"]},
+        {"filter_id": 3, "series_list": [None]},
+        {"filter_id": 4, "account_list": ["B", "C", None], "series_list": ["Central", None]},
+        {"filter_id": 5, "account_list": [], "group_list": ["Dry"]},
+    ]
+    sources = frames(spark, ledger_entries=entries, report_filters=filters)
+    # In this model the row without an id stays in the fact, under the blank member.
+    model = StarModel.from_ledger(sources["ledger_entries"], DEFAULT_PERIOD)
+    assert_rows(
+        viewer_pages(model, sources["report_filters"], DEFAULT_PERIOD).where("page = 'overview'"),
+        "filter_id account ac",
+        (1, None, 16.0),
+        (1, "A", 6.0),
+        (1, "B", 8.0),
+        (2, "A", 6.0),
+        (2, "B", 8.0),
+        (3, None, 16.0),
+        (3, "A", 6.0),
+        (4, "B", 8.0),
+    )
+
+
 def test_one_selection_reads_only_its_year_and_the_one_before(spark, ledger, tmp_path):
     entries = [entry("AC", date(year, 1, 1), float(year)) for year in range(2017, 2022)]
     serving.selection_pages(spark, ledger(entries), str(tmp_path))

@@ -17,9 +17,10 @@ from weighbridge.catalog import all_queries
 from weighbridge.inputs import build_ledger, read_bounded_ledger, read_csv_rows, read_forecast_entries, read_ledger
 from weighbridge.jobs.consolidation import series_label_history
 from weighbridge.jobs.publishing import publish_model, report_cube_publish
-from weighbridge.operators import upsert
+from weighbridge.operators import pages, upsert
 from weighbridge.operators.joins import salted_join, with_group_totals
 from weighbridge.operators.selections import wanted_cells, with_selection_key
+from weighbridge.operators.star import StarModel
 from weighbridge.operators.upsert import merge_deliveries
 from weighbridge.operators.views import report_cube
 from weighbridge.period import DEFAULT_PERIOD
@@ -178,6 +179,16 @@ def test_long_selections_look_only_under_the_groups_that_they_name_and_that_exis
     assert wanted_cells(keyed, paths).count() == 20 * 10 * 20
 
 
+def test_viewers_pages_hold_four_cells_for_a_month_of_a_lone_series(spark):
+    entries = [("AC", date(year, 3, 1), name, name, name, name, 1.0) for year in (2019, 2021) for name in "AB"]
+    sources = frames(spark, ledger_entries=entries, report_filters=[{"filter_id": 1, "year_type": "CY"}])
+    model = StarModel.from_ledger(sources["ledger_entries"], DEFAULT_PERIOD)
+    with patch.object(pages, "cells_for_all_shapes", wraps=pages.cells_for_all_shapes) as roll_up:
+        served = pages.viewer_pages(model, sources["report_filters"], DEFAULT_PERIOD)
+    assert pages.cells_for_all_shapes(*roll_up.call_args.args).count() == 4 * len(entries)
+    assert rows_of(served.where("page = 'overview'"), "account", "ac", "py") == [("A", 2.0, 1.0), ("B", 2.0, 1.0)]
+
+
 def test_the_months_of_a_label_history_are_not_broadcast_however_small_their_files(spark, target):
     entries = [
         ("AC", date(2021, month, 9), f"S{number}", "Account", "Group", "Old" if month < 4 else "New", 1.0)

Hold fewer cells per task in viewer_report_pages

Symptom: viewer_report_pages keeps a large hash table and a large sort in each task, which go to disk as the ledger grows.
Evidence: Every series month was first copied for the prior year and then rolled up into eight cells, four of them mere repeats, since the pages keep accounts apart; on 2.5M ledger rows that stage turned 1.39M rows into 8.58M and held 345 MB in a task.
Fix: Roll up only the four cells under each account, look up in the series dimension which accounts an open selection reaches, and copy the prior year after the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1642 -> 748 s, shuffle 6.30 -> 2.94 GB, spill 2.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 70 -> 11 s, peak JVM execution memory of a task 1015 -> 579 MB; at 6 GB of input CPU 6355 -> 4108 s, shuffle 34.67 -> 20.57 GB, spill 9.47 -> 4.68 GB, read 3.33 -> 3.34 GB, longest task 90 -> 38 s, peak JVM execution memory of a task 2383 -> 1008 MB; with hot keys, at 1 GB of input CPU 467 -> 460 s, shuffle 1.60 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.inputs import read_ledger
 from weighbridge.jobs.publishing import publish_model, published_model
-from weighbridge.operators.pages import MEASURES, on_pages, series_months, viewed_year, viewer_pages
+from weighbridge.operators.pages import MEASURES, on_pages, series_months, viewed_year, viewer_pages, with_prior_months
 from weighbridge.operators.rollups import sums
 from weighbridge.period import CALENDAR, DEFAULT_PERIOD, FISCAL, Period
 from weighbridge.sources.schemas import PATH
@@ -59,7 +59,8 @@ def selection_pages(
 
     years = years or [period.year(year_type) - 1]
     fiscal_years = {*years, *[year + 1 for year in years if year_type == CALENDAR]}
-    months = series_months(published_model(store, fiscal_years)).withColumn("year_type", F.lit(year_type))
+    model = published_model(store, fiscal_years)
+    months = with_prior_months(series_months(model), model).withColumn("year_type", F.lit(year_type))
     months = months.where(viewed_year().isin(*years))
     for level, labels in zip(PATH, (accounts, groups, series), strict=True):
         if labels:

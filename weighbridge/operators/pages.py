@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from weighbridge.functions import dates
 from weighbridge.operators.joins import lookup
 from weighbridge.operators.rollups import YEAR_TYPES, monthly_totals, per_year_type, sums, with_prior_year
-from weighbridge.operators.selections import cells_for_all_shapes, selected_cells, selects_year, with_selection_key
+from weighbridge.operators.selections import (
+    cells_for_all_shapes,
+    selected_account_cells,
+    selects_year,
+    with_selection_key,
+)
 from weighbridge.operators.star import StarModel, with_series
 from weighbridge.period import CALENDAR, FISCAL, START_MONTHS, Period
 from weighbridge.sources.schemas import PATH
@@ -17,19 +22,27 @@ MEASURES = ("ac", "fc", "py")
 
 
 def series_months(model: StarModel) -> DataFrame:
-    """Rows whose `ac`, `fc` and `py` add up to each path's figures for a `month_start` within the model's calendar."""
+    """`ac`, `fc` and `any_actuals` of each series id and `month_start`, under the id's path."""
     months = with_series(monthly_totals(model.fact, "series_id"), model.series)
-    last_day = model.dates.agg(F.max("calendar_date")).scalar()
-    return with_prior_year(months, "month_start", last_day).select(*PATH, "month_start", *MEASURES)
+    return months.select(*PATH, "month_start", "ac", "fc", "any_actuals")
+
+
+def with_prior_months(months: DataFrame, model: StarModel) -> DataFrame:
+    """Rows whose `ac`, `fc` and `py` add up to the figures for a `month_start` within the model's calendar."""
+    return with_prior_year(months, "month_start", model.dates.agg(F.max("calendar_date")).scalar())
 
 
 def viewer_pages(model: StarModel, filters: DataFrame, period: Period) -> DataFrame:
-    """The rows of `on_pages` for each `filter_id`. Viewers with equal selections are answered once."""
+    """The rows of `on_pages` for each `filter_id`. Viewers with equal selections are answered once.
+
+    Tasks hold the cells in memory to total and to join them, so these are kept few: none leaves the account open, as
+    the pages never add accounts up, and the prior year is copied from them only after the join.
+    """
     settings = ("year_type", "year_list")
     keyed = with_selection_key(filters, *settings)
-    months = series_months(model).withColumn("shown_account", F.col("account"))
-    cells = cells_for_all_shapes(months, ["shown_account", "month_start"], sums(*MEASURES))
-    selected = selected_cells(keyed, model.series, cells, *settings).withColumn("account", F.col("shown_account"))
+    totals = [*sums("ac", "fc"), F.max("any_actuals").alias("any_actuals")]
+    cells = cells_for_all_shapes(series_months(model), ["account", "month_start"], totals)
+    selected = with_prior_months(selected_account_cells(keyed, model.series, cells, *settings), model)
     pages = on_pages(selected.where(selects_year(viewed_year())), period, "selection")
     return lookup(keyed.select("filter_id", "selection"), pages, ["selection"], "inner").drop("selection")
 

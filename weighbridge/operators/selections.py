@@ -19,6 +19,9 @@ from weighbridge.sources.schemas import PATH
 
 LISTS = {"account": "account_list", "group_name": "group_list", "series": "series_list"}
 
+# The highest bit of a shape, which is set where the account is left open.
+_OPEN_ACCOUNT = 4
+
 
 def with_selection_key(filters: DataFrame, *settings: str) -> DataFrame:
     """Add `selection`, equal for filters that agree in their three lists and in the columns `settings`.
@@ -31,9 +34,13 @@ def with_selection_key(filters: DataFrame, *settings: str) -> DataFrame:
 
 
 def cells_for_all_shapes(leaves: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregates per `keys` and cell. `shape` has a bit set for each level that the cell leaves open."""
-    subsets = [[*keys, *levels] for size in range(len(PATH) + 1) for levels in combinations(PATH, size)]
-    return leaves.groupingSets(subsets, *keys, *PATH).agg(F.grouping_id().cast("int").alias("shape"), *aggregates)
+    """Aggregates per `keys` and cell. `shape` has a bit set for each level that the cell leaves open.
+
+    A level that is among the `keys` is never left open, which halves the cells.
+    """
+    free, others = [level for level in PATH if level not in keys], [key for key in keys if key not in PATH]
+    subsets = [[*keys, *levels] for size in range(len(free) + 1) for levels in combinations(free, size)]
+    return leaves.groupingSets(subsets, *others, *PATH).agg(F.grouping_id().cast("int").alias("shape"), *aggregates)
 
 
 def selected_cells(keyed_filters: DataFrame, paths: DataFrame, cells: DataFrame, *settings: str) -> DataFrame:
@@ -41,6 +48,19 @@ def selected_cells(keyed_filters: DataFrame, paths: DataFrame, cells: DataFrame,
     return lookup(wanted_cells(keyed_filters, paths, *settings), cells, [*reversed(PATH), "shape"], "inner")
 
 
+def selected_account_cells(keyed_filters: DataFrame, paths: DataFrame, cells: DataFrame, *settings: str) -> DataFrame:
+    """`selected_cells` for cells that were totalled with `account` among their keys.
+
+    A selection that leaves the account open gets its cell once from each account that has it. Those accounts are found
+    among the `paths` and the blank member, which are far fewer than the cells.
+    """
+    blank = paths.sparkSession.range(1, numPartitions=1).drop("id")
+    members = paths.select(*PATH).unionByName(blank, allowMissingColumns=True).withColumn("owner", F.col("account"))
+    owned = selected_cells(keyed_filters, paths, cells_for_all_shapes(members, ["owner"], []), *settings)
+    wanted = owned.withColumns({"account": F.col("owner"), "shape": F.col("shape") % _OPEN_ACCOUNT}).drop("owner")
+    return lookup(wanted, cells, [*reversed(PATH), "shape"], "inner")
+
+
 def wanted_cells(keyed_filters: DataFrame, paths: DataFrame, *settings: str) -> DataFrame:
     """The cells to look for, found by walking down the hierarchy.
 
