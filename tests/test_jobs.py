@@ -11,7 +11,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_files, arrow_table, assert_same, frames, overlay, rows_of, run_sql, stopped_at_commit
+from tests.support import (
+    add_files,
+    arrow_table,
+    assert_rows,
+    assert_same,
+    frames,
+    overlay,
+    rows_of,
+    run_sql,
+    stopped_at_commit,
+)
 from weighbridge import CatalogTable, DatabaseTable, Period, Store
 from weighbridge.catalog import plain_sql
 from weighbridge.inputs import read_rules, read_source_rows
@@ -374,3 +384,29 @@ def test_a_new_cube_replaces_all_years_of_the_old(spark, awkward, target):
         "year_type=CY/year_no=2030",
         "year_type=FY/year_no=2031",
     ]
+
+
+def test_the_cube_has_a_cell_wherever_there_are_rows_even_without_amount_label_or_date(spark):
+    entries = [
+        *[("AC", date(2020, 3, 9), "A", "Account", None, None, 1.0)] * 2,
+        ("AC", date(2020, 5, 1), "A", "Account", None, None, None),
+        ("FC", date(2021, 3, 1), "A", "Account", None, None, 4.0),
+        ("BU", date(2021, 4, 1), "A", "Account", None, None, 8.0),
+        ("FC", None, "A", "Account", None, None, 16.0),
+    ]
+    cube = publishing.report_cube_publish(spark, frames(spark, ledger_entries=entries))
+    cells = [
+        (2020, 0, 2.0, None, None, True),
+        (2020, 3, 2.0, None, None, True),
+        (2020, 5, None, None, None, True),
+        (2021, 0, None, 4.0, 2.0, False),
+        (2021, 3, None, 4.0, 2.0, False),
+        (2021, 5, None, None, None, False),
+        (None, 0, None, 16.0, None, False),
+        (None, None, None, 16.0, None, False),
+    ]
+    assert_rows(
+        cube.where("year_type = 'CY'"),
+        "depth year_no month_no ac fc py any_actuals",
+        *[(depth, *cell) for depth in (1, 2, 3) for cell in cells],
+    )

@@ -110,6 +110,13 @@ def test_the_cubes_years_are_totalled_from_its_months(large, sample):
     assert final_plan(cube).count("FileScan") == 1
 
 
+def test_the_cube_reads_each_shuffle_once_and_deals_out_years_instead_of_cells(large, sample):
+    text = final_plan(report_cube(*read_bounded_ledger(large, sample)))
+    assert text.count("Exchange hashpartitioning") == 3
+    assert "ReusedExchange" not in text
+    assert re.search(r"Generate inline.*month_no(.*\n)+.*Exchange .*REBALANCE", text)
+
+
 @pytest.mark.parametrize(
     ("report", "n_scans"), [(dashboard.overview, 1), (viewers.filter_measures, 1), (calendars.calendar_periods, 0)]
 )

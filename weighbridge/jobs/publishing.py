Shuffle a member's year as one row in report_cube_publish

Symptom: report_cube_publish shuffles about twenty times the bytes of the ledger that it reads.
Evidence: On 2.5M ledger rows it ran four shuffles and read two of them twice; the first carried prior-year copies, and the last moved all 3.9M cells, each with its labels, for 167 MB.
Fix: Total all depths in one aggregate, derive the prior year and both year types where a member's months meet, and send each member's year to its partition as one row that becomes cells there and is written without a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 678 s, shuffle 3.83 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.40 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 470 -> 327 MB; at 6 GB of input CPU 3910 -> 2755 s, shuffle 21.76 -> 11.87 GB, spill 2.81 -> 0.09 GB, read 3.36 -> 2.68 GB, longest task 56 -> 42 s, peak JVM execution memory of a task 1141 -> 738 MB; with hot keys, at 1 GB of input CPU 1038 -> 722 s, shuffle 4.33 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.44 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -18,9 +18,9 @@ from weighbridge.operators.calendar import CalendarOptions, full_calendar, whole
 from weighbridge.operators.joins import lookup
 from weighbridge.operators.keys import id_profiles, key_violations
 from weighbridge.operators.rollups import sums
-from weighbridge.operators.views import report_cube
+from weighbridge.operators.views import CUBE_PARTITIONS, report_cube
 from weighbridge.period import DEFAULT_PERIOD, FISCAL_START_MONTH, Period
-from weighbridge.session import run_together
+from weighbridge.session import run_together, unsorted_writes
 from weighbridge.sources.mirror import Mirror
 from weighbridge.sources.schemas import LEDGER_COLUMNS, PATH
 from weighbridge.sources.scratch import stage
@@ -31,6 +31,9 @@ from weighbridge.sources.tables import Sources
 MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ID = 64
 
+# A task keeps a file open for up to so many years. Each open file has buffers of its own.
+_OPEN_YEARS = 16
+
 _OBSERVED_DAYS = ("earliest", "latest", "last_actual")
 
 
@@ -177,9 +180,10 @@ def report_cube_publish(spark: SparkSession, sources: Sources, target: str | Non
     The table `cube` has a row per year type, year, month (0 for the whole year) and account, group or series. It is
     partitioned by year type and year, so a page reads only its own. A partition's files follow from its size.
     """
-    store, partition = Store(spark, target), ["year_type", "year_no"]
+    store = Store(spark, target)
     cube = report_cube(*read_bounded_ledger(spark, sources))
-    store.write("cube", cube.hint("rebalance", *partition), partition_by=partition)
+    with unsorted_writes(spark, _OPEN_YEARS):
+        store.write("cube", cube, partition_by=CUBE_PARTITIONS)
     store.commit()
     return store.read("cube")
 

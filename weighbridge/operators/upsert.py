@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.session import session_setting
+from weighbridge.session import unsorted_writes
 from weighbridge.sources.schemas import SCHEMAS
 from weighbridge.sources.scratch import stage
 from weighbridge.sources.store import Store
@@ -36,8 +36,6 @@ FILTER_WORDS = 2**20
 _LEAST_ID = -(2**63)
 # Every task writes a file to every slice; beyond this many, another shuffle is cheaper than the small files.
 _FILES_PER_TASK = 4
-# A task that writes fewer files than this needn't sort its rows by slice first, which would spill them.
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def merge_deliveries(store: Store, batch: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> None:
@@ -94,7 +92,7 @@ def merge_by_id(
     if has_many_slices:
         combined = combined.hint("rebalance", "id_slice")
     merged = combined.unionByName(_with_slice(copied, starts))
-    with session_setting(merged.sparkSession, _OPEN_FILES_SETTING, str(_FILES_PER_TASK + 1)):
+    with unsorted_writes(merged.sparkSession, _FILES_PER_TASK):
         store.replace_partitions(table, merged, ["id_slice"], [[start] for start in rewritten])
     store.notes[f"{table}_slices"] = starts
     return rewritten

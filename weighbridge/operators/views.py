@@ -29,6 +29,12 @@ from weighbridge.period import FISCAL, Period, Span, year_span
 from weighbridge.sources.schemas import PATH
 from weighbridge.sources.scratch import stage
 
+CUBE_PARTITIONS = ("year_type", "year_no")
+
+_CUBE_MEASURES = {"ac": "sum", "fc": "sum", "py": "sum", "any_actuals": "max"}
+# Which rows count for the whole year, for each of its months, and for the month of rows without a date.
+_CUBE_MONTHS = {0: "true", **{month: f"month_no = {month}" for month in range(1, 13)}, None: "month_no IS NULL"}
+
 
 def under(ledger: DataFrame, path: Sequence[str | None]) -> DataFrame:
     """The rows of one account, group or series, given as the first labels of its path; all rows for no labels."""
@@ -124,21 +130,35 @@ def report_cube(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
     """`ac`, `fc`, `py` and `any_actuals` for every year type, year, month (0 is the whole year) and member.
 
     A month's figures are the same under both year types, so they are totalled once and only relabelled. The prior
-    year stops where the calendar's `bounds` do.
+    year stops where the calendar's `bounds` do. The cells come dealt out by `CUBE_PARTITIONS`, ready to be stored.
     """
-    measures = [*sums("ac", "fc", "py"), F.max("any_actuals").alias("any_actuals")]
     entries = scenario_columns(ledger, *PATH, dates.month_start("entry_date").alias("month_start"))
-    leaves = with_prior_year(entries, "month_start", calendar_end(bounds)).groupBy(*PATH, "month_start").agg(*measures)
-    parents = by_level(leaves, ["month_start"], measures, depths=(1, 2))
-    # A member's months are brought together once, and both its month cells and its years are taken from there.
-    months = leaves.withColumn("depth", F.lit(3)).unionByName(parents, allowMissingColumns=True).repartition(*PATH)
-    years = (
-        under_year_types(months, "month_start")
-        .groupBy("year_type", "year_no", "depth", *PATH)
-        .agg(F.lit(0).alias("month_no"), *measures)
-    )
-    cells = under_year_types(months, "month_start").drop("month_start").unionByName(years)
-    return cells.select("year_type", "year_no", "month_no", "depth", *PATH, "ac", "fc", "py", "any_actuals")
+    totals = by_level(entries, ["month_start"], [*sums("ac", "fc"), F.max("any_actuals").alias("any_actuals")])
+    # A member's months are brought together once; its prior year and its years then need no shuffle of their own.
+    months = with_prior_year(totals.repartition(*PATH), "month_start", calendar_end(bounds))
+    # A year is dealt out as one row with its months across, so that its labels travel once and not with every cell.
+    years = _months_across(under_year_types(months, "month_start"), *CUBE_PARTITIONS, "depth", *PATH)
+    cells = _months_down(years.hint("rebalance", *CUBE_PARTITIONS))
+    return cells.select(*CUBE_PARTITIONS, "month_no", "depth", *PATH, *_CUBE_MEASURES)
+
+
+def _months_across(months: DataFrame, *keys: str) -> DataFrame:
+    """One row per keys, with a column such as `ac_7` for each of the cube's measures and months."""
+    figures = [
+        F.expr(f"{total}({name}) FILTER (WHERE {condition})").alias(f"{name}_{month}")
+        for name, total in _CUBE_MEASURES.items()
+        for month, condition in _CUBE_MONTHS.items()
+    ]
+    return months.groupBy(*keys).agg(*figures)
+
+
+def _months_down(years: DataFrame) -> DataFrame:
+    """Each row of `_months_across` once per `month_no` that had any rows, with the measures of that month."""
+    cells = [
+        F.struct(F.lit(month).alias("month_no"), *[F.col(f"{name}_{month}").alias(name) for name in _CUBE_MEASURES])
+        for month in _CUBE_MONTHS
+    ]
+    return years.select("*", F.inline(F.array(*cells))).where(F.isnotnull("any_actuals"))
 
 
 def _hull(period: Period, years_back: int = 0) -> Span:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -45,6 +45,11 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def unsorted_writes(spark: SparkSession, open_files: int) -> AbstractContextManager[None]:
+    """Inside the block, a task that writes to up to so many partitions needn't first sort, and so hold, its rows."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(open_files + 1))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
