@@ -249,6 +249,31 @@ def test_slices_multiply_with_the_rows_however_far_apart_the_ids_lie(spark, targ
     assert max(sizes) < 200
 
 
+@pytest.mark.parametrize(("most_broadcast", "without_id"), [(100, [1.0, 2.0]), (0, [2.0])])
+def test_merges_keep_rows_without_an_id_or_outside_the_batchs_ids(spark, monkeypatch, most_broadcast, without_id):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", most_broadcast)
+    # So small a filter lets every id pass.
+    monkeypatch.setattr(upsert, "FILTER_WORDS", 1)
+    store, middle = Store(spark), range(10, 90)
+    for ids, tons in [([None, *range(100)], 1.0), ([], 4.0), ([None], 2.0), ([*middle, 10], 3.0)]:
+        lines = [{"delivery_id": n, "tons": tons, "received_at": datetime(2021, 1, 1)} for n in ids]
+        upsert.merge_deliveries(store, frames(spark, deliveries=lines)["deliveries"])
+    assert_rows(
+        upsert.current_deliveries(store),
+        "delivery_id tons",
+        *[(None, tons) for tons in without_id],
+        *[(n, 3.0 if n in middle else 1.0) for n in range(100)],
+    )
+
+
+def test_ids_too_large_for_a_double_are_cut_into_slices_without_loss(spark):
+    store, ids = Store(spark), [2**63 - 1 - 100 * n for n in range(40)]
+    for some in (ids, ids[:10]):
+        lines = [{"delivery_id": n, "received_at": datetime(2021, 1, 1)} for n in some]
+        upsert.merge_deliveries(store, frames(spark, deliveries=lines)["deliveries"], rows_per_slice=4)
+    assert_rows(upsert.current_deliveries(store), "delivery_id", *[(n,) for n in ids])
+
+
 def test_each_column_breaks_ties_before_the_next(spark):
     columns = ["tons", "report_year", "report_month", "material", "entity", "origin"]
     greatest = dict(zip(columns, [-1.0, 0, 0, "", "", ""], strict=True))

@@ -237,6 +237,19 @@ def test_a_large_upsert_shuffles_only_the_rows_that_have_a_rival(large, target,
     assert rows_of(store.read("weights").groupBy("tons").count()) == [(1, 4_990), (2, 1_010)]
 
 
+@pytest.mark.parametrize("most_broadcast", [100, 0])
+def test_an_upsert_reads_outside_its_ids_only_to_copy(large, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", most_broadcast)
+    large.range(1_000).selectExpr("id AS delivery_id", "id % 2 AS tons").write.parquet(str(tmp_path / "source"))
+    source, store = large.read.parquet(str(tmp_path / "source")), Store(large)
+    upsert.merge_by_id(store, "weights", source, heaviest, upsert.ROWS_PER_SLICE)
+    with patch.object(store, "replace_partitions", wraps=store.replace_partitions) as replace:
+        upsert.merge_by_id(store, "weights", source.where("delivery_id / 10 >= 99"), heaviest, upsert.ROWS_PER_SLICE)
+    scans = re.findall(r"FileScan .*delivery_id.*", plan(replace.call_args.args[1]))
+    assert ["GreaterThanOrEqual(delivery_id,990)" in scan for scan in scans].count(False) == 1
+    assert_same(store.read("weights").drop("id_slice"), source)
+
+
 @pytest.mark.parametrize(("delivery_id", "most_files"), [("id", 8 + 7), ("xxhash64(id)", 8)])
 def test_a_large_upsert_makes_few_files_in_any_order_of_ids(spark, target, monkeypatch, delivery_id, most_files):
     monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 100)

@@ -7,11 +7,15 @@ far apart the ids lie.
 A row without a rival, that is another row of its id, is its own winner and can be copied without a shuffle. A small
 batch broadcasts its ids to tell which stored rows those are. A large one shuffles only ids to find the repeated ones,
 and broadcasts a Bloom filter of these.
+
+The first pass over a batch also finds the range of its ids. Later passes name that range, so that Parquet skips the
+row groups outside it: those of the source that aren't in the batch, and the stored ones that can't hold a rival.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +37,7 @@ MAX_BROADCAST_IDS = 5_000_000
 # The Bloom filter has at most so many words of 64 bits. With 5 million ids in it, about 1% of all others pass too.
 FILTER_WORDS = 2**20
 
-_LEAST_ID = -(2**63)
+_LEAST_ID, _GREATEST_ID = -(2**63), 2**63 - 1
 # Every task writes a file to every slice; beyond this many, another shuffle is cheaper than the small files.
 _FILES_PER_TASK = 4
 
@@ -62,7 +66,8 @@ def merge_by_id(
     leave the only row of an id as it is, since such rows may be copied past it.
     """
     starts = store.notes.get(f"{table}_slices", [_LEAST_ID])
-    arriving = _slice_sizes(_with_slice(batch, starts))
+    arriving, in_range = _sizes_and_range(_with_slice(batch, starts))
+    batch = batch.where(in_range)
     if table in store:
         stored = store.read(table).where(F.col("id_slice").isin(list(arriving)))
         known, sizes = stored.drop("id_slice"), _slice_sizes(stored)
@@ -70,19 +75,20 @@ def merge_by_id(
         known, sizes = batch.limit(0), {}
 
     sizes = {start: count + sizes.get(start, 0) for start, count in arriving.items()}
-    cuts = _cuts(_with_slice(batch.unionByName(known), starts), sizes, rows_per_slice)
+    cuts = _cuts(_with_slice(batch.unionByName(known), starts), starts, sizes, rows_per_slice)
     starts, rewritten = sorted({*starts, *cuts}), sorted({*arriving, *cuts})
 
     has_many_slices = len(rewritten) > _FILES_PER_TASK
     if sum(arriving.values()) <= MAX_BROADCAST_IDS:
         ids = F.broadcast(batch.select("delivery_id"))
-        combined = combine(batch.unionByName(known.join(ids, "delivery_id", "semi")))
+        combined = combine(batch.unionByName(known.where(in_range).join(ids, "delivery_id", "semi")))
         copied = known.join(ids, "delivery_id", "anti")
     else:
-        versions = batch.unionByName(known)
+        versions = batch.unionByName(known.where(in_range))
         repeated, may_repeat = _repeated_ids_filter(versions)
         combined = combine(versions.join(repeated, may_repeat, "semi"))
-        new, copied = (rows.join(repeated, may_repeat, "anti") for rows in (batch, known))
+        # A stored row outside the range may pass the filter by chance, and must be copied all the same.
+        new, copied = (rows.join(repeated, may_repeat & in_range, "anti") for rows in (batch, known))
         if has_many_slices and _slices_per_task(_with_slice(batch, starts)) > _FILES_PER_TASK:
             combined = combined.unionByName(new)
         else:
@@ -126,22 +132,31 @@ def _with_slice(rows: DataFrame, starts: Sequence[int]) -> DataFrame:
     return rows.withColumn("id_slice", F.get(listed, place))
 
 
+def _sizes_and_range(batch: DataFrame) -> tuple[dict[int, int], Column]:
+    """A batch's `_slice_sizes`, and a condition on the id that all its rows meet, from one scan."""
+    delivery_id = F.col("delivery_id")
+    slices = batch.groupBy("id_slice").agg(F.count("*"), F.min(delivery_id), F.max(delivery_id)).collect()
+    ends = [end for _, _, *extremes in slices for end in extremes if end is not None]
+    in_range = delivery_id.between(min(ends, default=None), max(ends, default=None)) | delivery_id.isNull()
+    return {start: count for start, count, *_ in slices}, in_range
+
+
 def _slice_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("id_slice").count().collect())
 
 
-def _cuts(rows: DataFrame, sizes: dict[int, int], rows_per_slice: int) -> list[int]:
+def _cuts(rows: DataFrame, starts: Sequence[int], sizes: dict[int, int], rows_per_slice: int) -> list[int]:
     """Ids at which to cut the slices that would reach twice their size."""
     overgrown = [start for start, size in sizes.items() if size >= 2 * rows_per_slice]
     if not overgrown:
         return []
     parts = sum(map(sizes.get, overgrown)) // rows_per_slice
     # Spark takes quantiles of doubles, so a huge id can come back a little off. Any id will do as a cut, as long as
-    # it lies among the ids of a slice that is being rewritten.
+    # it lies in a slice that is being rewritten.
     ids = rows.where(F.col("id_slice").isin(overgrown))
     quantiles = ids.approxQuantile("delivery_id", [part / parts for part in range(1, parts)], 0.1 / parts)
-    spans = ids.groupBy("id_slice").agg(F.max("delivery_id")).collect()
-    return [cut for cut in map(int, quantiles) if any(first < cut <= last for first, last in spans)]
+    cuts = [min(int(quantile), _GREATEST_ID) for quantile in quantiles]
+    return [cut for cut in cuts if starts[bisect_right(starts, cut) - 1] in overgrown]
 
 
 def _winners(versions: DataFrame) -> DataFrame:
