@@ -250,6 +250,28 @@ def test_an_upsert_reads_outside_its_ids_only_to_copy(large, tmp_path, monkeypat
     assert_same(store.read("weights").drop("id_slice"), source)
 
 
+def test_an_upsert_counts_only_the_stored_slices_that_it_could_overgrow(spark, target):
+    def merge(first, last):
+        """How many stored rows a merge of these ids counts, and how many slices it leaves."""
+        store, batch = Store(spark, target), spark.range(first, last).selectExpr("id AS delivery_id", "1 AS tons")
+        with patch.object(upsert, "_slice_sizes", wraps=upsert._slice_sizes) as count:
+            upsert.merge_by_id(store, "weights", batch, heaviest, rows_per_slice=100)
+        store.commit()
+        return sum(call.args[0].count() for call in count.call_args_list), len(store.folders("weights"))
+
+    assert [merge(0, 100), merge(100, 150)] == [(0, 1), (0, 1)]
+    # Resent ids raise the noted size but add no rows, so they lead to a count and not to a cut.
+    assert [merge(0, 40), merge(0, 40)] == [(0, 1), (150, 1)]
+    assert [merge(150, 400), merge(390, 410), merge(0, 10)] == [(150, 4), (0, 4), (0, 4)]
+
+    without_sizes = Store(spark, target)
+    without_sizes.remark("weights")
+    without_sizes.commit()
+    counted, n_slices = merge(410, 550)
+    assert (counted, n_slices) == (pytest.approx(110, abs=11), 5)
+    assert rows_of(Store(spark, target).read("weights"), "delivery_id") == rows_of(spark.range(550))
+
+
 @pytest.mark.parametrize(("delivery_id", "most_files"), [("id", 8 + 7), ("xxhash64(id)", 8)])
 def test_a_large_upsert_makes_few_files_in_any_order_of_ids(spark, target, monkeypatch, delivery_id, most_files):
     monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 100)

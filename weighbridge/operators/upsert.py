@@ -2,7 +2,8 @@
 
 A slice is a range of ids, named after the first. Ids are issued in order, so a slice goes quiet once its corrections
 have come in. One that outgrows its size is cut at quantiles of its ids: the number of slices follows the rows, however
-far apart the ids lie.
+far apart the ids lie. Each commit notes how many rows a slice has at most, so only one that may be due for a cut is
+counted again.
 
 A row without a rival, that is another row of its id, is its own winner and can be copied without a shuffle. A small
 batch broadcasts its ids to tell which stored rows those are. A large one shuffles only ids to find the repeated ones,
@@ -40,6 +41,8 @@ FILTER_WORDS = 2**20
 _LEAST_ID, _GREATEST_ID = -(2**63), 2**63 - 1
 # Every task writes a file to every slice; beyond this many, another shuffle is cheaper than the small files.
 _FILES_PER_TASK = 4
+# A cut may miss its place by this share of a part's rows.
+_CUT_ERROR = 0.1
 
 
 def merge_deliveries(store: Store, batch: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> None:
@@ -66,11 +69,12 @@ def merge_by_id(
     leave the only row of an id as it is, since such rows may be copied past it.
     """
     starts = store.notes.get(f"{table}_slices", [_LEAST_ID])
+    noted = dict(store.remarks(table).get("most_rows", []))
     arriving, in_range = _sizes_and_range(_with_slice(batch, starts))
     batch = batch.where(in_range)
     if table in store:
         stored = store.read(table).where(F.col("id_slice").isin(list(arriving)))
-        known, sizes = stored.drop("id_slice"), _slice_sizes(stored)
+        known, sizes = stored.drop("id_slice"), _stored_sizes(stored, noted, arriving, rows_per_slice)
     else:
         known, sizes = batch.limit(0), {}
 
@@ -101,6 +105,7 @@ def merge_by_id(
     with unsorted_writes(merged.sparkSession, _FILES_PER_TASK):
         store.replace_partitions(table, merged, ["id_slice"], [[start] for start in rewritten])
     store.notes[f"{table}_slices"] = starts
+    store.remark(table, most_rows=[[start, size] for start, size in (noted | sizes | cuts).items()])
     return rewritten
 
 
@@ -141,22 +146,35 @@ def _sizes_and_range(batch: DataFrame) -> tuple[dict[int, int], Column]:
     return {start: count for start, count, *_ in slices}, in_range
 
 
+def _stored_sizes(
+    stored: DataFrame, noted: dict[int, int], arriving: dict[int, int], rows_per_slice: int
+) -> dict[int, int]:
+    """The most rows that each touched slice has: as `noted` if that leaves room for the batch, or else as counted."""
+    limit = 2 * rows_per_slice
+    sizes = {start: noted[start] for start, count in arriving.items() if noted.get(start, limit) + count < limit}
+    if unsure := [start for start in arriving if start not in sizes]:
+        sizes |= _slice_sizes(stored.where(F.col("id_slice").isin(unsure)))
+    return sizes
+
+
 def _slice_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("id_slice").count().collect())
 
 
-def _cuts(rows: DataFrame, starts: Sequence[int], sizes: dict[int, int], rows_per_slice: int) -> list[int]:
-    """Ids at which to cut the slices that would reach twice their size."""
+def _cuts(rows: DataFrame, starts: Sequence[int], sizes: dict[int, int], rows_per_slice: int) -> dict[int, int]:
+    """How to cut the slices that would reach twice their size: the first id of each part, and its most rows."""
     overgrown = [start for start, size in sizes.items() if size >= 2 * rows_per_slice]
     if not overgrown:
-        return []
-    parts = sum(map(sizes.get, overgrown)) // rows_per_slice
+        return {}
+    total = sum(map(sizes.get, overgrown))
+    parts = total // rows_per_slice
     # Spark takes quantiles of doubles, so a huge id can come back a little off. Any id will do as a cut, as long as
     # it lies in a slice that is being rewritten.
     ids = rows.where(F.col("id_slice").isin(overgrown))
-    quantiles = ids.approxQuantile("delivery_id", [part / parts for part in range(1, parts)], 0.1 / parts)
+    quantiles = ids.approxQuantile("delivery_id", [part / parts for part in range(1, parts)], _CUT_ERROR / parts)
     cuts = [min(int(quantile), _GREATEST_ID) for quantile in quantiles]
-    return [cut for cut in cuts if starts[bisect_right(starts, cut) - 1] in overgrown]
+    cuts = [cut for cut in cuts if starts[bisect_right(starts, cut) - 1] in overgrown]
+    return dict.fromkeys([*overgrown, *cuts], int(total / parts * (1 + 2 * _CUT_ERROR)) + 1)
 
 
 def _winners(versions: DataFrame) -> DataFrame:
