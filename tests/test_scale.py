@@ -159,6 +159,19 @@ def test_the_cubes_files_follow_its_bytes(large, sample, target):
     assert files_per_partition("64m") == 1 < files_per_partition("16k")
 
 
+def test_the_cubes_way_of_writing_is_kept_from_other_jobs_of_its_session(spark, awkward, target):
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        sessions = (spark, writer._df.sparkSession)
+        seen.append([session.conf.get("spark.sql.maxConcurrentOutputFileWriters") != "0" for session in sessions])
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        report_cube_publish(spark, awkward, target)
+    assert seen == [[False, True]]
+
+
 def test_top_rows_are_chosen_before_the_shuffle(large, sample):
     assert re.search(r"WindowGroupLimit .*Partial", plan(variance.top_variance_drivers(large, sample)))
 

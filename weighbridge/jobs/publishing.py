Let report_cube_publish run beside other jobs of its session

Symptom: Cubes published side by side in one session failed with "File already exists".
Evidence: Writing without a sort was switched on for the whole session, so the first job to finish switched it off under writes already planned without one; two of three concurrent cubes failed.
Fix: Give each such write its own copy of the session; deliveries_upsert and stream_corrected_tonnage share the helper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 678 s, shuffle 3.83 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.40 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 470 -> 327 MB; at 6 GB of input CPU 3910 -> 2755 s, shuffle 21.76 -> 11.87 GB, spill 2.81 -> 0.09 GB, read 3.36 -> 2.68 GB, longest task 56 -> 42 s, peak JVM execution memory of a task 1141 -> 738 MB; with hot keys, at 1 GB of input CPU 1038 -> 722 s, shuffle 4.33 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.44 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -182,8 +182,7 @@ def report_cube_publish(spark: SparkSession, sources: Sources, target: str | Non
     """
     store = Store(spark, target)
     cube = report_cube(*read_bounded_ledger(spark, sources))
-    with unsorted_writes(spark, _OPEN_YEARS):
-        store.write("cube", cube, partition_by=CUBE_PARTITIONS)
+    store.write("cube", unsorted_writes(cube, _OPEN_YEARS), partition_by=CUBE_PARTITIONS)
     store.commit()
     return store.read("cube")
 

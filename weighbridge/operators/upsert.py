@@ -101,9 +101,8 @@ def merge_by_id(
     combined = _with_slice(combined, starts)
     if has_many_slices:
         combined = combined.hint("rebalance", "id_slice")
-    merged = combined.unionByName(_with_slice(copied, starts))
-    with unsorted_writes(merged.sparkSession, _FILES_PER_TASK):
-        store.replace_partitions(table, merged, ["id_slice"], [[start] for start in rewritten])
+    merged = unsorted_writes(combined.unionByName(_with_slice(copied, starts)), _FILES_PER_TASK)
+    store.replace_partitions(table, merged, ["id_slice"], [[start] for start in rewritten])
     store.notes[f"{table}_slices"] = starts
     store.remark(table, most_rows=[[start, size] for start, size in (noted | sizes | cuts).items()])
     return rewritten

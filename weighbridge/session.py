@@ -5,11 +5,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -45,9 +45,17 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
-def unsorted_writes(spark: SparkSession, open_files: int) -> AbstractContextManager[None]:
-    """Inside the block, a task that writes to up to so many partitions needn't first sort, and so hold, its rows."""
-    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(open_files + 1))
+def unsorted_writes(rows: DataFrame, open_files: int) -> DataFrame:
+    """The same rows, which a task can write to up to so many partitions without first sorting, and so holding, them.
+
+    Spark reads the setting both when it plans a write and when it runs it, and fails if another job has switched it off
+    in between. So the rows move to a copy of their session, which no other job sees.
+    """
+    spark = rows.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", open_files + 1)
+    moved = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(own._jsparkSession, rows._jdf.logicalPlan())
+    return DataFrame(moved, own)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
